@@ -56,9 +56,10 @@ def json_type(value: Column) -> Column:
     return by_sql_type[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def is_nested(value: Column, text: Column) -> Column:
-    """Whether ``value``, whose cast to string is ``text``, is an object or an array."""
-    return (text.startswith("{") | text.startswith("[")) & (F.schema_of_variant(value) != "STRING")
+def unless_nested(text_sql: str, value_sql: str) -> Column:
+    """A value's cast to string, or null if the value is an object or an array."""
+    opens_bracket = f"startswith({text_sql}, '{{') OR startswith({text_sql}, '[')"
+    return F.expr(f"IF(({opens_bracket}) AND schema_of_variant({value_sql}) != 'STRING', NULL, {text_sql})")
 
 
 def quote_numbers(text: Column, keys: Iterable[str]) -> Column:

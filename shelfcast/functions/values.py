@@ -4,35 +4,40 @@ Every source yields *parsed rows*: a struct ``raw`` with each field's text as it
 typed column per field. A field is **missing** if its raw text is null, and **invalid** if it has
 raw text but no typed value. Spark's own casts are too forgiving for this: they trim padding, cut
 ``1.5`` down to 1 and complete ``2020`` to a date.
+
+Expressions that repeat for every field are written as SQL, which reaches the JVM in one call.
 """
 
+from string import Template
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shelfcast.schemas import BOOLEAN, DATE, INTEGER, TEXT
 
-_WHOLE_NUMBER = r"\A-?[0-9]{1,18}(?:\.0+)?\z"
-_FULL_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TRUTH_VALUE = r"(?i)\A(?:true|false)\z"
+_TYPING_RULES = {
+    TEXT: "$text",
+    INTEGER: r"IF($text RLIKE r'\A-?\d{1,18}(\.0+)?\z', try_cast(substring_index($text, '.', 1) AS BIGINT), NULL)",
+    DATE: r"IF($text RLIKE r'\A(?!0000)\d{4}-\d\d-\d\d\z', try_cast($text AS DATE), NULL)",
+    BOOLEAN: r"IF($text RLIKE r'(?i)\A(true|false)\z', try_cast($text AS BOOLEAN), NULL)",
+}
+_REASON = "nvl2(raw.`$name`, 'invalid', 'missing')"
+
 
+def for_each_field(schema: StructType, sql: str, separator: str = ", ") -> str:
+    """``sql`` once per field of ``schema``, with ``$name`` standing for the field's name."""
+    return separator.join(Template(sql).substitute(name=name) for name in schema.names)
 
-def parse_value(text: Column, kind: DataType) -> Column:
-    """Untrimmed ``text`` as a value of type ``kind``, or null if it does not fit."""
-    if kind == TEXT:
-        return text
-    if kind == INTEGER:
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(INTEGER))
-    if kind == DATE:
-        return F.when(text.rlike(_FULL_DATE), text.try_cast(DATE))
-    if kind == BOOLEAN:
-        return F.when(text.rlike(_TRUTH_VALUE), text.try_cast(BOOLEAN))
-    raise TypeError(f"no typing rule for {kind.simpleString()}")
+
+def parse_value(text_sql: str, kind: DataType) -> Column:
+    """The untrimmed text that ``text_sql`` gives as a value of type ``kind``, or null if it does not fit."""
+    return F.expr(Template(_TYPING_RULES[kind]).substitute(text=text_sql))
 
 
 def parse_fields(schema: StructType) -> dict[str, Column]:
     """The typed columns of a parsed row, computed from its ``raw`` struct."""
-    return {field.name: parse_value(F.col("raw")[field.name], field.dataType) for field in schema}
+    return {field.name: parse_value(f"raw.`{field.name}`", field.dataType) for field in schema}
 
 
 def parse_day_serial(number: Column, epoch: Column) -> Column:
@@ -44,27 +49,16 @@ def parse_day_serial(number: Column, epoch: Column) -> Column:
 
 def is_complete(schema: StructType) -> Column:
     """Whether a row has a value in every field of ``schema``."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in schema.names))
-
-
-def _reason(name: str) -> Column:
-    return F.nvl2(F.col("raw")[name], F.lit("invalid"), F.lit("missing"))
+    return F.expr(for_each_field(schema, "`$name` IS NOT NULL", " AND "))
 
 
 def field_faults(schema: StructType) -> Column:
     """All faults of a parsed row, as an array of ``(field_name, reason, raw_value)``."""
-    faults = [
-        F.when(
-            F.isnull(name),
-            F.struct(
-                F.lit(name).alias("field_name"), _reason(name).alias("reason"), F.col("raw")[name].alias("raw_value")
-            ),
-        )
-        for name in schema.names
-    ]
-    return F.array_compact(F.array(*faults))
+    fault = f"IF(`$name` IS NULL, struct('$name' AS field_name, {_REASON} AS reason, raw.`$name` AS raw_value), NULL)"
+    return F.expr(f"array_compact(array({for_each_field(schema, fault)}))")
 
 
 def first_fault(schema: StructType) -> Column:
     """The first fault of a parsed row in words, such as ``qtd_venda is invalid``; null for a valid row."""
-    return F.coalesce(*[F.when(F.isnull(name), F.concat(F.lit(f"{name} is "), _reason(name))) for name in schema.names])
+    cases = for_each_field(schema, f"WHEN `$name` IS NULL THEN '$name is ' || {_REASON}", " ")
+    return F.expr(f"CASE {cases} END")

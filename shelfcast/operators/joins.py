@@ -1,4 +1,10 @@
-"""A join for keys that may have many rows on both sides."""
+"""Joins that share a hot key among many tasks.
+
+Adaptive execution cannot be relied on for this. It leaves a skewed join alone if the next step
+reuses its partitioning, and it overlooks a small key whose output is huge.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +12,47 @@ from pyspark.sql import functions as F
 from shelfcast.sinks.scratch import materialize
 
 
-def split_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 64) -> DataFrame:
-    """Inner join on ``key``, with the left rows of a crowded key split into blocks of about ``block_rows``.
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, for stored rows their file size, is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
 
-    Adaptive execution measures skew by input size, so it misses a small key whose output is huge.
-    Here each block meets its own copy of the key's right rows, and the blocks spread over all tasks.
-    ``left`` is read more than once.
+def _salt(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -> list[DataFrame] | None:
+    """Both sides with a column ``_block``, or None if no key has more than ``block_rows`` left rows.
+
+    The left rows of such a key are dealt into blocks of that size, and its right rows copied to each.
     """
-    crowded = left.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).filter(F.col("_blocks") > 1)
-    if crowded.isEmpty():
-        return left.join(right, key)
+    hot = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).filter(F.col("_blocks") > 1)
+    if hot.isEmpty():
+        return None
+    hot, blocks = materialize(hot), F.coalesce("_blocks", F.lit(1))
+    own_block, every_block = F.pmod(F.xxhash64(*left.columns), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    sides = ((left, own_block), (right, every_block))
+    return [side.join(hot, keys, "left").select(*side.columns, block.alias("_block")) for side, block in sides]
+
 
-    crowded = materialize(crowded)
-    blocks = F.coalesce("_blocks", F.lit(1))
-    own_block = F.pmod(F.xxhash64(*left.columns), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", block_rows: int = 100_000
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, in which a key may be hot, with few ``lookup`` rows per key.
+
+    A lookup of checked size is broadcast. Otherwise the keys of ``rows`` are counted in a pass of
+    their own, and the hot ones salted.
+    """
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if salted := _salt(rows, lookup, list(keys), block_rows):
+        return salted[0].join(salted[1], [*keys, "_block"], how).drop("_block")
+    return rows.join(lookup, list(keys), how)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 64) -> DataFrame:
+    """An inner join on a ``key`` that may have many rows on both sides. ``left`` is read more than once."""
+    salted = _salt(left, right, [key], block_rows)
+    if not salted:
+        return left.join(right, key)
+    # A fixed number of tasks: going by the small input, Spark would merge them into one.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split, copied = (
-        side.join(crowded, key, "left").select(*side.columns, block.alias("_block")).repartition(tasks, key, "_block")
-        for side, block in ((left, own_block), (right, every_block))
-    )
-    return split.join(copied.hint("merge"), [key, "_block"]).drop("_block")
+    left, right = (side.repartition(tasks, key, "_block") for side in salted)
+    return left.join(right.hint("merge"), [key, "_block"]).drop("_block")

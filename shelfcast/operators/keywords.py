@@ -34,6 +34,6 @@ def match_keywords(
     # work grows with the number of distinct lengths, not with the number of spellings.
     lengths = sorted(row[0] for row in spellings.select(F.length("spelling")).distinct().collect())
     ahead = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{1,{lengths[-1]}}}))."), 1)
-    positions = lowered.select(*kept, F.explode(ahead).alias("_ahead"))
-    pieces = positions.select(*kept, F.explode(F.array(*[F.substring("_ahead", 1, n) for n in lengths])).alias("spelling"))
+    piece = F.explode(F.array(*[F.substring("_ahead", 1, length) for length in lengths]))
+    pieces = lowered.select(*kept, F.explode(ahead).alias("_ahead")).select(*kept, piece.alias("spelling"))
     return pieces.join(spellings, "spelling").select(label, *kept).distinct()

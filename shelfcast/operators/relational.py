@@ -16,8 +16,8 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
     """The first ``count`` rows in ascending order, numbered by ``place``. Spark keeps a top-k per task."""
-    others = [name for name in rows.columns if name not in order_by]
-    first = rows.orderBy(*order_by).limit(count).agg(F.sort_array(F.collect_list(F.struct(*order_by, *others))).alias("rows"))
+    row = F.struct(*order_by, *[name for name in rows.columns if name not in order_by])
+    first = rows.orderBy(*order_by).limit(count).agg(F.sort_array(F.collect_list(row)).alias("rows"))
     numbered = first.select(F.posexplode("rows").alias("position", "row"))
     return numbered.select((F.col("position") + 1).alias("place"), "row.*").select("place", *rows.columns)
 
@@ -55,6 +55,9 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores. A large scan is not shuffled."""
+    """Share a scan that would leave half the cores idle among all of them, ahead of costly work per row.
+
+    Spark splits files by their compressed size, which says little about that work. A large scan is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)

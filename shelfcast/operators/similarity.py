@@ -1,31 +1,34 @@
 """Finding equal sets, and all sets whose Jaccard similarity reaches a threshold, without comparing every pair.
 
-Sets are rows of ``(set id, element)`` and are never gathered into arrays, so one may be of any size.
-
-1. Equal sets are found by fingerprint, and only one representative of them goes on.
-2. An element that only one set holds cannot be shared, and is dropped.
+1. A set with too many elements that no other set holds can have no match. Most sets end here.
+2. Equal sets are found by fingerprint, and only one representative of them goes on.
 3. Elements are hashed into m parts. Of the m + 1 rarest elements that two similar sets share, two
    fall into one part. So each set signs itself with the same-part pairs of its rarest elements, and
    similar sets always share a signature (prefix filtering with the pigeonhole rule; Wang et al.,
    "Local similarity search for unstructured text", 2016). Unrelated sets share single elements ever
    more often as the data grows, but hardly ever a pair.
 4. Sets with a common signature have their shared elements counted.
+
+A large set is cut by hash into chunks of bounded size, which are signed and compared one by one.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.components import with_component
-from shelfcast.operators.joins import split_join
+from shelfcast.operators.joins import lookup_join, many_to_many_join
 from shelfcast.operators.relational import with_group_values
-from shelfcast.sinks.scratch import materialize
+from shelfcast.sinks.scratch import materialize, materialized
 
 ELEMENT_KEY = ("key_high", "key_low")
 FINGERPRINT = ("size", "print_high", "print_low")
 
+# A set has one part for every four to eight elements, which gives about one signature for every two.
+_PART_SIZE = 4
+
 
 def element_key(columns: Sequence[str]) -> list[Column]:
     """A 128-bit stand-in for an element of non-null ``columns``, far cheaper to shuffle and compare.
@@ -41,11 +44,21 @@ def fingerprint() -> list[Column]:
     return [aggregate.alias(name) for aggregate, name in zip(aggregates, FINGERPRINT, strict=True)]
 
 
+def _bits_for(size: Column, piece_size: int) -> Column:
+    """How many leading key bits cut a set into pieces of ``piece_size`` up to twice that."""
+    return F.greatest(F.floor(F.log2(size / piece_size)), F.lit(0)).cast("int")
+
+
+def _leading_bits(key: Column, bits: str) -> Column:
+    return F.call_function("shiftrightunsigned", F.shiftrightunsigned(key, 1), 63 - F.col(bits))
+
+
 class SimilarSets:
-    """An index of the sets in ``rows``. Two are *similar* if they share at least ``threshold`` of their union.
+    """An index of sets, given as ``rows`` of a ``set_id`` and non-null ``elements`` columns, which may repeat.
 
-    ``task_rows`` is the largest set that is sorted within one task, and ``crowd`` the most sets with
-    one signature that :meth:`groups` compares pairwise. Neither changes a result.
+    Two sets are *similar* if they share at least ``threshold`` of their union. ``crowd`` is the most
+    sets with one signature that :meth:`groups` compares pairwise. Neither it nor ``chunk_size``
+    changes a result.
     """
 
     def __init__(
@@ -54,32 +67,33 @@ class SimilarSets:
         set_id: str,
         elements: Sequence[str],
         threshold: Fraction,
-        task_rows: int = 20_000,
+        chunk_size: int = 512,
         crowd: int = 64,
     ):
         if not Fraction(1, 2) < threshold <= 1:
             raise ValueError("the threshold must be above one half and at most one")
-        self._threshold, self._task_rows, self._crowd = threshold, task_rows, crowd
-
-        members = materialize(rows.select(F.col(set_id).alias("set_id"), *element_key(elements)).distinct())
-        prints = members.groupBy("set_id").agg(*fingerprint())
-        sets = with_group_values(prints, FINGERPRINT, ["set_id"], representative=(F.min, "set_id"))
-        self._sets = materialize(sets.select("set_id", "size", "representative"))
-
-        holders = members.groupBy(*ELEMENT_KEY).agg(F.count("*").alias("holders"))
-        shared = materialize(holders.filter(F.col("holders") > 1))
-        representatives = self._sets.filter(F.col("set_id") == F.col("representative")).drop("representative")
-        self._postings = materialize(members.join(shared, list(ELEMENT_KEY)).join(representatives, "set_id"))
+        if chunk_size < 2 * _PART_SIZE:
+            raise ValueError("a chunk must hold whole parts")
+        self._threshold, self._chunk_size, self._crowd = threshold, chunk_size, crowd
+
+        keyed = rows.select(F.col(set_id).alias("set_id"), *element_key(elements))
+        with materialized(self._count_holders(keyed)) as holders:
+            self._all_sets = materialize(self._screen(keyed, holders))
+            matchable = lookup_join(keyed, self._all_sets.filter("may_match"), ["set_id"], "left_semi")
+            with materialized(matchable.distinct()) as members:
+                self._sets = materialize(self._find_copies(members))
+                self._chunks = materialize(self._gather_chunks(members, holders.select("shared.*").dropna()))
         self._signatures = materialize(self._sign())
 
     def pairs(self) -> DataFrame:
         """Every similar pair: ``set_a`` below ``set_b``, their sizes ``n_a`` and ``n_b``, and ``n_shared``."""
-        similar = self._verify(self._candidates(self._signatures, self._signatures))
+        similar = self._verify(self._candidates(self._signatures))
         equal = self._copies().select("representative", "representative", "size").toDF(*similar.columns).distinct()
         member = F.struct("set_id", "size")
         ones = self._sets.select(F.col("representative").alias("set_a"), member.alias("one"))
         others = self._sets.select(F.col("representative").alias("set_b"), member.alias("other"))
-        expanded = split_join(materialize(similar.union(equal).join(ones, "set_a")), others, "set_b")
+        half_expanded = many_to_many_join(ones, materialize(similar.union(equal)), "set_a")
+        expanded = many_to_many_join(half_expanded, others, "set_b")
         once = expanded.filter((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
         lower, higher = F.least("one", "other"), F.greatest("one", "other")
         ordered = once.select(lower["set_id"], higher["set_id"], lower["size"], higher["size"], "n_shared")
@@ -89,90 +103,114 @@ class SimilarSets:
         """Each ``set_id`` with ``group_id``, the smallest set that a chain of similar sets leads to."""
         crowded = self._signatures.groupBy("signature").count().filter(F.col("count") > self._crowd)
         if crowded.isEmpty():
-            links = self._verify(self._candidates(self._signatures, self._signatures))
+            links = self._verify(self._candidates(self._signatures))
         else:
-            links = self._links_around_crowds(materialize(crowded))
+            links = self._links_despite_crowds(materialize(crowded))
         links = links.select("set_a", "set_b").union(self._copies().select("set_id", "representative"))
-        return with_component(self._sets.select("set_id"), "set_id", links, "group_id")
-
-    def _links_around_crowds(self, crowded: DataFrame) -> DataFrame:
-        """Enough similar pairs to connect what all of them would, without pairing up a crowd of near copies.
-
-        Each set of a crowd is first compared with the crowd's leader alone, which usually joins most
-        of them into one group. Only sets outside that group are then compared with the whole crowd.
-        """
-        ordinary = self._signatures.join(crowded, "signature", "left_anti")
-        crowds = materialize(self._signatures.join(crowded, "signature", "left_semi"))
-        led = with_group_values(crowds, ["signature"], ["set_id"], leader=(F.min, "set_id"))
-        to_leaders = led.filter(F.col("leader") != F.col("set_id")).select("leader", "set_id")
-        first = materialize(self._verify(self._candidates(ordinary, ordinary).union(to_leaders)))
-
-        grouped = materialize(with_component(crowds, "set_id", first.select("set_a", "set_b"), "group_id"))
-        shares = grouped.groupBy("signature", "group_id").count()
-        largest = materialize(shares.groupBy("signature").agg(F.max_by("group_id", "count").alias("group_id")))
-        outsiders = grouped.join(largest, ["signature", "group_id"], "left_anti")
-        return first.union(self._verify(self._candidates(outsiders, grouped, apart_in="group_id")))
-
-    def _copies(self) -> DataFrame:
-        return self._sets.filter(F.col("set_id") != F.col("representative"))
+        return with_component(self._all_sets.select("set_id"), "set_id", links, "group_id")
 
     def _least_overlap(self, size: Column) -> Column:
         """ceil(threshold * size): the fewest elements that a set of this size shares with a similar one."""
         numerator, denominator = self._threshold.as_integer_ratio()
         return F.call_function("div", size * numerator + denominator - 1, F.lit(denominator))
 
-    def _sign(self) -> DataFrame:
-        """``(set_id, size, signature)``, about one row for every two elements of a set that may have a match."""
-
-        def parts_for(size: Column) -> Column:
-            return F.pow(2, F.greatest(F.floor(F.log2(size / 4)), F.lit(0))).cast("long")
-
-        size, key = F.col("size"), F.col(ELEMENT_KEY[0])
-        needed = self._least_overlap(size)
-        # Two sets use the number of parts of the smaller one, so a set signs for both that can occur.
-        fewest_parts, most_parts = parts_for(needed), parts_for(size)
-
-        # A huge set is not ranked. It signs with all its shared elements, part by part.
-        is_huge = size > self._task_rows
-        chunk = Window.partitionBy("set_id", "size", "chunk")
-        commonest_first = chunk.orderBy(F.desc("holders"), *ELEMENT_KEY)
-        ranked = self._postings.withColumn("chunk", F.when(is_huge, F.pmod(key, fewest_parts))).withColumns(
-            {"rank": F.row_number().over(commonest_first), "sharable": F.count("*").over(chunk)}
-        )
-        rarest = (
-            ranked.filter(is_huge | (F.col("sharable") >= needed))
-            .withColumn("parts", F.explode(F.array_distinct(F.array(fewest_parts, most_parts))))
-            .filter(is_huge | (F.col("rank") >= needed - F.col("parts")))
-        )
-        by_part = rarest.groupBy("set_id", "size", "chunk", "parts", F.pmod(key, "parts"))
+    def _every_cut(self, piece_size: int) -> Column:
+        """Two sets are cut as suits the smaller one, so a set takes both cuts that a similar set can call for."""
+        sizes = (self._least_overlap(F.col("size")), F.col("size"))
+        return F.explode(F.array_distinct(F.array(*[_bits_for(size, piece_size) for size in sizes])))
+
+    @staticmethod
+    def _count_holders(keyed: DataFrame) -> DataFrame:
+        """One row per element: the ``set_id`` of its only holder, or else its key and frequency as ``shared``."""
+        is_shared = F.min("set_id") != F.max("set_id")
+        shared = F.when(is_shared, F.struct(*ELEMENT_KEY, F.count("*").alias("frequency"))).alias("shared")
+        holders = keyed.groupBy(*ELEMENT_KEY).agg(shared, F.when(~is_shared, F.min("set_id")).alias("set_id"))
+        return holders.select("shared", "set_id")
+
+    def _screen(self, keyed: DataFrame, holders: DataFrame) -> DataFrame:
+        """Every set, and whether it ``may_match``. Counting rows in place of elements rules out no set wrongly."""
+        own = holders.select("set_id", F.lit(True).alias("is_own")).dropna()
+        n_rows, n_own = F.count_if(~F.col("is_own")), F.count_if("is_own")
+        may_match = (n_rows - n_own >= self._least_overlap(n_rows)).alias("may_match")
+        return own.union(keyed.select("set_id", F.lit(False))).groupBy("set_id").agg(may_match)
+
+    @staticmethod
+    def _find_copies(members: DataFrame) -> DataFrame:
+        prints = members.groupBy("set_id").agg(*fingerprint())
+        sets = with_group_values(prints, FINGERPRINT, ["set_id"], representative=(F.min, "set_id"))
+        return sets.select("set_id", "size", "representative")
+
+    def _copies(self) -> DataFrame:
+        return self._sets.filter(F.col("set_id") != F.col("representative"))
+
+    def _gather_chunks(self, members: DataFrame, shared: DataFrame) -> DataFrame:
+        """Per representative and chunk: both halves of the keys of its shared elements, rarest first."""
+        representatives = self._sets.filter(F.col("set_id") == F.col("representative"))
+        rarest_first = F.sort_array(F.collect_list(F.struct("frequency", *ELEMENT_KEY)))
         return (
-            by_part.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-            .select("*", F.posexplode("keys").alias("position", "second"))
-            .select("*", F.explode(F.slice("keys", 1, F.col("position"))).alias("first"))
-            .select("set_id", "size", F.xxhash64("parts", "first", "second").alias("signature"))
+            members.join(representatives, "set_id")
+            .join(shared, list(ELEMENT_KEY))
+            .withColumn("chunk_bits", self._every_cut(self._chunk_size))
+            .groupBy("set_id", "size", "chunk_bits", _leading_bits(F.col("key_high"), "chunk_bits").alias("chunk"))
+            .agg(*[rarest_first[half].alias(half) for half in ELEMENT_KEY])
         )
 
-    def _candidates(self, probes: DataFrame, index: DataFrame, apart_in: str = "set_id") -> DataFrame:
-        """Pairs with a common signature and compatible sizes that differ in ``apart_in``; they may repeat."""
-        signed = F.struct("set_id", "size", F.col(apart_in).alias("side"))
-        ones, others = probes.select("signature", signed.alias("one")), index.select("signature", signed.alias("other"))
-        sizes, ids = ("one.size", "other.size"), ("one.set_id", "other.set_id")
+    def _sign(self) -> DataFrame:
+        """``(set_id, size, signature)``. A set of several chunks signs with all its shared elements."""
+        size, sharable = F.col("size"), F.size("key_high")
+        spare = F.when(F.col("chunk_bits") > 0, sharable).otherwise(sharable - self._least_overlap(size))
+        n_rarest = F.least(spare + F.pow(2, "part_bits") + 1, sharable).cast("int")
         return (
-            split_join(ones, others, "signature")
-            .filter(F.col("one.side") != F.col("other.side"))
-            .filter(F.least(*sizes) >= self._least_overlap(F.greatest(*sizes)))
-            .select(F.least(*ids).alias("set_a"), F.greatest(*ids).alias("set_b"))
+            self._chunks.filter((F.col("chunk_bits") == _bits_for(size, self._chunk_size)) & (spare >= 0))
+            .withColumn("part_bits", self._every_cut(_PART_SIZE))
+            .withColumn("key", F.explode(F.slice("key_high", 1, n_rarest)))
+            .groupBy("set_id", "size", "part_bits", _leading_bits(F.col("key"), "part_bits"))
+            .agg(F.sort_array(F.collect_list("key")).alias("part"))
+            .select("*", F.posexplode("part").alias("position", "second"))
+            .withColumn("first", F.explode(F.slice("part", 1, F.col("position"))))
+            .select("set_id", "size", F.xxhash64("part_bits", "first", "second").alias("signature"))
         )
 
+    def _candidates(self, signatures: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+        """Pairs ``(one, other)`` with a common signature: all of them, or those of ``probes`` with another group."""
+        ones = (signatures if probes is None else probes).select("signature", F.struct("*").alias("one"))
+        met = many_to_many_join(ones, signatures.select("signature", F.struct("*").alias("other")), "signature")
+        wanted = "one.set_id < other.set_id" if probes is None else "one.group_id != other.group_id"
+        return met.filter(wanted).select("one.set_id", "one.size", "other.set_id", "other.size")
+
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        """The similar ones among the candidates, as ``(set_a, set_b, n_shared)``."""
-        elements = self._postings.select("set_id", "size", *ELEMENT_KEY)
-        counted = (
-            candidates.distinct()
-            .join(elements.toDF("set_a", "n_a", *ELEMENT_KEY), "set_a")
-            .join(elements.toDF("set_b", "n_b", *ELEMENT_KEY), ["set_b", *ELEMENT_KEY])
-            .groupBy("set_a", "set_b", "n_a", "n_b")
-            .agg(F.count("*").alias("n_shared"))
+        """Of rows with the id and size of two sets, the similar ones as ``(set_a, set_b, n_shared)``."""
+        pair = ("set_a", "n_a", "set_b", "n_b")
+        smaller, union_size = F.least("n_a", "n_b"), F.col("n_a") + F.col("n_b") - F.col("n_shared")
+        compared = (
+            candidates.toDF(*pair)
+            .filter(smaller >= self._least_overlap(F.greatest("n_a", "n_b")))
+            .withColumn("chunk_bits", _bits_for(smaller, self._chunk_size))
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.pow(2, "chunk_bits").cast("long") - 1)))
+            .distinct()
         )
-        union_size = F.col("n_a") + F.col("n_b") - F.col("n_shared")
+        # Within two chunks, half a key is enough to tell elements apart.
+        chunks = self._chunks.select("set_id", "chunk_bits", "chunk", "key_low")
+        for side in "ab":
+            chunk_of_side = [f"set_{side}", "chunk_bits", "chunk"]
+            compared = compared.join(chunks.toDF(*chunk_of_side, f"in_{side}"), chunk_of_side)
+        counted = compared.groupBy(*pair).agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("n_shared"))
         return counted.filter(F.col("n_shared") >= self._least_overlap(union_size)).select("set_a", "set_b", "n_shared")
+
+    def _links_despite_crowds(self, crowded: DataFrame) -> DataFrame:
+        """Enough similar pairs to connect what all of them would, without pairing up a crowd of near copies.
+
+        Each set of a crowd is first compared with the crowd's leader alone, which usually joins most
+        of them into one group. Only sets outside that group are then compared with the whole crowd.
+        """
+        ordinary = lookup_join(self._signatures, crowded, ["signature"], "left_anti")
+        crowds = lookup_join(self._signatures, crowded, ["signature"], "left_semi")
+        led = with_group_values(crowds, ["signature"], ["set_id"], leader=(F.min, F.struct("set_id", "size")))
+        to_leaders = led.filter(F.col("leader.set_id") != F.col("set_id")).select("leader.*", "set_id", "size")
+        first = materialize(self._verify(self._candidates(ordinary).union(to_leaders)))
+
+        grouped = materialize(with_component(crowds, "set_id", first.select("set_a", "set_b"), "group_id"))
+        shares = grouped.groupBy("signature", "group_id").count()
+        largest = materialize(shares.groupBy("signature").agg(F.max_by("group_id", "count").alias("group_id")))
+        outsiders = lookup_join(grouped, largest, ["signature", "group_id"], "left_anti")
+        return first.union(self._verify(self._candidates(grouped, probes=outsiders)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.ordering import Sequences
 from shelfcast.schemas import TEXT, record
 from shelfcast.sinks.scratch import materialize
@@ -47,7 +48,7 @@ def listing_changes(responses: DataFrame) -> DataFrame:
     old, new = (F.min(F.when(F.col("is_new") == side, F.col("entry")))["digest"] for side in (False, True))
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "edited")
     return (
-        items.join(runs, _RUN)
+        lookup_join(items, runs, _RUN)
         .select("show_id", "id", "entry", F.inline(sides))
         .dropna(subset=["id", "run_at", "previous_run_at"])
         .groupBy("show_id", "run_at", "id", "previous_run_at")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import year_month
 from shelfcast.functions.text import matches, mentions_sql
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.keywords import match_keywords
 from shelfcast.operators.relational import latest_per_key
 from shelfcast.plans.sales.merged import distinct_sales, monthly_totals
@@ -40,8 +41,8 @@ def watch_list_mentions(episode_rows: DataFrame, keywords: DataFrame) -> DataFra
 
 def mentions_beside_sales(sheet_rows: DataFrame, episode_rows: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per watched brand and month with a sale or a mention: units sold, and the episodes and shows that mention it."""
-    watched = keywords.filter(F.col("spelling") != "")
-    sold = monthly_totals(distinct_sales(sheet_rows.join(watched, "marca", "left_semi")), "marca").drop("n_sales")
+    watched = lookup_join(sheet_rows, keywords.filter(F.col("spelling") != ""), ["marca"], "left_semi")
+    sold = monthly_totals(distinct_sales(watched), "marca").drop("n_sales")
     mentioned = (
         watch_list_mentions(episode_rows, keywords)
         .dropna(subset="release_date")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import mentions
 from shelfcast.functions.values import first_fault
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import with_group_values
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, ensure_mentions_view
 from shelfcast.schemas import TEXT, TIMESTAMP, record
@@ -63,10 +64,10 @@ def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: T
 
     with materialized(targets) as targets:
         winners, failures = targets.select(target, "run_at").dropna(), targets.select(target, "latest.*").dropna()
-        chosen = parse_responses(responses.join(winners, [target, "run_at"], "left_semi"), feed)
+        chosen = parse_responses(lookup_join(responses, winners, [target, "run_at"], "left_semi"), feed)
         rows = flatten_items(cap_page(chosen, feed.page_size), feed.schema).select(*table.schema.names)
         if table.has_files:
-            rows = rows.unionByName(table.scan().join(winners, target, "left_anti"))
+            rows = rows.unionByName(lookup_join(table.scan(), winners, [target], "left_anti"))
         n_failed, _ = run_together(
             database.spark,
             [lambda: database.publish(f"{feed.name}_failures", failures).count(), lambda: table.overwrite(rows)],

@@ -18,12 +18,14 @@ def row_lineage(sheet_rows: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min("received_at").alias("received_at")
     )
     first = F.min(F.struct("received_at", "delivery_id"))
-    return per_delivery.groupBy(*SALE.names).agg(
+    # The least of a struct makes Spark aggregate by sorting. A hash in front settles most comparisons at once.
+    per_row = per_delivery.groupBy(F.xxhash64(*SALE.names).alias("hash"), *SALE.names).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("deliveries"),
         first["received_at"].alias("first_received_at"),
         first["delivery_id"].alias("first_delivery_id"),
     )
+    return per_row.drop("hash")
 
 
 def duplicate_impact(sheet_rows: DataFrame) -> DataFrame:

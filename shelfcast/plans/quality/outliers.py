@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.plans.sales.merged import complete_rows, distinct_sales
 from shelfcast.schemas import SALE
@@ -23,8 +24,7 @@ def outlying_sales(sheet_rows: DataFrame, reach: int = 3) -> DataFrame:
     )
     # The second pass filters before it removes duplicates, so only the outliers are shuffled for that.
     return (
-        complete_rows(sheet_rows)
-        .join(materialize(fences), "linha")
+        lookup_join(complete_rows(sheet_rows).select(*SALE.names), materialize(fences), ["linha"])
         .filter((F.col("qtd_venda") < F.col("low")) | (F.col("qtd_venda") > F.col("high")))
         .select(*SALE.names, "q1", "q3")
         .distinct()

@@ -2,13 +2,14 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
+from shelfcast.functions.json_values import constant
 from shelfcast.operators.relational import union_by_name
 from shelfcast.plans.sales.merged import complete_rows
-from shelfcast.schemas import DATE, EPISODE, INTEGER, SALE, SHOW, TEXT
+from shelfcast.schemas import BOOLEAN, DATE, EPISODE, INTEGER, SALE, SHOW, TEXT
 from shelfcast.sources.landing import read_table
 
 REQUIRED_COLUMNS = {"sheet_rows": SALE, "show_rows": SHOW, "episode_rows": EPISODE}
@@ -16,38 +17,35 @@ REQUIRED_COLUMNS = {"sheet_rows": SALE, "show_rows": SHOW, "episode_rows": EPISO
 # 2^16 HyperLogLog registers: a standard error of 0.4% in 64 KB per year.
 _SKETCH_BITS = 16
 
-
-def _cell(position: int, value: Column, kind: DataType) -> Column:
-    """A value of any declared type in one shape: its field's position, and a number or a text."""
-    number, text = (F.lit(None), value) if kind == TEXT else (value, F.lit(None))
-    if kind == DATE:
-        number = F.unix_date(number)
-    return F.struct(F.lit(position).alias("field"), number.cast(INTEGER).alias("number"), text.cast(TEXT).alias("text"))
+# A value of each declared type as two SQL columns, so that all fields can be counted in one shuffle.
+_NUMBER_AND_TEXT = {
+    INTEGER: "`{}`, string(NULL)",
+    BOOLEAN: "bigint(`{}`), string(NULL)",
+    DATE: "bigint(unix_date(`{}`)), string(NULL)",
+    TEXT: "bigint(NULL), `{}`",
+}
 
 
 def profile_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Per field of ``schema``: rows, nulls and exact distinct values, and for text the empty and longest values."""
-    cells = [_cell(position, F.col(field.name), field.dataType) for position, field in enumerate(schema)]
-    values = rows.select(F.inline(F.array(*cells))).groupBy("field", "number", "text").count()
+    cells = [f"{place}, {_NUMBER_AND_TEXT[field.dataType].format(field.name)}" for place, field in enumerate(schema)]
+    values = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (field, number, text)")
     # An entry that counts no rows gives every field its line, even if the table is empty.
-    blanks = F.array(*[_cell(position, F.lit(None), TEXT) for position in range(len(schema))])
-    values = values.union(rows.sparkSession.tvf.inline(blanks).withColumn("count", F.lit(0)))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    is_null = F.isnull("number") & F.isnull("text")
-    is_text = F.lit([field.dataType == TEXT for field in schema])[F.col("field")]
-    profile = values.groupBy("field").agg(
-        F.lit(schema.names)[F.col("field")].alias("column_name"),
-        F.sum("count").alias("n_rows"),
-        rows_where(is_null).alias("n_null"),
-        F.count_if(~is_null).alias("n_distinct"),
-        F.when(is_text, rows_where(F.col("text") == "")).alias("n_empty"),
-        F.max(F.length("text")).alias("max_length"),
-        (rows_where(is_null) == 0).alias("passes"),
+    blanks = rows.sparkSession.range(len(schema), numPartitions=1).selectExpr("int(id) AS field", "0L AS count")
+    is_text = constant([field.dataType == TEXT for field in schema], "array<boolean>")
+    profile = (
+        union_by_name([values.groupBy(*values.columns).count(), blanks])
+        .groupBy("field")
+        .agg(
+            F.get(constant(schema.names, "array<string>"), "field").alias("column_name"),
+            F.sum("count").alias("n_rows"),
+            F.expr("sum(count) FILTER (WHERE number IS NULL AND text IS NULL)").alias("n_null"),
+            (F.count("number") + F.count("text")).alias("n_distinct"),
+            F.when(F.get(is_text, "field"), F.expr("sum(IF(text = '', count, 0))")).alias("n_empty"),
+            F.max(F.length("text")).alias("max_length"),
+        )
     )
-    return profile.drop("field")
+    return profile.drop("field").withColumn("passes", F.col("n_null") == 0)
 
 
 def estimate_distinct_sales(sheet_rows: DataFrame) -> DataFrame:

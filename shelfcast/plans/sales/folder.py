@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_before
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import latest_per_key, union_by_name
 from shelfcast.plans.sales.merged import complete_rows
 from shelfcast.schemas import SALE
@@ -34,9 +35,9 @@ def snapshot_diff(events: DataFrame, sheet_rows: DataFrame, since: date) -> Data
         for known, is_new in ((events.filter(is_before("event_at", since)), False), (events, True))
     )
     in_snapshots = [F.bool_or(name).alias(name) for name in ("in_old", "in_new")]
+    deliveries = materialize(live.groupBy("delivery_id").agg(*in_snapshots))
     return (
-        complete_rows(sheet_rows)
-        .join(materialize(live.groupBy("delivery_id").agg(*in_snapshots)), "delivery_id")
+        lookup_join(complete_rows(sheet_rows).select("delivery_id", *SALE.names), deliveries, ["delivery_id"])
         .groupBy(*SALE.names)
         .agg(*in_snapshots)
         .filter(F.col("in_old") != F.col("in_new"))

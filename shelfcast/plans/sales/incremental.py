@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_before
-from shelfcast.plans.sales.merged import distinct_sales, monthly_totals, with_year_month
+from shelfcast.plans.sales.merged import complete_rows, distinct_sales, monthly_totals, with_year_month
 from shelfcast.schemas import INTEGER, ORDINAL, SALE, record
 from shelfcast.sinks.catalog import Database, Table
 from shelfcast.sinks.scratch import materialize
@@ -19,14 +19,15 @@ log = logging.getLogger(__name__)
 def unseen_sales(sheet_rows: DataFrame, table: Table) -> DataFrame:
     """The distinct sales of ``sheet_rows`` that ``table`` lacks.
 
-    Only stored sales of the same days are shuffled. The list of days is bounded by the calendar.
+    One aggregation removes both the duplicates and what is stored. Only stored sales of the same
+    days take part in it; the list of those days is bounded by the calendar.
     """
-    sales = distinct_sales(sheet_rows)
     if not table.has_files:
-        return sales
+        return distinct_sales(sheet_rows)
     days = F.broadcast(sheet_rows.select("data_venda").distinct())
-    stored = table.scan().join(days, "data_venda", "left_semi")
-    return sales.join(stored, SALE.names, "left_anti")
+    stored = table.scan().join(days, "data_venda", "left_semi").select(*SALE.names, F.lit(False).alias("is_new"))
+    both = complete_rows(sheet_rows).select(*SALE.names, F.lit(True).alias("is_new")).union(stored)
+    return both.groupBy(*SALE.names).agg(F.bool_and("is_new").alias("is_new")).filter("is_new").drop("is_new")
 
 
 class SalesLedger:

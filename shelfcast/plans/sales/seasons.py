@@ -30,7 +30,7 @@ def cluster_brands(sales: DataFrame, database: Database, clusters: int = 4) -> D
     first_names = assigned.groupBy("cluster").agg(F.min("marca").alias("marca")).collect()
     order = constant([row.cluster for row in sorted(first_names, key=lambda row: row.marca)], "array<int>")
     cluster_no = F.array_position(order, F.col("cluster")).cast("int").alias("cluster_no")
-    mean_profile = constant(means, "array<array<double>>")[F.col("cluster")].alias("mean_profile")
+    mean_profile = F.get(constant(means, "array<array<double>>"), "cluster").alias("mean_profile")
     sizes = assigned.groupBy("cluster").agg(F.count("*").alias("n_brands"))
     database.publish("season_profiles", sizes.select(cluster_no, "n_brands", mean_profile))
     return assigned.select("marca", "n_sales", cluster_no, "distance")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import field_faults, first_fault, is_complete
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import union_by_name
 from shelfcast.schemas import EPISODE, SALE, SHOW, TEXT
 from shelfcast.sinks.catalog import Database
@@ -33,7 +34,8 @@ def load_staged(files: DataFrame, feed: str, database: Database) -> DataFrame:
     with materialized(_records(files, feed).select("path", "record_no", *schema.names, fault)) as records:
         faulty = records.filter(F.col("fault").isNotNull())
         rejects = database.publish(f"{table}_rejects", faulty.groupBy("path").agg(reason))
-        loaded = database.publish(table, records.join(rejects, "path", "left_anti").select("path", *schema.names))
+        accepted = lookup_join(records, rejects, ["path"], "left_anti")
+        loaded = database.publish(table, accepted.select("path", *schema.names))
     log.info("loaded %s; rejected files are listed in %s_rejects", database.qualified(table), table)
     return loaded
 

@@ -61,6 +61,11 @@ class Database:
         """All rows and columns of a table or view."""
         return self.spark.table(self.qualified(name))
 
+    def superseded(self) -> list[str]:
+        """The snapshot folders that no table or export uses any more. Ask only while no job writes here."""
+        kinds = [self.folder / "tables", self.folder / "exports"]
+        return [uri for kind in kinds for name in kind.names() for uri in Snapshots(kind / name).superseded()]
+
     def qualified(self, name: str) -> str:
         """The name of a table or view as it is written in SQL."""
         return sql_name(self.name, name)

@@ -29,15 +29,21 @@ def scan_csv(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
     return reader.csv(uri, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
 
 
-def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
+def _split_records(files: DataFrame) -> DataFrame:
+    numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "text")
+    return files.select("path", numbered).filter("record_no > 0")
+
+
+def parse_csv_files(files: DataFrame, schema: StructType, large_bytes: int = 4 * 2**20) -> DataFrame:
     """Parse every record of each ``(path, content)`` against ``schema``, by position, failing on nothing.
 
     The header and blank lines are skipped. Returns parsed rows with ``path``, ``record_no`` (from 1)
-    and ``width_ok``, which is false for a record with too few or too many fields.
+    and ``width_ok``, which is false for a record with too few or too many fields. The records of a
+    file above ``large_bytes`` are shared among all tasks; other files are parsed where they are read.
     """
-    records = files.select(
-        "path", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "text")
-    ).filter(F.col("record_no") > 0)
+    is_large = F.octet_length("content") > large_bytes
+    shared_out = _split_records(files.filter(is_large)).repartition("path", "record_no")
+    records = _split_records(files.filter(~is_large)).union(shared_out)
     texts = record(**dict.fromkeys(schema.names, TEXT), misfit=TEXT)
     fields = F.from_csv("text", texts.toDDL(), {**CSV_DIALECT, "columnNameOfCorruptRecord": "misfit"})
     typed_rows = with_columns_once(with_columns_once(records, {"raw": fields}), parse_fields(schema))

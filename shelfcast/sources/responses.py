@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.json_values import get_path, is_nested, is_well_formed, parse_object, quote_numbers
-from shelfcast.functions.values import parse_fields, parse_value
-from shelfcast.operators.relational import union_by_name, with_columns_once
+from shelfcast.functions.json_values import get_path, is_well_formed, parse_object, quote_numbers, unless_nested
+from shelfcast.functions.values import for_each_field, parse_fields, parse_value
+from shelfcast.operators.relational import spread, union_by_name, with_columns_once
 from shelfcast.schemas import EPISODE, INTEGER, SHOW, TEXT
 from shelfcast.sources.landing import read_table
 
@@ -32,7 +32,7 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The feed's landed responses."""
-        return read_table(spark, data_dir, self.table)
+        return spread(read_table(spark, data_dir, self.table), "response_id")
 
 
 SHOWS = Feed("shows", "show_responses", "search_term", "shows.items", SHOW, page_size=50)
@@ -90,14 +90,12 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     ``items`` is null unless the body has an item array; an error key beside it does not matter.
     """
     as_sent = responses.withColumn("body", quote_numbers(F.col("body"), [*feed.schema.names, "total"]))
-    item_type = ", ".join(f"`{name}`: variant" for name in feed.schema.names)
     document = F.col("document")
-    items = get_path(document, feed.items_path, f"array<struct<{item_type}>>")
-    return classify_responses(as_sent, feed).withColumns(
-        {
-            "items": F.when(is_well_formed(document), items),
-            "total": parse_value(get_path(document, "total", "string"), INTEGER),
-        }
+    items = get_path(document, feed.items_path, f"array<struct<{for_each_field(feed.schema, '`$name`: variant')}>>")
+    return (
+        classify_responses(as_sent, feed)
+        .withColumns({"items": F.when(is_well_formed(document), items), "total": get_path(document, "total", "string")})
+        .withColumn("total", parse_value("total", INTEGER))
     )
 
 
@@ -112,18 +110,17 @@ def flatten_items(parsed: DataFrame, schema: StructType, keep_itemless: bool = F
     ``schema`` may be a part of the feed's. An item that is not an object lacks every field. With
     ``keep_itemless``, a response without items gives one row whose ``item_no`` is null.
     """
-    explode = F.posexplode_outer if keep_itemless else F.posexplode
     kept = [name for name in parsed.columns if name not in ("document", "items")]
-    items = parsed.select(*kept, explode("items").alias("position", "item"))
-
-    item, raw = F.col("item"), F.col("raw")
-    texts = F.struct(*[item[name].try_cast(TEXT).alias(name) for name in schema.names])
-    typed = parse_fields(schema)
-    for field in schema:
-        if field.dataType == TEXT:
-            typed[field.name] = F.when(~is_nested(item[field.name], raw[field.name]), typed[field.name])
-    typed_rows = with_columns_once(with_columns_once(items, {"raw": texts}), typed)
-    return typed_rows.select(*kept, (F.col("position") + 1).alias("item_no"), "raw", *schema.names)
+    # Always the outer form: before a plain explode, Spark would extract the items twice more to test for them.
+    items = parsed.select(*kept, F.posexplode_outer("items").alias("position", "item"))
+    if not keep_itemless:
+        items = items.dropna(subset="position")
+
+    texts = F.expr(f"struct({for_each_field(schema, 'try_cast(item.`$name` AS STRING) AS `$name`')})")
+    text_fields = [field.name for field in schema if field.dataType == TEXT]
+    typed = parse_fields(schema) | {name: unless_nested(f"raw.`{name}`", f"item.`{name}`") for name in text_fields}
+    rows = with_columns_once(with_columns_once(items, {"raw": texts}), typed)
+    return rows.select(*kept, (F.col("position") + 1).alias("item_no"), "raw", *schema.names)
 
 
 def failure_reason() -> Column:

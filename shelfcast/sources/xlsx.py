@@ -9,109 +9,118 @@ import posixpath
 import re
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from itertools import islice
-from xml.etree import ElementTree
+from string import ascii_uppercase, digits
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
 HEADER_ROW = 1
 
-_BATCH_ROWS = 10_000
+_BATCH_ROWS = 5_000
+_READ_BYTES = 16_384
 # Day zero of the two date systems that a workbook can choose from.
 _EPOCH_1900, _EPOCH_1904 = date(1899, 12, 30), date(1904, 1, 1)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _ARCHIVE_DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError)
-_CONTENT_DAMAGE = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
+_CONTENT_DAMAGE = (ParseError, LookupError, ValueError, OverflowError)
 
 
 def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:
     """The archive members that ``part`` links to, both by link id and by kind of link."""
     folder, name = posixpath.split(part)
     parts = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
     return parts
 
 
-def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """The elements with one tag, each emptied after use so that a long part is never held whole."""
+def _children(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
+    """The children of the element ``tag``. Each is let go once it is parsed, so a long part is never held whole."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    parent = []
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
-def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
-
-
-def _string(item: ElementTree.Element, ns: str) -> str:
-    """Plain or rich text, without its phonetic hints."""
-    return _unescape("".join([run.findtext(ns + "t", "") for run in (item, *item.findall(ns + "r"))]))
-
-
-def _column_number(letters: str) -> int:
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters.upper())))
-
-
-def _filled_rows(archive: ZipFile, sheet: str, ns: str, strings: Sequence[str]) -> Iterator[tuple[int, dict, set]]:
-    """Per row with a value: its number, its texts by column, and the columns that hold no number."""
-    value_tag, inline_tag = ns + "v", ns + "is"
-    columns, row_no = {}, 0
-    for row in _elements(archive, sheet, ns + "row"):
-        row_no = int(row.get("r") or row_no + 1)
-        texts, not_numeric, column = {}, set(), 0
-        for cell in row:
-            if letters := cell.get("r", "").rstrip("0123456789"):
-                column = columns.get(letters) or columns.setdefault(letters, _column_number(letters))
-            else:
-                column += 1
-            kind, text = cell.get("t", "n"), cell.findtext(value_tag)
-            if kind != "n":
-                not_numeric.add(column)
-                if kind == "inlineStr":
-                    text = "".join([_string(item, ns) for item in cell.findall(inline_tag)])
-                elif kind == "e" or not text:
-                    continue
-                elif kind == "s":
-                    text = strings[int(text)]
-                elif kind == "b":
-                    text = "TRUE" if text in ("1", "true") else "FALSE"
-                else:
-                    text = text.removesuffix("T00:00:00") if kind == "d" else _unescape(text)
-            if text:
-                texts[column] = text
-        if texts:
-            yield row_no, texts, not_numeric
+        while chunk := stream.read(_READ_BYTES):
+            parser.feed(chunk)
+            parent = next(document.iter(tag), [])
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    yield from parent
+
+
+def _cells_by_column(row: Element) -> dict[int, Element]:
+    """A row's cells by column number. Cells may be left out, and so may their addresses."""
+    if 0 < len(row) <= 26 and row[-1].get("r", "").rstrip(digits) == ascii_uppercase[len(row) - 1]:
+        return dict(enumerate(row, start=1))
+    cells, column = {}, 0
+    for cell in row:
+        letters = reversed(cell.get("r", "").rstrip(digits).upper())
+        column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters)) or column + 1
+        cells[column] = cell
+    return cells
+
+
+def _cell_reader(archive: ZipFile, parts: dict[str, str], ns: str) -> Callable[[Element], str | None]:
+    """A function that gives a cell's text, or None for an empty or error cell."""
+    value_tag, text_tag, run_tag, inline_tag = (ns + name for name in ("v", "t", "r", "is"))
+
+    def unescape(text: str) -> str:
+        return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+
+    def string(item: Element) -> str:
+        plain = item.findtext(text_tag, "")
+        return unescape(plain + "".join([run.findtext(text_tag, "") for run in item if run.tag == run_tag]))
+
+    items = _children(archive, parts["sharedStrings"], ns + "sst") if "sharedStrings" in parts else ()
+    shared = [string(item) for item in items]
+
+    def text_of(cell: Element) -> str | None:
+        kind, text = cell.get("t", "n"), cell.findtext(value_tag)
+        if kind == "n":
+            return text or None
+        if kind == "inlineStr":
+            return "".join([string(item) for item in cell if item.tag == inline_tag]) or None
+        if kind == "e" or not text:
+            return None
+        if kind == "s":
+            return shared[int(text)] or None
+        if kind == "b":
+            return "TRUE" if text in ("1", "true") else "FALSE"
+        return text.removesuffix("T00:00:00") if kind == "d" else unescape(text)
+
+    return text_of
 
 
 def _records(path: str, content: bytes, headers: Sequence[str], date_headers: Sequence[str]) -> Iterator[tuple]:
-    """One record per data row of a workbook, then one for the file itself."""
+    """One record per row with a value, then one for the file itself."""
     archive = ZipFile(io.BytesIO(content))
     book_part = _linked_parts(archive, "")["officeDocument"]
-    book, parts = ElementTree.fromstring(archive.read(book_part)), _linked_parts(archive, book_part)
+    book, parts = fromstring(archive.read(book_part)), _linked_parts(archive, book_part)
     ns = book.tag.removesuffix("workbook")
-    [sheet] = [parts[value] for key, value in book.findall(f"{ns}sheets/{ns}sheet")[0].items() if key.endswith("}id")]
-    from_1904 = any(option.get("date1904") in ("1", "true") for option in book.findall(ns + "workbookPr"))
-    epoch = _EPOCH_1904 if from_1904 else _EPOCH_1900
-    shared = _elements(archive, parts["sharedStrings"], ns + "si") if "sharedStrings" in parts else ()
+    [sheet] = [parts[value] for key, value in list(book.iter(ns + "sheet"))[0].items() if key.endswith("}id")]
+    from_1904 = any(option.get("date1904") in ("1", "true") for option in book.iter(ns + "workbookPr"))
+    epoch, text_of, blank = _EPOCH_1904 if from_1904 else _EPOCH_1900, _cell_reader(archive, parts, ns), Element("c")
 
-    found, exact = [], False
+    found, exact, row_no = [], False, 0
     columns, date_columns = [None] * len(headers), [None] * len(date_headers)
-    for row_no, texts, not_numeric in _filled_rows(archive, sheet, ns, [_string(item, ns) for item in shared]):
+    for row in _children(archive, sheet, ns + "sheetData"):
+        row_no, cells = int(row.get("r") or row_no + 1), _cells_by_column(row)
         if row_no == HEADER_ROW:
-            found = list(texts.values())
+            named = [(text, column) for column in sorted(cells) if (text := text_of(cells[column]))]
+            found, leftmost = [text for text, _ in named], dict(reversed(named))
             exact = sorted(found) == sorted(headers)
-            leftmost = {text: column for column, text in sorted(texts.items(), reverse=True)}
             columns, date_columns = list(map(leftmost.get, headers)), list(map(leftmost.get, date_headers))
-        else:
-            epochs = [None if column in not_numeric else epoch for column in date_columns]
-            yield path, row_no, exact, None, None, *map(texts.get, columns), *epochs
+            continue
+        texts = [text_of(cells.get(column, blank)) for column in columns]
+        if any(texts) or any(map(text_of, row)):
+            epochs = [epoch if cells.get(column, blank).get("t", "n") == "n" else None for column in date_columns]
+            yield path, row_no, exact, None, None, *texts, *epochs
     yield path, HEADER_ROW, exact, found, None, *[None] * (len(headers) + len(date_headers))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.functions.dates import hour_start
 from shelfcast.functions.text import mentions
 from shelfcast.functions.values import first_fault
-from shelfcast.operators.relational import latest_per_key, union_by_name
+from shelfcast.operators.relational import latest_per_key, spread, union_by_name
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS
 from shelfcast.schemas import INTEGER, ORDINAL, SHOW, TEXT, TIMESTAMP, record
 from shelfcast.sinks.catalog import Database
@@ -51,14 +51,14 @@ def watch_mentions(
         )
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        parsed = parse_responses(spread(batch, "response_id"), EPISODES).filter(is_ok())
+        items = flatten_items(parsed, record(id=TEXT, description=TEXT))
+        sightings = items.filter(F.col("id").isNotNull() & mentions("description", spellings))
         # A response arrives in exactly one batch, so counts of distinct responses add up across batches.
-        seen = batch.groupBy("show_id", "id").agg(F.min("run_at"), F.max("run_at"), F.count_distinct("response_id"))
+        seen = sightings.groupBy("show_id", "id").agg(F.min("run_at"), F.max("run_at"), F.count_distinct("response_id"))
         fold_into(alerts, seen.toDF(*_ALERT.names).withColumn("bucket", bucket_of("show_id")), batch_no, add_up)
 
-    items = flatten_items(parse_responses(responses, EPISODES).filter(is_ok()), record(id=TEXT, description=TEXT))
-    sightings = items.filter(F.col("id").isNotNull() & mentions("description", spellings))
-    sightings = sightings.select("show_id", "id", "run_at", "response_id")
-    return start(sightings, database, "watch_mentions", apply_batch, every)
+    return start(responses, database, "watch_mentions", apply_batch, every)
 
 
 def follow_shows(responses: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
@@ -73,15 +73,15 @@ def follow_shows(responses: DataFrame, database: Database, every: str | None = N
         return latest_per_key(rows, ["id"], _ENTRY_ORIGIN.names)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        with materialized(batch) as entries:
+        parsed = cap_page(parse_responses(spread(batch, "response_id"), SHOWS), SHOWS.page_size)
+        items = flatten_items(parsed.withColumn("items", F.when(is_ok(), F.col("items"))), SHOW, keep_itemless=True)
+        reason = F.coalesce(failure_reason(), first_fault(SHOW)).alias("reason")
+        with materialized(items.select(*SHOW.names, *_ENTRY_ORIGIN.names, reason)) as entries:
             rejects.overwrite_partitions(entries.dropna(subset="reason").withColumn("batch_no", F.lit(batch_no)))
             valid = entries.filter(F.isnull("reason")).drop("reason")
             fold_into(shows, newest(valid).withColumn("bucket", bucket_of("id")), batch_no, newest)
 
-    parsed = cap_page(parse_responses(responses, SHOWS), SHOWS.page_size)
-    items = flatten_items(parsed.withColumn("items", F.when(is_ok(), F.col("items"))), SHOW, keep_itemless=True)
-    reason = F.coalesce(failure_reason(), first_fault(SHOW)).alias("reason")
-    return start(items.select(*SHOW.names, *_ENTRY_ORIGIN.names, reason), database, "follow_shows", apply_batch, every)
+    return start(responses, database, "follow_shows", apply_batch, every)
 
 
 def follow_health(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.operators.joins import lookup_join
 from shelfcast.plans.sales.folder import live_deliveries, path_states
 from shelfcast.plans.sales.incremental import SalesLedger
 from shelfcast.plans.sales.merged import complete_rows, distinct_sales, monthly_totals, with_year_month
@@ -32,10 +33,9 @@ def ingest_workbooks(files: DataFrame, database: Database, every: str | None = N
     rejects = database.ensure_table("rejected_workbooks", _REJECTED_WORKBOOK, partition_by=["batch_no"])
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        with materialized(decode_workbooks(batch)) as decoded:
-            rejects.overwrite_partitions(faulty_workbooks(decoded).withColumn("batch_no", F.lit(batch_no)))
-            rejected = rejects.scan().filter(F.col("batch_no") == batch_no)
-            ledger.merge(decoded.join(rejected, "path", "left_anti"), batch_no)
+        with materialized(decode_workbooks(batch)) as decoded, materialized(faulty_workbooks(decoded)) as rejected:
+            rejects.overwrite_partitions(rejected.withColumn("batch_no", F.lit(batch_no)))
+            ledger.merge(lookup_join(decoded, rejected, ["path"], "left_anti"), batch_no)
 
     return start(select_workbooks(files), database, "ingest_workbooks", apply_batch, every)
 
@@ -71,10 +71,10 @@ def follow_folder(
     def update_report(states: DataFrame) -> None:
         before, now = live_deliveries(paths.scan()), live_deliveries(states)
         came_or_went = now.subtract(before).union(before.subtract(now))
-        touched = rows.join(came_or_went, "delivery_id", "left_semi").select(*group).distinct()
+        touched = lookup_join(rows, came_or_went, ["delivery_id"], "left_semi").select(*group).distinct()
 
         def sum_again(stored: DataFrame, groups: DataFrame) -> DataFrame:
-            live = rows.join(groups, group, "left_semi").join(now, "delivery_id", "left_semi")
+            live = lookup_join(lookup_join(rows, groups, group, "left_semi"), now, ["delivery_id"], "left_semi")
             totals = monthly_totals(distinct_sales(live), "linha").drop("n_sales")
             return stored.join(groups, group, "left_anti").unionByName(totals)
 

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _SIGNED_FRACTIONAL_OR_HUGE_VALUE = r":\s*+(?:-|[0-9]++[.eE]|[0-9]{19})"
 
@@ -20,16 +19,18 @@ def constant(value: object, kind: str) -> Column:
 def parse_object(text: Column) -> Column:
     """A document to read with :func:`get_path`, or null unless ``text`` is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. Parsed inside an array that
-    ends with a known mark, trailing junk becomes an error.
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed inside an
+    array, between two copies of its own hash, which trailing junk cannot imitate.
     """
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(opens_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    opens_object, mark = F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.xxhash64(text).cast("string")
+    enclosed = F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]"))
+    return F.when(opens_object, F.try_parse_json(enclosed))
 
 
 def is_well_formed(document: Column) -> Column:
     """Whether :func:`parse_object` read its text to the end."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+    before, after = (F.try_variant_get(document, f"$[{place}]", "long") for place in (0, 2))
+    return (before == after).eqNullSafe(True)
 
 
 def get_path(document: Column, path: str, kind: str = "variant") -> Column:
@@ -37,7 +38,7 @@ def get_path(document: Column, path: str, kind: str = "variant") -> Column:
 
     As a variant, a JSON null is a value, and so differs from an absent key.
     """
-    return F.try_variant_get(document, f"$[0].{path}", kind)
+    return F.try_variant_get(document, f"$[1].{path}", kind)
 
 
 def json_type(value: Column) -> Column:

@@ -1,7 +1,16 @@
-WITH bodies AS (
-    SELECT 'shows' AS feed, response_id, try_cast(body AS JSON) AS body, '$.shows.items' AS items FROM show_responses
+WITH responses AS (
+    SELECT 'shows' AS feed, response_id, body, '$.shows.items' AS items FROM show_responses
     UNION ALL
-    SELECT 'episodes', response_id, try_cast(body AS JSON), '$.items' FROM episode_responses
+    SELECT 'episodes', response_id, body, '$.items' FROM episode_responses
+),
+-- DuckDB also accepts NaN, Infinity and trailing commas, none of which is JSON.
+bodies AS (
+    SELECT * REPLACE (
+        CASE WHEN NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
+            THEN try_cast(body AS JSON)
+        END AS body
+    )
+    FROM responses
 )
 SELECT
     feed,

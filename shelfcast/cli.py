@@ -1,106 +1,116 @@
-"""The command line: ``python -m shelfcast {refresh,report,stream,superseded}``."""
+"""The command line: ``python -m shelfcast {refresh,run,locate}``."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from shelfcast import plans
+from shelfcast.jobs import Job, all_jobs
 from shelfcast.plans.hourly import published_objects, refresh_all
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS
 from shelfcast.session import build_session
 from shelfcast.sinks.catalog import Database
 from shelfcast.sources.folders import read_folder
-from shelfcast.sources.landing import read_table, stream_table
-from shelfcast.streaming import podcasts, sales
+from shelfcast.sources.landing import read_table
 
-# Each streaming job, with the landed tables that it streams and those that it reads as they are.
-STREAMS = {
-    "ingest_workbooks": (sales.ingest_workbooks, ["workbook_files"], []),
-    "follow_brand_months": (sales.follow_brand_months, ["sheet_rows"], []),
-    "follow_folder": (sales.follow_folder, ["folder_events"], ["sheet_rows"]),
-    "watch_mentions": (podcasts.watch_mentions, ["episode_responses"], []),
-    "follow_shows": (podcasts.follow_shows, ["show_responses"], []),
-    "follow_health": (podcasts.follow_health, ["show_responses", "episode_responses"], []),
-}
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The entry points of :mod:`shelfcast.plans` by name: all functions that need just ``(spark, data_dir)``."""
-    found = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            if [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]:
-                found[name] = function
-    return dict(sorted(found.items()))
 
+def _database(options: argparse.Namespace) -> Database:
+    return Database(_session(), options.prefix + options.database, f"{options.output}/{options.database}")
 
-def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
-    return Database(spark, options.prefix + options.database, f"{options.output}/{options.database}")
 
+def _like(default: object, text: str) -> object:
+    """``text`` as a value of the same kind as ``default``."""
+    if isinstance(default, tuple):
+        return tuple(_like(default[0], part) for part in text.split(","))
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    return int(text) if isinstance(default, int) else text
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+
+def _settings_of(job: Job) -> dict[str, object]:
+    """The parameters of a job that ``--set`` can change, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.name not in ("spark", "data_dir", "database")}
+
+
+def _chosen_settings(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    defaults, chosen = _settings_of(job), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SystemExit(f"{job.__name__} has no setting {name!r}; it has {', '.join(defaults) or 'none'}")
+        try:
+            chosen[name] = _like(defaults[name], text)
+        except ValueError as error:
+            raise SystemExit(f"cannot set {name}: {error}") from None
+    return chosen
+
+
+def _refresh(options: argparse.Namespace) -> int:
     read, spellings = read_folder if options.loose_files else read_table, options.keyword or KEYWORD_SPELLINGS
-    outcomes = refresh_all(spark, options.input, options.output, spellings, options.prefix, read)
+    outcomes = refresh_all(_session(), options.input, options.output, spellings, options.prefix, read, options.run_id)
     published_objects(outcomes).show(truncate=False)
     return int(any(outcome.error for outcome in outcomes))
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    rows = reports()[options.name](spark, options.input)
-    (_database(spark, options).publish(options.name, rows) if options.output else rows).show()
+def _run(options: argparse.Namespace) -> int:
+    job = all_jobs()[options.job]
+    settings, publishes = _chosen_settings(job, options.set), "database" in inspect.signature(job).parameters
+    if options.output and publishes:
+        settings["database"] = _database(options)
+    rows = job(_session(), options.input, **settings)
+    if options.output and not publishes:
+        rows = _database(options).publish(options.job, rows)
+    rows.show()
     return 0
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
-    start, streamed, static = STREAMS[options.name]
-    inputs = [stream_table(spark, options.input, name) for name in streamed]
-    inputs += [read_table(spark, options.input, name) for name in static]
-    start(*inputs, _database(spark, options), options.every).awaitTermination()
+def _locate(options: argparse.Namespace) -> int:
+    for snapshots in _database(options).snapshots():
+        for uri in snapshots.superseded() if options.superseded else snapshots.current():
+            print(uri)
     return 0
 
 
-def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
-    for uri in _database(spark, options).superseded():
-        print(uri)
-    return 0
+def _job_listing() -> str:
+    def describe(name: str, job: Job) -> str:
+        settings = "".join(f" [{setting}]" for setting in _settings_of(job))
+        return f"  {name}{settings}\n      {inspect.getdoc(job).splitlines()[0].replace('``', '')}"
+
+    return "\n".join(["jobs, with their settings:", *(describe(name, job) for name, job in all_jobs().items())])
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, purpose: str, epilog: str | None = None) -> argparse.ArgumentParser:
-        layout = argparse.RawDescriptionHelpFormatter
-        sub = commands.add_parser(name, help=purpose, description=purpose, epilog=epilog, formatter_class=layout)
-        sub.set_defaults(run=run)
-        if run is not _superseded:
-            sub.add_argument("--input", required=True, help="the landing area")
-        sub.add_argument("--output", required=run is not _report, help="the folder that holds the published databases")
-        sub.add_argument("--prefix", default="", help="put before database names, to keep environments apart")
-        return sub
-
-    refresh = command("refresh", _refresh, "refresh sales, shows and episodes; exits with 1 if a job failed")
+    refresh = commands.add_parser("refresh", help="refresh sales, shows and episodes; exits with 1 if a job failed")
     refresh.add_argument("--keyword", action="append", help="a spelling of the watched keyword; may be repeated")
     refresh.add_argument("--loose-files", action="store_true", help="the input holds folders of files, not tables")
-
-    listing = "\n".join(f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in reports().items())
-    report = command("report", _report, "run one job or report; with --output, store its result as a table", listing)
-    report.add_argument("name", choices=reports(), metavar="name", help="one of those listed below")
-    report.add_argument("--database", default="reports")
-
-    stream = command("stream", _stream, "run a streaming job from where it last stopped")
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--database", default="live")
-    stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
-
-    superseded = command("superseded", _superseded, "list a database's snapshot folders that are no longer in use")
-    superseded.add_argument("database")
+    refresh.add_argument("--run-id", help="a retry with the same id goes on from the staged sales")
+
+    layout = {"epilog": _job_listing(), "formatter_class": argparse.RawDescriptionHelpFormatter}
+    run = commands.add_parser("run", help="run one job and show its first rows; --output keeps its tables", **layout)
+    run.add_argument("job", choices=all_jobs(), metavar="job", help="one of those listed below")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
+
+    locate = commands.add_parser("locate", help="list the folders with the current files of a database")
+    locate.add_argument("--superseded", action="store_true", help="list those that are no longer in use instead")
+
+    for command, action in ((refresh, _refresh), (run, _run), (locate, _locate)):
+        command.set_defaults(action=action)
+        command.add_argument("--output", required=command is not run, help="the folder that holds the databases")
+        command.add_argument("--prefix", default="", help="put before database names, to keep environments apart")
+    for command in (refresh, run):
+        command.add_argument("--input", required=True, help="the landing area")
+    for command in (run, locate):
+        command.add_argument("--database", default="reports", help="the database under --output (default: reports)")
     return parser
 
 
@@ -109,4 +119,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    return options.run(SparkSession.getActiveSession() or build_session(), options)
+    return options.action(options)

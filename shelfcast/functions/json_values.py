@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -16,6 +16,11 @@ def constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON allows a key to be repeated. Have the session, like other parsers, let the last one count."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column) -> Column:
     """A document to read with :func:`get_path`, or null unless ``text`` is exactly one JSON object.
 

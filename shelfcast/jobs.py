@@ -13,14 +13,14 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member):
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     parameters = inspect.signature(member).parameters.values()
     return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The functions of the batch and streaming packages that need nothing but ``(spark, data_dir)``."""
+    """The public functions of the batch and streaming packages that need nothing but ``(spark, data_dir)``."""
     modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming)

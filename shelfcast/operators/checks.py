@@ -12,11 +12,10 @@ from shelfcast.schemas import TEXT
 def fail_on(rows: DataFrame, problem: Column) -> DataFrame:
     """``rows`` unchanged, but reading a row whose ``problem`` is not null raises that text.
 
-    The check is a generator: Spark would prune it as an unused column, and as a filter would let
-    later filters drop a bad row first.
+    Each row comes out of a generator that holds the check. Spark would prune a check in an unused
+    column, and would let later filters drop a bad row before a check in a filter saw it.
     """
-    verdict = F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.array(F.lit(True)))
-    return rows.select("*", F.explode(verdict).alias("_passed")).drop("_passed")
+    return rows.select(F.inline(F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.array(F.struct("*")))))
 
 
 def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.text import sql_name
+from shelfcast.operators.sizing import fits_broadcast
+from shelfcast.schemas import DATE, INTEGER
 from shelfcast.sinks.scratch import materialize
 
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, for stored rows their file size, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+_LITERALS = {DATE: "DATE'{}'", INTEGER: "{}L"}
 
 
 def _salt(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -> list[DataFrame] | None:
@@ -40,13 +39,27 @@ def lookup_join(
     A lookup of checked size is broadcast. Otherwise the keys of ``rows`` are counted in a pass of
     their own, and the hot ones salted.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if salted := _salt(rows, lookup, list(keys), block_rows):
         return salted[0].join(salted[1], [*keys, "_block"], how).drop("_block")
     return rows.join(lookup, list(keys), how)
 
 
+def restrict_to(rows: DataFrame, values: DataFrame, most_listed: int = 5_000) -> DataFrame:
+    """The ``rows`` that have one of ``values``, a single date or integer column of the same name.
+
+    Up to ``most_listed`` distinct values become a filter, which unlike a join lets the scan skip the
+    parts of Parquet files that hold none of them. More are joined.
+    """
+    [field], values = values.schema, values.dropna().distinct()
+    listed = values.select(F.col(field.name).cast("string")).limit(most_listed + 1).collect()
+    if len(listed) > most_listed:
+        return lookup_join(rows, materialize(values), [field.name], "left_semi")
+    literals = ", ".join(_LITERALS[field.dataType].format(*value) for value in listed)
+    return rows.filter(f"{sql_name(field.name)} IN ({literals or 'NULL'})")
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 64) -> DataFrame:
     """An inner join on a ``key`` that may have many rows on both sides. ``left`` is read more than once."""
     salted = _salt(left, right, [key], block_rows)

@@ -52,12 +52,3 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     """
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan that would leave half the cores idle among all of them, ahead of costly work per row.
-
-    Spark splits files by their compressed size, which says little about that work. A large scan is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)

@@ -2,5 +2,6 @@
 
 Each module holds transforms on DataFrames, followed by entry points of the form
 ``(spark, data_dir) -> DataFrame`` that apply them to a landing area. An entry point that publishes
-tables does so in a new database under the session's checkpoint folder.
+tables does so in the ``database`` it is given, or else in a new one under the session's checkpoint
+folder. Drills always take a new one.
 """

@@ -12,7 +12,7 @@ from shelfcast.operators.relational import union_by_name
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, MENTIONS_VIEW
 from shelfcast.plans.podcasts.refresh import refresh_episodes, refresh_shows
 from shelfcast.plans.sales.reports import REPORTS, SALES_TABLE
-from shelfcast.plans.workbooks.refresh import refresh_sales
+from shelfcast.plans.workbooks.refresh import refresh_sales, refresh_sales_in_stages
 from shelfcast.session import run_together
 from shelfcast.sinks.catalog import Database
 from shelfcast.sinks.files import OwnFolder
@@ -40,11 +40,12 @@ def refresh_all(
     spellings: Sequence[str] = KEYWORD_SPELLINGS,
     prefix: str = "",
     read: Callable[[SparkSession, str, str], DataFrame] = read_table,
+    run_id: str | None = None,
 ) -> list[JobOutcome]:
     """Run the three refreshes into the databases ``<prefix>sales`` and ``<prefix>podcasts`` under ``output_dir``.
 
     A job that fails, for whatever cause, does not stop the others. ``read`` finds an input by its
-    name in ``data_dir``.
+    name in ``data_dir``. With a ``run_id``, a repeated call does not read the workbooks again.
     """
     sales, podcasts = (Database(spark, prefix + name, f"{output_dir}/{name}") for name in ("sales", "podcasts"))
 
@@ -57,8 +58,9 @@ def refresh_all(
         log.info("the %s job succeeded", job)
         return JobOutcome(job, database, views, None)
 
+    sales_job = partial(refresh_sales_in_stages, run_id=run_id) if run_id else refresh_sales
     jobs = [
-        (SALES_TABLE, refresh_sales, "workbook_files", sales, [report.view for report in REPORTS]),
+        (SALES_TABLE, sales_job, "workbook_files", sales, [report.view for report in REPORTS]),
         (SHOWS.name, refresh_shows, SHOWS.table, podcasts, []),
         (EPISODES.name, partial(refresh_episodes, spellings=spellings), EPISODES.table, podcasts, [MENTIONS_VIEW]),
     ]

@@ -97,19 +97,21 @@ def duration_quantiles(episode_rows: DataFrame) -> DataFrame:
     return timed.groupBy("language").agg(F.count("*").alias("n_episodes"), *quantiles)
 
 
-def episodes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_upsert(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Start the catalogue from the stored episodes, merge the fetched ones in, and show what happened to each."""
-    database = Database.scratch(spark, "podcasts")
+    database = database or Database.scratch(spark, "podcasts")
     catalogue = ensure_episode_catalogue(database)
-    catalogue.overwrite(latest_loads(read_table(spark, data_dir, "episode_rows")))
+    if not catalogue.has_files:
+        catalogue.overwrite(latest_loads(read_table(spark, data_dir, "episode_rows")))
     changes = upsert_episodes(EPISODES.read(spark, data_dir), database)
     return catalogue.scan().join(changes, "id", "left").fillna("kept", ["outcome"])
 
 
-def shows_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def shows_history(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store the history of every show's name, description and episode count, and return it."""
+    database = database or Database.scratch(spark, "podcasts")
     versions = show_versions(read_table(spark, data_dir, "show_rows"))
-    return Database.scratch(spark, "podcasts").publish("show_history", versions)
+    return database.publish("show_history", versions)
 
 
 def show_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +124,9 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_quantiles(read_table(spark, data_dir, "episode_rows"))
 
 
-def episodes_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_csv_export(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Export the stored episodes as CSV and read them back. Only empty strings change: they come back as null."""
-    export = Database.scratch(spark, "podcasts").export("episodes")
+    database = database or Database.scratch(spark, "podcasts")
+    export = database.export("episodes")
     export.write(read_table(spark, data_dir, "episode_rows").select(*EPISODE.names))
     return export.read(EPISODE)

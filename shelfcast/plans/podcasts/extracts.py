@@ -20,9 +20,11 @@ from shelfcast.sources.responses import (
     SHOWS,
     Feed,
     cap_page,
+    classify_responses,
     failure_reason,
     flatten_items,
     is_ok,
+    over_both_feeds,
     parse_responses,
 )
 
@@ -71,6 +73,18 @@ def extract_episodes_leniently(responses: DataFrame, database: Database, keyword
     return items.dropna(subset="item_no").drop("reason").withColumn("has_keyword", has_keyword)
 
 
+def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses of both feeds that are left when failed calls are dropped, with their number of items."""
+    usable = drop_failed_responses(over_both_feeds(spark, data_dir, classify_responses))
+    return usable.select("feed", "response_id", "n_items")
+
+
+def search_page_sizes(spark: SparkSession, data_dir: str, page_size: int = SHOWS.page_size) -> DataFrame:
+    """How many shows each ok search response holds, and how many of them the page size lets through."""
+    capped = cap_page(drop_failed_responses(parse_responses(SHOWS.read(spark, data_dir), SHOWS)), page_size)
+    return capped.select("response_id", "search_term", "n_items", F.array_size("items").alias("n_kept"))
+
+
 def shows_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 shows of every search response, unchecked: a missing or invalid value is null."""
     parsed = cap_page(parse_responses(SHOWS.read(spark, data_dir), SHOWS), SHOWS.page_size)
@@ -83,6 +97,7 @@ def episodes_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_items(parsed, EPISODE).select("response_id", "item_no", *EPISODE.names)
 
 
-def episodes_lenient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_lenient_extract(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The episodes of all usable responses, with partial release dates kept and keyword mentions marked."""
-    return extract_episodes_leniently(EPISODES.read(spark, data_dir), Database.scratch(spark, "podcasts"))
+    database = database or Database.scratch(spark, "podcasts")
+    return extract_episodes_leniently(EPISODES.read(spark, data_dir), database)

@@ -1,5 +1,7 @@
 """How the podcast API behaves: failed calls, outages, and items that stray from the declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,27 @@ def outages(classified: DataFrame) -> DataFrame:
     )
 
 
+def retries(responses: DataFrame, feed: Feed, delay_minutes: int) -> DataFrame:
+    """Per ``cause`` of failure: the failed runs, those that were run again after the delay, and those that then worked.
+
+    Here a run fails if one of its responses is not ok; of several such statuses, the first by name is the cause.
+    """
+    run, cause = [feed.target, "run_at"], F.min(F.when(~is_ok(), F.col("status"))).alias("cause")
+    runs = materialize(classify_responses(responses, feed).groupBy(*run).agg(cause))
+    first_try_at = F.timestamp_add("MINUTE", F.lit(-delay_minutes), "run_at").alias("run_at")
+    second_tries = runs.select(feed.target, first_try_at, F.isnull("cause").alias("worked"))
+    return (
+        runs.dropna(subset="cause")
+        .join(second_tries, run, "left")
+        .groupBy("cause")
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.count("worked").alias("retried"),
+            F.count_if("worked").alias("recovered"),
+        )
+    )
+
+
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved response as the refresh classifies it, with the message that a failed run reports."""
     classified = over_both_feeds(spark, data_dir, classify_responses)
@@ -90,3 +113,8 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which most calls of both feeds failed, and their main cause."""
     return outages(over_both_feeds(spark, data_dir, classify_responses))
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str, delay_minutes: int = 15) -> DataFrame:
+    """How often a retry mends each kind of failed call, to tell which failures are worth retrying."""
+    return over_both_feeds(spark, data_dir, partial(retries, delay_minutes=delay_minutes))

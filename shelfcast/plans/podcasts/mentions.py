@@ -52,9 +52,11 @@ def mentions_beside_sales(sheet_rows: DataFrame, episode_rows: DataFrame, keywor
     return sold.join(mentioned, ["marca", "ano", "mes"], "full").fillna(0, ["vendas", "n_episodes", "n_shows"])
 
 
-def episode_mentions(spark: SparkSession, data_dir: str, spellings: Sequence[str] = KEYWORD_SPELLINGS) -> DataFrame:
+def episode_mentions(
+    spark: SparkSession, data_dir: str, database: Database | None = None, spellings: Sequence[str] = KEYWORD_SPELLINGS
+) -> DataFrame:
     """Publish the mention view over the stored episodes, without copying them, and read it."""
-    database = Database.scratch(spark, "podcasts")
+    database = database or Database.scratch(spark, "podcasts")
     database.ensure_external_table(EPISODES_TABLE, LANDING_SCHEMAS["episode_rows"], table_uri(data_dir, "episode_rows"))
     ensure_mentions_view(database, spellings)
     return database.scan(MENTIONS_VIEW)

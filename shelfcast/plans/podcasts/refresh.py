@@ -38,30 +38,36 @@ def run_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per ``target`` and ``run_at``, with a ``reason`` for the run's failure, or null if it succeeds."""
     items = flatten_items(cap_page(parse_responses(responses, feed), feed.page_size), feed.schema, keep_itemless=True)
     item_fault = F.concat(F.lit("item "), "item_no", F.lit(": "), first_fault(feed.schema))
-    runs = items.groupBy(F.col(feed.target).alias("target"), "run_at")
-    return runs.agg(F.min(F.coalesce(failure_reason(), item_fault)).alias("reason"))
+    judged = items.withColumn("reason", F.coalesce(failure_reason(), item_fault))
+    # One item is enough to stand for a faultless response.
+    telling = judged.filter(F.col("reason").isNotNull() | (F.col("item_no") == 1))
+    return telling.groupBy(F.col(feed.target).alias("target"), "run_at").agg(F.min("reason").alias("reason"))
 
 
 def _ensure_feed_table(database: Database, feed: Feed) -> Table:
     return database.ensure_table(feed.name, record(record(**{feed.target: TEXT}, run_at=TIMESTAMP), feed.schema))
 
 
+def _not_outdated(responses: DataFrame, target: str, table: Table) -> DataFrame:
+    """The responses that are at least as new as the published rows of their target. No others need parsing."""
+    if not table.has_files:
+        return responses
+    published = materialize(table.scan().groupBy(target).agg(F.max("run_at").alias("published_at")))
+    dated = lookup_join(responses, published, [target], "left")
+    return dated.filter(F.isnull("published_at") | (F.col("run_at") >= F.col("published_at"))).drop("published_at")
+
+
 def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: Table) -> int:
-    """Check all runs first, so that no item text is shuffled or written for a run that is not published."""
+    """Check the runs first, so that no item is written for a run that is not published."""
     target = feed.target
     targets = (
-        run_outcomes(responses, feed)
+        run_outcomes(_not_outdated(responses, target, table), feed)
         .groupBy(F.col("target").alias(target))
         .agg(
             F.max(F.struct("run_at", "reason")).alias("latest"),
             F.max(F.when(F.isnull("reason"), F.col("run_at"))).alias("run_at"),
         )
     )
-    if table.has_files:
-        published = table.scan().groupBy(target).agg(F.max("run_at").alias("published_at"))
-        unless_outdated = F.when(F.col("run_at") < F.col("published_at"), None).otherwise(F.col("run_at"))
-        targets = targets.join(published, target, "left").withColumn("run_at", unless_outdated)
-
     with materialized(targets) as targets:
         winners, failures = targets.select(target, "run_at").dropna(), targets.select(target, "latest.*").dropna()
         chosen = parse_responses(lookup_join(responses, winners, [target, "run_at"], "left_semi"), feed)
@@ -70,9 +76,11 @@ def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: T
             rows = rows.unionByName(lookup_join(table.scan(), winners, [target], "left_anti"))
         n_failed, _ = run_together(
             database.spark,
-            [lambda: database.publish(f"{feed.name}_failures", failures).count(), lambda: table.overwrite(rows)],
+            [
+                lambda: database.publish(f"{feed.name}_failures", failures).count(),
+                lambda: table.overwrite(rows, database.export(feed.name)),
+            ],
         )
-    database.export(feed.name).write(table.scan())
     log.info("refreshed %s; the latest run of %d targets failed, see %s_failures", table.name, n_failed, feed.name)
     return n_failed
 
@@ -107,16 +115,18 @@ def staleness(runs: DataFrame) -> DataFrame:
     )
 
 
-def shows_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def shows_refresh(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Refresh the show table from the saved searches and return it."""
-    database = Database.scratch(spark, "podcasts")
+    database = database or Database.scratch(spark, "podcasts")
     refresh_shows(SHOWS.read(spark, data_dir), database)
     return database.scan(SHOWS.name)
 
 
-def episodes_refresh(spark: SparkSession, data_dir: str, spellings: Sequence[str] = KEYWORD_SPELLINGS) -> DataFrame:
+def episodes_refresh(
+    spark: SparkSession, data_dir: str, database: Database | None = None, spellings: Sequence[str] = KEYWORD_SPELLINGS
+) -> DataFrame:
     """Refresh the episode table from the saved listings and return it; ``in_view`` marks the mention view's rows."""
-    database = Database.scratch(spark, "podcasts")
+    database = database or Database.scratch(spark, "podcasts")
     refresh_episodes(EPISODES.read(spark, data_dir), database, spellings)
     return database.scan(EPISODES.name).withColumn("in_view", mentions("description", spellings))
 

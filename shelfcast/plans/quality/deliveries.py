@@ -10,7 +10,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import year_month
 from shelfcast.functions.values import is_complete
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import with_group_values
 from shelfcast.operators.similarity import ELEMENT_KEY, FINGERPRINT, SimilarSets, element_key, fingerprint
 from shelfcast.plans.sales.merged import complete_rows
@@ -67,6 +69,23 @@ def families(sheet_rows: DataFrame, threshold: Fraction = SAME_WORKBOOK) -> Data
     return described.select("delivery_id", "family_id", "family_size", F.col("newest.delivery_id").alias("newest_id"))
 
 
+def corrected_totals(sheet_rows: DataFrame, threshold: Fraction = SAME_WORKBOOK) -> DataFrame:
+    """Each month's units as reported, and without the ``superseded_sales`` that no family's newest member holds."""
+    older = families(sheet_rows, threshold).filter(F.col("delivery_id") != F.col("newest_id"))
+    rows = complete_rows(sheet_rows).select("delivery_id", *SALE.names)
+    return (
+        lookup_join(rows, materialize(older.select("delivery_id", "newest_id")), ["delivery_id"], "left")
+        .groupBy(*SALE.names)
+        .agg(F.every(F.col("newest_id").isNotNull()).alias("superseded"))
+        .groupBy(*year_month("data_venda"))
+        .agg(
+            F.sum("qtd_venda").alias("vendas"),
+            F.count_if("superseded").alias("superseded_sales"),
+            F.sum(F.when(F.col("superseded"), 0).otherwise(F.col("qtd_venda"))).alias("corrected_vendas"),
+        )
+    )
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks that were delivered again with the same sales."""
     return repeated_deliveries(read_table(spark, data_dir, "sheet_rows"))
@@ -80,3 +99,8 @@ def overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks grouped into families of copies and successive corrections."""
     return families(read_table(spark, data_dir, "sheet_rows"))
+
+
+def corrected_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report beside what it would be if only the newest version of each workbook counted."""
+    return corrected_totals(read_table(spark, data_dir, "sheet_rows"))

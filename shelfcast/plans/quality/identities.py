@@ -10,7 +10,7 @@ from shelfcast.sinks.scratch import materialize
 
 
 def _id_name_pairs(sales: DataFrame, *dimensions: str) -> DataFrame:
-    """Each ``(dimension, id, name)`` in the sales, with its first and last day and its units."""
+    """Each ``(dimension, id, name)`` in the sales, with its first and last day, its sales and its units."""
     labels = [
         F.struct(F.lit(name).alias("dimension"), F.col(f"id_{name}").alias("id"), F.col(name).alias("name"))
         for name in dimensions
@@ -19,6 +19,7 @@ def _id_name_pairs(sales: DataFrame, *dimensions: str) -> DataFrame:
     pairs = labelled.groupBy("dimension", "id", "name").agg(
         F.min("data_venda").alias("first_sale"),
         F.max("data_venda").alias("last_sale"),
+        F.count("*").alias("n_sales"),
         F.sum("qtd_venda").alias("vendas"),
     )
     return materialize(pairs)
@@ -59,6 +60,26 @@ def brand_identities(sales: DataFrame) -> DataFrame:
     )
 
 
+def variant_spellings(sales: DataFrame) -> DataFrame:
+    """The brand and product line names that differ from another only in case, accents, Unicode form or padding.
+
+    ``usual_name`` is the spelling with the most sales, and ``all_vendas`` what a report would show under it.
+    """
+    totals = [F.sum(name).alias(name) for name in ("n_sales", "vendas")]
+    names = _id_name_pairs(sales, "marca", "linha").groupBy("dimension", "name").agg(*totals)
+    grouped = with_group_values(
+        names.withColumn("plain", F.collate(F.trim("name"), "UNICODE_CI_AI")),
+        ["dimension", "plain"],
+        ["name"],
+        usual=(F.min, F.struct(-F.col("n_sales"), "name")),
+        n_spellings=(F.sum, F.lit(1)),
+        all_vendas=(F.sum, "vendas"),
+    )
+    return grouped.filter(F.col("n_spellings") > 1).select(
+        "dimension", "name", F.col("usual.name").alias("usual_name"), "n_spellings", "vendas", "all_vendas"
+    )
+
+
 def id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand and product line ids with several names, and names with several ids."""
     return conflicting_pairs(merged_sales(spark, data_dir))
@@ -67,3 +88,8 @@ def id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ids and names are one brand after renamings and renumberings, and what that brand sold."""
     return brand_identities(merged_sales(spark, data_dir))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that are spelled in several ways, which splits one brand or line into several report rows."""
+    return variant_spellings(merged_sales(spark, data_dir))

@@ -45,6 +45,25 @@ def snapshot_diff(events: DataFrame, sheet_rows: DataFrame, since: date) -> Data
     )
 
 
+def reconcile_notices(events: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The deliveries with rows but no ``put`` (``no_notice``) or the reverse (``no_rows``), and when each was seen."""
+    announced = events.filter(F.col("kind") == "put").select("delivery_id", "event_at", F.lit(True)).dropna()
+    received = sheet_rows.select("delivery_id", "received_at", F.lit(False))
+    problem = F.when(F.every("is_notice"), "no_rows").when(~F.some("is_notice"), "no_notice")
+    return (
+        announced.union(received)
+        .toDF("delivery_id", "seen_at", "is_notice")
+        .groupBy("delivery_id")
+        .agg(problem.alias("problem"), F.min("seen_at").alias("first_seen_at"))
+        .dropna(subset="problem")
+    )
+
+
 def sales_snapshot_diff(spark: SparkSession, data_dir: str, since: date = date(2023, 1, 1)) -> DataFrame:
     """Which sales a refresh adds and withdraws after workbooks were added, replaced or removed."""
     return snapshot_diff(read_table(spark, data_dir, "folder_events"), read_table(spark, data_dir, "sheet_rows"), since)
+
+
+def unmatched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that a report built from folder notices would miss, for want of their notice or their rows."""
+    return reconcile_notices(read_table(spark, data_dir, "folder_events"), read_table(spark, data_dir, "sheet_rows"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_before
+from shelfcast.operators.joins import restrict_to
 from shelfcast.plans.sales.merged import complete_rows, distinct_sales, monthly_totals, with_year_month
 from shelfcast.schemas import INTEGER, ORDINAL, SALE, record
 from shelfcast.sinks.catalog import Database, Table
@@ -20,12 +21,11 @@ def unseen_sales(sheet_rows: DataFrame, table: Table) -> DataFrame:
     """The distinct sales of ``sheet_rows`` that ``table`` lacks.
 
     One aggregation removes both the duplicates and what is stored. Only stored sales of the same
-    days take part in it; the list of those days is bounded by the calendar.
+    days take part, and as the tables are laid out by date, most others are not even read.
     """
     if not table.has_files:
         return distinct_sales(sheet_rows)
-    days = F.broadcast(sheet_rows.select("data_venda").distinct())
-    stored = table.scan().join(days, "data_venda", "left_semi").select(*SALE.names, F.lit(False).alias("is_new"))
+    stored = restrict_to(table.scan(), sheet_rows.select("data_venda")).select(*SALE.names, F.lit(False))
     both = complete_rows(sheet_rows).select(*SALE.names, F.lit(True).alias("is_new")).union(stored)
     return both.groupBy(*SALE.names).agg(F.bool_and("is_new").alias("is_new")).filter("is_new").drop("is_new")
 
@@ -34,7 +34,8 @@ class SalesLedger:
     """An insert-only table with each sale once, under the number of the batch that first brought it."""
 
     def __init__(self, database: Database, name: str = "sales_ledger"):
-        self.table = database.ensure_table(name, record(SALE, batch_no=ORDINAL), partition_by=["batch_no"])
+        schema = record(SALE, batch_no=ORDINAL)
+        self.table = database.ensure_table(name, schema, partition_by=["batch_no"], sort_by=["data_venda"])
 
     @property
     def merged_batches(self) -> list[int]:
@@ -80,10 +81,13 @@ def sales_incremental_merge(
     return ledger.table.scan()
 
 
-def sales_month_backfill(spark: SparkSession, data_dir: str, cutover: date = date(2023, 1, 1)) -> DataFrame:
+def sales_month_backfill(
+    spark: SparkSession, data_dir: str, database: Database | None = None, cutover: date = date(2023, 1, 1)
+) -> DataFrame:
     """Store by month what arrived before ``cutover``, apply the later rows, and show what each month gained."""
+    database = database or Database.scratch(spark, "sales")
     rows, early = read_table(spark, data_dir, "sheet_rows"), is_before("received_at", cutover)
-    stored = MonthlySales(Database.scratch(spark, "sales"))
+    stored = MonthlySales(database)
 
     def totals(moment: str) -> DataFrame:
         names = {"n_sales": f"rows_{moment}", "vendas": f"vendas_{moment}"}

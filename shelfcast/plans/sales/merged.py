@@ -67,6 +67,15 @@ def count_by_source(**sources: DataFrame) -> DataFrame:
     return tagged.groupBy(*SALE.names).agg(*counts)
 
 
+def _rows_by_source(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    staged = read_table(spark, data_dir, "staged_files").filter(F.col("feed") == "sales")
+    return {
+        "workbook": scan_xlsx(select_workbooks(read_table(spark, data_dir, "workbook_files"))),
+        "csv": parse_csv_files(staged, SALE).filter("width_ok").withColumnRenamed("record_no", "row_no"),
+        "stored": read_table(spark, data_dir, "sheet_rows"),
+    }
+
+
 def merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale that was ever delivered, once."""
     return distinct_sales(read_table(spark, data_dir, "sheet_rows"))
@@ -93,23 +102,27 @@ def sales_first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> Data
     return first_rows(sales, SALE.names, count).withColumn("n_rows", sales.agg(F.count("*")).scalar())
 
 
-def sales_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_sorted_export(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Export the merged sales as CSV in one global order, and number them in that order."""
-    return export_in_order(merged_sales(spark, data_dir), Database.scratch(spark, "sales").export("sorted_sales"))
+    database = database or Database.scratch(spark, "sales")
+    return export_in_order(merged_sales(spark, data_dir), database.export("sorted_sales"))
 
 
-def sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_csv_export(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Export the merged sales as CSV, in no particular order, and read the export back."""
-    export = Database.scratch(spark, "sales").export("sales")
+    database = database or Database.scratch(spark, "sales")
+    export = database.export("sales")
     export.write(merged_sales(spark, data_dir))
     return export.read(SALE)
 
 
+def appended_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rows of workbooks, staged CSV files and stored sales, duplicates included, each with its origin."""
+    sources = _rows_by_source(spark, data_dir).items()
+    appended = union_by_name(complete_rows(rows).withColumn("source", F.lit(name)) for name, rows in sources)
+    return appended.select("source", "path", "delivery_id", "row_no", *SALE.names)
+
+
 def sales_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of workbooks, staged CSV files and stored rows as one set, showing where each occurs."""
-    staged = read_table(spark, data_dir, "staged_files").filter(F.col("feed") == "sales")
-    return count_by_source(
-        workbook=scan_xlsx(select_workbooks(read_table(spark, data_dir, "workbook_files"))),
-        csv=parse_csv_files(staged, SALE).filter("width_ok"),
-        stored=read_table(spark, data_dir, "sheet_rows"),
-    )
+    return count_by_source(**_rows_by_source(spark, data_dir))

@@ -101,35 +101,41 @@ def store_reports(rolled_up: DataFrame, database: Database) -> None:
     run_together(database.spark, [partial(store, report) for report in REPORTS])
 
 
-def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_month(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Units sold per year and month."""
-    return publish_report(merged_sales(spark, data_dir), Database.scratch(spark, "sales"), BY_MONTH)
+    database = database or Database.scratch(spark, "sales")
+    return publish_report(merged_sales(spark, data_dir), database, BY_MONTH)
 
 
-def sales_by_brand_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_brand_line(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Units sold per brand and product line."""
-    return publish_report(merged_sales(spark, data_dir), Database.scratch(spark, "sales"), BY_BRAND_LINE)
+    database = database or Database.scratch(spark, "sales")
+    return publish_report(merged_sales(spark, data_dir), database, BY_BRAND_LINE)
 
 
-def sales_by_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_brand_month(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Units sold per brand, year and month."""
-    return publish_report(merged_sales(spark, data_dir), Database.scratch(spark, "sales"), BY_BRAND_MONTH)
+    database = database or Database.scratch(spark, "sales")
+    return publish_report(merged_sales(spark, data_dir), database, BY_BRAND_MONTH)
 
 
-def sales_by_line_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_line_month(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Units sold per product line, year and month."""
-    return publish_report(merged_sales(spark, data_dir), Database.scratch(spark, "sales"), BY_LINE_MONTH)
+    database = database or Database.scratch(spark, "sales")
+    return publish_report(merged_sales(spark, data_dir), database, BY_LINE_MONTH)
 
 
-def published_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_sales(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Publish the merged sales as a table and read it by name."""
-    return Database.scratch(spark, "sales").publish(SALES_TABLE, merged_sales(spark, data_dir))
+    database = database or Database.scratch(spark, "sales")
+    return database.publish(SALES_TABLE, merged_sales(spark, data_dir))
 
 
-def sales_rollup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup_tables(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Store the four reports as tables, all from one reading of the sales and reconciled with the grand total."""
+    database = database or Database.scratch(spark, "sales")
     rolled_up = materialize(roll_up(merged_sales(spark, data_dir)))
-    store_reports(rolled_up, Database.scratch(spark, "sales"))
+    store_reports(rolled_up, database)
     return rolled_up
 
 

@@ -36,6 +36,7 @@ def cluster_brands(sales: DataFrame, database: Database, clusters: int = 4) -> D
     return assigned.select("marca", "n_sales", cluster_no, "distance")
 
 
-def brand_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_season_clusters(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Sort the brands that sell all year into four seasonal patterns."""
-    return cluster_brands(merged_sales(spark, data_dir), Database.scratch(spark, "sales"))
+    database = database or Database.scratch(spark, "sales")
+    return cluster_brands(merged_sales(spark, data_dir), database)

@@ -51,19 +51,22 @@ def staged_faults(files: DataFrame, feed: str) -> DataFrame:
     return faulty.select("path", F.lit(feed).alias("feed"), "record_no", F.inline(faults))
 
 
-def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_csv_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the staged sales files that have no bad record."""
-    return load_staged(read_table(spark, data_dir, "staged_files"), "sales", Database.scratch(spark, "sales"))
+    database = database or Database.scratch(spark, "sales")
+    return load_staged(read_table(spark, data_dir, "staged_files"), "sales", database)
 
 
-def shows_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def shows_csv_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the staged show files that have no bad record."""
-    return load_staged(read_table(spark, data_dir, "staged_files"), "shows", Database.scratch(spark, "podcasts"))
+    database = database or Database.scratch(spark, "podcasts")
+    return load_staged(read_table(spark, data_dir, "staged_files"), "shows", database)
 
 
-def episodes_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_csv_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the staged episode files that have no bad record, keeping multi-line descriptions unchanged."""
-    return load_staged(read_table(spark, data_dir, "staged_files"), "episodes", Database.scratch(spark, "podcasts"))
+    database = database or Database.scratch(spark, "podcasts")
+    return load_staged(read_table(spark, data_dir, "staged_files"), "episodes", database)
 
 
 def staged_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

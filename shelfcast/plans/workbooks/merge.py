@@ -41,6 +41,7 @@ def export_folders(files: DataFrame, database: Database) -> DataFrame:
     return exported.select(F.substr("folder", F.lit(2)).alias("folder"), *SALE.names)
 
 
-def workbook_merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_merge_export(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Merge the workbooks of each folder by column name, drop duplicates and export them as CSV."""
-    return export_folders(read_table(spark, data_dir, "workbook_files"), Database.scratch(spark, "sales"))
+    database = database or Database.scratch(spark, "sales")
+    return export_folders(read_table(spark, data_dir, "workbook_files"), database)

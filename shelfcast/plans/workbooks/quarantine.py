@@ -54,8 +54,8 @@ def refresh_sales_tolerantly(files: DataFrame, database: Database) -> RowCounts:
     return counts
 
 
-def sales_refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_refresh_quarantine(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Refresh the sales from all folders, setting bad files and rows aside, and return the table."""
-    database = Database.scratch(spark, "sales")
+    database = database or Database.scratch(spark, "sales")
     refresh_sales_tolerantly(read_table(spark, data_dir, "workbook_files"), database)
     return database.scan(SALES_TABLE)

@@ -5,7 +5,7 @@ One bad file, header or value fails the whole run, and a failed run changes noth
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,7 @@ def refresh_sales(files: DataFrame, database: Database, folder: str = TOP_FOLDER
     """Replace the sales table and its export with the sales in ``folder``, and return how many there are."""
     table = ensure_sales_table(database)
     with checked_sales(files, folder) as sales:
-        table.overwrite(sales)
-    database.export(SALES_TABLE).write(table.scan())
+        table.overwrite(sales, database.export(SALES_TABLE))
     n_rows = table.scan().count()
     log.info("published %d distinct sales as %s", n_rows, table.name)
     return n_rows
@@ -72,20 +71,22 @@ def refresh_sales_in_stages(files: DataFrame, database: Database, run_id: str) -
     table.overwrite(database.export(SALES_TABLE).read(SALE), loaded_by=run_id)
 
 
-def sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the sales from the top folder's workbooks and return the table, which is empty if the run failed."""
-    database = Database.scratch(spark, "sales")
-    with suppress(RefreshFailed):
+def sales_refresh(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Refresh the sales from the top folder's workbooks and return the table, or no rows if the run failed."""
+    database = database or Database.scratch(spark, "sales")
+    try:
         refresh_sales(read_table(spark, data_dir, "workbook_files"), database)
+    except RefreshFailed:
+        return database.scan(SALES_TABLE).limit(0)
     return database.scan(SALES_TABLE)
 
 
-def sales_refresh_restart(spark: SparkSession, data_dir: str, run_id: str = "drill") -> DataFrame:
+def sales_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh after staging, start it again, and read the brand and month view."""
     files, database = read_table(spark, data_dir, "workbook_files"), Database.scratch(spark, "sales")
     try:
-        stage_sales(files, database, run_id)
-        refresh_sales_in_stages(files, database, run_id)
+        stage_sales(files, database, run_id="drill")
+        refresh_sales_in_stages(files, database, run_id="drill")
     except RefreshFailed:
         ensure_sales_table(database)
     return database.scan(BY_BRAND_MONTH.view)

@@ -14,7 +14,9 @@ from shelfcast.sinks.files import Folder, OwnFolder
 from shelfcast.sinks.scratch import materialized, shared_folder
 from shelfcast.sinks.snapshots import Commit, Snapshots
 
+# Table properties: the folder of a table's snapshots, and the commit that its partitions point at.
 _HOME_PROPERTY = "shelfcast.home"
+_COMMIT_PROPERTY = "shelfcast.commit"
 
 
 class Database:
@@ -32,9 +34,11 @@ class Database:
         folder = OwnFolder(shared_folder(spark), purpose)
         return cls(spark, folder.name, folder.uri)
 
-    def ensure_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
+    def ensure_table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> Table:
         """Create a table if absent. It shows what was last published in its folder, by any session."""
-        return Table(self, name, schema, partition_by)
+        return Table(self, name, schema, partition_by, sort_by)
 
     def ensure_external_table(self, name: str, schema: StructType, uri: str) -> None:
         """Give existing Parquet files a table name, if absent, without copying them."""
@@ -61,10 +65,10 @@ class Database:
         """All rows and columns of a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def superseded(self) -> list[str]:
-        """The snapshot folders that no table or export uses any more. Ask only while no job writes here."""
-        kinds = [self.folder / "tables", self.folder / "exports"]
-        return [uri for kind in kinds for name in kind.names() for uri in Snapshots(kind / name).superseded()]
+    def snapshots(self) -> list[Snapshots]:
+        """The stored files of every table and export."""
+        tables = [Snapshots(self.folder / f"tables/{name}") for name in (self.folder / "tables").names()]
+        return tables + [self.export(name).snapshots for name in (self.folder / "exports").names()]
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as it is written in SQL."""
@@ -75,16 +79,20 @@ class Table:
     """A catalog table that points at its latest committed snapshot.
 
     A write that fails leaves the table as it was. The snapshot before the latest is kept, so that
-    queries which are under way can finish. Partition columns hold non-null integers.
+    queries which are under way can finish. Partition columns hold non-null integers. Each file is
+    ordered by ``sort_by``, so that a filter on those columns reads only a part of it.
     """
 
-    def __init__(self, database: Database, name: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, database: Database, name: str, schema: StructType, partition_by: Sequence[str], sort_by: Sequence[str]
+    ):
         if not all(isinstance(schema[column].dataType, IntegralType) for column in partition_by):
             raise TypeError("partition columns must be integers")
         self.spark = database.spark
         self.name = database.qualified(name)
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.sort_by = tuple(sort_by)
         self._snapshots = Snapshots(database.folder / f"tables/{name}")
         self._commit = self._snapshots.latest()
         self._attach()
@@ -103,19 +111,16 @@ class Table:
         """The current content."""
         return self.spark.table(self.name).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame, **notes) -> None:
-        """Replace the whole content with ``rows``."""
-        self.overwrite_partitions(rows, self._commit.snapshots, **notes)
+    def overwrite(self, rows: DataFrame, export: CsvExport | None = None, **notes) -> None:
+        """Replace the whole content with ``rows``, but only after they have also replaced ``export``."""
+        snapshot = self._write(rows)
+        if export:
+            export.write(self.spark.read.schema(self.schema).parquet(snapshot.uri))
+        self._publish(snapshot, self._commit.snapshots, notes)
 
     def overwrite_partitions(self, rows: DataFrame, clear: Iterable[str] = (), **notes) -> None:
         """Replace the partitions that occur in ``rows``, empty those in ``clear``, and leave all other files alone."""
-        writer = rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self.partition_by)
-        snapshot = self._snapshots.write(writer.parquet)
-        cleared = set(clear)
-        kept = {partition: name for partition, name in self._commit.snapshots.items() if partition not in cleared}
-        written = dict.fromkeys(self._partitions_in(snapshot), snapshot.name)
-        before, self._commit = self._commit, self._snapshots.commit(self._commit, kept | written, notes)
-        self._repoint(before)
+        self._publish(self._write(rows), clear, notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(their stored rows, changes)``.
@@ -134,6 +139,19 @@ class Table:
             touched = changes.select(*self.partition_by).distinct().select(self._partition()).collect()
             rewrite([row[0] for row in touched], changes)
 
+    def _write(self, rows: DataFrame) -> OwnFolder:
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return self._snapshots.write(rows.write.partitionBy(*self.partition_by).parquet)
+
+    def _publish(self, snapshot: OwnFolder, clear: Iterable[str], notes: dict) -> None:
+        cleared = set(clear)
+        kept = {partition: name for partition, name in self._commit.snapshots.items() if partition not in cleared}
+        written = dict.fromkeys(self._partitions_in(snapshot), snapshot.name)
+        before, self._commit = self._commit, self._snapshots.commit(self._commit, kept | written, notes)
+        self._repoint(before)
+
     def _partition(self) -> Column:
         levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
         return F.concat_ws("/", *levels)
@@ -150,8 +168,8 @@ class Table:
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
             if properties.get(_HOME_PROPERTY) != home.uri:
                 raise ValueError(f"{self.name} exists already, and its files are not kept in {home.uri}")
-            # The last writer may have stopped between its commit and the catalog update.
-            self._repoint(self._snapshots.get(self._commit.number - 1))
+            # The last writer may have used another catalog, or stopped between its commit and the catalog update.
+            self._repoint(self._snapshots.get(int(properties.get(_COMMIT_PROPERTY, 0))))
             return
         partitioning = f"PARTITIONED BY ({', '.join(map(sql_name, self.partition_by))})" if self.partition_by else ""
         self.spark.sql(
@@ -178,5 +196,7 @@ class Table:
             changes.append("ADD IF NOT EXISTS " + " ".join(f"{spec(part)} {location(part)}" for part in sorted(added)))
         if dropped := sorted(old.keys() - new.keys()):
             changes.append("DROP IF EXISTS " + ", ".join(map(spec, dropped)))
+        if changes and self.partition_by:
+            changes.append(f"SET TBLPROPERTIES ({sql_string(_COMMIT_PROPERTY)} = {self._commit.number})")
         for change in changes:
             self.spark.sql(f"ALTER TABLE {self.name} {change}")

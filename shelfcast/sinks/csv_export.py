@@ -15,26 +15,25 @@ class CsvExport:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._snapshots = Snapshots(Folder(spark, location), retained=1)
+        self.snapshots = Snapshots(Folder(spark, location), retained=1)
 
     @property
     def uri(self) -> str:
         """The folder with the current export's files."""
-        commit = self._snapshots.latest()
-        if not commit.snapshots:
-            raise FileNotFoundError(f"no finished export in {self._snapshots.folder.uri}")
-        return f"{self._snapshots.folder.uri}/{commit.snapshots['']}"
+        if not (folders := self.snapshots.current()):
+            raise FileNotFoundError(f"no finished export in {self.snapshots.folder.uri}")
+        return folders[0]
 
     @property
     def notes(self) -> dict:
         """The notes that were committed together with the current export."""
-        return dict(self._snapshots.latest().notes)
+        return dict(self.snapshots.latest().notes)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
         """Replace the export with ``rows``, in one subfolder per value of ``partition_by``."""
-        base = self._snapshots.latest()
+        base = self.snapshots.latest()
         writer = rows.write.options(**CSV_DIALECT, header=True).partitionBy(*partition_by)
-        self._snapshots.commit(base, {"": self._snapshots.write(writer.csv).name}, notes)
+        self.snapshots.commit(base, {"": self.snapshots.write(writer.csv).name}, notes)
 
     def read(self, schema: StructType) -> DataFrame:
         """The current export, read against ``schema``. CSV has no way to tell an empty string from null."""

@@ -72,6 +72,11 @@ class Snapshots:
             snapshot.remove()
         return commit
 
+    def current(self) -> list[str]:
+        """The folders that hold the latest commit's files: one, or one per partition."""
+        partitions = sorted(self.latest().snapshots.items())
+        return [f"{self.folder.uri}/{snapshot}/{partition}".rstrip("/") for partition, snapshot in partitions]
+
     def superseded(self) -> list[str]:
         """The snapshots that no retained commit uses. Ask only while no job writes to this location."""
         in_use = self._in_use(self.latest())

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.values import parse_fields
 from shelfcast.operators.relational import with_columns_once
+from shelfcast.operators.sizing import spread
 from shelfcast.schemas import TEXT, record
 
 # By default Spark escapes with a backslash, trims padding and guesses the line ending.
@@ -43,7 +44,7 @@ def parse_csv_files(files: DataFrame, schema: StructType, large_bytes: int = 4 *
     """
     is_large = F.octet_length("content") > large_bytes
     shared_out = _split_records(files.filter(is_large)).repartition("path", "record_no")
-    records = _split_records(files.filter(~is_large)).union(shared_out)
+    records = _split_records(spread(files.filter(~is_large), "path")).union(shared_out)
     texts = record(**dict.fromkeys(schema.names, TEXT), misfit=TEXT)
     fields = F.from_csv("text", texts.toDDL(), {**CSV_DIALECT, "columnNameOfCorruptRecord": "misfit"})
     typed_rows = with_columns_once(with_columns_once(records, {"raw": fields}), parse_fields(schema))

@@ -7,9 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.json_values import get_path, is_well_formed, parse_object, quote_numbers, unless_nested
+from shelfcast.functions.json_values import (
+    allow_repeated_keys,
+    get_path,
+    is_well_formed,
+    parse_object,
+    quote_numbers,
+    unless_nested,
+)
 from shelfcast.functions.values import for_each_field, parse_fields, parse_value
-from shelfcast.operators.relational import spread, union_by_name, with_columns_once
+from shelfcast.operators.relational import union_by_name, with_columns_once
+from shelfcast.operators.sizing import spread
 from shelfcast.schemas import EPISODE, INTEGER, SHOW, TEXT
 from shelfcast.sources.landing import read_table
 
@@ -58,8 +66,7 @@ def classify_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     The status is the first that applies: malformed (not a JSON object), error (an ``error`` key,
     even a null one), empty (no items), ok. Only an ok response has items to count.
     """
-    # JSON allows a key to be repeated. Like other parsers, let the last one count.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(responses.sparkSession)
     document, status = F.col("document"), F.col("status")
     # The cast to booleans yields one entry per item without copying any item.
     n_items = F.coalesce(F.array_size(get_path(document, feed.items_path, "array<boolean>")), F.lit(0))

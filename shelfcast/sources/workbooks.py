@@ -8,7 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from shelfcast.functions.values import first_fault, is_complete, parse_day_serial, parse_fields
-from shelfcast.operators.relational import spread, with_columns_once
+from shelfcast.operators.relational import with_columns_once
+from shelfcast.operators.sizing import spread
 from shelfcast.schemas import BOOLEAN, DATE, ORDINAL, SALE, TEXT, record
 from shelfcast.sources.xlsx import HEADER_ROW, decode_files
 

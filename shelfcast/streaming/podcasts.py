@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.dates import hour_start
+from shelfcast.functions.json_values import allow_repeated_keys
 from shelfcast.functions.text import mentions
 from shelfcast.functions.values import first_fault
-from shelfcast.operators.relational import latest_per_key, spread, union_by_name
+from shelfcast.operators.relational import latest_per_key, union_by_name
+from shelfcast.operators.sizing import spread
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS
 from shelfcast.schemas import INTEGER, ORDINAL, SHOW, TEXT, TIMESTAMP, record
 from shelfcast.sinks.catalog import Database
@@ -41,6 +43,7 @@ def watch_mentions(
     responses: DataFrame, database: Database, every: str | None = None, spellings: Sequence[str] = KEYWORD_SPELLINGS
 ) -> StreamingQuery:
     """Keep one row in ``mention_alerts`` for each show and episode that was ever seen to mention the keyword."""
+    allow_repeated_keys(database.spark)
     alerts = database.ensure_table(MENTION_ALERTS, record(_ALERT, bucket=ORDINAL), partition_by=["bucket"])
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def watch_mentions(
         sightings = items.filter(F.col("id").isNotNull() & mentions("description", spellings))
         # A response arrives in exactly one batch, so counts of distinct responses add up across batches.
         seen = sightings.groupBy("show_id", "id").agg(F.min("run_at"), F.max("run_at"), F.count_distinct("response_id"))
-        fold_into(alerts, seen.toDF(*_ALERT.names).withColumn("bucket", bucket_of("show_id")), batch_no, add_up)
+        changes = seen.toDF(*_ALERT.names).withColumn("bucket", bucket_of("show_id", "id"))
+        fold_into(alerts, changes, batch_no, add_up)
 
     return start(responses, database, "watch_mentions", apply_batch, every)
 
@@ -106,23 +110,29 @@ def follow_health(
     return start(hours, database, "follow_health", apply_batch, every)
 
 
-def stream_episode_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_episode_mentions(
+    spark: SparkSession, data_dir: str, database: Database | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the landed episode responses into the table of keyword alerts, and return it."""
-    database = Database.scratch(spark, "podcasts")
-    watch_mentions(stream_table(spark, data_dir, EPISODES.table), database).awaitTermination()
+    database = database or Database.scratch(spark, "podcasts")
+    watch_mentions(stream_table(spark, data_dir, EPISODES.table), database, every).awaitTermination()
     return database.scan(MENTION_ALERTS).drop("bucket")
 
 
-def stream_shows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shows_latest(
+    spark: SparkSession, data_dir: str, database: Database | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the landed search responses into a table with one current row per show, and return it."""
-    database = Database.scratch(spark, "podcasts")
-    follow_shows(stream_table(spark, data_dir, SHOWS.table), database).awaitTermination()
+    database = database or Database.scratch(spark, "podcasts")
+    follow_shows(stream_table(spark, data_dir, SHOWS.table), database, every).awaitTermination()
     return database.scan(LATEST_SHOWS).drop("item_no", "bucket")
 
 
-def stream_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_response_health(
+    spark: SparkSession, data_dir: str, database: Database | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the responses of both feeds into hourly counts of good and failed calls, and return them."""
-    database = Database.scratch(spark, "podcasts")
+    database = database or Database.scratch(spark, "podcasts")
     shows, episodes = (stream_table(spark, data_dir, feed.table) for feed in (SHOWS, EPISODES))
-    follow_health(shows, episodes, database).awaitTermination()
+    follow_health(shows, episodes, database, every).awaitTermination()
     return database.scan(RESPONSE_HEALTH).drop("year")

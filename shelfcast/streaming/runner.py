@@ -13,9 +13,9 @@ from shelfcast.sinks.catalog import Database, Table
 BUCKETS = 16
 
 
-def bucket_of(key: str) -> Column:
-    """The partition of a keyed table that holds ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+def bucket_of(*keys: str) -> Column:
+    """The partition of a keyed table that holds a row with these ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
 def start(

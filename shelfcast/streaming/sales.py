@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.joins import lookup_join
+from shelfcast.functions.dates import days_of_month
+from shelfcast.operators.joins import lookup_join, restrict_to
 from shelfcast.plans.sales.folder import live_deliveries, path_states
 from shelfcast.plans.sales.incremental import SalesLedger
 from shelfcast.plans.sales.merged import complete_rows, distinct_sales, monthly_totals, with_year_month
 from shelfcast.schemas import INTEGER, ORDINAL, SALE, TEXT, record
-from shelfcast.sinks.catalog import Database
+from shelfcast.sinks.catalog import Database, Table
 from shelfcast.sinks.scratch import materialized
 from shelfcast.sources.landing import LANDING_SCHEMAS, read_table, stream_table
 from shelfcast.sources.workbooks import decode_workbooks, faulty_workbooks, select_workbooks
@@ -55,59 +56,74 @@ def follow_brand_months(sheet_rows: DataFrame, database: Database, every: str |
     return start(complete_rows(sheet_rows).select(*SALE.names), database, "follow_brand_months", apply_batch, every)
 
 
+def _update_line_months(report: Table, rows: DataFrame, live_before: DataFrame, live_now: DataFrame) -> None:
+    """Sum again the lines and months in which a delivery came or went.
+
+    A withdrawn sale may still be held by another delivery, so units cannot simply be subtracted.
+    """
+    group = ["linha", "ano", "mes"]
+
+    def totals(chosen: DataFrame) -> DataFrame:
+        live = lookup_join(chosen, live_now, ["delivery_id"], "left_semi")
+        return monthly_totals(distinct_sales(live), "linha").drop("n_sales")
+
+    def sum_again(stored: DataFrame, groups: DataFrame) -> DataFrame:
+        in_months = restrict_to(rows, groups.select(F.explode(days_of_month("ano", "mes")).alias("data_venda")))
+        summed = totals(lookup_join(in_months, groups, group, "left_semi"))
+        return stored.join(groups, group, "left_anti").unionByName(summed)
+
+    if report.has_files:
+        came_or_went = live_now.subtract(live_before).union(live_before.subtract(live_now))
+        report.merge(restrict_to(rows, came_or_went).select(*group).distinct(), sum_again)
+    else:
+        report.overwrite(totals(rows))
+
+
 def follow_folder(
     events: DataFrame, sheet_rows: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_sales_by_line_month`` equal to what the folder holds, as notices arrive; ``sheet_rows`` is static.
 
     ``folder_paths`` keeps each path's last notice, deletes included, so a late put undoes nothing.
-    A withdrawn sale may still be held by another delivery, so units cannot simply be subtracted:
-    the lines and months in which a delivery came or went are summed again.
     """
     paths = database.ensure_table("folder_paths", LANDING_SCHEMAS["folder_events"])
     report = database.ensure_table(LINE_MONTH_REPORT, _LINE_MONTH, partition_by=["ano"])
-    rows, group = with_year_month(complete_rows(sheet_rows)), ["linha", "ano", "mes"]
-
-    def update_report(states: DataFrame) -> None:
-        before, now = live_deliveries(paths.scan()), live_deliveries(states)
-        came_or_went = now.subtract(before).union(before.subtract(now))
-        touched = lookup_join(rows, came_or_went, ["delivery_id"], "left_semi").select(*group).distinct()
-
-        def sum_again(stored: DataFrame, groups: DataFrame) -> DataFrame:
-            live = lookup_join(lookup_join(rows, groups, group, "left_semi"), now, ["delivery_id"], "left_semi")
-            totals = monthly_totals(distinct_sales(live), "linha").drop("n_sales")
-            return stored.join(groups, group, "left_anti").unionByName(totals)
-
-        report.merge(touched, sum_again)
+    rows = with_year_month(complete_rows(sheet_rows))
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         if is_applied(paths, batch_no):
             return
         # The paths are committed last: until then, a repeated batch sums the same groups again.
         with materialized(path_states(paths.scan().unionByName(batch))) as states:
-            update_report(states)
+            _update_line_months(report, rows, live_deliveries(paths.scan()), live_deliveries(states))
             paths.overwrite(states, last_batch=batch_no)
 
     return start(events, database, "follow_folder", apply_batch, every)
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, database: Database | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the landed workbooks into a sales table without duplicates, and return it."""
-    database = Database.scratch(spark, "sales")
-    ingest_workbooks(stream_table(spark, data_dir, "workbook_files"), database).awaitTermination()
+    database = database or Database.scratch(spark, "sales")
+    ingest_workbooks(stream_table(spark, data_dir, "workbook_files"), database, every).awaitTermination()
     return database.scan(INGESTED_SALES).select(*SALE.names)
 
 
-def stream_sales_by_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_by_brand_month(
+    spark: SparkSession, data_dir: str, database: Database | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the landed sales rows into the brand and month report, and return it."""
-    database = Database.scratch(spark, "sales")
-    follow_brand_months(stream_table(spark, data_dir, "sheet_rows"), database).awaitTermination()
+    database = database or Database.scratch(spark, "sales")
+    follow_brand_months(stream_table(spark, data_dir, "sheet_rows"), database, every).awaitTermination()
     return database.scan(BRAND_MONTH_REPORT).select(*_BRAND_MONTH.names)
 
 
-def stream_folder_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_folder_sales(
+    spark: SparkSession, data_dir: str, database: Database | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the folder's notices into the product line and month report, and return it."""
-    database = Database.scratch(spark, "sales")
+    database = database or Database.scratch(spark, "sales")
     events, sheet_rows = stream_table(spark, data_dir, "folder_events"), read_table(spark, data_dir, "sheet_rows")
-    follow_folder(events, sheet_rows, database).awaitTermination()
+    follow_folder(events, sheet_rows, database, every).awaitTermination()
     return database.scan(LINE_MONTH_REPORT).select(*_LINE_MONTH.names)

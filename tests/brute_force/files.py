@@ -11,7 +11,7 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 from zipfile import BadZipFile, ZipFile
 
-from tests.brute_force.values import EPISODE, SALE, SHOW, typed
+from tests.brute_force.values import EPISODE, SALE, SHOW, grouped, typed
 from tests.support.landing import landed_rows
 from tests.support.xlsx import HEADER
 
@@ -204,10 +204,15 @@ def staged_file_rejects(data_dir):
                         yield path, feed, record_no, name, "invalid" if text else "missing", text or None
 
 
+def appended_sales(data_dir):
+    rows = [("workbook", path, None, *row) for path, *row in workbook_rows(data_dir)]
+    rows += [("stored", None, *row[:2], *row[3:]) for row in landed_rows(data_dir, "sheet_rows")]
+    for path, records in _staged(data_dir, "sales"):
+        rows += [("csv", path, None, place, *values) for place, (_, values) in enumerate(records, start=1) if values]
+    return [row for row in rows if None not in row[4:]]
+
+
 def sales_sources_union(data_dir):
-    sources = [
-        Counter(sale for _, sheet in _readable(data_dir) for sale in sheet.valid_sales),
-        Counter(values for _, records in _staged(data_dir, "sales") for _, values in records if values),
-        Counter(row[3:] for row in landed_rows(data_dir, "sheet_rows")),
-    ]
-    return [(sale + tuple(rows[sale] for rows in sources)) for sale in set().union(*sources) if None not in sale]
+    for sale, rows in grouped(appended_sales(data_dir), lambda row: row[4:]).items():
+        sources = Counter(row[0] for row in rows)
+        yield *sale, sources["workbook"], sources["csv"], sources["stored"]

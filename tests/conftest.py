@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried once more, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -53,3 +54,14 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each landing area that results are checked on."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for large tables: nothing is small enough to broadcast, and no shuffle shrinks to one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

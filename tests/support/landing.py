@@ -3,6 +3,7 @@
 import uuid
 from collections import namedtuple
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -36,3 +37,8 @@ def landed_rows(data_dir: str, name: str) -> list[tuple]:
 def frame(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
     """``rows`` in the shape of a landed table."""
     return spark.createDataFrame(_arrow_table(name, rows), LANDING_SCHEMAS[name])
+
+
+def workbook_files(spark: SparkSession, files: dict[str, bytes]) -> DataFrame:
+    """A sales folder with these files."""
+    return frame(spark, "workbook_files", [(path, datetime(2023, 1, 1), content) for path, content in files.items()])

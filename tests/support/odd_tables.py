@@ -9,13 +9,13 @@ from tests.support.xlsx import HEADER, Markup, workbook, workbook_parts, zipped
 
 START = datetime(2023, 1, 1)
 
-BRANDS = ["Alfa", "alfa", " Alfa", "Loção", "Loção", "", 'Say "hi", ok', "Ａ", "\U0001f600", "back\\"]
+BRANDS = ["Alfa", "alfa", " Alfa", "Loção", "Loc\u0327a\u0303o", "", 'Say "hi", ok', "\uff21", "\U0001f600", "back\\"]
 LINES = ["Creme", "Creme ", "Mãos, Pés", "x" * 3000]
 DESCRIPTIONS = [
     "o Diário de dados",
     "DIÁRIO",
     "first line\r\nos diarios\n",
-    "díario and diário",
+    "díario and dia\u0301rio",
     "",
     ' padded, "quoted" \\',
     "\tC++ (a.b) \U0001f3a7 \r",

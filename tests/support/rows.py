@@ -1,10 +1,16 @@
-"""Comparing results as bags of rows."""
+"""Reading results, and comparing them as bags of rows."""
 
+import csv
+import io
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
 
+from shelfcast.sinks.csv_export import CsvExport
+
 
 def rows_of(result: DataFrame | Iterable) -> list[tuple]:
     """The rows of a frame, or any other rows, as plain tuples in their order."""
@@ -23,3 +29,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert not (unexpected or missing), (
         f"{len(unexpected)} unexpected rows: {unexpected[:3]!r:.900}\n{len(missing)} missing rows: {missing[:3]!r:.900}"
     )
+
+
+def exported_files(export: CsvExport) -> list[list[list[str]]]:
+    """The records of each file of an export, in name order, as Python's own CSV reader sees them."""
+    files = sorted(local_path(export.uri).rglob("*.csv"))
+    return [list(csv.reader(io.StringIO(file.read_bytes().decode(), newline=""))) for file in files]
+
+
+def local_path(uri: str) -> Path:
+    """The path of a ``file:`` URI."""
+    return Path(urlparse(uri).path)

@@ -14,6 +14,10 @@ from shelfcast.operators.sizing import fits_broadcast
 from shelfcast.schemas import DATE, INTEGER
 from shelfcast.sinks.scratch import materialize
 
+# Only this many of the heaviest keys are salted, which bounds the list that is broadcast. Any other
+# key holds less than one in so many rows, and is joined as it is.
+_HEAVIEST_KEYS = 10_000
+
 _LITERALS = {DATE: "DATE'{}'", INTEGER: "{}L"}
 
 
@@ -22,12 +26,14 @@ def _salt(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -
 
     The left rows of such a key are dealt into blocks of that size, and its right rows copied to each.
     """
-    hot = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).filter(F.col("_blocks") > 1)
-    if hot.isEmpty():
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).filter(F.col("_blocks") > 1)
+    heaviest = sizes.orderBy(F.desc("_blocks")).limit(_HEAVIEST_KEYS).toArrow()
+    if not heaviest.num_rows:
         return None
-    hot, blocks = materialize(hot), F.coalesce("_blocks", F.lit(1))
-    own_block, every_block = F.pmod(F.xxhash64(*left.columns), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    sides = ((left, own_block), (right, every_block))
+    hot, blocks = F.broadcast(left.sparkSession.createDataFrame(heaviest, sizes.schema)), F.coalesce("_blocks", F.lit(1))
+    # The partition number tells exact copies apart and, unlike a random salt, is the same when a task is repeated.
+    own_block = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), blocks)
+    sides = ((left, own_block), (right, F.explode(F.sequence(F.lit(0), blocks - 1))))
     return [side.join(hot, keys, "left").select(*side.columns, block.alias("_block")) for side, block in sides]
 
 

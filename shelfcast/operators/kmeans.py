@@ -2,8 +2,11 @@
 
 MLlib seeds its clusters per partition, so the same data laid out differently gives other clusters,
 and it may return fewer than were asked for. Here the k-means++ draws come from hashes of the points.
+One start can end in a poor split, so several share each pass over the points and the best is taken.
 """
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,62 +14,84 @@ from shelfcast.functions.json_values import constant
 
 Point = list[float]
 
-# Means are cut to this many decimals, which hides the order in which tasks added them up.
+# Averages are cut to this many decimals, which hides the order in which tasks added them up.
 _DECIMALS = 12
 
 
-def _distances(point: str, centres: list[Point]) -> Column:
-    """The squared distance from ``point`` to each centre."""
+@dataclass
+class _Start:
+    """Once there are ``earlier`` centres, the ``centres`` are the means of the clusters that those formed."""
+
+    centres: list[Point] = field(default_factory=list)
+    earlier: list[Point] | None = None
+
+
+def _distances(point: str, centres_by_start: list[list[Point]]) -> Column:
+    """The squared distance from ``point`` to each centre of the row's ``_start``."""
 
     def distance(centre: Column) -> Column:
         gaps = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
 
-    return F.transform(constant(centres, "array<array<double>>"), distance)
+    return F.transform(constant(centres_by_start, "array<array<array<double>>>")[F.col("_start")], distance)
 
 
 def _nearest(distances: str) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _add_seeds(points: DataFrame, point: str, centres: list[Point], k: int) -> list[Point]:
-    """Extend ``centres`` to ``k`` by drawing points in proportion to their distance from the nearest one."""
-    centres = list(centres)
-    while len(centres) < k:
-        weight = F.array_min(_distances(point, centres)) if centres else F.lit(1.0)
-        uniform = (F.pmod(F.xxhash64(F.lit(len(centres)), point), F.lit(2**52)) + 1) / (2**52 + 1)
-        weighted = points.select(point, weight.alias("_weight")).filter(F.col("_weight") > 0)
-        drawn = weighted.orderBy(-F.log(uniform) / F.col("_weight"), point).first()
-        if drawn is None:
-            break
-        centres.append(drawn[point])
-    return centres
-
-
-def kmeans(points: DataFrame, point: str, k: int, tolerance: float = 0.002) -> tuple[DataFrame, list[Point]]:
+def _add_seeds(tried: DataFrame, point: str, starts: list[_Start], k: int) -> None:
+    """Fill each start up to ``k`` centres, drawing points in proportion to their distance from the nearest one."""
+    for draw in range(min(len(start.centres) for start in starts), k):
+        weight = F.coalesce(F.array_min(_distances(point, [start.centres for start in starts])), F.lit(1.0))
+        uniform = (F.pmod(F.xxhash64(F.lit(draw), "_start", point), F.lit(2**52)) + 1) / (2**52 + 1)
+        drawn = F.min(F.struct(-F.log(uniform) / F.col("_weight"), point))[point]
+        weighted = tried.withColumn("_weight", weight).filter(F.col("_weight") > 0)
+        for number, seed in weighted.groupBy("_start").agg(drawn).collect():
+            if len(starts[number].centres) < k:
+                starts[number].centres.append(seed)
+
+
+def _measure(tried: DataFrame, point: str, starts: list[_Start]) -> DataFrame:
+    """Add each row's ``cluster``, its ``distance`` from that cluster's centre, and the ``_nearest`` centre."""
+    now = _distances(point, [start.centres for start in starts])
+    before = _distances(point, [start.earlier or start.centres for start in starts])
+    return (
+        tried.withColumns({"_now": now, "_before": before})
+        .withColumns({"_nearest": _nearest("_now"), "cluster": _nearest("_before")})
+        .withColumn("distance", F.col("_now")[F.col("cluster")])
+    )
+
+
+def kmeans(
+    points: DataFrame, point: str, k: int, n_starts: int = 6, tolerance: float = 0.005
+) -> tuple[DataFrame, list[Point]]:
     """Split rows into ``k`` non-empty clusters by the array column ``point``; fewer only for lack of distinct points.
 
     Iterates until at most the share ``tolerance`` of the rows lies nearer to another cluster's mean.
     Returns the rows with ``cluster`` (from 0) and ``distance`` (squared, to the cluster's mean), and
     the means. ``points`` is read once per iteration, so it should be materialized.
     """
-    centres, earlier = _add_seeds(points, point, [], k), None
-    if not centres:
+    starts = [_Start() for _ in range(n_starts)]
+    tried = points.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))))
+    _add_seeds(tried, point, starts, k)
+    if not starts[0].centres:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), []
-    mean = F.array(*[F.round(F.avg(F.col(point)[axis]), _DECIMALS) for axis in range(len(centres[0]))])
+    k, axes = len(starts[0].centres), range(len(starts[0].centres[0]))
+    summary = [
+        F.array(*[F.round(F.avg(F.col(point)[axis]), _DECIMALS) for axis in axes]).alias("mean"),
+        F.round(F.avg("distance"), _DECIMALS).alias("distance"),
+        F.count("*").alias("size"),
+        F.count_if(F.col("_nearest") != F.col("cluster")).alias("moved"),
+    ]
     while True:
-        # The centres are the means of the clusters that the earlier centres formed.
-        measured = points.withColumns(
-            {"_now": _distances(point, centres), "_before": _distances(point, earlier or centres)}
-        ).withColumns({"_nearest": _nearest("_now"), "cluster": _nearest("_before")})
-        moved = F.count_if(F.col("_nearest") != F.col("cluster"))
-        summary = measured.groupBy("_nearest").agg(mean.alias("mean"), F.count("*").alias("size"), moved.alias("moved"))
-        clusters = sorted(summary.collect())
-        if earlier and sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters):
-            distance = F.col("_now")[F.col("cluster")].alias("distance")
-            return measured.select(*points.columns, "cluster", distance), centres
-        means = [row.mean for row in clusters]
-        if len(means) == len(centres):
-            centres, earlier = means, centres
-        else:
-            centres, earlier = _add_seeds(points, point, means, k), None
+        measured = _measure(tried, point, starts)
+        rows = sorted(measured.groupBy("_start", "_nearest").agg(*summary).collect())
+        clusters = [[row for row in rows if row["_start"] == number] for number in range(n_starts)]
+        best = min(range(n_starts), key=lambda number: sum(row.distance * row.size for row in clusters[number]))
+        if starts[best].earlier and sum(row.moved - tolerance * row.size for row in clusters[best]) <= 0:
+            assigned = measured.filter(F.col("_start") == best).select(*points.columns, "cluster", "distance")
+            return assigned, starts[best].centres
+        for start, found in zip(starts, clusters, strict=True):
+            start.centres, start.earlier = [row.mean for row in found], start.centres if len(found) == k else None
+        _add_seeds(tried, point, starts, k)

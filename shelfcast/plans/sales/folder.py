@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_before
+from shelfcast.operators.day_bitmaps import only_in, pack_days, unpack_days
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import latest_per_key, union_by_name
 from shelfcast.plans.sales.merged import complete_rows
@@ -34,15 +35,13 @@ def snapshot_diff(events: DataFrame, sheet_rows: DataFrame, since: date) -> Data
         live_deliveries(path_states(known)).withColumns({"in_old": F.lit(not is_new), "in_new": F.lit(is_new)})
         for known, is_new in ((events.filter(is_before("event_at", since)), False), (events, True))
     )
-    in_snapshots = [F.bool_or(name).alias(name) for name in ("in_old", "in_new")]
-    deliveries = materialize(live.groupBy("delivery_id").agg(*in_snapshots))
-    return (
-        lookup_join(complete_rows(sheet_rows).select("delivery_id", *SALE.names), deliveries, ["delivery_id"])
-        .groupBy(*SALE.names)
-        .agg(*in_snapshots)
-        .filter(F.col("in_old") != F.col("in_new"))
-        .select(*SALE.names, F.when(F.col("in_new"), "added").otherwise("removed").alias("change_kind"))
-    )
+    deliveries = live.groupBy("delivery_id").agg(*[F.bool_or(name).alias(name) for name in ("in_old", "in_new")])
+    rows = complete_rows(sheet_rows).select("delivery_id", *SALE.names)
+    held = lookup_join(rows, materialize(deliveries), ["delivery_id"])
+    packed = pack_days(held, SALE.names, "data_venda", old=F.col("in_old"), new=F.col("in_new"))
+    kinds = [only_in("new", "old").alias("added"), only_in("old", "new").alias("removed")]
+    changes = packed.unpivot(SALE.names, kinds, "change_kind", "days")
+    return unpack_days(changes, "data_venda", F.col("days")).drop("days")
 
 
 def reconcile_notices(events: DataFrame, sheet_rows: DataFrame) -> DataFrame:

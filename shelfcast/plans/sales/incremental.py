@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_before
+from shelfcast.operators.day_bitmaps import only_in, pack_days, unpack_days
 from shelfcast.operators.joins import restrict_to
 from shelfcast.plans.sales.merged import complete_rows, distinct_sales, monthly_totals, with_year_month
 from shelfcast.schemas import INTEGER, ORDINAL, SALE, record
@@ -27,7 +28,8 @@ def unseen_sales(sheet_rows: DataFrame, table: Table) -> DataFrame:
         return distinct_sales(sheet_rows)
     stored = restrict_to(table.scan(), sheet_rows.select("data_venda")).select(*SALE.names, F.lit(False))
     both = complete_rows(sheet_rows).select(*SALE.names, F.lit(True).alias("is_new")).union(stored)
-    return both.groupBy(*SALE.names).agg(F.bool_and("is_new").alias("is_new")).filter("is_new").drop("is_new")
+    packed = pack_days(both, SALE.names, "data_venda", new=F.col("is_new"), stored=~F.col("is_new"))
+    return unpack_days(packed, "data_venda", only_in("new", "stored")).select(*SALE.names)
 
 
 class SalesLedger:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import year_month
 from shelfcast.functions.values import is_complete
+from shelfcast.operators.day_bitmaps import pack_days, unpack_days
 from shelfcast.operators.ordering import with_place
 from shelfcast.operators.relational import first_rows, union_by_name
 from shelfcast.schemas import SALE
@@ -32,7 +33,8 @@ def complete_rows(sheet_rows: DataFrame) -> DataFrame:
 
 def distinct_sales(sheet_rows: DataFrame) -> DataFrame:
     """Each complete sale once."""
-    return complete_rows(sheet_rows).select(*SALE.names).distinct()
+    packed = pack_days(complete_rows(sheet_rows), SALE.names, "data_venda", sold=F.lit(True))
+    return unpack_days(packed, "data_venda", F.col("sold")).select(*SALE.names)
 
 
 def with_year_month(sales: DataFrame) -> DataFrame:

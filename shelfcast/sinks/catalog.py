@@ -168,6 +168,9 @@ class Table:
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
             if properties.get(_HOME_PROPERTY) != home.uri:
                 raise ValueError(f"{self.name} exists already, and its files are not kept in {home.uri}")
+            declared = {field.name: field.dataType.simpleString() for field in self.schema}
+            if (found := dict(self.spark.table(self.name).dtypes)) != declared:
+                raise ValueError(f"{self.name} exists already, with other columns: {found}")
             # The last writer may have used another catalog, or stopped between its commit and the catalog update.
             self._repoint(self._snapshots.get(int(properties.get(_COMMIT_PROPERTY, 0))))
             return

@@ -1,4 +1,4 @@
-"""Writing and reading landing areas without Spark."""
+"""Building landed tables, and reading them without Spark."""
 
 import uuid
 from collections import namedtuple
@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfcast.sources.landing import LANDING_SCHEMAS
+from shelfcast.sources.landing import LANDING_SCHEMAS, table_uri
 
 
 def _arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
@@ -31,7 +32,15 @@ def write_landing(folder: Path, **tables: Sequence[tuple]) -> str:
 def landed_rows(data_dir: str, name: str) -> list[tuple]:
     """The rows of a landed table, as named tuples."""
     row = namedtuple(name, LANDING_SCHEMAS[name].names)
-    return [row(**values) for values in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    return [row(**values) for values in pq.read_table(table_uri(data_dir, name)).to_pylist()]
+
+
+def run_sql(query: str, data_dir: str) -> pa.Table:
+    """What DuckDB makes of a query over the landed tables."""
+    connection = duckdb.connect()
+    for name in LANDING_SCHEMAS:
+        connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{table_uri(data_dir, name)}')")
+    return connection.sql(query).to_arrow_table()
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:

@@ -7,15 +7,18 @@ from collections.abc import Iterable
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.sinks.csv_export import CsvExport
 
 
-def rows_of(result: DataFrame | Iterable) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """The rows of a frame, or any other rows, as plain tuples in their order."""
     if isinstance(result, DataFrame):
-        return list(zip(*[column.to_pylist() for column in result.toArrow().columns], strict=True))
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = zip(*[column.to_pylist() for column in result.columns], strict=True)
     return [tuple(row) for row in result]
 
 

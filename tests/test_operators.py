@@ -1,5 +1,6 @@
 """The general transforms against brute force. Thresholds are set low, so that small rows take the paths for hot keys."""
 
+from datetime import date, timedelta
 from fractions import Fraction
 from itertools import accumulate, combinations
 from math import ceil
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.components import with_component
+from shelfcast.operators.day_bitmaps import only_in, pack_days, unpack_days
 from shelfcast.operators.joins import lookup_join, many_to_many_join, restrict_to
 from shelfcast.operators.keywords import match_keywords
 from shelfcast.operators.kmeans import kmeans
@@ -62,6 +64,19 @@ def test_restricting_by_list_or_by_join(spark, values, most_listed):
     assert_same_rows(restrict_to(rows, wanted, most_listed), rows.join(wanted, "key", "left_semi"))
 
 
+def test_day_bitmaps_give_the_distinct_rows_and_their_difference(spark):
+    random = Random(8)
+    days = [date.min, date.max, *(date(1969, 9, 1) + timedelta(offset) for offset in range(260))]
+    new = [(day, "every day") for day in days] + [(random.choice(days), random.choice(["a", None])) for _ in range(300)]
+    old = random.sample(new, 200) + [(date(2020, 1, 1), "only old")]
+    tagged = [(*row, True) for row in new] + [(*row, False) for row in old]
+    rows = spark.createDataFrame(tagged, "day date, name string, is_new boolean")
+    packed = pack_days(rows, ["day", "name"], "day", new=F.col("is_new"), old=~F.col("is_new"))
+    assert packed.count() < 30
+    assert_same_rows(unpack_days(packed, "day", F.col("new")).select("day", "name"), set(new))
+    assert_same_rows(unpack_days(packed, "day", only_in("new", "old")).select("day", "name"), set(new) - set(old))
+
+
 def test_sequences_carry_totals_and_neighbours_across_slices(spark):
     rows = skewed(spark).dropna()
     sequences = Sequences.of(rows, ["key"], "id")

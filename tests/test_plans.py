@@ -86,3 +86,9 @@ def test_a_lookup_is_broadcast_only_if_its_size_is_known_to_be_small(spark):
     rows, of_unknown_size = spark.range(10), spark.createDataFrame([(1,)], "id long")
     assert "BroadcastHashJoin" not in steps_of(lookup_join(rows, of_unknown_size, ["id"], "left"))
     assert "BroadcastHashJoin" in steps_of(lookup_join(rows, materialize(of_unknown_size), ["id"], "left"))
+
+
+def test_a_hot_key_is_never_shuffled_without_its_salt(spark, as_if_large):
+    rows, lookup = spark.range(100).selectExpr("id % 2 AS key"), spark.range(2).toDF("key")
+    shuffles = re.findall(r"hashpartitioning\(.*", plan_of(lookup_join(rows, lookup, ["key"], block_rows=10)))
+    assert shuffles and all("_block" in keys for keys in shuffles)

@@ -1,64 +1,74 @@
 """Every job's result against an independent statement of it: its SQL definition, or a brute-force version."""
 
-import duckdb
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.definitions import defined_names, sql_definition
 from shelfcast.jobs import all_jobs
-from shelfcast.sources.landing import LANDING_SCHEMAS, table_uri
 from tests.brute_force import files, responses
+from tests.support.landing import run_sql
 from tests.support.rows import assert_same_rows, rows_of
 
 JOBS = all_jobs()
 BRUTE_FORCE = {name: getattr(module, name) for module in (files, responses) for name in JOBS if hasattr(module, name)}
 
 # These have no single right answer. Their own tests hold them to their error bounds.
-ESTIMATES = {
+ESTIMATES = [
     "approx_distinct_sales",
     "approx_duration_quantiles",
     "brand_season_clusters",
     "missing_year_estimate",
     "sales_forecast_by_line",
-}
+]
 ORDERED = ["sales_by_month", "sales_by_brand_line", "sales_by_brand_month", "sales_by_line_month", "sorted_sales"]
+AREAS = ["sample", "odd", "empty"]
+
+
+@pytest.fixture(scope="module")
+def data_dirs(request):
+    return {area: request.getfixturevalue(f"{area}_dir") for area in AREAS}
+
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dirs):
+    """The schema and rows of each job under test. They run a few at a time, as one alone leaves the machine idle."""
 
-def run_definition(name, data_dir):
-    connection = duckdb.connect()
-    for table in LANDING_SCHEMAS:
-        connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{table_uri(data_dir, table)}')")
-    return connection.sql(sql_definition(name)).to_arrow_table()
+    def run(name, area):
+        result = JOBS[name](spark, data_dirs[area])
+        return to_arrow_schema(result.schema), rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["area"]): pool.submit(inheritable_thread_target(spark)(run), **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_no_job_goes_unchecked():
     assert set(JOBS) == {*defined_names(), *BRUTE_FORCE, *ESTIMATES}
 
 
+@pytest.mark.parametrize("area", AREAS)
 @pytest.mark.parametrize("name", defined_names())
-def test_job_matches_its_sql_definition(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), run_definition(name, data_dir)
-    assert result.columns == expected.column_names
-    assert to_arrow_schema(result.schema).types == expected.schema.types
-    rows, expected_rows = rows_of(result), rows_of(row.values() for row in expected.to_pylist())
-    assert expected_rows
-    assert_same_rows(rows, expected_rows)
-    assert name not in ORDERED or rows == expected_rows
+def test_job_matches_its_sql_definition(runs, data_dirs, name, area):
+    (schema, rows), expected = runs[name, area].result(), run_sql(sql_definition(name), data_dirs[area])
+    assert (schema.names, schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(rows, expected)
+    assert rows or area == "empty"
+    assert name not in ORDERED or rows == rows_of(expected)
 
 
+@pytest.mark.parametrize("area", AREAS)
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_matches_brute_force(spark, data_dir, name):
-    expected = list(BRUTE_FORCE[name](data_dir))
-    assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    if name in BRUTE_FORCE:
-        expected = BRUTE_FORCE[name](empty_dir)
-    elif name in ESTIMATES:
-        expected = [("all", 0, 0)] if name == "approx_distinct_sales" else []
-    else:
-        expected = [row.values() for row in run_definition(name, empty_dir).to_pylist()]
-    assert_same_rows(JOBS[name](spark, empty_dir), expected)
+def test_job_matches_brute_force(runs, data_dirs, name, area):
+    _, rows = runs[name, area].result()
+    assert_same_rows(rows, BRUTE_FORCE[name](data_dirs[area]))
+    assert rows or area == "empty"
+
+
+@pytest.mark.parametrize(("name", "area"), [(name, "empty") for name in ESTIMATES])
+def test_nothing_is_estimated_from_empty_tables(runs, name, area):
+    _, rows = runs[name, area].result()
+    assert rows == ([("all", 0, 0)] if name == "approx_distinct_sales" else [])

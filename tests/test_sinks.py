@@ -105,6 +105,12 @@ def test_a_table_of_someone_else_is_not_taken_over(database, tmp_path):
         database.ensure_table("numbers", NUMBERS)
 
 
+def test_a_table_is_not_given_rows_of_another_schema(spark, database):
+    database.ensure_table("numbers", NUMBERS)
+    with pytest.raises(ValueError, match="with other columns"):
+        database.publish("numbers", spark.range(3))
+
+
 def test_only_snapshots_of_this_run_are_removed_and_the_previous_one_stays(spark, database):
     table, home = database.ensure_table("numbers", NUMBERS), local_path(database.folder.uri) / "tables" / "numbers"
     (home / "snapshot_of_an_earlier_run").mkdir()

@@ -1,18 +1,18 @@
 """CSV as most tools write it: commas, double quotes, doubled inner quotes, no backslash escapes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.values import parse_fields
 from shelfcast.operators.relational import with_columns_once
 from shelfcast.operators.sizing import spread
-from shelfcast.schemas import TEXT, record
 
-# By default Spark escapes with a backslash, trims padding and guesses the line ending.
+# By default Spark escapes with a backslash, drops NUL characters, trims padding and guesses the line ending.
 CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
@@ -35,6 +35,19 @@ def _split_records(files: DataFrame) -> DataFrame:
     return files.select("path", numbered).filter("record_no > 0")
 
 
+def _split_fields(record: Column) -> Column:
+    """A record's fields, still quoted. After some characters, ``from_csv`` would misread the next record too."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def _unquote(field_sql: str) -> Column:
+    """A field's text, or null if it is empty."""
+    inner = rf"""replace(regexp_replace({field_sql}, r'\A"((?:[^"]++|"")*+)"?', '$1'), '""', '"')"""
+    cases = f"""WHEN {field_sql} IN ('', '"', '""') THEN NULL WHEN startswith({field_sql}, '"') THEN {inner}"""
+    return F.expr(f"CASE {cases} ELSE {field_sql} END")
+
+
 def parse_csv_files(files: DataFrame, schema: StructType, large_bytes: int = 4 * 2**20) -> DataFrame:
     """Parse every record of each ``(path, content)`` against ``schema``, by position, failing on nothing.
 
@@ -45,7 +58,8 @@ def parse_csv_files(files: DataFrame, schema: StructType, large_bytes: int = 4 *
     is_large = F.octet_length("content") > large_bytes
     shared_out = _split_records(files.filter(is_large)).repartition("path", "record_no")
     records = _split_records(spread(files.filter(~is_large), "path")).union(shared_out)
-    texts = record(**dict.fromkeys(schema.names, TEXT), misfit=TEXT)
-    fields = F.from_csv("text", texts.toDDL(), {**CSV_DIALECT, "columnNameOfCorruptRecord": "misfit"})
-    typed_rows = with_columns_once(with_columns_once(records, {"raw": fields}), parse_fields(schema))
-    return typed_rows.select("path", "record_no", F.isnull("raw.misfit").alias("width_ok"), "raw", *schema.names)
+    split = with_columns_once(records, {"fields": _split_fields(F.col("text"))}).drop("text")
+    raw = F.struct(*[_unquote(f"get(fields, {place})").alias(name) for place, name in enumerate(schema.names)])
+    typed_rows = with_columns_once(with_columns_once(split, {"raw": raw}), parse_fields(schema))
+    width_ok = (F.size("fields") == len(schema)).alias("width_ok")
+    return typed_rows.select("path", "record_no", width_ok, "raw", *schema.names)

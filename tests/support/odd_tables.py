@@ -25,6 +25,12 @@ DESCRIPTIONS = [
 ]
 
 
+def random_texts(random: Random, count: int) -> list[str]:
+    """Short texts, some empty, of the characters that parsers tend to treat specially."""
+    characters = "a1\",\n\r\\ \t#'\0\x1a\x85 ﻿￿\U0001f3a7"
+    return ["".join(random.choices(characters, k=random.randint(0, 5))) for _ in range(count)]
+
+
 def _sometimes_null(random: Random, values: tuple) -> tuple:
     return tuple(None if random.random() < 0.04 else value for value in values)
 

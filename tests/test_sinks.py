@@ -1,3 +1,4 @@
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from shelfcast.sinks.catalog import Database, Table
 from shelfcast.sinks.csv_export import CsvExport
 from shelfcast.sinks.scratch import materialized, shared_folder
 from tests.support.faults import Crash, crash_in
+from tests.support.odd_tables import random_texts
 from tests.support.rows import assert_same_rows, exported_files, local_path, rows_of
 
 NUMBERS = record(id=INTEGER, tens=INTEGER)
@@ -123,6 +125,7 @@ def test_only_snapshots_of_this_run_are_removed_and_the_previous_one_stays(spark
 
 def test_other_tools_can_read_an_export_and_a_second_one_replaces_it(spark, database):
     texts = ['a,"b"', " padded ", "line\nbreaks\r\n", "\ttab", "back\\", '\\"', "\U0001f3a7", "#", "null"]
+    texts += filter(None, random_texts(Random(10), 2000))
     rows, export = spark.createDataFrame(list(enumerate(texts)), "id long, text string"), database.export("texts")
     export.write(rows.limit(2))
     export.write(rows.coalesce(1))

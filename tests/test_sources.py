@@ -1,4 +1,6 @@
 import contextlib
+import csv
+import io
 from datetime import date, datetime
 from random import Random
 
@@ -6,14 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfcast.plans.podcasts.extracts import extract_strictly
-from shelfcast.schemas import EPISODE
+from shelfcast.schemas import EPISODE, TEXT, record
 from shelfcast.sources.csv_files import parse_csv_files
 from shelfcast.sources.folders import read_folder
 from shelfcast.sources.landing import read_table
 from shelfcast.sources.responses import EPISODES, SHOWS
 from shelfcast.sources.workbooks import decode_workbooks, faulty_workbooks, is_data_row, scan_xlsx, select_workbooks
 from tests.support.landing import frame, workbook_files
-from tests.support.odd_tables import START, episode, listing_body, search_body, show
+from tests.support.odd_tables import START, episode, listing_body, random_texts, search_body, show
 from tests.support.rows import assert_same_rows, rows_of
 from tests.support.xlsx import HEADER, Markup, workbook, workbook_parts, zipped
 
@@ -59,6 +61,19 @@ def test_no_damage_to_a_workbook_fails_the_scan(spark):
     assert faulty_workbooks(decoded).count() > len(files) / 2
 
 
+def test_any_text_is_read_back_from_the_csv_that_python_writes(spark):
+    random, contents, expected = Random(9), [], []
+    for number in range(300):
+        records = [random_texts(random, random.choice([1, 2, 2, 2, 3])) for _ in range(5)]
+        content = io.StringIO()
+        csv.writer(content, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerows(records)
+        contents.append((str(number), content.getvalue().removesuffix(random.choice(["", "\r\n"]))))
+        for record_no, texts in enumerate(records[1:], start=1):
+            expected.append((str(number), record_no, len(texts) == 2, *[text or None for text in [*texts, ""][:2]]))
+    parsed = parse_csv_files(spark.createDataFrame(contents, "path string, content string"), record(a=TEXT, b=TEXT))
+    assert_same_rows(parsed.drop("raw"), expected)
+
+
 def test_a_large_csv_file_is_shared_out_with_the_same_result(spark, odd_dir):
     files = read_table(spark, odd_dir, "staged_files")
     shared_out, in_place = (parse_csv_files(files, EPISODE, size).drop("raw") for size in (100, 2**30))

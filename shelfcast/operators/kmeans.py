@@ -2,10 +2,11 @@
 
 MLlib seeds its clusters per partition, so the same data laid out differently gives other clusters,
 and it may return fewer than were asked for. Here the k-means++ draws come from hashes of the points.
-One start can end in a poor split, so several share each pass over the points and the best is taken.
+One start can end in a poor split, so several share the first passes over the points, and the best goes on.
 """
 
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ Point = list[float]
 
 # Averages are cut to this many decimals, which hides the order in which tasks added them up.
 _DECIMALS = 12
+_TRIAL_PASSES = 4
 
 
 @dataclass
@@ -26,6 +28,10 @@ class _Start:
     earlier: list[Point] | None = None
 
 
+def _per_start(points: DataFrame, starts: list[_Start]) -> DataFrame:
+    return points.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(len(starts) - 1))))
+
+
 def _distances(point: str, centres_by_start: list[list[Point]]) -> Column:
     """The squared distance from ``point`` to each centre of the row's ``_start``."""
 
@@ -40,24 +46,25 @@ def _nearest(distances: str) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _add_seeds(tried: DataFrame, point: str, starts: list[_Start], k: int) -> None:
+def _add_seeds(points: DataFrame, point: str, starts: list[_Start], k: int) -> None:
     """Fill each start up to ``k`` centres, drawing points in proportion to their distance from the nearest one."""
     for draw in range(min(len(start.centres) for start in starts), k):
         weight = F.coalesce(F.array_min(_distances(point, [start.centres for start in starts])), F.lit(1.0))
         uniform = (F.pmod(F.xxhash64(F.lit(draw), "_start", point), F.lit(2**52)) + 1) / (2**52 + 1)
         drawn = F.min(F.struct(-F.log(uniform) / F.col("_weight"), point))[point]
-        weighted = tried.withColumn("_weight", weight).filter(F.col("_weight") > 0)
+        weighted = _per_start(points, starts).withColumn("_weight", weight).filter(F.col("_weight") > 0)
         for number, seed in weighted.groupBy("_start").agg(drawn).collect():
             if len(starts[number].centres) < k:
                 starts[number].centres.append(seed)
 
 
-def _measure(tried: DataFrame, point: str, starts: list[_Start]) -> DataFrame:
+def _measure(points: DataFrame, point: str, starts: list[_Start]) -> DataFrame:
     """Add each row's ``cluster``, its ``distance`` from that cluster's centre, and the ``_nearest`` centre."""
     now = _distances(point, [start.centres for start in starts])
     before = _distances(point, [start.earlier or start.centres for start in starts])
     return (
-        tried.withColumns({"_now": now, "_before": before})
+        _per_start(points, starts)
+        .withColumns({"_now": now, "_before": before})
         .withColumns({"_nearest": _nearest("_now"), "cluster": _nearest("_before")})
         .withColumn("distance", F.col("_now")[F.col("cluster")])
     )
@@ -73,8 +80,7 @@ def kmeans(
     the means. ``points`` is read once per iteration, so it should be materialized.
     """
     starts = [_Start() for _ in range(n_starts)]
-    tried = points.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))))
-    _add_seeds(tried, point, starts, k)
+    _add_seeds(points, point, starts, k)
     if not starts[0].centres:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), []
     k, axes = len(starts[0].centres), range(len(starts[0].centres[0]))
@@ -84,14 +90,16 @@ def kmeans(
         F.count("*").alias("size"),
         F.count_if(F.col("_nearest") != F.col("cluster")).alias("moved"),
     ]
-    while True:
-        measured = _measure(tried, point, starts)
+    for passes in count(1):
+        measured = _measure(points, point, starts)
         rows = sorted(measured.groupBy("_start", "_nearest").agg(*summary).collect())
-        clusters = [[row for row in rows if row["_start"] == number] for number in range(n_starts)]
-        best = min(range(n_starts), key=lambda number: sum(row.distance * row.size for row in clusters[number]))
+        clusters = [[row for row in rows if row["_start"] == number] for number in range(len(starts))]
+        best = min(range(len(starts)), key=lambda number: sum(row.distance * row.size for row in clusters[number]))
         if starts[best].earlier and sum(row.moved - tolerance * row.size for row in clusters[best]) <= 0:
             assigned = measured.filter(F.col("_start") == best).select(*points.columns, "cluster", "distance")
             return assigned, starts[best].centres
         for start, found in zip(starts, clusters, strict=True):
             start.centres, start.earlier = [row.mean for row in found], start.centres if len(found) == k else None
-        _add_seeds(tried, point, starts, k)
+        if passes == _TRIAL_PASSES:
+            starts = [starts[best]]
+        _add_seeds(points, point, starts, k)

@@ -14,7 +14,7 @@ from shelfcast.operators.relational import union_by_name
 from shelfcast.plans.sales.merged import distinct_sales
 from shelfcast.plans.sales.reports import BY_BRAND_MONTH, SALES_TABLE, ensure_sales_table
 from shelfcast.schemas import SALE
-from shelfcast.sinks.catalog import Database
+from shelfcast.sinks.catalog import Database, Table
 from shelfcast.sinks.scratch import materialize, materialized
 from shelfcast.sources.landing import read_table
 from shelfcast.sources.workbooks import TOP_FOLDER, decode_workbooks, faulty_workbooks, select_workbooks
@@ -38,14 +38,18 @@ def checked_sales(files: DataFrame, folder: str = TOP_FOLDER) -> Iterator[DataFr
         yield distinct_sales(decoded)
 
 
+def _count_published(table: Table) -> int:
+    n_rows = table.scan().count()
+    log.info("%s holds %d distinct sales", table.name, n_rows)
+    return n_rows
+
+
 def refresh_sales(files: DataFrame, database: Database, folder: str = TOP_FOLDER) -> int:
     """Replace the sales table and its export with the sales in ``folder``, and return how many there are."""
     table = ensure_sales_table(database)
     with checked_sales(files, folder) as sales:
         table.overwrite(sales, database.export(SALES_TABLE))
-    n_rows = table.scan().count()
-    log.info("published %d distinct sales as %s", n_rows, table.name)
-    return n_rows
+    return _count_published(table)
 
 
 def stage_sales(files: DataFrame, database: Database, run_id: str) -> None:
@@ -58,17 +62,16 @@ def stage_sales(files: DataFrame, database: Database, run_id: str) -> None:
         export.write(sales, staged_by=run_id)
 
 
-def refresh_sales_in_stages(files: DataFrame, database: Database, run_id: str) -> None:
+def refresh_sales_in_stages(files: DataFrame, database: Database, run_id: str) -> int:
     """Stage the sales as CSV, then load that export. Called again with the same ``run_id``, go on where it stopped.
 
     Each stage is recorded in the same commit as its files, so a half-written export is never loaded.
     """
     table = ensure_sales_table(database)
-    if table.notes.get("loaded_by") == run_id:
-        log.info("run %s is complete already", run_id)
-        return
-    stage_sales(files, database, run_id)
-    table.overwrite(database.export(SALES_TABLE).read(SALE), loaded_by=run_id)
+    if table.notes.get("loaded_by") != run_id:
+        stage_sales(files, database, run_id)
+        table.overwrite(database.export(SALES_TABLE).read(SALE), loaded_by=run_id)
+    return _count_published(table)
 
 
 def sales_refresh(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

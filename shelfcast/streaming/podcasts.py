@@ -62,7 +62,7 @@ def watch_mentions(
         changes = seen.toDF(*_ALERT.names).withColumn("bucket", bucket_of("show_id", "id"))
         fold_into(alerts, changes, batch_no, add_up)
 
-    return start(responses, database, "watch_mentions", apply_batch, every)
+    return start(responses, database, "watch_mentions", [alerts], apply_batch, every)
 
 
 def follow_shows(responses: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
@@ -85,7 +85,7 @@ def follow_shows(responses: DataFrame, database: Database, every: str | None = N
             valid = entries.filter(F.isnull("reason")).drop("reason")
             fold_into(shows, newest(valid).withColumn("bucket", bucket_of("id")), batch_no, newest)
 
-    return start(responses, database, "follow_shows", apply_batch, every)
+    return start(responses, database, "follow_shows", [rejects, shows], apply_batch, every)
 
 
 def follow_health(
@@ -107,7 +107,7 @@ def follow_health(
     def apply_batch(changed_hours: DataFrame, _: int) -> None:
         upsert_into(health, changed_hours, ["feed", "hour_start"])
 
-    return start(hours, database, "follow_health", apply_batch, every)
+    return start(hours, database, "follow_health", [health], apply_batch, every)
 
 
 def stream_episode_mentions(

@@ -22,19 +22,24 @@ def start(
     stream: DataFrame,
     database: Database,
     job: str,
+    tables: Sequence[Table],
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
     """Feed ``stream`` to ``apply_batch``: ``every`` so often, such as "1 minute", or once through what has arrived.
 
-    Progress is kept beside the tables, in the database's folder, so the job goes on where it stopped.
-    After a failure, ``apply_batch`` gets the same batch under the same number again.
+    Progress is kept beside the ``tables`` that the job writes, so it goes on where it stopped. After
+    a failure, ``apply_batch`` gets the same batch under the same number again.
     """
+    progress = database.folder / f"checkpoints/{job}"
+    if not progress.names() and any(table.has_files or table.notes for table in tables):
+        # Batches would be numbered from 0 again, and be taken for ones that the tables hold already.
+        raise RuntimeError(f"{job} has written tables, but {progress.uri} is gone; start it in a new database")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{database.name}.{job}")
         .outputMode("update")
-        .option("checkpointLocation", f"{database.folder.uri}/checkpoints/{job}")
+        .option("checkpointLocation", progress.uri)
         .trigger(**trigger)
         .foreachBatch(apply_batch)
         .start()

@@ -38,7 +38,7 @@ def ingest_workbooks(files: DataFrame, database: Database, every: str | None = N
             rejects.overwrite_partitions(rejected.withColumn("batch_no", F.lit(batch_no)))
             ledger.merge(lookup_join(decoded, rejected, ["path"], "left_anti"), batch_no)
 
-    return start(select_workbooks(files), database, "ingest_workbooks", apply_batch, every)
+    return start(select_workbooks(files), database, "ingest_workbooks", [rejects, ledger.table], apply_batch, every)
 
 
 def follow_brand_months(sheet_rows: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
@@ -53,7 +53,8 @@ def follow_brand_months(sheet_rows: DataFrame, database: Database, every: str |
         ledger.merge(batch, batch_no)
         fold_into(report, monthly_totals(ledger.inserted_by(batch_no), "marca"), batch_no, add_up)
 
-    return start(complete_rows(sheet_rows).select(*SALE.names), database, "follow_brand_months", apply_batch, every)
+    sales = complete_rows(sheet_rows).select(*SALE.names)
+    return start(sales, database, "follow_brand_months", [ledger.table, report], apply_batch, every)
 
 
 def _update_line_months(report: Table, rows: DataFrame, live_before: DataFrame, live_now: DataFrame) -> None:
@@ -98,7 +99,7 @@ def follow_folder(
             _update_line_months(report, rows, live_deliveries(paths.scan()), live_deliveries(states))
             paths.overwrite(states, last_batch=batch_no)
 
-    return start(events, database, "follow_folder", apply_batch, every)
+    return start(events, database, "follow_folder", [report, paths], apply_batch, every)
 
 
 def stream_workbook_ingest(

@@ -239,9 +239,9 @@ def _loads(random: Random, prefix: str, n_ids: int, values) -> list[tuple]:
 
 
 @cache
-def odd_tables() -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every landed table."""
-    random = Random(7)
+    random = Random(seed)
 
     def show_values(_: int) -> tuple:
         return _sometimes_null(random, ("Name", random.choice(["", "Text", "Text", "Text", "Text"]), 3))

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.jobs import all_jobs
 from shelfcast.sinks.catalog import Table
+from shelfcast.sources.landing import LANDING_SCHEMAS, read_table
 from shelfcast.streaming.podcasts import stream_shows_latest
 from shelfcast.streaming.sales import stream_folder_sales, stream_workbook_ingest
 from tests.brute_force.files import workbook_audit
@@ -66,3 +67,10 @@ def test_failed_responses_and_invalid_shows_are_set_aside(spark, database, tmp_p
     assert stream_shows_latest(spark, write_landing(tmp_path, show_responses=responses), database).count() == 1
     rejected = database.scan("rejected_shows").select("response_id", "item_no", "reason")
     assert_same_rows(rejected, [(1, 2, "name is missing"), (2, None, "malformed response")])
+
+
+def test_a_stream_that_has_tables_but_no_progress_refuses_to_start(spark, database, odd_dir):
+    paths = database.ensure_table("folder_paths", LANDING_SCHEMAS["folder_events"])
+    paths.overwrite(read_table(spark, odd_dir, "folder_events"), last_batch=7)
+    with pytest.raises(RuntimeError, match="start it in a new database"):
+        stream_folder_sales(spark, odd_dir, database)

@@ -2,7 +2,8 @@
 
 Each step hooks every node to its smallest neighbour, halves the depth of the resulting trees and
 moves the other links up them (Liu and Tarjan, "Simple concurrent labeling algorithms for connected
-components", 2019). A chain of n nodes takes about log n steps.
+components", 2019). A chain of n nodes takes about log n steps. The joins feed a shuffle on other
+keys, which lets adaptive execution split the links of a hub among many tasks.
 """
 
 from collections.abc import Iterator

@@ -1,7 +1,7 @@
 """Joins that share a hot key among many tasks.
 
-Adaptive execution cannot be relied on for this. It leaves a skewed join alone if the next step
-reuses its partitioning, and it overlooks a small key whose output is huge.
+Adaptive execution does this only in part. It leaves a skewed join alone if the next step reuses
+its partitioning, and it overlooks a small key whose output is huge.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,8 @@ def _salt(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -
     heaviest = sizes.orderBy(F.desc("_blocks")).limit(_HEAVIEST_KEYS).toArrow()
     if not heaviest.num_rows:
         return None
-    hot, blocks = F.broadcast(left.sparkSession.createDataFrame(heaviest, sizes.schema)), F.coalesce("_blocks", F.lit(1))
+    hot = F.broadcast(left.sparkSession.createDataFrame(heaviest, sizes.schema))
+    blocks = F.coalesce("_blocks", F.lit(1))
     # The partition number tells exact copies apart and, unlike a random salt, is the same when a task is repeated.
     own_block = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), blocks)
     sides = ((left, own_block), (right, F.explode(F.sequence(F.lit(0), blocks - 1))))

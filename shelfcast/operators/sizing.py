@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a frame is. They use Spark's estimate, which for stored rows is their file size."""
+"""Decisions that depend on a frame's size. They use Spark's estimate, which for stored rows is their file size."""
 
 from pyspark.sql import DataFrame
 

@@ -14,7 +14,8 @@ bad_hours AS (
     HAVING 2 * count(*) FILTER (failed) > count(*)
 ),
 in_outage AS (
-    SELECT *, count(*) OVER (PARTITION BY stretch, failed, message) AS times FROM calls JOIN bad_hours USING (hour_start)
+    SELECT *, count(*) OVER (PARTITION BY stretch, failed, message) AS times
+    FROM calls JOIN bad_hours USING (hour_start)
 )
 SELECT
     min(hour_start) AS first_hour,

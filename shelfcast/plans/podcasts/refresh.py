@@ -8,17 +8,18 @@ failed run changes nothing.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import mentions
 from shelfcast.functions.values import first_fault
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.relational import with_group_values
+from shelfcast.operators.relational import union_by_name, with_group_values
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, ensure_mentions_view
 from shelfcast.schemas import TEXT, TIMESTAMP, record
 from shelfcast.session import run_together
 from shelfcast.sinks.catalog import Database, Table
+from shelfcast.sinks.csv_export import CsvExport
 from shelfcast.sinks.scratch import materialize, materialized
 from shelfcast.sources.responses import (
     EPISODES,
@@ -34,53 +35,66 @@ from shelfcast.sources.responses import (
 log = logging.getLogger(__name__)
 
 
-def run_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per ``target`` and ``run_at``, with a ``reason`` for the run's failure, or null if it succeeds."""
+def _checked_items(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The items that count, each with a ``reason`` if it fails its run. A response without items gives one row."""
     items = flatten_items(cap_page(parse_responses(responses, feed), feed.page_size), feed.schema, keep_itemless=True)
     item_fault = F.concat(F.lit("item "), "item_no", F.lit(": "), first_fault(feed.schema))
-    judged = items.withColumn("reason", F.coalesce(failure_reason(), item_fault))
-    # One item is enough to stand for a faultless response.
-    telling = judged.filter(F.col("reason").isNotNull() | (F.col("item_no") == 1))
-    return telling.groupBy(F.col(feed.target).alias("target"), "run_at").agg(F.min("reason").alias("reason"))
+    reason = F.coalesce(failure_reason(), item_fault).alias("reason")
+    return items.select(feed.target, "run_at", *feed.schema.names, reason)
+
+
+def _outcomes(items: DataFrame, target: str) -> DataFrame:
+    return items.groupBy(target, "run_at").agg((F.count("reason") > 0).alias("failed"))
+
+
+def run_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One row per ``target`` and ``run_at``, which says whether the run ``failed``."""
+    return _outcomes(_checked_items(responses, feed), feed.target).withColumnRenamed(feed.target, "target")
 
 
 def _ensure_feed_table(database: Database, feed: Feed) -> Table:
     return database.ensure_table(feed.name, record(record(**{feed.target: TEXT}, run_at=TIMESTAMP), feed.schema))
 
 
-def _not_outdated(responses: DataFrame, target: str, table: Table) -> DataFrame:
-    """The responses that are at least as new as the published rows of their target. No others need parsing."""
-    if not table.has_files:
-        return responses
-    published = materialize(table.scan().groupBy(target).agg(F.max("run_at").alias("published_at")))
-    dated = lookup_join(responses, published, [target], "left")
-    return dated.filter(F.isnull("published_at") | (F.col("run_at") >= F.col("published_at"))).drop("published_at")
+def _not_outdated(run_at: str) -> Column:
+    return F.col(run_at) >= F.coalesce("published_at", run_at)
 
 
-def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: Table) -> int:
-    """Check the runs first, so that no item is written for a run that is not published."""
-    target = feed.target
-    targets = (
-        run_outcomes(_not_outdated(responses, target, table), feed)
-        .groupBy(F.col("target").alias(target))
-        .agg(
-            F.max(F.struct("run_at", "reason")).alias("latest"),
-            F.max(F.when(F.isnull("reason"), F.col("run_at"))).alias("run_at"),
-        )
-    )
-    with materialized(targets) as targets:
-        winners, failures = targets.select(target, "run_at").dropna(), targets.select(target, "latest.*").dropna()
-        chosen = parse_responses(lookup_join(responses, winners, [target, "run_at"], "left_semi"), feed)
-        rows = flatten_items(cap_page(chosen, feed.page_size), feed.schema).select(*table.schema.names)
+def _open_targets(responses: DataFrame, table: Table, target: str) -> DataFrame:
+    """``latest_at`` and ``published_at`` of each target with a run that is at least as new as its published one."""
+    times = {"latest_at": responses, "published_at": table.scan()}
+    runs = union_by_name(rows.select(target, F.col("run_at").alias(name)) for name, rows in times.items())
+    return runs.groupBy(target).agg(*[F.max(name).alias(name) for name in times]).filter(_not_outdated("latest_at"))
+
+
+def _replace_targets(table: Table, items: DataFrame, target: str, export: CsvExport) -> None:
+    """Give each target with a successful run among ``items`` the rows of the latest such run."""
+    successes = _outcomes(items, target).filter(~F.col("failed"))
+    with materialized(successes.groupBy(target).agg(F.max("run_at").alias("run_at"))) as winners:
+        rows = lookup_join(items, winners, [target, "run_at"], "left_semi").drop("reason")
         if table.has_files:
             rows = rows.unionByName(lookup_join(table.scan(), winners, [target], "left_anti"))
-        n_failed, _ = run_together(
-            database.spark,
-            [
-                lambda: database.publish(f"{feed.name}_failures", failures).count(),
-                lambda: table.overwrite(rows, database.export(feed.name)),
-            ],
-        )
+        table.overwrite(rows, export)
+
+
+def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: Table) -> int:
+    """Parsing is the main cost, so a target's earlier runs are parsed only if its latest one fails."""
+    target, run = feed.target, [feed.target, "run_at"]
+    with materialized(_open_targets(responses, table, target)) as targets:
+        latest_runs = lookup_join(responses, targets.withColumnRenamed("latest_at", "run_at"), run, "left_semi")
+        with materialized(_checked_items(latest_runs, feed)) as latest:
+            failures = latest.dropna(subset="reason").groupBy(*run).agg(F.min("reason").alias("reason"))
+
+            def report() -> int:
+                return database.publish(f"{feed.name}_failures", failures).count()
+
+            def load() -> None:
+                of_failing = lookup_join(responses, targets.join(failures, target, "left_semi"), [target])
+                earlier_runs = of_failing.filter((F.col("run_at") < F.col("latest_at")) & _not_outdated("run_at"))
+                with materialized(_checked_items(earlier_runs, feed)) as earlier:
+                    _replace_targets(table, latest.union(earlier), target, database.export(feed.name))
+
+            n_failed, _ = run_together(database.spark, [report, load])
     log.info("refreshed %s; the latest run of %d targets failed, see %s_failures", table.name, n_failed, feed.name)
     return n_failed
 
@@ -102,8 +116,8 @@ def refresh_episodes(responses: DataFrame, database: Database, spellings: Sequen
 
 
 def staleness(runs: DataFrame) -> DataFrame:
-    """From ``(feed, target, run_at, reason)`` per run: each target's failures, in all and since its last success."""
-    failed = F.col("reason").isNotNull()
+    """From ``(feed, target, run_at, failed)`` per run: each target's failures, in all and since its last success."""
+    failed = F.col("failed")
     last_success = (F.max, F.when(~failed, F.col("run_at")))
     dated = with_group_values(materialize(runs), ["feed", "target"], ["run_at"], last_success_at=last_success)
     return dated.groupBy("feed", "target").agg(

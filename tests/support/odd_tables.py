@@ -27,7 +27,7 @@ DESCRIPTIONS = [
 
 def random_texts(random: Random, count: int) -> list[str]:
     """Short texts, some empty, of the characters that parsers tend to treat specially."""
-    characters = "a1\",\n\r\\ \t#'\0\x1a\x85 ﻿￿\U0001f3a7"
+    characters = "a1\",\n\r\\ \t#'\0\x1a\x85\u2028\ufeff\uffff\U0001f3a7"
     return ["".join(random.choices(characters, k=random.randint(0, 5))) for _ in range(count)]
 
 
@@ -248,7 +248,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def episode_values(number: int) -> tuple:
         released, language = date(2021, random.randint(1, 4), 4), random.choice(["pt-BR", "pt-br", ""])
-        values = ("Name", random.choice(DESCRIPTIONS), released, 1000 * random.randint(-1, 9), language, True, "episode")
+        description, duration_ms = random.choice(DESCRIPTIONS), 1000 * random.randint(-1, 9)
+        values = ("Name", description, released, duration_ms, language, True, "episode")
         return *_sometimes_null(random, values), f"s{number % 7 * 3}"
 
     searches = _responses(random, _bodies(random, search_body, show, "total_episodes"))

@@ -80,7 +80,11 @@ def test_the_estimate_stands_beside_the_real_units_and_the_neighbouring_years(sp
 
 @pytest.mark.parametrize(
     ("backtest", "scale", "most"),
-    [(sales_forecast_by_line, "sf0.01", 1), (sales_forecast_by_line, "sf0.1", 1), (missing_year_estimate, "sf0.1", 0.85)],
+    [
+        (sales_forecast_by_line, "sf0.01", 1),
+        (sales_forecast_by_line, "sf0.1", 1),
+        (missing_year_estimate, "sf0.1", 0.85),
+    ],
 )
 def test_predictions_beat_their_baseline_on_the_held_out_year(spark, data_root, backtest, scale, most):
     assert error_ratio(backtest(spark, str(data_root / scale))) < most

@@ -27,6 +27,7 @@ def test_each_term_is_replaced_only_by_a_newer_successful_run(spark, database):
     later = searches(
         spark,
         ("replaced", 6, search_body(show(2), show(2))),
+        ("failing", 4, search_body(show(2))),
         ("failing", 6, EXPIRED),
         ("invalid", 6, search_body(show(2), show(3, total_episodes=1.5))),
         ("outdated", 4, search_body(show(2))),

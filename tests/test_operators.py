@@ -1,4 +1,4 @@
-"""The general transforms against brute force. Thresholds are set low, so that small rows take the paths for hot keys."""
+"""The general transforms against brute force. Low thresholds make small rows take the paths for hot keys."""
 
 from datetime import date, timedelta
 from fractions import Fraction

@@ -79,7 +79,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, database):
 @pytest.mark.parametrize("partition_by", [[], ["tens"]])
 def test_a_catalog_catches_up_with_what_was_published_through_another(spark, database, partition_by):
     database.ensure_table("numbers", NUMBERS, partition_by).overwrite(numbers(spark, 0, 20), run=1)
-    other = Database(spark, f"{database.name}_other", database.folder.uri).ensure_table("numbers", NUMBERS, partition_by)
+    same_folder = Database(spark, f"{database.name}_other", database.folder.uri)
+    other = same_folder.ensure_table("numbers", NUMBERS, partition_by)
     assert (other.scan().count(), other.notes) == (20, {"run": 1})
     other.overwrite(numbers(spark, 15, 40))
     other.merge(numbers(spark, 40, 45), DataFrame.union)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shelfcast.jobs import Job, all_jobs
-from shelfcast.plans.hourly import published_objects, refresh_all
+from shelfcast.plans.hourly import FEEDS, published_objects, refresh_all
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS
 from shelfcast.session import build_session
 from shelfcast.sinks.catalog import Database
@@ -53,8 +53,16 @@ def _chosen_settings(job: Job, assignments: Sequence[str]) -> dict[str, object]:
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    read, spellings = read_folder if options.loose_files else read_table, options.keyword or KEYWORD_SPELLINGS
-    outcomes = refresh_all(_session(), options.input, options.output, spellings, options.prefix, read, options.run_id)
+    outcomes = refresh_all(
+        _session(),
+        options.input,
+        options.output,
+        options.keyword or KEYWORD_SPELLINGS,
+        feeds=options.feed or FEEDS,
+        prefix=options.prefix,
+        read=read_folder if options.loose_files else read_table,
+        run_id=options.run_id,
+    )
     published_objects(outcomes).show(truncate=False)
     return int(any(outcome.error for outcome in outcomes))
 
@@ -91,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     refresh = commands.add_parser("refresh", help="refresh sales, shows and episodes; exits with 1 if a job failed")
+    refresh.add_argument("--feed", action="append", choices=FEEDS, help="refresh only this; may be repeated")
     refresh.add_argument("--keyword", action="append", help="a spelling of the watched keyword; may be repeated")
     refresh.add_argument("--loose-files", action="store_true", help="the input holds folders of files, not tables")
     refresh.add_argument("--run-id", help="a retry with the same id goes on from the staged sales")

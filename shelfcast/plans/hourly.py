@@ -22,6 +22,8 @@ from shelfcast.sources.responses import EPISODES, SHOWS
 
 log = logging.getLogger(__name__)
 
+FEEDS = (SALES_TABLE, SHOWS.name, EPISODES.name)
+
 
 @dataclass(frozen=True)
 class JobOutcome:
@@ -38,11 +40,13 @@ def refresh_all(
     data_dir: str,
     output_dir: str,
     spellings: Sequence[str] = KEYWORD_SPELLINGS,
+    *,
+    feeds: Sequence[str] = FEEDS,
     prefix: str = "",
     read: Callable[[SparkSession, str, str], DataFrame] = read_table,
     run_id: str | None = None,
 ) -> list[JobOutcome]:
-    """Run the three refreshes into the databases ``<prefix>sales`` and ``<prefix>podcasts`` under ``output_dir``.
+    """Refresh the ``feeds`` into the databases ``<prefix>sales`` and ``<prefix>podcasts`` under ``output_dir``.
 
     A job that fails, for whatever cause, does not stop the others. ``read`` finds an input by its
     name in ``data_dir``. With a ``run_id``, a repeated call does not read the workbooks again.
@@ -59,12 +63,12 @@ def refresh_all(
         return JobOutcome(job, database, views, None)
 
     sales_job = partial(refresh_sales_in_stages, run_id=run_id) if run_id else refresh_sales
-    jobs = [
-        (SALES_TABLE, sales_job, "workbook_files", sales, [report.view for report in REPORTS]),
-        (SHOWS.name, refresh_shows, SHOWS.table, podcasts, []),
-        (EPISODES.name, partial(refresh_episodes, spellings=spellings), EPISODES.table, podcasts, [MENTIONS_VIEW]),
-    ]
-    return run_together(spark, [partial(attempt, *job) for job in jobs])
+    jobs = {
+        SALES_TABLE: (sales_job, "workbook_files", sales, [report.view for report in REPORTS]),
+        SHOWS.name: (refresh_shows, SHOWS.table, podcasts, []),
+        EPISODES.name: (partial(refresh_episodes, spellings=spellings), EPISODES.table, podcasts, [MENTIONS_VIEW]),
+    }
+    return run_together(spark, [partial(attempt, feed, *jobs[feed]) for feed in dict.fromkeys(feeds)])
 
 
 def published_objects(outcomes: Sequence[JobOutcome]) -> DataFrame:

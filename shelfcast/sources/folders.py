@@ -4,8 +4,8 @@ Under one root, on any file system that Spark can reach::
 
     workbook_files/<any path>
     staged_files/<feed>/<any path>
-    show_responses/search_term=<term>/<run>_0[_<tag>].json
-    episode_responses/show_id=<id>/<run>_<page offset>[_<tag>].json
+    show_responses/<any folders>/<run>_0_<search term>[@<tag>].json
+    episode_responses/<any folders>/<run>_<page offset>_<show id>[@<tag>].json
 
 Terms and ids are URL-encoded, and ``<run>`` is the run's start in UTC, as in ``20230101T090000``.
 Spark lists no file without bytes, nor one whose name starts with ``_`` or ``.``.
@@ -41,7 +41,7 @@ def scan_staged_files(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def _scan_responses(spark: SparkSession, uri: str, feed: Feed) -> DataFrame:
-    layout = rf"\A{feed.target}=([^/]*)/(\d{{8}}T\d{{6}})_(\d+)(?:_[^/]*)?\.json\z"
+    layout = r"(?:\A|/)(\d{8}T\d{6})_(\d+)_([^/@]*)(?:@[^/]*)?\.json\z"
     misplaced = F.raise_error(F.concat(F.lit("not named like a saved response: "), "path"))
 
     def part(number: int) -> Column:
@@ -49,9 +49,9 @@ def _scan_responses(spark: SparkSession, uri: str, feed: Feed) -> DataFrame:
 
     columns = {
         "response_id": F.xxhash64("path"),
-        feed.target: F.url_decode(part(1)),
-        "run_at": F.to_timestamp_ntz(part(2), F.lit("yyyyMMdd'T'HHmmss")),
-        "page_offset": part(3).cast(ORDINAL),
+        feed.target: F.url_decode(part(3)),
+        "run_at": F.to_timestamp_ntz(part(1), F.lit("yyyyMMdd'T'HHmmss")),
+        "page_offset": part(2).cast(ORDINAL),
         "body": F.col("content").cast(TEXT),
     }
     return _scan_files(spark, uri, "*.json").withColumns(columns).select(*LANDING_SCHEMAS[feed.table].names)

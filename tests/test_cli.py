@@ -39,11 +39,17 @@ def test_a_failing_job_sets_the_exit_status_but_does_not_stop_the_others(spark,
     assert spark.table(f"{prefix}sales.sales_by_month").isEmpty()
 
 
+def test_one_feed_can_be_refreshed_alone(spark, tmp_path, command, prefix):
+    landing = write_landing(tmp_path / "in", workbook_files=[("a.xlsx", START, WORKBOOK)])
+    assert command("refresh", "--input", landing, "--feed", "sales") == 0
+    assert rows_of(spark.table(f"{prefix}sales.sales_by_month")) == [(1, 2020, 3)]
+
+
 def test_a_later_process_goes_on_from_what_an_earlier_one_published(spark, tmp_path, command, prefix, capsys):
     files = {
         "workbook_files/a.xlsx": WORKBOOK,
-        "show_responses/search_term=earlier/20230101T000000_0.json": SEARCH.encode(),
-        "episode_responses/show_id=s1/20230101T000000_0.json": LISTING.encode(),
+        "show_responses/20230101T000000_0_earlier.json": SEARCH.encode(),
+        "episode_responses/20230101T000000_0_s1.json": LISTING.encode(),
     }
     for path, content in files.items():
         (tmp_path / path).parent.mkdir(parents=True)

@@ -113,8 +113,8 @@ def test_workbooks_are_found_on_disk_by_suffix_and_folder(spark, tmp_path):
 
 def test_saved_responses_and_staged_files_take_their_columns_from_their_paths(spark, tmp_path):
     files = {
-        "show_responses/search_term=caf%C3%A9%2Fdados/20230102T090000_0.json": b"{}",
-        "episode_responses/show_id=s1/20230102T091500_20_again.json": "é".encode(),
+        "show_responses/20230102T090000_0_caf%C3%A9%2Fdados.json": b"{}",
+        "episode_responses/2023/01/20230102T091500_20_s1@again.json": "é".encode(),
         "staged_files/shows/week 1/a.csv": b"id\n",
     }
     write_files(tmp_path, files)

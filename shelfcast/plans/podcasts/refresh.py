@@ -15,12 +15,14 @@ from shelfcast.functions.text import mentions
 from shelfcast.functions.values import first_fault
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import union_by_name, with_group_values
+from shelfcast.operators.sizing import spread
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, ensure_mentions_view
 from shelfcast.schemas import TEXT, TIMESTAMP, record
 from shelfcast.session import run_together
 from shelfcast.sinks.catalog import Database, Table
 from shelfcast.sinks.csv_export import CsvExport
 from shelfcast.sinks.scratch import materialize, materialized
+from shelfcast.sources.landing import read_table
 from shelfcast.sources.responses import (
     EPISODES,
     SHOWS,
@@ -82,7 +84,7 @@ def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: T
     target, run = feed.target, [feed.target, "run_at"]
     with materialized(_open_targets(responses, table, target)) as targets:
         latest_runs = lookup_join(responses, targets.withColumnRenamed("latest_at", "run_at"), run, "left_semi")
-        with materialized(_checked_items(latest_runs, feed)) as latest:
+        with materialized(_checked_items(spread(latest_runs, "response_id"), feed)) as latest:
             failures = latest.dropna(subset="reason").groupBy(*run).agg(F.min("reason").alias("reason"))
 
             def report() -> int:
@@ -132,7 +134,7 @@ def staleness(runs: DataFrame) -> DataFrame:
 def shows_refresh(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Refresh the show table from the saved searches and return it."""
     database = database or Database.scratch(spark, "podcasts")
-    refresh_shows(SHOWS.read(spark, data_dir), database)
+    refresh_shows(read_table(spark, data_dir, SHOWS.table), database)
     return database.scan(SHOWS.name)
 
 
@@ -141,7 +143,7 @@ def episodes_refresh(
 ) -> DataFrame:
     """Refresh the episode table from the saved listings and return it; ``in_view`` marks the mention view's rows."""
     database = database or Database.scratch(spark, "podcasts")
-    refresh_episodes(EPISODES.read(spark, data_dir), database, spellings)
+    refresh_episodes(read_table(spark, data_dir, EPISODES.table), database, spellings)
     return database.scan(EPISODES.name).withColumn("in_view", mentions("description", spellings))
 
 

@@ -46,7 +46,7 @@ def with_features(sample: DataFrame, features: Callable[[pa.Array], np.ndarray])
 
 
 def feature_matrix(sample: DataFrame, width: int) -> np.ndarray:
-    """Fetch a bounded sample: its ``width`` features, then its other columns. Partitioning does not affect the order."""
+    """Fetch a bounded sample: ``width`` features, then the other columns, in an order of their own."""
     table = sample.toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     matrix = np.column_stack([features, *(column.to_numpy() for column in table.drop_columns("features").columns)])

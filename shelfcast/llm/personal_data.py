@@ -62,7 +62,8 @@ class _Tokens:
         characters = Ragged.from_lengths(classes[visible], self.ends - self.starts)
         # Setting this bit folds the case of Latin letters.
         self.words = characters.like((points | 32 * in_word.astype(np.uint32))[visible]).hashes()
-        self._shapes = characters.reduce(np.bitwise_or) + 16 * (classes[self.starts] == _UPPER) + 32 * visible[self.starts - 1]
+        capitalised, touching = classes[self.starts] == _UPPER, visible[self.starts - 1]
+        self._shapes = characters.reduce(np.bitwise_or) + 16 * capitalised + 32 * touching
         self.line_offsets = np.append(0, np.searchsorted(self.starts, np.flatnonzero(points == ord("\n"))))
 
     def sequences(self, known_words: np.ndarray) -> Sequences:

@@ -12,39 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.texts import COMMON_WORDS
 
-# In a form, ``9`` is a digit, ``{o}`` a number up to 255, ``{w}`` a word, ``{W}`` a capitalised word, ``{h}`` a long
-# hexadecimal string and ``{k}`` a long string of letters and digits. In a context, ``_`` is the value's place.
-_FORMS = {
-    "email": ["{w}.{w}@{w}.com", "{w}.99@{w}9.{w}.org", "{w} [at] {w} [dot] com", "{w}(at){w}.net", "{w} @ {w}.com"],
-    "ip": ["{o}.{o}.{o}.{o}"],
-    "card": ["9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"],
-    "phone": ["+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "999.999.9999", "+99 99 9999 9999"],
-    "national_id": ["999-99-9999"],
-    "secret": ["{h}", "{k}"],
-    "name": ["{W} {W}", "{W}"],
-}
-_CONTEXTS = {
-    "email": ["_", "_", "mail _", "<_>"],
-    "ip": ["_", "_", "host _", "(_)"],
-    "card": ["_", "_", "card _"],
-    "phone": ["_", "_", "call _", "tel: _", "phone _"],
-    "national_id": ["_", "SSN _", "ssn: _"],
-    "secret": ['token = "_"', "key=_", "secret: _", "password = '_'", "Bearer _", '"key": "_"'],
-    "name": ["Mr. _", "Mrs. _", "Ms. _", "Dr. _", "my name is _", "Dear _,"],
-}
+# Each kind with forms of its values and their contexts, in which ``_`` is the value's place. ``9`` is a digit,
+# ``{o}`` a number up to 255, ``{w}`` a word and ``{W}`` a capitalised word. ``{h}`` is a long hexadecimal string,
+# ``{k}`` one of letters and digits, and ``{K}`` one of capitals and digits.
+_VALUES = [
+    (
+        "email",
+        ["{w}.{w}@{w}.com", "{w}.99@{w}9.{w}.org", "{w} [at] {w} [dot] com", "{w}(at){w}.net", "{w} @ {w}.com"],
+        ["_", "_", "mail _", "<_>"],
+    ),
+    ("ip", ["{o}.{o}.{o}.{o}"], ["_", "_", "host _", "(_)"]),
+    (
+        "card",
+        ["9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"],
+        ["_", "_", "card _"],
+    ),
+    (
+        "phone",
+        ["+9 (999) 999-9999", "(999) 999-9999", "999-999-9999", "999.999.9999", "+99 99 9999 9999"],
+        ["_", "_", "call _", "tel: _", "phone _"],
+    ),
+    ("national_id", ["999-99-9999"], ["_", "SSN _", "ssn: _"]),
+    ("secret", ["{h}", "{k}"], ['token = "_"', "key=_", "secret: _", "password=_", "Bearer _", '"key": "_"']),
+    ("secret", ["{K}"], ["_", "_", "key _"]),
+    ("name", ["{W} {W}", "{W}"], ["Mr. _", "Mrs. _", "Ms. _", "Dr. _", "my name is _", "Dear _,"]),
+]
 # Forms that resemble personal data and are not.
 _LOOKALIKES = [
     "9", "99", "999", "9999", "99999999", "9.9", "version 9.9", "version 9", "v9.9.9", "9.99.9", "9999-99-99",
     "99.99.9999", "99/99/9999", "99:99:99", "$9,999.99", "9,999,999", "99%", "9999-9999", "(9999)", "pages 999-999",
     "999 999", "ISBN 999-9-99-999999-9", "commit {h}", "www.{w}.com", "{w}.org", "@{w}", '{w} = "{w}"', "{w}=99",
     "{W} {W}", "the {W} {W}", "{w}. {W} {W}", "is {W}", "{w}-{w}", "{w}{w}{w}{w}{w}", "the name of {W}", "key {w}",
-    "At {W} {W}", "{w} at {w}", "{W} {W} {W} {W} {W}",
+    "At {W} {W}", "{w} at {w}", "{W} {W} {W} {W} {W}", "{W}. {W}", "{W}. {W}. {W}", "Is {W} {W}",
 ]
 _ENDINGS = ["", "", "", "", "", "", "", "", ".", ".", ","]
 
 
 def _word(chance: random.Random) -> str:
-    return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 11)))
+    return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, chance.choice([3, 12]))))
 
 
 def _fill(form: str, chance: random.Random) -> str:
@@ -53,8 +58,9 @@ def _fill(form: str, chance: random.Random) -> str:
         "{o}": lambda: str(chance.randrange(chance.choice([10, 100, 256, 256]))),
         "{w}": lambda: _word(chance),
         "{W}": lambda: _word(chance).title(),
-        "{h}": lambda: chance.randbytes(chance.choice([12, 16, 20, 32])).hex(),
+        "{h}": lambda: chance.randbytes(chance.choice([8, 10, 16, 20, 32])).hex(),
         "{k}": lambda: "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 48))),
+        "{K}": lambda: "".join(chance.sample(string.ascii_uppercase, 17) + chance.sample(string.digits, 3)),
     }
     return re.sub(r"9|\{\w}", lambda slot: draws[slot[0]](), form)
 
@@ -66,9 +72,9 @@ def _example(chance: random.Random) -> dict:
     for _ in range(chance.randint(1, 14)):
         draw = chance.random()
         if draw < 0.16:
-            kind = chance.choice(list(_FORMS))
-            before, after = chance.choice(_CONTEXTS[kind]).split("_")
-            value = _fill(chance.choice(_FORMS[kind]), chance)
+            kind, forms, contexts = chance.choice(_VALUES)
+            before, after = chance.choice(contexts).split("_")
+            value = _fill(chance.choice(forms), chance)
             spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value)})
             text += before + value + after
         elif draw < 0.32:

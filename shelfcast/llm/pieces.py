@@ -129,8 +129,8 @@ class PieceModel:
         """The ids of each text. The texts are cut wherever no piece can span, and equal parts are solved once."""
         plain = Ragged.from_bytes(texts)
         filled = plain.lengths > 0
-        spaced = Ragged.from_lengths(np.insert(plain.values, plain.offsets[:-1][filled], _SPACE), plain.lengths + filled)
-        data = spaced.values
+        data = np.insert(plain.values, plain.offsets[:-1][filled], _SPACE)
+        spaced = Ragged.from_lengths(data, plain.lengths + filled)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.inseparable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[spaced.offsets] = True

@@ -21,8 +21,8 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 
 def _decisions(scored: DataFrame, column: str, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col(column) >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(column).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(column) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(column).alias("score"), predicted)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Each step hooks every node to its smallest neighbour, halves the depth of the resulting trees and
 moves the other links up them (Liu and Tarjan, "Simple concurrent labeling algorithms for connected
-components", 2019). A chain of n nodes takes about log n steps. The joins feed a shuffle on other
-keys, which lets adaptive execution split the links of a hub among many tasks.
+components", 2019). A chain of n nodes takes about log n steps. The links of a hub are salted.
 """
 
 from collections.abc import Iterator
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import lookup_join
 from shelfcast.sinks.scratch import materialize, materialized
 
 _BATCHES_AT_ONCE = 100
@@ -57,7 +57,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _simplify(links)
     while not _are_stars(links):
         with materialized(links.groupBy("node").agg(F.min("smaller").alias("parent"))) as parents:
-            lifted = links.join(parents, "node").join(parents.toDF("smaller", "above"), "smaller", "left")
+            hooked = lookup_join(links, parents, ["node"])
+            lifted = lookup_join(hooked, parents.toDF("smaller", "above"), ["smaller"], "left")
             start = F.when(F.col("smaller") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
             links = _simplify(lifted.select(start.alias("start"), F.coalesce("above", "smaller").alias("end")))
     return links.withColumnRenamed("smaller", "component")

@@ -14,9 +14,8 @@ from shelfcast.operators.sizing import fits_broadcast
 from shelfcast.schemas import DATE, INTEGER
 from shelfcast.sinks.scratch import materialize
 
-# Only this many of the heaviest keys are salted, which bounds the list that is broadcast. Any other
-# key holds less than one in so many rows, and is joined as it is.
-_HEAVIEST_KEYS = 10_000
+# The block counts of up to this many hot keys are broadcast. Those of more are joined in.
+_BROADCAST_KEYS = 10_000
 
 _LITERALS = {DATE: "DATE'{}'", INTEGER: "{}L"}
 
@@ -24,18 +23,28 @@ _LITERALS = {DATE: "DATE'{}'", INTEGER: "{}L"}
 def _salt(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -> list[DataFrame] | None:
     """Both sides with a column ``_block``, or None if no key has more than ``block_rows`` left rows.
 
-    The left rows of such a key are dealt into blocks of that size, and its right rows copied to each.
+    The left rows of every such key are dealt into blocks of that size, and its right rows copied to each.
     """
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).filter(F.col("_blocks") > 1)
-    heaviest = sizes.orderBy(F.desc("_blocks")).limit(_HEAVIEST_KEYS).toArrow()
-    if not heaviest.num_rows:
+    count = f"_blocks_of_{block_rows}"
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias(count)).filter(F.col(count) > 1)
+    listed = sizes.limit(_BROADCAST_KEYS + 1).toArrow()
+    if not listed.num_rows:
         return None
-    hot = F.broadcast(left.sparkSession.createDataFrame(heaviest, sizes.schema))
-    blocks = F.coalesce("_blocks", F.lit(1))
+    if listed.num_rows <= _BROADCAST_KEYS:
+        hot = F.broadcast(left.sparkSession.createDataFrame(listed, sizes.schema))
+        counted = [side.join(hot, keys, "left") for side in (left, right)]
+    else:
+        # That join has hot keys of its own, but with larger blocks it has fewer.
+        hot = materialize(sizes)
+        counted = [lookup_join(side, hot, keys, "left", 100 * block_rows) for side in (left, right)]
+    blocks = F.coalesce(count, F.lit(1))
     # The partition number tells exact copies apart and, unlike a random salt, is the same when a task is repeated.
     own_block = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), blocks)
-    sides = ((left, own_block), (right, F.explode(F.sequence(F.lit(0), blocks - 1))))
-    return [side.join(hot, keys, "left").select(*side.columns, block.alias("_block")) for side, block in sides]
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return [
+        counted[0].select(*left.columns, own_block.alias("_block")),
+        counted[1].select(*right.columns, every_block.alias("_block")),
+    ]
 
 
 def lookup_join(

@@ -5,10 +5,12 @@ from fractions import Fraction
 from itertools import accumulate, combinations
 from math import ceil
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import joins
 from shelfcast.operators.components import with_component
 from shelfcast.operators.day_bitmaps import only_in, pack_days, unpack_days
 from shelfcast.operators.joins import lookup_join, many_to_many_join, restrict_to
@@ -58,6 +60,16 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert largest_share(joined) < 0.25
 
 
+def test_more_hot_keys_than_can_be_broadcast_are_all_salted(spark):
+    rows = spark.range(1200, numPartitions=3).selectExpr("id % 4 AS key", "id")
+    others = rows.filter("id < 12").toDF("key", "other")
+    with patch.object(joins, "_BROADCAST_KEYS", 1):
+        joined = many_to_many_join(rows, others, "key", block_rows=2)
+    assert_same_rows(joined, rows.join(others, "key"))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert all(count > 4 for _, count in rows_of(tasks))
+
+
 @pytest.mark.parametrize(("values", "most_listed"), [([0, 7, 7, None], 2), ([0, 7, -3], 2), ([], 2)])
 def test_restricting_by_list_or_by_join(spark, values, most_listed):
     rows, wanted = skewed(spark), spark.createDataFrame(zip(values), "key long")

@@ -24,7 +24,6 @@ from shelfcast.operators.sizing import spread
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
 # Classes of characters, as bits. White space has none.
 _LOWER, _UPPER, _DIGIT, _SIGN = 1, 2, 4, 8
@@ -122,7 +121,7 @@ class PersonalDataTagger:
         They are ordered as ``kinds``, then by start. The tagger adds only spans that overlap no pattern's.
         A null text has none.
         """
-        find = sliced_udf(lambda texts: pa.array(self._spans(texts.fill_null("").to_pylist()), pa.list_(_SPAN)), _SPANS)
+        find = sliced_udf(lambda texts: self._spans(texts.fill_null("").to_pylist()), _SPANS)
         return spread(docs).withColumn("personal_spans", find(text_column()))
 
     def redact(self, docs: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ class PersonalDataTagger:
 
         def redact(texts: pa.Array) -> pa.Array:
             plain = texts.fill_null("").to_pylist()
-            return pa.array(list(map(_mask, plain, self._spans(plain))), pa.string(), mask=texts.is_null())
+            return pc.if_else(texts.is_valid(), pa.array(map(_mask, plain, self._spans(plain))), None)
 
         return spread(docs).withColumn("text", sliced_udf(redact, "string")(text_column()))
 

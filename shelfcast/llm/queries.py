@@ -7,13 +7,18 @@ itself shows how well the model does on texts that it has not seen.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.decontamination import with_contamination
 from shelfcast.llm.language_id import LanguageIdentifier
+from shelfcast.llm.language_model import LanguageModel
+from shelfcast.llm.line_dedup import remove_repeated_lines
+from shelfcast.llm.minhash import BottomKMinHash
 from shelfcast.llm.personal_data import PATTERN_KINDS, PersonalDataTagger
 from shelfcast.llm.personal_examples import starter_examples
 from shelfcast.llm.pieces import PieceModel
 from shelfcast.llm.quality import QualityClassifier
 from shelfcast.llm.tables import in_fold, read_corpus_table
 from shelfcast.llm.toxicity import ToxicityClassifier
+from shelfcast.llm.word_unigrams import WordUnigrams
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
@@ -69,3 +74,43 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("personal_spans")).alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The log10 probability of each document by the attention model, beside that by word unigrams as a base."""
+    docs, held_out = _documents(spark, data_dir), in_fold(1, of=5)
+    model = LanguageModel.fit(docs.filter(~held_out), PieceModel.load(model_path))
+    unigrams = WordUnigrams.fit(docs.filter(~held_out))
+    return unigrams.score(model.score(docs)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10").alias("base_score"),
+        F.col("lm_log10").alias("score"),
+        "n_subwords",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document is in, and whether it is the one to keep."""
+    return BottomKMinHash().classes(_documents(spark, data_dir)).withColumnRenamed("set_size", "n_shingles")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, with a digest of the items that it comes from."""
+    marked = with_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, and how many those were."""
+    return remove_repeated_lines(_documents(spark, data_dir))

@@ -29,20 +29,22 @@ COMMON_WORDS = tuple(
 )
 
 
-def slices(column: pa.Array) -> Iterator[pa.Array]:
-    """A batch of strings or lists in parts of bounded size. No value is cut."""
-    sizes = column.value_lengths() if pa.types.is_list(column.type) else pc.binary_length(column)
-    return (column[run] for run in bounded_runs(sizes.fill_null(0).to_numpy(), _SLICE_BYTES))
+def slices(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+    """The columns of a batch in parts, bounded by the size of the first one's strings or lists. No value is cut."""
+    sizes = columns[0].value_lengths() if pa.types.is_list(columns[0].type) else pc.binary_length(columns[0])
+    return ([column[run] for column in columns] for run in bounded_runs(sizes.fill_null(0).to_numpy(), _SLICE_BYTES))
 
 
-def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that calls ``function`` on slices of its input and expects one value per row."""
+def sliced_udf(function: Callable[..., pa.Array | list], returns: str) -> Callable[..., Column]:
+    """A column function that calls ``function`` on :func:`slices` of its input and expects one value per row."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(column: pa.Array) -> pa.Array:
-        parts = [function(part).cast(arrow_type) for part in slices(column)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def typed(values: pa.Array | list) -> pa.Array:
+        return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.chunked_array([typed(function(*part)) for part in slices(*columns)], arrow_type).combine_chunks()
 
     # Otherwise the optimiser copies the call into every filter on its result, and so runs it twice.
     return F.arrow_udf(apply, spark_type).asNondeterministic()

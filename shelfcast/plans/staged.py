@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import field_faults, first_fault, is_complete
+from shelfcast.functions.json_values import constant
+from shelfcast.functions.values import first_fault, parse_value
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.relational import union_by_name
-from shelfcast.schemas import EPISODE, SALE, SHOW, TEXT
+from shelfcast.operators.relational import with_columns_once
+from shelfcast.schemas import BOOLEAN, DATE, EPISODE, INTEGER, SALE, SHOW
 from shelfcast.sinks.catalog import Database
 from shelfcast.sinks.scratch import materialized
-from shelfcast.sources.csv_files import parse_csv_files
+from shelfcast.sources.csv_files import parse_csv_files, split_csv_files, unquote
 from shelfcast.sources.landing import read_table
 
 log = logging.getLogger(__name__)
@@ -19,11 +20,7 @@ log = logging.getLogger(__name__)
 FEED_SCHEMAS = {"sales": SALE, "shows": SHOW, "episodes": EPISODE}
 
 
-def _records(files: DataFrame, feed: str) -> DataFrame:
-    return parse_csv_files(files.filter(F.col("feed") == feed), FEED_SCHEMAS[feed])
-
-
-def load_staged(files: DataFrame, feed: str, database: Database) -> DataFrame:
+def load_staged(files: DataFrame, feed: str, database: Database, share_out: bool = False) -> DataFrame:
     """Replace the table ``staged_<feed>`` with the records of the feed's faultless files, and return it.
 
     One bad record rejects its file; ``staged_<feed>_rejects`` names the first in each. Repeats stay.
@@ -31,7 +28,8 @@ def load_staged(files: DataFrame, feed: str, database: Database) -> DataFrame:
     schema, table = FEED_SCHEMAS[feed], f"staged_{feed}"
     fault = F.when(F.col("width_ok"), first_fault(schema)).otherwise(f"expected {len(schema)} fields").alias("fault")
     reason = F.min_by(F.format_string("record %d: %s", "record_no", "fault"), "record_no").alias("reason")
-    with materialized(_records(files, feed).select("path", "record_no", *schema.names, fault)) as records:
+    parsed = parse_csv_files(files.filter(F.col("feed") == feed), schema, share_out)
+    with materialized(parsed.select("path", "record_no", *schema.names, fault)) as records:
         faulty = records.filter(F.col("fault").isNotNull())
         rejects = database.publish(f"{table}_rejects", faulty.groupBy("path").agg(reason))
         accepted = lookup_join(records, rejects, ["path"], "left_anti")
@@ -40,15 +38,25 @@ def load_staged(files: DataFrame, feed: str, database: Database) -> DataFrame:
     return loaded
 
 
-def staged_faults(files: DataFrame, feed: str) -> DataFrame:
-    """One row per faulty field in a feed's files. A record of the wrong width gives one row, for the field ``*``."""
-    schema = FEED_SCHEMAS[feed]
-    wrong_width = F.struct(
-        F.lit("*").alias("field_name"), F.lit("width").alias("reason"), F.lit(None).cast(TEXT).alias("raw_value")
+def staged_faults(files: DataFrame) -> DataFrame:
+    """One row per faulty field of any feed. A record of the wrong width gives one row, for the field ``*``."""
+    layouts = {
+        feed: [{"name": field.name, "kind": field.dataType.simpleString()} for field in schema]
+        for feed, schema in FEED_SCHEMAS.items()
+    }
+    layout = constant(layouts, "map<string, array<struct<name: string, kind: string>>>")[F.col("feed")]
+    records = split_csv_files(files.filter(F.col("feed").isin(*FEED_SCHEMAS)).select("path", "feed", "content"))
+    fields = F.posexplode_outer(F.when(F.size("fields") == F.size(layout), F.col("fields"))).alias("place", "field")
+    values = with_columns_once(
+        records.select("path", "feed", "record_no", fields),
+        {"declared": layout[F.col("place")], "raw_value": unquote("field")},
     )
-    faults = F.when(F.col("width_ok"), field_faults(schema)).otherwise(F.array(wrong_width))
-    faulty = _records(files, feed).filter(~(F.col("width_ok") & is_complete(schema)))
-    return faulty.select("path", F.lit(feed).alias("feed"), "record_no", F.inline(faults))
+    reason = F.when(F.isnull("place"), "width").when(F.isnull("raw_value"), "missing")
+    for kind in (INTEGER, DATE, BOOLEAN):
+        is_invalid = (F.col("declared.kind") == kind.simpleString()) & parse_value("raw_value", kind).isNull()
+        reason = reason.when(is_invalid, "invalid")
+    name = F.coalesce("declared.name", F.lit("*")).alias("field_name")
+    return values.select("path", "feed", "record_no", name, reason.alias("reason"), "raw_value").dropna(subset="reason")
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -71,5 +79,4 @@ def episodes_csv_load(spark: SparkSession, data_dir: str, database: Database | N
 
 def staged_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the staged files that breaks its feed's schema."""
-    files = read_table(spark, data_dir, "staged_files")
-    return union_by_name(staged_faults(files, feed) for feed in FEED_SCHEMAS)
+    return staged_faults(read_table(spark, data_dir, "staged_files"))

@@ -29,9 +29,19 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
+    def exists(self) -> bool:
+        """Whether anything is stored under this name."""
+        return self._fs.exists(self._path)
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder another name, which must be free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 

@@ -30,36 +30,40 @@ def scan_csv(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
     return reader.csv(uri, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "text")
-    return files.select("path", numbered).filter("record_no > 0")
-
-
 def _split_fields(record: Column) -> Column:
     """A record's fields, still quoted. After some characters, ``from_csv`` would misread the next record too."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def _unquote(field_sql: str) -> Column:
+def unquote(field_sql: str) -> Column:
     """A field's text, or null if it is empty."""
     inner = rf"""replace(regexp_replace({field_sql}, r'\A"((?:[^"]++|"")*+)"?', '$1'), '""', '"')"""
     cases = f"""WHEN {field_sql} IN ('', '"', '""') THEN NULL WHEN startswith({field_sql}, '"') THEN {inner}"""
     return F.expr(f"CASE {cases} ELSE {field_sql} END")
 
 
-def parse_csv_files(files: DataFrame, schema: StructType, large_bytes: int = 4 * 2**20) -> DataFrame:
+def split_csv_files(files: DataFrame, share_out: bool = False) -> DataFrame:
+    """Replace each file's ``content`` with its records: ``record_no`` (from 1) and ``fields``, still quoted.
+
+    The header and blank lines are skipped. A file is scanned once and parsed where it is read. With
+    ``share_out``, its records are first dealt among all tasks, which pays where a few files are huge.
+    """
+    numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "text")
+    records = spread(files, "path").select("*", numbered).drop("content").filter("record_no > 0")
+    if share_out:
+        records = records.repartition("path", "record_no")
+    return with_columns_once(records, {"fields": _split_fields(F.col("text"))}).drop("text")
+
+
+def parse_csv_files(files: DataFrame, schema: StructType, share_out: bool = False) -> DataFrame:
     """Parse every record of each ``(path, content)`` against ``schema``, by position, failing on nothing.
 
-    The header and blank lines are skipped. Returns parsed rows with ``path``, ``record_no`` (from 1)
-    and ``width_ok``, which is false for a record with too few or too many fields. The records of a
-    file above ``large_bytes`` are shared among all tasks; other files are parsed where they are read.
+    Returns parsed rows with ``path``, ``record_no`` and ``width_ok``, which is false for a record with
+    too few or too many fields.
     """
-    is_large = F.octet_length("content") > large_bytes
-    shared_out = _split_records(files.filter(is_large)).repartition("path", "record_no")
-    records = _split_records(spread(files.filter(~is_large), "path")).union(shared_out)
-    split = with_columns_once(records, {"fields": _split_fields(F.col("text"))}).drop("text")
-    raw = F.struct(*[_unquote(f"get(fields, {place})").alias(name) for place, name in enumerate(schema.names)])
+    split = split_csv_files(files.select("path", "content"), share_out)
+    raw = F.struct(*[unquote(f"get(fields, {place})").alias(name) for place, name in enumerate(schema.names)])
     typed_rows = with_columns_once(with_columns_once(split, {"raw": raw}), parse_fields(schema))
     width_ok = (F.size("fields") == len(schema)).alias("width_ok")
     return typed_rows.select("path", "record_no", width_ok, "raw", *schema.names)

@@ -1,6 +1,6 @@
 """Folders of loose files, read in the shape of the landed tables so that every job works on both.
 
-Under one root, on any file system that Spark can reach::
+Under one root::
 
     workbook_files/<any path>
     staged_files/<feed>/<any path>
@@ -8,71 +8,132 @@ Under one root, on any file system that Spark can reach::
     episode_responses/<any folders>/<run>_<page offset>_<show id>[@<tag>].json
 
 Terms and ids are URL-encoded, and ``<run>`` is the run's start in UTC, as in ``20230101T090000``.
-Spark lists no file without bytes, nor one whose name starts with ``_`` or ``.``.
+
+Spark's own readers pass over files without bytes and names that start with ``_`` or ``.``, and a job must
+see those too: an empty page fails its run. So tasks list and read the files themselves, through PyArrow, which
+reaches mounted folders, HDFS and the common object stores.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfcast.schemas import ORDINAL, TEXT, TIMESTAMP
+from shelfcast.schemas import BOOLEAN, INTEGER, ORDINAL, TEXT, TIMESTAMP, record
 from shelfcast.sinks.files import Folder
-from shelfcast.sources.landing import LANDING_SCHEMAS
-from shelfcast.sources.responses import EPISODES, SHOWS, Feed
+from shelfcast.sinks.scratch import materialize
+
+_ENTRY = record(path=TEXT, is_folder=BOOLEAN, n_bytes=INTEGER, modified_at=TIMESTAMP)
+_BYTES_PER_TASK = 128 * 2**20
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 64 * 2**10
+
+
+def _open(uri: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
+def _list_folders(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open(uri)
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            entries = file_system.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/")))
+            columns = [
+                [f"{folder}/{entry.base_name}".lstrip("/") for entry in entries],
+                [entry.type == FileType.Directory for entry in entries],
+                [entry.size for entry in entries],
+                [entry.mtime_ns and entry.mtime_ns // 1000 for entry in entries],
+            ]
+            yield pa.record_batch(columns, schema=to_arrow_schema(_ENTRY))
 
 
-def _scan_files(spark: SparkSession, uri: str, pattern: str) -> DataFrame:
-    """``path`` (relative to ``uri``), ``modified_at`` and ``content`` of the matching files at any depth."""
-    root = Folder(spark, uri).uri
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast(TIMESTAMP))
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), in_utc.alias("modified_at"), "content")
+def _list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Every file below ``uri``. The folders of one depth are shared among the tasks."""
+    folders, depths = spark.sql("SELECT '' AS path"), []
+    while not depths or not folders.isEmpty():
+        shared_out = folders.repartition(spark.sparkContext.defaultParallelism, "path") if depths else folders
+        depths.append(materialize(shared_out.mapInArrow(partial(_list_folders, uri), _ENTRY)))
+        folders = depths[-1].filter("is_folder").select("path")
+    return reduce(DataFrame.union, depths).filter(~F.col("is_folder"))
+
+
+def _scan_files(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
+    """``path`` (relative to ``uri``), ``modified_at`` and ``content`` of the files with this suffix, at any depth.
+
+    A file is opened only if its content is used and no filter on its path has dropped it.
+    """
+    uri = Folder(spark, uri).uri
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file_system, root = _open(uri)
+        for paths in batches:
+            for path in paths.to_pylist():
+                with file_system.open_input_file(f"{root}/{path}") as file:
+                    yield pa.array([file.read()], pa.binary())
+
+    files = _list_files(spark, uri).filter(F.col("path").endswith(suffix))
+    work = files.agg(F.sum(F.col("n_bytes") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(math.ceil(work / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return files.repartition(tasks, "path").select("path", "modified_at", read("path").alias("content"))
 
 
 def scan_workbook_files(spark: SparkSession, uri: str) -> DataFrame:
     """The ``.xlsx`` files of a folder and its subfolders, shaped like ``workbook_files``."""
-    return _scan_files(spark, uri, "*.xlsx")
+    return _scan_files(spark, uri, ".xlsx")
 
 
 def scan_staged_files(spark: SparkSession, uri: str) -> DataFrame:
     """UTF-8 CSV files in one subfolder per feed, shaped like ``staged_files``."""
-    feed, content = F.substring_index("path", "/", 1), F.col("content").cast(TEXT)
-    files = _scan_files(spark, uri, "*.csv").select("path", feed, "modified_at", content)
-    return files.toDF(*LANDING_SCHEMAS["staged_files"].names)
+    return _scan_files(spark, uri, ".csv").select(
+        "path",
+        F.substring_index("path", "/", 1).alias("feed"),
+        F.col("modified_at").alias("staged_at"),
+        F.col("content").cast(TEXT),
+    )
 
 
-def _scan_responses(spark: SparkSession, uri: str, feed: Feed) -> DataFrame:
+def _scan_responses(spark: SparkSession, uri: str, target: str) -> DataFrame:
     layout = r"(?:\A|/)(\d{8}T\d{6})_(\d+)_([^/@]*)(?:@[^/]*)?\.json\z"
     misplaced = F.raise_error(F.concat(F.lit("not named like a saved response: "), "path"))
 
     def part(number: int) -> Column:
         return F.when(F.col("path").rlike(layout), F.regexp_extract("path", layout, number)).otherwise(misplaced)
 
-    columns = {
-        "response_id": F.xxhash64("path"),
-        feed.target: F.url_decode(part(3)),
-        "run_at": F.to_timestamp_ntz(part(1), F.lit("yyyyMMdd'T'HHmmss")),
-        "page_offset": part(2).cast(ORDINAL),
-        "body": F.col("content").cast(TEXT),
-    }
-    return _scan_files(spark, uri, "*.json").withColumns(columns).select(*LANDING_SCHEMAS[feed.table].names)
+    return _scan_files(spark, uri, ".json").select(
+        F.xxhash64("path").alias("response_id"),
+        F.url_decode(part(3)).alias(target),
+        F.to_timestamp_ntz(part(1), F.lit("yyyyMMdd'T'HHmmss")).alias("run_at"),
+        part(2).cast(ORDINAL).alias("page_offset"),
+        F.col("content").cast(TEXT).alias("body"),
+    )
 
 
 def scan_show_search(spark: SparkSession, uri: str) -> DataFrame:
     """Saved show searches, one body per file, shaped like ``show_responses``."""
-    return _scan_responses(spark, uri, SHOWS)
+    return _scan_responses(spark, uri, "search_term").drop("page_offset")
 
 
 def scan_episode_list(spark: SparkSession, uri: str) -> DataFrame:
     """Saved pages of episode listings, one body per file, shaped like ``episode_responses``."""
-    return _scan_responses(spark, uri, EPISODES)
+    return _scan_responses(spark, uri, "show_id")
+
+
+FOLDER_SCANS = {
+    "workbook_files": scan_workbook_files,
+    "staged_files": scan_staged_files,
+    "show_responses": scan_show_search,
+    "episode_responses": scan_episode_list,
+}
 
 
 def read_folder(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The subfolder ``name`` of ``root``; the counterpart of :func:`shelfcast.sources.landing.read_table`."""
-    scans = {
-        "workbook_files": scan_workbook_files,
-        "staged_files": scan_staged_files,
-        SHOWS.table: scan_show_search,
-        EPISODES.table: scan_episode_list,
-    }
-    return scans[name](spark, f"{root}/{name}")
+    """The subfolder ``name`` of ``root``, shaped like the landed table of that name."""
+    return FOLDER_SCANS[name](spark, f"{root}/{name}")

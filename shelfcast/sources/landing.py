@@ -1,12 +1,15 @@
 """The landing area: a folder with one Parquet table, ``<name>.parquet``, per kind of input.
 
-A table may be a single file or a folder of files. Timestamps mean UTC.
+A table may be a single file or a folder of files. Timestamps mean UTC. For batch jobs, a folder of loose
+files, as described in :mod:`shelfcast.sources.folders`, can stand in for a table of files or responses.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
 from shelfcast.schemas import EPISODE, INTEGER, ORDINAL, SALE, SHOW, TEXT, TIMESTAMP, record
+from shelfcast.sinks.files import Folder
+from shelfcast.sources.folders import FOLDER_SCANS, read_folder
 
 LANDING_SCHEMAS = {
     # The sales folder, one row per file. Paths are unique and relative to the folder.
@@ -34,7 +37,10 @@ def table_uri(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table, read against its declared schema."""
+    """A landed table, read against its declared schema, or else the loose files in the folder ``name``."""
+    if name in FOLDER_SCANS and Folder(spark, f"{data_dir}/{name}").exists():
+        if not Folder(spark, table_uri(data_dir, name)).exists():
+            return read_folder(spark, data_dir, name)
     return spark.read.schema(LANDING_SCHEMAS[name]).parquet(table_uri(data_dir, name))
 
 
@@ -42,4 +48,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A landed table as a stream that picks up new files, ``files_per_batch`` at a time."""
     # Spark streams a single file only if it is named by a pattern; the braces make the name one.
     pattern = table_uri(data_dir, "{" + name + "}")
-    return spark.readStream.schema(LANDING_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark ignores a new file that is dated over a week before the newest, as a restored one may be.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(LANDING_SCHEMAS[name]).options(**options).parquet(pattern)

@@ -26,6 +26,10 @@ STATUSES = OK, EMPTY, ERROR, MALFORMED = "ok", "empty", "error", "malformed"
 # What a run reports when a response has no items, in both feeds.
 EMPTY_MESSAGE = "No shows found"
 
+# Spark's JSON parser refuses a longer string, so a longer body can be malformed without being at fault.
+LONGEST_STRING = 20_000_000
+OVERSIZED_MESSAGE = "too large for the JSON parser"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -74,7 +78,7 @@ def classify_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     has_message = (status == ERROR) & (F.schema_of_variant(error_message) == "STRING")
     return (
         with_columns_once(responses, {"document": parse_object(F.col("body"))})
-        .drop("body")
+        .withColumn("oversized", F.octet_length("body") > LONGEST_STRING)
         .withColumn(
             "status",
             F.when(~is_well_formed(document), MALFORMED)
@@ -85,9 +89,12 @@ def classify_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         .withColumns(
             {
                 "n_items": F.when(is_ok(), n_items).otherwise(0),
-                "message": F.when(status == EMPTY, EMPTY_MESSAGE).when(has_message, error_message.try_cast(TEXT)),
+                "message": F.when(status == EMPTY, EMPTY_MESSAGE)
+                .when(has_message, error_message.try_cast(TEXT))
+                .when((status == MALFORMED) & F.col("oversized"), OVERSIZED_MESSAGE),
             }
         )
+        .drop("body", "oversized")
     )
 
 

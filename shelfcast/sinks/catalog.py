@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,11 @@ class Database:
         """Create a view if absent. An existing view keeps its definition and follows its table's reloads."""
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
 
+    def view_text(self, name: str) -> str:
+        """The query that a view was created with."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON").first()[0]
+        return json.loads(described)["view_text"]
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, created if absent, and read it back."""
         table = self.ensure_table(name, rows.schema.toNullable())
@@ -59,16 +65,16 @@ class Database:
 
     def export(self, name: str) -> CsvExport:
         """The CSV export of this name."""
-        return CsvExport(self.spark, f"{self.folder.uri}/exports/{name}")
+        return CsvExport(self.folder / f"exports/{name}", self.folder / f"export_history/{name}")
 
     def scan(self, name: str) -> DataFrame:
         """All rows and columns of a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def snapshots(self) -> list[Snapshots]:
+    def snapshots(self) -> list[Snapshots | CsvExport]:
         """The stored files of every table and export."""
         tables = [Snapshots(self.folder / f"tables/{name}") for name in (self.folder / "tables").names()]
-        return tables + [self.export(name).snapshots for name in (self.folder / "exports").names()]
+        return tables + [self.export(name) for name in (self.folder / "export_history").names()]
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as it is written in SQL."""
@@ -102,6 +108,11 @@ class Table:
         """The notes that were committed together with the current content."""
         return dict(self._commit.notes)
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that have files, such as ``ano=2020/mes=1``."""
+        return list(self._commit.snapshots)
+
     @property
     def has_files(self) -> bool:
         """False for a table that is known to be empty without reading it."""
@@ -112,15 +123,16 @@ class Table:
         return self.spark.table(self.name).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame, export: CsvExport | None = None, **notes) -> None:
-        """Replace the whole content with ``rows``, but only after they have also replaced ``export``."""
-        snapshot = self._write(rows)
+        """Replace the whole content, and ``export``, with ``rows``. Both are written before either is published."""
+        snapshot = self.draft(rows)
+        exported = export and export.draft(self.spark.read.schema(self.schema).parquet(snapshot.uri))
+        self.publish(snapshot, self.partitions, notes)
         if export:
-            export.write(self.spark.read.schema(self.schema).parquet(snapshot.uri))
-        self._publish(snapshot, self._commit.snapshots, notes)
+            export.publish(exported)
 
     def overwrite_partitions(self, rows: DataFrame, clear: Iterable[str] = (), **notes) -> None:
         """Replace the partitions that occur in ``rows``, empty those in ``clear``, and leave all other files alone."""
-        self._publish(self._write(rows), clear, notes)
+        self.publish(self.draft(rows), clear, notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(their stored rows, changes)``.
@@ -139,13 +151,15 @@ class Table:
             touched = changes.select(*self.partition_by).distinct().select(self._partition()).collect()
             rewrite([row[0] for row in touched], changes)
 
-    def _write(self, rows: DataFrame) -> OwnFolder:
+    def draft(self, rows: DataFrame) -> OwnFolder:
+        """Write ``rows`` as a snapshot that no reader sees until it is published."""
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return self._snapshots.write(rows.write.partitionBy(*self.partition_by).parquet)
 
-    def _publish(self, snapshot: OwnFolder, clear: Iterable[str], notes: dict) -> None:
+    def publish(self, snapshot: OwnFolder, clear: Iterable[str], notes: dict) -> None:
+        """In one step, empty the partitions in ``clear``, put those of a draft in place and record ``notes``."""
         cleared = set(clear)
         kept = {partition: name for partition, name in self._commit.snapshots.items() if partition not in cleared}
         written = dict.fromkeys(self._partitions_in(snapshot), snapshot.name)

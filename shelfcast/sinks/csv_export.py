@@ -1,40 +1,76 @@
 """CSV exports that other tools can load: UTF-8, a header in every file, doubled inner quotes."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfcast.sinks.files import Folder
-from shelfcast.sinks.snapshots import Snapshots
+from shelfcast.sinks.files import Folder, OwnFolder
 from shelfcast.sources.csv_files import CSV_DIALECT, scan_csv
 
+# Lies among an export's files, where readers of CSV folders pass over it: the export's id and notes.
+_LABEL = "_export.json"
+
+# The exports that this process wrote, by id. Only those may be removed once they are replaced.
+_written: dict[str, OwnFolder] = {}
+
 
 class CsvExport:
-    """The export kept at one location. A new one replaces the last only once it is complete."""
+    """A ``folder`` of fixed name that holds the files of one complete export and nothing else.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.snapshots = Snapshots(Folder(spark, location), retained=1)
+    A new export is written under ``history`` and then changes places with the current one.
+    """
 
-    @property
-    def uri(self) -> str:
-        """The folder with the current export's files."""
-        if not (folders := self.snapshots.current()):
-            raise FileNotFoundError(f"no finished export in {self.snapshots.folder.uri}")
-        return folders[0]
+    def __init__(self, folder: Folder, history: Folder):
+        self.uri = folder.uri
+        self._folder, self._history = folder, history
 
     @property
     def notes(self) -> dict:
-        """The notes that were committed together with the current export."""
-        return dict(self.snapshots.latest().notes)
+        """The notes that were published together with the current export."""
+        return self._label()["notes"] if self.current() else {}
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
         """Replace the export with ``rows``, in one subfolder per value of ``partition_by``."""
-        base = self.snapshots.latest()
-        writer = rows.write.options(**CSV_DIALECT, header=True).partitionBy(*partition_by)
-        self.snapshots.commit(base, {"": self.snapshots.write(writer.csv).name}, notes)
+        self.publish(self.draft(rows, partition_by, **notes))
+
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> OwnFolder:
+        """Write an export that no reader sees until it is published."""
+        draft = OwnFolder(self._history, "export")
+        try:
+            rows.write.options(**CSV_DIALECT, header=True).partitionBy(*partition_by).csv(draft.uri)
+            draft.write_text(_LABEL, json.dumps({"id": draft.name, "notes": notes}))
+        except Exception:
+            draft.remove()
+            raise
+        return draft
+
+    def publish(self, draft: OwnFolder) -> None:
+        """Put a draft in place. The export of an earlier run is kept under ``history``."""
+        replaced = self._label()["id"] if self.current() else None
+        if replaced:
+            self._folder.move_to(self._history / replaced)
+        draft.move_to(self._folder)
+        _written[draft.name] = draft
+        if replaced in _written:
+            _written.pop(replaced).remove()
 
     def read(self, schema: StructType) -> DataFrame:
         """The current export, read against ``schema``. CSV has no way to tell an empty string from null."""
-        return scan_csv(self.spark, self.uri, schema)
+        if not self.current():
+            raise FileNotFoundError(f"no finished export in {self.uri}")
+        return scan_csv(self._folder.spark, self.uri, schema)
+
+    def current(self) -> list[str]:
+        """The export's folder, once there is one."""
+        return [self.uri] if self._folder.exists() else []
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced and unpublished exports. Ask only while no job writes this export."""
+        return [(self._history / name).uri for name in self._history.names()]
+
+    def _label(self) -> dict:
+        if not (self._folder / _LABEL).exists():
+            raise FileExistsError(f"{self.uri} exists already and is not an export of this library")
+        return json.loads(self._folder.read_text(_LABEL))

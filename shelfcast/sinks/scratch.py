@@ -20,7 +20,10 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not uri:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        uri = tempfile.mkdtemp(prefix="shelfcast-")
+        own = OwnFolder(Folder(spark, f"file:{tempfile.gettempdir()}"), "shelfcast")
+        own.create()
+        own.remove_at_exit()
+        uri = own.uri
     if not context.getCheckpointDir():
         context.setCheckpointDir(uri)
     return Folder(spark, uri)

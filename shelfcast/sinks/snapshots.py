@@ -33,14 +33,13 @@ class Commit:
 class Snapshots:
     """The snapshots and commits of one location.
 
-    The last ``retained`` commits stay readable. Older snapshots are removed if this process wrote
+    The last two commits stay readable. Older snapshots are removed if this process wrote
     them; those of earlier runs are only listed, by :meth:`superseded`.
     """
 
-    def __init__(self, folder: Folder, retained: int = 2):
+    def __init__(self, folder: Folder):
         self.folder = folder
         self._commits = folder / COMMITS
-        self._retained = retained
 
     def get(self, number: int) -> Commit:
         """The commit with this number."""
@@ -78,11 +77,10 @@ class Snapshots:
         return [f"{self.folder.uri}/{snapshot}/{partition}".rstrip("/") for partition, snapshot in partitions]
 
     def superseded(self) -> list[str]:
-        """The snapshots that no retained commit uses. Ask only while no job writes to this location."""
+        """The snapshots that the last two commits do not use. Ask only while no job writes to this location."""
         in_use = self._in_use(self.latest())
         names = [name for name in self.folder.names() if name.startswith(_SNAPSHOT) and name not in in_use]
         return [f"{self.folder.uri}/{name}" for name in names]
 
     def _in_use(self, latest: Commit) -> set[str]:
-        commits = [latest, *(self.get(latest.number - age) for age in range(1, self._retained))]
-        return {name for commit in commits for name in commit.snapshots.values()}
+        return {name for commit in (latest, self.get(latest.number - 1)) for name in commit.snapshots.values()}

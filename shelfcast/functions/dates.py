@@ -28,12 +28,6 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12), F.pmod(number, F.lit(12)) + 1, F.lit(1))
 
 
-def days_of_month(year: str, month: str) -> Column:
-    """All days of a month, as an array."""
-    first = F.make_date(year, month, F.lit(1))
-    return F.transform(F.sequence(F.lit(0), F.day(F.last_day(first)) - 1), lambda days: F.date_add(first, days))
-
-
 def hour_start(moment: str) -> Column:
     """The start of a timestamp's clock hour."""
     return F.timestamp_add("HOUR", F.hour(moment), F.to_date(moment).cast(TIMESTAMP))

@@ -6,55 +6,60 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import is_before
+from shelfcast.functions.dates import is_before, year_month
 from shelfcast.operators.day_bitmaps import only_in, pack_days, unpack_days
 from shelfcast.operators.joins import restrict_to
 from shelfcast.plans.sales.merged import complete_rows, distinct_sales, monthly_totals, with_year_month
 from shelfcast.schemas import INTEGER, ORDINAL, SALE, record
 from shelfcast.sinks.catalog import Database, Table
+from shelfcast.sinks.layers import LayeredTable
 from shelfcast.sinks.scratch import materialize
 from shelfcast.sources.landing import read_table
 
 log = logging.getLogger(__name__)
 
+DATED_SALE = record(SALE, ano=INTEGER, mes=INTEGER)
+BY_MONTH = {"partition_by": ["ano", "mes"], "sort_by": ["data_venda"]}
+
+
+def stored_on_days_of(sheet_rows: DataFrame, table: Table) -> DataFrame:
+    """The rows of a ``table`` that is divided by ``ano`` and ``mes`` whose ``data_venda`` occurs in ``sheet_rows``.
+
+    Other months are not opened, and as the files are in order of day, most other days are not read.
+    """
+    # At most one row per month of the calendar.
+    months = sheet_rows.select(*year_month("data_venda")).dropna().distinct().collect()
+    in_months = (100 * F.col("ano") + F.col("mes")).isin([100 * month.ano + month.mes for month in months])
+    return restrict_to(table.scan().filter(in_months), sheet_rows.select("data_venda"))
+
 
 def unseen_sales(sheet_rows: DataFrame, table: Table) -> DataFrame:
-    """The distinct sales of ``sheet_rows`` that ``table`` lacks.
+    """The distinct sales of ``sheet_rows`` that ``table`` lacks, with ``ano`` and ``mes``.
 
-    One aggregation removes both the duplicates and what is stored. Only stored sales of the same
-    days take part, and as the tables are laid out by date, most others are not even read.
+    One aggregation removes both the duplicates and what is stored.
     """
     if not table.has_files:
-        return distinct_sales(sheet_rows)
-    stored = restrict_to(table.scan(), sheet_rows.select("data_venda")).select(*SALE.names, F.lit(False))
+        return with_year_month(distinct_sales(sheet_rows))
+    stored = stored_on_days_of(sheet_rows, table).select(*SALE.names, F.lit(False))
     both = complete_rows(sheet_rows).select(*SALE.names, F.lit(True).alias("is_new")).union(stored)
     packed = pack_days(both, SALE.names, "data_venda", new=F.col("is_new"), stored=~F.col("is_new"))
-    return unpack_days(packed, "data_venda", only_in("new", "stored")).select(*SALE.names)
+    return with_year_month(unpack_days(packed, "data_venda", only_in("new", "stored")).select(*SALE.names))
 
 
 class SalesLedger:
     """An insert-only table with each sale once, under the number of the batch that first brought it."""
 
     def __init__(self, database: Database, name: str = "sales_ledger"):
-        schema = record(SALE, batch_no=ORDINAL)
-        self.table = database.ensure_table(name, schema, partition_by=["batch_no"], sort_by=["data_venda"])
-
-    @property
-    def merged_batches(self) -> list[int]:
-        """The batches that are in the table, recorded in the same commit as their rows."""
-        return self.table.notes.get("merged_batches", [])
-
-    def inserted_by(self, batch_no: int) -> DataFrame:
-        """The sales that this batch was the first to bring."""
-        return self.table.scan().filter(F.col("batch_no") == batch_no)
-
-    def merge(self, sheet_rows: DataFrame, batch_no: int) -> int:
-        """Insert a batch's unseen sales, all or none, and return how many. A batch that is already in is skipped."""
-        inserted = 0
-        if batch_no not in self.merged_batches:
-            unseen = unseen_sales(sheet_rows, self.table).withColumn("batch_no", F.lit(batch_no))
-            self.table.overwrite_partitions(unseen, merged_batches=[*self.merged_batches, batch_no])
-            inserted = self.inserted_by(batch_no).count()
+        self.layers = LayeredTable(database, name, record(DATED_SALE, batch_no=ORDINAL), **BY_MONTH)
+        self.table = self.layers.table
+
+    def merge(self, sheet_rows: DataFrame, batch_no: int, **notes) -> int:
+        """Insert the unseen sales of ``sheet_rows`` and record ``notes``, all or nothing, and return how many.
+
+        Merging rows again changes nothing, so a batch may be repeated, also with more rows than before.
+        """
+        unseen = unseen_sales(sheet_rows, self.table).withColumn("batch_no", F.lit(batch_no))
+        inserted = self.layers.add(unseen, last_batch=batch_no, **notes)
         log.info("batch %d inserted %d sales into %s", batch_no, inserted, self.table.name)
         return inserted
 
@@ -63,24 +68,34 @@ class MonthlySales:
     """A table with each sale once, stored by year and month of sale."""
 
     def __init__(self, database: Database, name: str = "monthly_sales"):
-        self.table = database.ensure_table(name, record(SALE, ano=INTEGER, mes=INTEGER), partition_by=["ano", "mes"])
+        self.table = database.ensure_table(name, DATED_SALE, **BY_MONTH)
 
     def backfill(self, sheet_rows: DataFrame) -> None:
         """Add the unseen sales of ``sheet_rows``. Only the months that gain a sale are rewritten."""
-        self.table.merge(with_year_month(unseen_sales(sheet_rows, self.table)), DataFrame.unionByName)
+        self.table.merge(unseen_sales(sheet_rows, self.table), DataFrame.unionByName)
 
 
 def sales_incremental_merge(
-    spark: SparkSession, data_dir: str, cutovers: tuple[date, date] = (date(2022, 1, 1), date(2023, 1, 1))
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    cutovers: tuple[date, date] = (date(2022, 1, 1), date(2023, 1, 1)),
 ) -> DataFrame:
-    """Build the sales table from three batches by time of arrival. The second is sent twice, as a retry would."""
-    rows = read_table(spark, data_dir, "sheet_rows")
+    """Build the sales table from three batches by time of arrival. The second is sent twice, as a retry would.
+
+    The table records how many rows each batch had. A later run merges only the batches that are new or have grown.
+    """
     first, second = (is_before("received_at", day) for day in cutovers)
-    batches = {1: first, 2: ~first & second, 3: ~second}
-    ledger = SalesLedger(Database.scratch(spark, "sales"))
+    rows, batches = read_table(spark, data_dir, "sheet_rows"), {1: first, 2: ~first & second, 3: ~second}
+    sizes = dict(zip(batches, rows.agg(*map(F.count_if, batches.values())).first(), strict=True))
+    ledger = SalesLedger(database or Database.scratch(spark, "sales"))
     for batch_no in (1, 2, 2, 3):
-        ledger.merge(rows.filter(batches[batch_no]), batch_no)
-    return ledger.table.scan()
+        note, size = f"rows_of_batch_{batch_no}", sizes[batch_no]
+        if ledger.table.notes.get(note) == size:
+            log.info("batch %d is merged already and inserted 0 sales", batch_no)
+        else:
+            ledger.merge(rows.filter(batches[batch_no]), batch_no, **{note: size})
+    return ledger.table.scan().select(*SALE.names, "batch_no")
 
 
 def sales_month_backfill(

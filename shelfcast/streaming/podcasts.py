@@ -28,7 +28,7 @@ from shelfcast.sources.responses import (
     is_ok,
     parse_responses,
 )
-from shelfcast.streaming.runner import bucket_of, fold_into, start, upsert_into
+from shelfcast.streaming.runner import add_once, keyed_table, start, upsert_into
 
 MENTION_ALERTS = "mention_alerts"
 LATEST_SHOWS = "latest_shows"
@@ -38,20 +38,27 @@ _ALERT = record(show_id=TEXT, id=TEXT, first_run_at=TIMESTAMP, last_run_at=TIMES
 _ENTRY_ORIGIN = record(run_at=TIMESTAMP, response_id=INTEGER, item_no=ORDINAL)
 _REJECTED_ENTRY = record(_ENTRY_ORIGIN, reason=TEXT, batch_no=ORDINAL)
 
+_ALERTS_SQL = """
+SELECT show_id, id, min(first_run_at) AS first_run_at, max(last_run_at) AS last_run_at, sum(n_responses) AS n_responses
+FROM {changes}
+GROUP BY show_id, id
+"""
+_LATEST_SHOWS_SQL = """
+SELECT id, name, description, total_episodes, run_at, response_id, item_no
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_at DESC, response_id DESC, item_no DESC) AS age
+    FROM {changes}
+)
+WHERE age = 1
+"""
+
 
 def watch_mentions(
     responses: DataFrame, database: Database, every: str | None = None, spellings: Sequence[str] = KEYWORD_SPELLINGS
 ) -> StreamingQuery:
     """Keep one row in ``mention_alerts`` for each show and episode that was ever seen to mention the keyword."""
     allow_repeated_keys(database.spark)
-    alerts = database.ensure_table(MENTION_ALERTS, record(_ALERT, bucket=ORDINAL), partition_by=["bucket"])
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("show_id", "id", "bucket").agg(
-            F.min("first_run_at").alias("first_run_at"),
-            F.max("last_run_at").alias("last_run_at"),
-            F.sum("n_responses").alias("n_responses"),
-        )
+    alerts = keyed_table(database, MENTION_ALERTS, _ALERT, _ALERTS_SQL)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         parsed = parse_responses(spread(batch, "response_id"), EPISODES).filter(is_ok())
@@ -59,10 +66,9 @@ def watch_mentions(
         sightings = items.filter(F.col("id").isNotNull() & mentions("description", spellings))
         # A response arrives in exactly one batch, so counts of distinct responses add up across batches.
         seen = sightings.groupBy("show_id", "id").agg(F.min("run_at"), F.max("run_at"), F.count_distinct("response_id"))
-        changes = seen.toDF(*_ALERT.names).withColumn("bucket", bucket_of("show_id", "id"))
-        fold_into(alerts, changes, batch_no, add_up)
+        add_once(alerts, seen.toDF(*_ALERT.names), batch_no)
 
-    return start(responses, database, "watch_mentions", [alerts], apply_batch, every)
+    return start(responses, database, "watch_mentions", [alerts.table], apply_batch, every)
 
 
 def follow_shows(responses: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
@@ -70,12 +76,9 @@ def follow_shows(responses: DataFrame, database: Database, every: str | None = N
 
     Failed responses and invalid entries go to ``rejected_shows`` with the reason.
     """
-    shows = database.ensure_table(LATEST_SHOWS, record(SHOW, _ENTRY_ORIGIN, bucket=ORDINAL), partition_by=["bucket"])
+    shows = keyed_table(database, LATEST_SHOWS, record(SHOW, _ENTRY_ORIGIN), _LATEST_SHOWS_SQL)
     rejects = database.ensure_table("rejected_shows", _REJECTED_ENTRY, partition_by=["batch_no"])
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["id"], _ENTRY_ORIGIN.names)
-
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         parsed = cap_page(parse_responses(spread(batch, "response_id"), SHOWS), SHOWS.page_size)
         items = flatten_items(parsed.withColumn("items", F.when(is_ok(), F.col("items"))), SHOW, keep_itemless=True)
@@ -83,9 +86,9 @@ def follow_shows(responses: DataFrame, database: Database, every: str | None = N
         with materialized(items.select(*SHOW.names, *_ENTRY_ORIGIN.names, reason)) as entries:
             rejects.overwrite_partitions(entries.dropna(subset="reason").withColumn("batch_no", F.lit(batch_no)))
             valid = entries.filter(F.isnull("reason")).drop("reason")
-            fold_into(shows, newest(valid).withColumn("bucket", bucket_of("id")), batch_no, newest)
+            add_once(shows, latest_per_key(valid, ["id"], _ENTRY_ORIGIN.names), batch_no)
 
-    return start(responses, database, "follow_shows", [rejects, shows], apply_batch, every)
+    return start(responses, database, "follow_shows", [rejects, shows.table], apply_batch, every)
 
 
 def follow_health(
@@ -116,7 +119,7 @@ def stream_episode_mentions(
     """Stream the landed episode responses into the table of keyword alerts, and return it."""
     database = database or Database.scratch(spark, "podcasts")
     watch_mentions(stream_table(spark, data_dir, EPISODES.table), database, every).awaitTermination()
-    return database.scan(MENTION_ALERTS).drop("bucket")
+    return database.scan(MENTION_ALERTS)
 
 
 def stream_shows_latest(
@@ -125,7 +128,7 @@ def stream_shows_latest(
     """Stream the landed search responses into a table with one current row per show, and return it."""
     database = database or Database.scratch(spark, "podcasts")
     follow_shows(stream_table(spark, data_dir, SHOWS.table), database, every).awaitTermination()
-    return database.scan(LATEST_SHOWS).drop("item_no", "bucket")
+    return database.scan(LATEST_SHOWS).drop("item_no")
 
 
 def stream_response_health(

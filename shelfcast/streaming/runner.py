@@ -2,20 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfcast.sinks.catalog import Database, Table
+from shelfcast.sinks.layers import LayeredTable
 
-# Keyed tables are stored in hash buckets, and a batch rewrites only those it touches. Tables that
-# exist already must be rebuilt if this changes.
-BUCKETS = 16
 
+def keyed_table(database: Database, view: str, schema: StructType, fold_sql: str) -> LayeredTable:
+    """The table ``<view>_changes``, to which batches are added, with a view that gives each key's current row.
 
-def bucket_of(*keys: str) -> Column:
-    """The partition of a keyed table that holds a row with these ``keys``."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    ``fold_sql`` combines the changes in ``{changes}`` to one row per key, of the same ``schema``.
+    """
+    changes = LayeredTable(database, f"{view}_changes", schema, lambda rows: database.spark.sql(fold_sql, changes=rows))
+    database.ensure_view(view, fold_sql.format(changes=changes.table.name))
+    return changes
 
 
 def start(
@@ -51,6 +53,12 @@ def is_applied(table: Table, batch_no: int) -> bool:
     return batch_no <= table.notes.get("last_batch", -1)
 
 
+def add_once(layers: LayeredTable, changes: DataFrame, batch_no: int) -> None:
+    """Add a batch's ``changes`` unless they are in already."""
+    if not is_applied(layers.table, batch_no):
+        layers.add(changes, last_batch=batch_no)
+
+
 def fold_into(table: Table, changes: DataFrame, batch_no: int, fold: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the partitions that ``changes`` touch with the ``fold`` of their stored and new rows, once per batch."""
     if not is_applied(table, batch_no):

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.dates import days_of_month
 from shelfcast.operators.joins import lookup_join, restrict_to
 from shelfcast.plans.sales.folder import live_deliveries, path_states
-from shelfcast.plans.sales.incremental import SalesLedger
-from shelfcast.plans.sales.merged import complete_rows, distinct_sales, monthly_totals, with_year_month
+from shelfcast.plans.sales.incremental import BY_MONTH, DATED_SALE, SalesLedger, stored_on_days_of
+from shelfcast.plans.sales.merged import complete_rows, monthly_totals, with_year_month
 from shelfcast.schemas import INTEGER, ORDINAL, SALE, TEXT, record
-from shelfcast.sinks.catalog import Database, Table
+from shelfcast.sinks.catalog import Database
+from shelfcast.sinks.layers import LayeredTable
 from shelfcast.sinks.scratch import materialized
 from shelfcast.sources.landing import LANDING_SCHEMAS, read_table, stream_table
 from shelfcast.sources.workbooks import decode_workbooks, faulty_workbooks, select_workbooks
-from shelfcast.streaming.runner import fold_into, is_applied, start
+from shelfcast.streaming.runner import add_once, fold_into, is_applied, start
 
 INGESTED_SALES = "ingested_sales"
 BRAND_MONTH_REPORT = "live_sales_by_brand_month"
@@ -22,7 +22,20 @@ LINE_MONTH_REPORT = "live_sales_by_line_month"
 
 _REJECTED_WORKBOOK = record(path=TEXT, reason=TEXT, batch_no=ORDINAL)
 _BRAND_MONTH = record(marca=TEXT, mes=INTEGER, ano=INTEGER, vendas=INTEGER, n_sales=INTEGER)
-_LINE_MONTH = record(linha=TEXT, mes=INTEGER, ano=INTEGER, vendas=INTEGER)
+_LINE_MONTH = record(linha=TEXT, mes=INTEGER, ano=INTEGER, vendas=INTEGER, n_sales=INTEGER)
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    """Sum a report's stored rows and their changes. A group that has lost all its sales has no row."""
+    summed = ("vendas", "n_sales")
+    groups = totals.groupBy(*totals.drop(*summed).columns)
+    return groups.agg(*[F.sum(name).alias(name) for name in summed]).filter(F.col("n_sales") > 0)
+
+
+def _net_holders(changes: DataFrame) -> DataFrame:
+    """Sum ``holders`` over the rows that agree in all other columns, and drop those that cancel out."""
+    summed = changes.groupBy(*changes.drop("holders").columns).agg(F.sum("holders").alias("holders"))
+    return summed.filter(F.col("holders") != 0)
 
 
 def ingest_workbooks(files: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
@@ -34,6 +47,8 @@ def ingest_workbooks(files: DataFrame, database: Database, every: str | None = N
     rejects = database.ensure_table("rejected_workbooks", _REJECTED_WORKBOOK, partition_by=["batch_no"])
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        if is_applied(ledger.table, batch_no):
+            return
         with materialized(decode_workbooks(batch)) as decoded, materialized(faulty_workbooks(decoded)) as rejected:
             rejects.overwrite_partitions(rejected.withColumn("batch_no", F.lit(batch_no)))
             ledger.merge(lookup_join(decoded, rejected, ["path"], "left_anti"), batch_no)
@@ -46,60 +61,62 @@ def follow_brand_months(sheet_rows: DataFrame, database: Database, every: str |
     ledger = SalesLedger(database, "counted_sales")
     report = database.ensure_table(BRAND_MONTH_REPORT, _BRAND_MONTH, partition_by=["ano"])
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("marca", "ano", "mes").agg(*[F.sum(name).alias(name) for name in ("vendas", "n_sales")])
-
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        ledger.merge(batch, batch_no)
-        fold_into(report, monthly_totals(ledger.inserted_by(batch_no), "marca"), batch_no, add_up)
+        if not is_applied(ledger.table, batch_no):
+            ledger.merge(batch, batch_no)
+        fold_into(report, monthly_totals(ledger.layers.newest(), "marca"), batch_no, _add_up)
 
     sales = complete_rows(sheet_rows).select(*SALE.names)
     return start(sales, database, "follow_brand_months", [ledger.table, report], apply_batch, every)
 
 
-def _update_line_months(report: Table, rows: DataFrame, live_before: DataFrame, live_now: DataFrame) -> None:
-    """Sum again the lines and months in which a delivery came or went.
-
-    A withdrawn sale may still be held by another delivery, so units cannot simply be subtracted.
-    """
-    group = ["linha", "ano", "mes"]
-
-    def totals(chosen: DataFrame) -> DataFrame:
-        live = lookup_join(chosen, live_now, ["delivery_id"], "left_semi")
-        return monthly_totals(distinct_sales(live), "linha").drop("n_sales")
+def _delivery_moves(paths: LayeredTable, notices: DataFrame) -> DataFrame:
+    """By how many ``holders`` the ``notices`` change the number of paths that hold each delivery."""
+    known = lookup_join(paths.scan(), notices.select("path"), ["path"], "left_semi")
+    before, after = (live_deliveries(path_states(each)) for each in (known, known.unionByName(notices)))
+    return _net_holders(before.withColumn("holders", F.lit(-1)).union(after.withColumn("holders", F.lit(1))))
 
-    def sum_again(stored: DataFrame, groups: DataFrame) -> DataFrame:
-        in_months = restrict_to(rows, groups.select(F.explode(days_of_month("ano", "mes")).alias("data_venda")))
-        summed = totals(lookup_join(in_months, groups, group, "left_semi"))
-        return stored.join(groups, group, "left_anti").unionByName(summed)
 
-    if report.has_files:
-        came_or_went = live_now.subtract(live_before).union(live_before.subtract(live_now))
-        report.merge(restrict_to(rows, came_or_went).select(*group).distinct(), sum_again)
-    else:
-        report.overwrite(totals(rows))
+def _report_changes(held: LayeredTable, changes: DataFrame) -> DataFrame:
+    """Per line and month, the sales that ``changes`` give their first holder, less those that lose their last."""
+    stored = stored_on_days_of(changes, held.table).select(*DATED_SALE.names, "holders", F.lit(0))
+    sales = (
+        changes.select(*DATED_SALE.names, F.lit(0).alias("before"), "holders")
+        .union(stored)
+        .groupBy(*DATED_SALE.names)
+        .agg(F.sum("before").alias("before"), F.sum(F.col("before") + F.col("holders")).alias("after"))
+    )
+    step = (F.col("after") > 0).cast("long") - (F.col("before") > 0).cast("long")
+    groups = sales.filter(step != 0).groupBy("linha", "mes", "ano")
+    return groups.agg(F.sum(step * F.col("qtd_venda")).alias("vendas"), F.sum(step).alias("n_sales"))
 
 
 def follow_folder(
     events: DataFrame, sheet_rows: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``live_sales_by_line_month`` equal to what the folder holds, as notices arrive; ``sheet_rows`` is static.
+    """Keep ``live_sales_by_line_month`` equal to what the folder holds, as notices arrive.
 
     ``folder_paths`` keeps each path's last notice, deletes included, so a late put undoes nothing.
+    ``folder_sales`` counts the live rows that hold each sale, so a batch reads only the deliveries that came or
+    went. A delivery's rows must therefore be in ``sheet_rows`` before its first notice, and stay as they are.
     """
-    paths = database.ensure_table("folder_paths", LANDING_SCHEMAS["folder_events"])
+    paths = LayeredTable(database, "folder_paths", LANDING_SCHEMAS["folder_events"], path_states)
+    held = LayeredTable(database, "folder_sales", record(DATED_SALE, holders=INTEGER), _net_holders, **BY_MONTH)
     report = database.ensure_table(LINE_MONTH_REPORT, _LINE_MONTH, partition_by=["ano"])
-    rows = with_year_month(complete_rows(sheet_rows))
+    rows = with_year_month(complete_rows(sheet_rows)).select("delivery_id", *DATED_SALE.names)
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        if is_applied(paths, batch_no):
+        if is_applied(paths.table, batch_no):
             return
-        # The paths are committed last: until then, a repeated batch sums the same groups again.
-        with materialized(path_states(paths.scan().unionByName(batch))) as states:
-            _update_line_months(report, rows, live_deliveries(paths.scan()), live_deliveries(states))
-            paths.overwrite(states, last_batch=batch_no)
+        # Each table is committed before those that its changes were worked out from, so a retry finds the same.
+        with materialized(path_states(batch)) as notices, materialized(_delivery_moves(paths, notices)) as moves:
+            moved = lookup_join(restrict_to(rows, moves.select("delivery_id")), moves, ["delivery_id"])
+            with materialized(_net_holders(moved.drop("delivery_id"))) as changes:
+                fold_into(report, _report_changes(held, changes), batch_no, _add_up)
+                add_once(held, changes, batch_no)
+            add_once(paths, notices, batch_no)
 
-    return start(events, database, "follow_folder", [report, paths], apply_batch, every)
+    return start(events, database, "follow_folder", [report, held.table, paths.table], apply_batch, every)
 
 
 def stream_workbook_ingest(
@@ -127,4 +144,4 @@ def stream_folder_sales(
     database = database or Database.scratch(spark, "sales")
     events, sheet_rows = stream_table(spark, data_dir, "folder_events"), read_table(spark, data_dir, "sheet_rows")
     follow_folder(events, sheet_rows, database, every).awaitTermination()
-    return database.scan(LINE_MONTH_REPORT).select(*_LINE_MONTH.names)
+    return database.scan(LINE_MONTH_REPORT).select("linha", "mes", "ano", "vendas")

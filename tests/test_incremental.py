@@ -1,32 +1,51 @@
-from datetime import date
+from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.plans.sales.incremental import MonthlySales, SalesLedger
+from shelfcast.plans.sales.incremental import MonthlySales, SalesLedger, sales_incremental_merge
 from shelfcast.schemas import SALE
+from shelfcast.sinks.catalog import Database
 from shelfcast.sinks.snapshots import Snapshots
 from tests.support.faults import Crash, crash_in
-from tests.support.rows import assert_same_rows, local_path
+from tests.support.landing import write_landing
+from tests.support.rows import assert_same_rows, local_path, rows_of
 
 
 def sales_in(spark, *months, quantity=1):
     return spark.createDataFrame([(1, "Alfa", 1, "Creme", date(2020, month, 1), quantity) for month in months], SALE)
 
 
-def test_the_ledger_goes_on_after_a_crash_and_skips_batches_it_has(spark, database):
+def test_the_ledger_goes_on_after_a_crash_and_takes_new_rows_of_a_known_batch(spark, database):
     assert SalesLedger(database).merge(sales_in(spark, 1, 1, 2), 1) == 2
     with crash_in(Snapshots, "commit"), pytest.raises(Crash):
         SalesLedger(database).merge(sales_in(spark, 2, 3), 2)
     ledger = SalesLedger(database)
-    assert [ledger.merge(sales_in(spark, 2, 3), batch_no) for batch_no in (1, 2, 2, 3)] == [0, 1, 0, 0]
+    assert [ledger.merge(sales_in(spark, 2, 3), batch_no) for batch_no in (2, 2, 3)] == [1, 0, 0]
+    assert ledger.merge(sales_in(spark, 3, 5), 3) == 1
     assert ledger.merge(sales_in(spark, 4, quantity=None), 4) == 0
-    assert_same_rows(ledger.table.scan().selectExpr("month(data_venda)", "batch_no"), [(1, 1), (2, 1), (3, 2)])
+    assert_same_rows(ledger.table.scan().select("mes", "batch_no"), [(1, 1), (2, 1), (3, 2), (5, 3)])
+
+
+def test_a_later_run_merges_only_the_batches_that_have_grown(spark, database, tmp_path):
+    def run(name, *years):
+        """Lands one sale in each year, and merges through a catalog that has never seen the table."""
+        rows = [(1, 1, datetime(year, 6, 1), 1, "Alfa", 1, "Creme", date(2020, 1, 1), year) for year in years]
+        same_folder = Database(spark, f"{database.name}_{name}", database.folder.uri)
+        with patch.object(SalesLedger, "merge", autospec=True, side_effect=SalesLedger.merge) as merge:
+            merged = sales_incremental_merge(spark, write_landing(tmp_path, sheet_rows=rows), same_folder)
+        return [call.args[2] for call in merge.call_args_list], dict(rows_of(merged.select("qtd_venda", "batch_no")))
+
+    assert run("first", 2021, 2023) == ([1, 2, 3], {2021: 1, 2023: 3})
+    assert run("later", 2024) == ([3], {2021: 1, 2023: 3, 2024: 3})
 
 
 def test_the_ledger_keeps_its_files_in_order_of_day(spark, database):
     ledger = SalesLedger(database)
-    ledger.merge(sales_in(spark, 7, 3, 12, 1, 9, 5, 2), 1)
+    in_one_month = F.expr("make_date(2020, 1, month(data_venda))")
+    ledger.merge(sales_in(spark, 7, 3, 12, 1, 9, 5, 2).withColumn("data_venda", in_one_month), 1)
     for file in ledger.table.scan().inputFiles():
         days = pq.read_table(local_path(file))["data_venda"].to_pylist()
         assert len(days) > 2 and days == sorted(days)

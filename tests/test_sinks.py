@@ -12,6 +12,7 @@ from shelfcast.plans.sales.merged import sales_sorted_export
 from shelfcast.schemas import INTEGER, SALE, TEXT, record
 from shelfcast.sinks.catalog import Database, Table
 from shelfcast.sinks.csv_export import CsvExport
+from shelfcast.sinks.layers import LayeredTable
 from shelfcast.sinks.scratch import materialized, shared_folder
 from tests.support.faults import Crash, crash_in
 from tests.support.odd_tables import random_texts
@@ -47,10 +48,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, database, partition_by
     assert not any(snapshots.superseded() for snapshots in database.snapshots())
 
 
-def test_a_table_is_not_replaced_if_its_export_fails(spark, database):
+@pytest.mark.parametrize("step", [(CsvExport, "draft"), (Table, "publish")])
+def test_table_and_export_both_stay_if_a_run_stops_before_the_table_is_published(spark, database, step):
     table = database.ensure_table("numbers", NUMBERS)
     table.overwrite(numbers(spark, 0, 3), database.export("numbers"))
-    with crash_in(CsvExport, "write"), pytest.raises(Crash):
+    with crash_in(*step), pytest.raises(Crash):
         table.overwrite(numbers(spark, 3, 6), database.export("numbers"))
     assert_same_rows(table.scan(), numbers(spark, 0, 3))
     assert_same_rows(database.export("numbers").read(NUMBERS), numbers(spark, 0, 3))
@@ -137,6 +139,26 @@ def test_other_tools_can_read_an_export_and_a_second_one_replaces_it(spark, data
         export.read(record(text=TEXT, id=TEXT)).collect()
 
 
+def test_a_folder_of_someone_else_is_not_replaced_by_an_export(spark, database):
+    theirs = local_path(database.export("numbers").uri) / "theirs.csv"
+    theirs.parent.mkdir(parents=True)
+    theirs.touch()
+    with pytest.raises(FileExistsError, match="not an export"):
+        database.export("numbers").write(numbers(spark, 0, 3))
+    assert theirs.exists()
+
+
+def test_small_layers_are_folded_and_a_large_one_is_left_alone(spark, database):
+    layers = LayeredTable(database, "numbers", NUMBERS, DataFrame.distinct)
+    assert layers.add(numbers(spark, 0, 1000)) == 1000
+    large = set(layers.scan().inputFiles())
+    for batch in range(9):
+        layers.add(numbers(spark, 2000, 2002 + batch // 8), batch=batch)
+    assert large < set(layers.scan().inputFiles())
+    assert_same_rows(layers.table.scan().groupBy("layer").count(), [(0, 1000), (1, 2), (2, 3)])
+    assert_same_rows(layers.newest(), numbers(spark, 2000, 2003))
+
+
 def test_a_half_written_export_cannot_be_read(spark, database):
     with pytest.raises(PySparkException, match="unlucky"):
         database.export("numbers").write(failing(numbers(spark, 0, 10)))

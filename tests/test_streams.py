@@ -1,12 +1,17 @@
 """Streams end with the same tables however their input is ordered, cut into batches and interrupted."""
 
+import os
+import time
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.jobs import all_jobs
+from shelfcast.sinks import layers
 from shelfcast.sinks.catalog import Table
+from shelfcast.sinks.layers import LayeredTable
 from shelfcast.sources.landing import LANDING_SCHEMAS, read_table
 from shelfcast.streaming.podcasts import stream_shows_latest
 from shelfcast.streaming.sales import stream_folder_sales, stream_workbook_ingest
@@ -32,16 +37,40 @@ def test_shuffled_batches_with_crashes_give_the_result_of_one_batch(spark, datab
     shuffled = {table: Random(5).sample(tables[table], len(tables[table])) for table in streamed}
     data_dir = write_landing(tmp_path, **{table: rows for table, rows in tables.items() if table not in streamed})
     for batch in range(3):
+        earlier_files = set(tmp_path.glob("*/*.parquet"))
         write_landing(tmp_path, **{table: rows[batch::3] for table, rows in shuffled.items()})
+        # Each batch is dated a year before the last, as files are that come back from a backup.
+        for file in set(tmp_path.glob("*/*.parquet")) - earlier_files:
+            os.utime(file, (time.time(), time.time() - batch * 365 * 24 * 3600))
         if batch:
             # One batch stops after it has changed the job's first table, the next after the last.
             commits = 1 if batch == 1 else len(database.snapshots())
-            with crash_after(Table, "_publish", commits), pytest.raises(StreamingQueryException, match="crashed"):
+            with crash_after(Table, "publish", commits), pytest.raises(StreamingQueryException, match="crashed"):
                 job(spark, data_dir, database)
         result = job(spark, data_dir, database)
     assert_same_rows(result, job(spark, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "stored"),
+    [
+        ("stream_shows_latest", "latest_shows_changes"),
+        ("stream_episode_mentions", "mention_alerts_changes"),
+        ("stream_folder_sales", "folder_paths"),
+    ],
+)
+def test_a_small_batch_rewrites_no_file_and_folding_changes_no_result(spark, database, odd_dir, tmp_path, name, stored):
+    job, [streamed], tables = all_jobs()[name], STREAMED_TABLES[name], odd_tables()
+    job(spark, write_landing(tmp_path, **tables | {streamed: tables[streamed][2:]}), database)
+    files = set(database.scan(stored).inputFiles())
+    job(spark, write_landing(tmp_path, **{streamed: tables[streamed][:1]}), database)
+    assert files and files <= set(database.scan(stored).inputFiles())
+    with patch.object(layers, "_first_to_fold", return_value=0):
+        result = job(spark, write_landing(tmp_path, **{streamed: tables[streamed][1:2]}), database)
+    assert not files & set(database.scan(stored).inputFiles())
+    assert_same_rows(result, job(spark, odd_dir))
+
+
 def test_a_late_put_does_not_undo_a_delete_and_an_emptied_group_has_no_row(spark, database, tmp_path):
     def sale(delivery_id, year):
         return delivery_id, year, START, 1, "Alfa", 1, "Creme", START.date().replace(year=year), 5
@@ -70,7 +99,7 @@ def test_failed_responses_and_invalid_shows_are_set_aside(spark, database, tmp_p
 
 
 def test_a_stream_that_has_tables_but_no_progress_refuses_to_start(spark, database, odd_dir):
-    paths = database.ensure_table("folder_paths", LANDING_SCHEMAS["folder_events"])
-    paths.overwrite(read_table(spark, odd_dir, "folder_events"), last_batch=7)
+    paths = LayeredTable(database, "folder_paths", LANDING_SCHEMAS["folder_events"])
+    paths.add(read_table(spark, odd_dir, "folder_events"), last_batch=7)
     with pytest.raises(RuntimeError, match="start it in a new database"):
         stream_folder_sales(spark, odd_dir, database)

@@ -71,7 +71,7 @@ def restrict_to(rows: DataFrame, values: DataFrame, most_listed: int = 5_000) ->
     [field], values = values.schema, values.dropna().distinct()
     listed = values.select(F.col(field.name).cast("string")).limit(most_listed + 1).collect()
     if len(listed) > most_listed:
-        return lookup_join(rows, materialize(values), [field.name], "left_semi")
+        return lookup_join(rows, values, [field.name], "left_semi")
     literals = ", ".join(_LITERALS[field.dataType].format(*value) for value in listed)
     return rows.filter(f"{sql_name(field.name)} IN ({literals or 'NULL'})")
 

@@ -19,13 +19,13 @@ def match_keywords(
     The result has ``label`` and all columns of ``rows`` but the text; those must identify a row.
     """
     spellings = keywords.select(label, F.lower("spelling").alias("spelling"))
-    spellings = spellings.filter(F.col(label).isNotNull() & (F.col("spelling") != ""))
+    spellings = spellings.filter(F.col(label).isNotNull() & (F.col("spelling") != "")).distinct()
     kept = [name for name in rows.columns if name != text]
     lowered = with_columns_once(rows, {text: F.lower(text)})
 
     listed = spellings.limit(inline_limit + 1).collect()
     if len(listed) <= inline_limit:
-        entries = [{"label": name, "spelling": spelling} for name, spelling in sorted(set(listed))]
+        entries = [{"label": name, "spelling": spelling} for name, spelling in sorted(listed)]
         watch_list = constant(entries, "array<struct<label: string, spelling: string>>")
         found = F.filter(watch_list, lambda entry: F.contains(F.col(text), entry["spelling"]))
         return lowered.select(F.explode(F.array_distinct(found["label"])).alias(label), *kept)

@@ -6,7 +6,6 @@ One start can end in a poor split, so several share the first passes over the po
 """
 
 from dataclasses import dataclass, field
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +70,14 @@ def _measure(points: DataFrame, point: str, starts: list[_Start]) -> DataFrame:
 
 
 def kmeans(
-    points: DataFrame, point: str, k: int, n_starts: int = 6, tolerance: float = 0.005
+    points: DataFrame, point: str, k: int, n_starts: int = 6, tolerance: float = 0.005, max_passes: int = 300
 ) -> tuple[DataFrame, list[Point]]:
     """Split rows into ``k`` non-empty clusters by the array column ``point``; fewer only for lack of distinct points.
 
     Iterates until at most the share ``tolerance`` of the rows lies nearer to another cluster's mean.
     Returns the rows with ``cluster`` (from 0) and ``distance`` (squared, to the cluster's mean), and
-    the means. ``points`` is read once per iteration, so it should be materialized.
+    the means. ``points`` is read once per iteration, so it should be materialized. Raises
+    ``RuntimeError`` if the clusters have not settled after ``max_passes``.
     """
     starts = [_Start() for _ in range(n_starts)]
     _add_seeds(points, point, starts, k)
@@ -90,7 +90,7 @@ def kmeans(
         F.count("*").alias("size"),
         F.count_if(F.col("_nearest") != F.col("cluster")).alias("moved"),
     ]
-    for passes in count(1):
+    for passes in range(1, max_passes + 1):
         measured = _measure(points, point, starts)
         rows = sorted(measured.groupBy("_start", "_nearest").agg(*summary).collect())
         clusters = [[row for row in rows if row["_start"] == number] for number in range(len(starts))]
@@ -103,3 +103,4 @@ def kmeans(
         if passes == _TRIAL_PASSES:
             starts = [starts[best]]
         _add_seeds(points, point, starts, k)
+    raise RuntimeError(f"the clusters have not settled after {max_passes} passes")

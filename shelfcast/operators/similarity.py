@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.components import with_component
 from shelfcast.operators.joins import lookup_join, many_to_many_join
 from shelfcast.operators.relational import with_group_values
+from shelfcast.operators.sizing import fits_broadcast
 from shelfcast.sinks.scratch import materialize, materialized
 
 ELEMENT_KEY = ("key_high", "key_low")
@@ -76,8 +77,8 @@ class SimilarSets:
             raise ValueError("a chunk must hold whole parts")
         self._threshold, self._chunk_size, self._crowd = threshold, chunk_size, crowd
 
-        keyed = rows.select(F.col(set_id).alias("set_id"), *element_key(elements))
-        with materialized(self._count_holders(keyed)) as holders:
+        narrow = rows.select(F.col(set_id).alias("set_id"), *element_key(elements))
+        with materialized(narrow) as keyed, materialized(self._count_holders(keyed)) as holders:
             self._all_sets = materialize(self._screen(keyed, holders))
             matchable = lookup_join(keyed, self._all_sets.filter("may_match"), ["set_id"], "left_semi")
             with materialized(matchable.distinct()) as members:
@@ -148,8 +149,7 @@ class SimilarSets:
         representatives = self._sets.filter(F.col("set_id") == F.col("representative"))
         rarest_first = F.sort_array(F.collect_list(F.struct("frequency", *ELEMENT_KEY)))
         return (
-            members.join(representatives, "set_id")
-            .join(shared, list(ELEMENT_KEY))
+            lookup_join(lookup_join(members, representatives, ["set_id"]), shared, ELEMENT_KEY)
             .withColumn("chunk_bits", self._every_cut(self._chunk_size))
             .groupBy("set_id", "size", "chunk_bits", _leading_bits(F.col("key_high"), "chunk_bits").alias("chunk"))
             .agg(*[rarest_first[half].alias(half) for half in ELEMENT_KEY])
@@ -191,9 +191,12 @@ class SimilarSets:
         )
         # Within two chunks, half a key is enough to tell elements apart.
         chunks = self._chunks.select("set_id", "chunk_bits", "chunk", "key_low")
+        if not fits_broadcast(chunks):
+            # Salting counts the pairs of each chunk first.
+            compared = materialize(compared)
         for side in "ab":
             chunk_of_side = [f"set_{side}", "chunk_bits", "chunk"]
-            compared = compared.join(chunks.toDF(*chunk_of_side, f"in_{side}"), chunk_of_side)
+            compared = lookup_join(compared, chunks.toDF(*chunk_of_side, f"in_{side}"), chunk_of_side)
         counted = compared.groupBy(*pair).agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("n_shared"))
         return counted.filter(F.col("n_shared") >= self._least_overlap(union_size)).select("set_a", "set_b", "n_shared")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans.sales.merged import merged_sales, monthly_totals
 from shelfcast.plans.sales.seasonal_model import predict_year
+from shelfcast.sinks.catalog import Database
 from shelfcast.sinks.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,23 +47,32 @@ def estimate_brands(sales: DataFrame, year: int) -> DataFrame:
     )
 
 
-def absolute_errors(backtest: DataFrame, *predictions: str) -> dict[str, float]:
-    """For each of the ``predictions`` columns, its summed absolute distance from ``vendas``."""
+def absolute_errors(backtest: DataFrame, *predictions: str) -> DataFrame:
+    """One row with, for each of the ``predictions`` columns, its summed absolute distance from ``vendas``."""
     errors = [F.coalesce(F.sum(F.abs(F.col(name) - F.col("vendas"))), F.lit(0)).alias(name) for name in predictions]
-    return backtest.agg(*errors).first().asDict()
+    return backtest.agg(*errors)
 
 
-def _with_errors_logged(backtest: DataFrame, prediction: str) -> DataFrame:
-    backtest = materialize(backtest)
-    log.info("summed absolute errors in units: %s", absolute_errors(backtest, prediction, "baseline"))
+def _publish_with_errors(backtest: DataFrame, prediction: str, database: Database | None, name: str) -> DataFrame:
+    """Publish the backtest as ``name``, and the errors of its prediction and its baseline as ``<name>_errors``."""
+    database = database or Database.scratch(backtest.sparkSession, "sales")
+    backtest = database.publish(name, backtest)
+    errors = database.publish(f"{name}_errors", absolute_errors(backtest, prediction, "baseline"))
+    log.info("summed absolute errors in units: %s", errors.first().asDict())
     return backtest
 
 
-def sales_forecast_by_line(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+def sales_forecast_by_line(
+    spark: SparkSession, data_dir: str, database: Database | None = None, year: int = 2022
+) -> DataFrame:
     """Forecast a year of monthly units per product line, beside what was really sold."""
-    return _with_errors_logged(forecast_lines(merged_sales(spark, data_dir), year), "forecast")
+    backtest = forecast_lines(merged_sales(spark, data_dir), year)
+    return _publish_with_errors(backtest, "forecast", database, "sales_forecast_by_line")
 
 
-def missing_year_estimate(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+def missing_year_estimate(
+    spark: SparkSession, data_dir: str, database: Database | None = None, year: int = 2021
+) -> DataFrame:
     """Estimate each brand's monthly units in a year treated as missing, beside what was really sold."""
-    return _with_errors_logged(estimate_brands(merged_sales(spark, data_dir), year), "estimate")
+    backtest = estimate_brands(merged_sales(spark, data_dir), year)
+    return _publish_with_errors(backtest, "estimate", database, "missing_year_estimate")

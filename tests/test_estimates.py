@@ -70,6 +70,13 @@ def test_the_forecast_stands_beside_the_real_units_and_the_year_before(spark, od
     assert all(isfinite(row[-1]) and row[-1] >= 0 for row in rows)
 
 
+@pytest.mark.parametrize("job", [sales_forecast_by_line, missing_year_estimate])
+def test_the_errors_of_a_prediction_and_its_baseline_are_published(spark, database, odd_dir, job):
+    sold, baseline, predicted = np.array([row[-3:] for row in rows_of(job(spark, odd_dir, database))]).T
+    errors = rows_of(database.scan(f"{job.__name__}_errors"))
+    assert errors == [pytest.approx((abs(predicted - sold).sum(), abs(baseline - sold).sum()))]
+
+
 def test_the_estimate_stands_beside_the_real_units_and_the_neighbouring_years(spark, odd_dir):
     units, rows = units_by(exact_sales(odd_dir), BRAND), rows_of(missing_year_estimate(spark, odd_dir))
     means = {brand: sum(units[brand, year, m] for year in (2020, 2022) for m in MONTHS) / 24 for brand, _, _ in units}

@@ -63,8 +63,11 @@ def _refresh(options: argparse.Namespace) -> int:
         read=read_folder if options.loose_files else read_table,
         run_id=options.run_id,
     )
-    published_objects(outcomes).show(truncate=False)
-    return int(any(outcome.error for outcome in outcomes))
+    published_objects(_session(), outcomes).show(truncate=False)
+    for outcome in outcomes:
+        targets = f" ({outcome.targets.failed} of {outcome.targets.tried} targets failed)" if outcome.targets else ""
+        print(f"{outcome.job}: {outcome.problem or 'succeeded'}{targets}")
+    return int(any(outcome.problem for outcome in outcomes))
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -101,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="refresh sales, shows and episodes; exits with 1 if a job failed")
     refresh.add_argument("--feed", action="append", choices=FEEDS, help="refresh only this; may be repeated")
     refresh.add_argument("--keyword", action="append", help="a spelling of the watched keyword; may be repeated")
-    refresh.add_argument("--loose-files", action="store_true", help="the input holds folders of files, not tables")
+    refresh.add_argument("--loose-files", action="store_true", help="read folders of files even where tables exist")
     refresh.add_argument("--run-id", help="a retry with the same id goes on from the staged sales")
 
     layout = {"epilog": _job_listing(), "formatter_class": argparse.RawDescriptionHelpFormatter}

@@ -1,4 +1,4 @@
-"""Strict checks: the first bad row fails the Spark job that reads it."""
+"""Checks that either fail the Spark job on the first bad row, or say for every row why it is refused."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,17 @@ def fail_on(rows: DataFrame, problem: Column) -> DataFrame:
     return rows.select(F.inline(F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.array(F.struct("*")))))
 
 
-def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Convert text columns to the declared types, failing with the field's name on a missing or invalid value.
+def refuse(rows: DataFrame, problem: Column, strict: bool) -> DataFrame:
+    """If ``strict``, :func:`fail_on`. Otherwise the column ``refusal`` holds the first problem that a check found."""
+    if strict:
+        return fail_on(rows, problem)
+    return rows.withColumn("refusal", F.coalesce("refusal", problem) if "refusal" in rows.columns else problem)
+
+
+def enforce_schema(rows: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:
+    """Convert text columns to the declared types, and :func:`refuse` a missing or invalid value by its field's name.
 
     Spark enforces neither ``NOT NULL`` on files nor strict conversions by itself.
     """
     texts = rows.select(F.struct(*[F.col(name).cast(TEXT).alias(name) for name in schema.names]).alias("raw"))
-    return fail_on(with_columns_once(texts, parse_fields(schema)), first_fault(schema)).select(*schema.names)
+    return refuse(with_columns_once(texts, parse_fields(schema)), first_fault(schema), strict).drop("raw")

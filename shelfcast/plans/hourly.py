@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.relational import union_by_name
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, MENTIONS_VIEW
-from shelfcast.plans.podcasts.refresh import refresh_episodes, refresh_shows
+from shelfcast.plans.podcasts.refresh import TargetCounts, refresh_episodes, refresh_shows
 from shelfcast.plans.sales.reports import REPORTS, SALES_TABLE
-from shelfcast.plans.workbooks.refresh import refresh_sales, refresh_sales_in_stages
+from shelfcast.plans.workbooks.refresh import RefreshFailed, refresh_sales, refresh_sales_in_stages
 from shelfcast.session import run_together
 from shelfcast.sinks.catalog import Database
 from shelfcast.sinks.files import OwnFolder
@@ -27,12 +27,26 @@ FEEDS = (SALES_TABLE, SHOWS.name, EPISODES.name)
 
 @dataclass(frozen=True)
 class JobOutcome:
-    """How one job ended. Its table has the job's name."""
+    """How one job ended. Its table has the job's name, and ``database`` is None if an ``error`` stopped it."""
 
     job: str
-    database: Database
     views: Sequence[str]
-    error: Exception | None
+    database: Database | None = None
+    targets: TargetCounts | None = None
+    error: Exception | None = None
+
+    @property
+    def problem(self) -> str | None:
+        """Why the job should be run again, or None.
+
+        A podcast job in which every target failed has published what earlier runs gave, but the API is
+        down or the token has expired. A few failed targets are usual, and only reported.
+        """
+        if self.error:
+            return str(self.error).strip().partition("\n")[0] or repr(self.error)
+        if self.targets and 0 < self.targets.tried == self.targets.failed:
+            return f"the latest run of every target failed; see {self.job}_failures"
+        return None
 
 
 def refresh_all(
@@ -51,31 +65,37 @@ def refresh_all(
     A job that fails, for whatever cause, does not stop the others. ``read`` finds an input by its
     name in ``data_dir``. With a ``run_id``, a repeated call does not read the workbooks again.
     """
-    sales, podcasts = (Database(spark, prefix + name, f"{output_dir}/{name}") for name in ("sales", "podcasts"))
 
-    def attempt(job: str, refresh: Callable, source: str, database: Database, views: Sequence[str]) -> JobOutcome:
+    def attempt(job: str, refresh: Callable, source: str, home: str, views: Sequence[str]) -> JobOutcome:
         try:
-            refresh(read(spark, data_dir, source), database)
+            database, rows = Database(spark, prefix + home, f"{output_dir}/{home}"), read(spark, data_dir, source)
+            if job != SALES_TABLE and rows.isEmpty():
+                raise RefreshFailed(f"{source} holds no response")
+            result = refresh(rows, database)
         except Exception as error:
             log.exception("the %s job failed", job)
-            return JobOutcome(job, database, views, error)
-        log.info("the %s job succeeded", job)
-        return JobOutcome(job, database, views, None)
+            return JobOutcome(job, views, error=error)
+        outcome = JobOutcome(job, views, database, targets=None if job == SALES_TABLE else result)
+        if outcome.problem:
+            log.error("the %s job failed: %s", job, outcome.problem)
+        else:
+            log.info("the %s job succeeded", job)
+        return outcome
 
     sales_job = partial(refresh_sales_in_stages, run_id=run_id) if run_id else refresh_sales
     jobs = {
-        SALES_TABLE: (sales_job, "workbook_files", sales, [report.view for report in REPORTS]),
-        SHOWS.name: (refresh_shows, SHOWS.table, podcasts, []),
-        EPISODES.name: (partial(refresh_episodes, spellings=spellings), EPISODES.table, podcasts, [MENTIONS_VIEW]),
+        SALES_TABLE: (sales_job, "workbook_files", "sales", [report.view for report in REPORTS]),
+        SHOWS.name: (refresh_shows, SHOWS.table, "podcasts", []),
+        EPISODES.name: (partial(refresh_episodes, spellings=spellings), EPISODES.table, "podcasts", [MENTIONS_VIEW]),
     }
     return run_together(spark, [partial(attempt, feed, *jobs[feed]) for feed in dict.fromkeys(feeds)])
 
 
-def published_objects(outcomes: Sequence[JobOutcome]) -> DataFrame:
-    """One row per table and view of the jobs, with the rows read back from it; 0 if its job failed."""
+def published_objects(spark: SparkSession, outcomes: Sequence[JobOutcome]) -> DataFrame:
+    """One row per table and view of the jobs, with the rows read back from it; 0 if an error stopped its job."""
 
     def describe(outcome: JobOutcome, name: str) -> DataFrame:
-        rows = outcome.database.spark.range(0) if outcome.error else outcome.database.scan(name)
+        rows = spark.range(0) if outcome.error else outcome.database.scan(name)
         return rows.agg(
             F.lit(outcome.job).alias("job"),
             F.lit(name).alias("object_name"),
@@ -89,4 +109,4 @@ def published_objects(outcomes: Sequence[JobOutcome]) -> DataFrame:
 def refresh_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three refreshes into a new location and report what each table and view holds."""
     output = OwnFolder(shared_folder(spark), "hourly")
-    return published_objects(refresh_all(spark, data_dir, output.uri, prefix=f"{output.name}_"))
+    return published_objects(spark, refresh_all(spark, data_dir, output.uri, prefix=f"{output.name}_"))

@@ -1,4 +1,4 @@
-"""Turning responses into rows outside a refresh: strictly, leniently, or without any check."""
+"""Turning responses into rows: strictly, leniently, or without any check."""
 
 import logging
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.json_values import get_path
 from shelfcast.functions.values import first_fault
-from shelfcast.operators.checks import fail_on
+from shelfcast.operators.checks import refuse
 from shelfcast.plans.podcasts.mentions import KEYWORD
 from shelfcast.schemas import EPISODE, SHOW, TEXT, record
 from shelfcast.sinks.catalog import Database
@@ -34,14 +34,14 @@ log = logging.getLogger(__name__)
 _LENIENT_EPISODE = record(**{field.name: field.dataType for field in EPISODE} | {"release_date": TEXT})
 
 
-def guard_error_response(classified: DataFrame) -> DataFrame:
-    """Fail the job, with the service's message, on a response that is malformed or has an error key."""
-    return fail_on(classified, F.when(F.col("status").isin(MALFORMED, ERROR), failure_reason()))
+def guard_error_response(classified: DataFrame, strict: bool = True) -> DataFrame:
+    """Refuse, with the service's message, a response that is malformed or has an error key."""
+    return refuse(classified, F.when(F.col("status").isin(MALFORMED, ERROR), failure_reason()), strict)
 
 
-def guard_empty_response(classified: DataFrame) -> DataFrame:
-    """Fail the job on a response without items."""
-    return fail_on(classified, F.when(F.col("status") == EMPTY, failure_reason()))
+def guard_empty_response(classified: DataFrame, strict: bool = True) -> DataFrame:
+    """Refuse a response without items."""
+    return refuse(classified, F.when(F.col("status") == EMPTY, failure_reason()), strict)
 
 
 def drop_failed_responses(classified: DataFrame) -> DataFrame:
@@ -49,11 +49,19 @@ def drop_failed_responses(classified: DataFrame) -> DataFrame:
     return classified.filter(is_ok())
 
 
+def checked_items(responses: DataFrame, feed: Feed, strict: bool) -> DataFrame:
+    """The items that count, with their responses' columns, after both guards and the check of their values.
+
+    Unless ``strict``, each has its ``refusal`` or null, and a response without items gives one row.
+    """
+    parsed = guard_empty_response(guard_error_response(parse_responses(responses, feed), strict), strict)
+    items = flatten_items(cap_page(parsed, feed.page_size), feed.schema, keep_itemless=True)
+    return refuse(items, F.concat(F.lit("item "), "item_no", F.lit(": "), first_fault(feed.schema)), strict)
+
+
 def extract_strictly(responses: DataFrame, feed: Feed) -> DataFrame:
     """The typed items of all responses. Reading them fails on the first bad response or item."""
-    parsed = guard_empty_response(guard_error_response(parse_responses(responses, feed)))
-    items = flatten_items(cap_page(parsed, feed.page_size), feed.schema)
-    return fail_on(items, first_fault(feed.schema)).select(*feed.schema.names)
+    return checked_items(responses, feed, strict=True).select(*feed.schema.names)
 
 
 def extract_episodes_leniently(responses: DataFrame, database: Database, keyword: str = KEYWORD) -> DataFrame:
@@ -79,6 +87,18 @@ def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable.select("feed", "response_id", "n_items")
 
 
+def error_guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response of both feeds, with the reason if it is refused as malformed or as an error."""
+    guarded = guard_error_response(over_both_feeds(spark, data_dir, classify_responses), strict=False)
+    return guarded.select("feed", "response_id", "status", "n_items", "message", "refusal")
+
+
+def empty_guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response of both feeds, with the reason if it is refused for having no items."""
+    guarded = guard_empty_response(over_both_feeds(spark, data_dir, classify_responses), strict=False)
+    return guarded.select("feed", "response_id", "status", "n_items", "message", "refusal")
+
+
 def search_page_sizes(spark: SparkSession, data_dir: str, page_size: int = SHOWS.page_size) -> DataFrame:
     """How many shows each ok search response holds, and how many of them the page size lets through."""
     capped = cap_page(drop_failed_responses(parse_responses(SHOWS.read(spark, data_dir), SHOWS)), page_size)

@@ -28,9 +28,14 @@ def latest_loads(rows: DataFrame) -> DataFrame:
 
 
 def ensure_mentions_view(database: Database, spellings: Sequence[str]) -> None:
-    """Create, if absent, the view of the episodes that name the keyword in one of its ``spellings``, in any case."""
-    condition = mentions_sql("description", spellings)
-    database.ensure_view(MENTIONS_VIEW, f"SELECT * FROM {database.qualified(EPISODES_TABLE)} WHERE {condition}")
+    """Create, if absent, the view of the episodes that name the keyword in one of its ``spellings``, in any case.
+
+    Raises ``ValueError`` if the view exists for other spellings, which its readers may rely on.
+    """
+    query = f"SELECT * FROM {database.qualified(EPISODES_TABLE)} WHERE {mentions_sql('description', spellings)}"
+    database.ensure_view(MENTIONS_VIEW, query)
+    if database.view_text(MENTIONS_VIEW) != query:
+        raise ValueError(f"{database.qualified(MENTIONS_VIEW)} watches another keyword; drop the view to change it")
 
 
 def watch_list_mentions(episode_rows: DataFrame, keywords: DataFrame) -> DataFrame:

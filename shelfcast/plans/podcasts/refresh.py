@@ -7,51 +7,46 @@ failed run changes nothing.
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import mentions
-from shelfcast.functions.values import first_fault
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import union_by_name, with_group_values
 from shelfcast.operators.sizing import spread
+from shelfcast.plans.podcasts.extracts import checked_items
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, ensure_mentions_view
 from shelfcast.schemas import TEXT, TIMESTAMP, record
 from shelfcast.session import run_together
 from shelfcast.sinks.catalog import Database, Table
-from shelfcast.sinks.csv_export import CsvExport
 from shelfcast.sinks.scratch import materialize, materialized
 from shelfcast.sources.landing import read_table
-from shelfcast.sources.responses import (
-    EPISODES,
-    SHOWS,
-    Feed,
-    cap_page,
-    failure_reason,
-    flatten_items,
-    over_both_feeds,
-    parse_responses,
-)
+from shelfcast.sources.responses import EPISODES, SHOWS, Feed, over_both_feeds
 
 log = logging.getLogger(__name__)
 
 
-def _checked_items(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The items that count, each with a ``reason`` if it fails its run. A response without items gives one row."""
-    items = flatten_items(cap_page(parse_responses(responses, feed), feed.page_size), feed.schema, keep_itemless=True)
-    item_fault = F.concat(F.lit("item "), "item_no", F.lit(": "), first_fault(feed.schema))
-    reason = F.coalesce(failure_reason(), item_fault).alias("reason")
-    return items.select(feed.target, "run_at", *feed.schema.names, reason)
+class TargetCounts(NamedTuple):
+    """How many targets had a run at least as new as their published one, and for how many the latest run failed."""
 
+    tried: int
+    failed: int
 
-def _outcomes(items: DataFrame, target: str) -> DataFrame:
-    return items.groupBy(target, "run_at").agg((F.count("reason") > 0).alias("failed"))
+
+def _typed_items(responses: DataFrame, feed: Feed) -> DataFrame:
+    return checked_items(responses, feed, strict=False).select(feed.target, "run_at", *feed.schema.names, "refusal")
+
+
+def _runs(items: DataFrame, target: str) -> DataFrame:
+    return items.groupBy(target, "run_at").agg(F.min("refusal").alias("reason"))
 
 
 def run_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per ``target`` and ``run_at``, which says whether the run ``failed``."""
-    return _outcomes(_checked_items(responses, feed), feed.target).withColumnRenamed(feed.target, "target")
+    runs = _runs(_typed_items(responses, feed), feed.target)
+    return runs.select(F.col(feed.target).alias("target"), "run_at", F.isnotnull("reason").alias("failed"))
 
 
 def _ensure_feed_table(database: Database, feed: Feed) -> Table:
@@ -62,47 +57,43 @@ def _not_outdated(run_at: str) -> Column:
     return F.col(run_at) >= F.coalesce("published_at", run_at)
 
 
-def _open_targets(responses: DataFrame, table: Table, target: str) -> DataFrame:
-    """``latest_at`` and ``published_at`` of each target with a run that is at least as new as its published one."""
-    times = {"latest_at": responses, "published_at": table.scan()}
-    runs = union_by_name(rows.select(target, F.col("run_at").alias(name)) for name, rows in times.items())
-    return runs.groupBy(target).agg(*[F.max(name).alias(name) for name in times]).filter(_not_outdated("latest_at"))
-
-
-def _replace_targets(table: Table, items: DataFrame, target: str, export: CsvExport) -> None:
-    """Give each target with a successful run among ``items`` the rows of the latest such run."""
-    successes = _outcomes(items, target).filter(~F.col("failed"))
-    with materialized(successes.groupBy(target).agg(F.max("run_at").alias("run_at"))) as winners:
-        rows = lookup_join(items, winners, [target, "run_at"], "left_semi").drop("reason")
-        if table.has_files:
-            rows = rows.unionByName(lookup_join(table.scan(), winners, [target], "left_anti"))
-        table.overwrite(rows, export)
+def _open_targets(items: DataFrame, table: Table, target: str) -> DataFrame:
+    """The ``latest`` run, ``success_at`` and ``published_at`` of each target whose latest run is not outdated."""
+    runs = union_by_name([_runs(items, target), table.scan().select(target, F.col("run_at").alias("published_at"))])
+    targets = runs.groupBy(target).agg(
+        F.max(F.struct("run_at", "reason")).alias("latest"),
+        F.max(F.when(F.isnull("reason"), F.col("run_at"))).alias("success_at"),
+        F.max("published_at").alias("published_at"),
+    )
+    return targets.filter(_not_outdated("latest.run_at"))
 
 
-def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: Table) -> int:
-    """Parsing is the main cost, so a target's earlier runs are parsed only if its latest one fails."""
-    target, run = feed.target, [feed.target, "run_at"]
-    with materialized(_open_targets(responses, table, target)) as targets:
-        latest_runs = lookup_join(responses, targets.withColumnRenamed("latest_at", "run_at"), run, "left_semi")
-        with materialized(_checked_items(spread(latest_runs, "response_id"), feed)) as latest:
-            failures = latest.dropna(subset="reason").groupBy(*run).agg(F.min("reason").alias("reason"))
+def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: Table) -> TargetCounts:
+    """Bodies are parsed once, where they are read. Choosing among the runs shuffles only their outcomes."""
+    target = feed.target
+    with (
+        materialized(_typed_items(spread(responses, "response_id"), feed)) as items,
+        materialized(_open_targets(items, table, target)) as targets,
+    ):
 
-            def report() -> int:
-                return database.publish(f"{feed.name}_failures", failures).count()
+        def report() -> TargetCounts:
+            database.publish(f"{feed.name}_failures", targets.select(target, "latest.*").dropna(subset="reason"))
+            return TargetCounts(*targets.agg(F.count("*"), F.count("latest.reason")).first())
 
-            def load() -> None:
-                of_failing = lookup_join(responses, targets.join(failures, target, "left_semi"), [target])
-                earlier_runs = of_failing.filter((F.col("run_at") < F.col("latest_at")) & _not_outdated("run_at"))
-                with materialized(_checked_items(earlier_runs, feed)) as earlier:
-                    _replace_targets(table, latest.union(earlier), target, database.export(feed.name))
+        def load() -> None:
+            winners = targets.filter(_not_outdated("success_at")).select(target, F.col("success_at").alias("run_at"))
+            rows = lookup_join(items, winners, [target, "run_at"], "left_semi").drop("refusal")
+            if table.has_files:
+                rows = rows.unionByName(lookup_join(table.scan(), winners, [target], "left_anti"))
+            table.overwrite(rows, database.export(feed.name))
 
-            n_failed, _ = run_together(database.spark, [report, load])
-    log.info("refreshed %s; the latest run of %d targets failed, see %s_failures", table.name, n_failed, feed.name)
-    return n_failed
+        counts, _ = run_together(database.spark, [report, load])
+    log.info("refreshed %s: of %d targets, %d failed their latest run; see %s_failures", table.name, *counts, feed.name)
+    return counts
 
 
-def refresh_shows(responses: DataFrame, database: Database) -> int:
-    """Give each search term the rows of its latest successful run; return how many terms' latest run failed.
+def refresh_shows(responses: DataFrame, database: Database) -> TargetCounts:
+    """Give each search term the rows of its latest successful run.
 
     Publishes the table ``shows``, its CSV export, and the reasons in ``shows_failures``. A term keeps
     its published rows unless ``responses`` hold a successful run that is at least as new.
@@ -110,7 +101,9 @@ def refresh_shows(responses: DataFrame, database: Database) -> int:
     return _refresh_feed(responses, SHOWS, database, _ensure_feed_table(database, SHOWS))
 
 
-def refresh_episodes(responses: DataFrame, database: Database, spellings: Sequence[str] = KEYWORD_SPELLINGS) -> int:
+def refresh_episodes(
+    responses: DataFrame, database: Database, spellings: Sequence[str] = KEYWORD_SPELLINGS
+) -> TargetCounts:
     """Like :func:`refresh_shows`, for each show's ``episodes``, with the mention view on top."""
     table = _ensure_feed_table(database, EPISODES)
     ensure_mentions_view(database, spellings)

@@ -1,4 +1,6 @@
+import csv
 import os
+import re
 import subprocess
 import sys
 import uuid
@@ -39,6 +41,11 @@ def test_a_failing_job_sets_the_exit_status_but_does_not_stop_the_others(spark,
     assert spark.table(f"{prefix}sales.sales_by_month").isEmpty()
 
 
+def test_an_expired_token_sets_the_exit_status(tmp_path, command):
+    landing = write_landing(tmp_path / "in", show_responses=[(1, "a", START, '{"error": {"status": 401}}')])
+    assert command("refresh", "--input", landing, "--feed", "shows") == 1
+
+
 def test_one_feed_can_be_refreshed_alone(spark, tmp_path, command, prefix):
     landing = write_landing(tmp_path / "in", workbook_files=[("a.xlsx", START, WORKBOOK)])
     assert command("refresh", "--input", landing, "--feed", "sales") == 0
@@ -67,10 +74,20 @@ def test_a_later_process_goes_on_from_what_an_earlier_one_published(spark, tmp_p
     def located(*options):
         capsys.readouterr()
         command("locate", "--database", "podcasts", *options)
-        return [local_path(uri) for uri in capsys.readouterr().out.split() if "/exports/shows/" in uri]
+        return [local_path(uri) for uri in capsys.readouterr().out.split() if re.search("/export.*/shows", uri)]
 
     [current], [superseded] = located(), located("--superseded")
-    assert current != superseded and list(current.glob("*.csv")) and list(superseded.glob("*.csv"))
+    assert current == tmp_path / "out/podcasts/exports/shows" and not superseded.is_relative_to(current.parent)
+    exported = [row for file in current.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(row["search_term"] for row in exported) == ["earlier", "later"]
+
+
+def test_a_folder_of_csv_files_can_be_loaded(spark, tmp_path, command, prefix):
+    staged = tmp_path / "in/staged_files/sales"
+    staged.mkdir(parents=True)
+    (staged / "_a.csv").write_text("header\n1,Alfa,1,Creme,2020-01-31,3\n")
+    assert command("run", "sales_csv_load", "--input", str(tmp_path / "in")) == 0
+    assert rows_of(spark.table(f"{prefix}reports.staged_sales").select("path", "qtd_venda")) == [("sales/_a.csv", 3)]
 
 
 def test_a_report_is_stored_under_its_name_with_the_settings_given(spark, odd_dir, command, prefix):

@@ -23,7 +23,7 @@ def pages(spark, *bodies):
 
 def test_each_term_is_replaced_only_by_a_newer_successful_run(spark, database):
     terms = ("replaced", "failing", "invalid", "outdated", "absent")
-    assert refresh_shows(searches(spark, *[(term, 5, search_body(show(1))) for term in terms]), database) == 0
+    assert refresh_shows(searches(spark, *[(term, 5, search_body(show(1))) for term in terms]), database) == (5, 0)
     later = searches(
         spark,
         ("replaced", 6, search_body(show(2), show(2))),
@@ -36,7 +36,7 @@ def test_each_term_is_replaced_only_by_a_newer_successful_run(spark, database):
     )
     expected = [("replaced", "s2")] * 2 + [(term, "s1") for term in terms[1:]] + [("new", "s4")]
     for _ in range(2):
-        assert refresh_shows(later, database) == 3
+        assert refresh_shows(later, database) == (4, 3)
         assert_same_rows(database.scan("shows").select("search_term", "id"), expected)
     assert_same_rows(database.export("shows").read(database.scan("shows").schema), database.scan("shows"))
     assert dict(rows_of(database.scan("shows_failures").drop("run_at"))) == {

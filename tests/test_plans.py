@@ -6,10 +6,12 @@ from io import StringIO
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.jobs import all_jobs
 from shelfcast.operators import sizing
 from shelfcast.operators.joins import lookup_join, restrict_to
+from shelfcast.plans.sales.incremental import MonthlySales, SalesLedger, unseen_sales
 from shelfcast.sinks.scratch import materialize
 from shelfcast.sources.landing import read_table
 
@@ -34,6 +36,15 @@ def large(spark, sample_dir, as_if_large):
         yield lambda name: JOBS[name](spark, sample_dir)
 
 
+@pytest.fixture
+def written_plans(spark):
+    """The plans of all frames that are written meanwhile, intermediate ones included."""
+    frame, plans = type(spark.range(0)), []
+    write = frame.write.fget
+    with patch.object(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows))):
+        yield plans
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -42,6 +53,7 @@ def large(spark, sample_dir, as_if_large):
         ("response_status", 0),
         ("response_item_rejects", 0),
         ("episode_mentions", 0),
+        ("staged_file_rejects", 0),
         ("merged_sales", 1),
         ("brand_mentions", 1),
         ("workbook_audit", 1),
@@ -92,3 +104,29 @@ def test_a_hot_key_is_never_shuffled_without_its_salt(spark, as_if_large):
     rows, lookup = spark.range(100).selectExpr("id % 2 AS key"), spark.range(2).toDF("key")
     shuffles = re.findall(r"hashpartitioning\(.*", plan_of(lookup_join(rows, lookup, ["key"], block_rows=10)))
     assert shuffles and all("_block" in keys for keys in shuffles)
+
+
+def test_staged_files_are_scanned_once(large):
+    assert steps_of(large("staged_file_rejects")).count("Scan") == 1
+
+
+@pytest.mark.parametrize("name", ["shows_refresh", "episodes_refresh"])
+def test_a_refresh_reads_the_bodies_once_and_never_shuffles_them(large, written_plans, name):
+    large(name)
+    [parsing] = [plan for plan in written_plans if "body#" in plan]
+    assert "Exchange" not in parsing and len(written_plans) > 3
+
+
+def test_the_similarity_index_scans_the_sales_once(large, written_plans):
+    large("overlapping_deliveries")
+    assert "".join(written_plans).count("sheet_rows.parquet") == 1
+
+
+def test_a_batch_opens_only_the_stored_months_that_it_touches(spark, database, odd_dir):
+    rows = read_table(spark, odd_dir, "sheet_rows").dropna()
+    ledger, monthly = SalesLedger(database), MonthlySales(database)
+    ledger.merge(rows, 1)
+    monthly.backfill(rows)
+    batch = rows.limit(3).withColumn("data_venda", F.expr("DATE'2020-03-09'"))
+    for table in (ledger.table, monthly.table):
+        assert re.search(r"PartitionFilters: .*ano.*mes.*202003", plan_of(unseen_sales(batch, table)))

@@ -6,13 +6,16 @@ from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfcast.plans.podcasts.extracts import extract_strictly
+from shelfcast.plans.podcasts.refresh import refresh_episodes
+from shelfcast.plans.workbooks.refresh import RefreshFailed, refresh_sales
 from shelfcast.schemas import EPISODE, TEXT, record
 from shelfcast.sources.csv_files import parse_csv_files
-from shelfcast.sources.folders import read_folder
-from shelfcast.sources.landing import read_table
-from shelfcast.sources.responses import EPISODES, SHOWS
+from shelfcast.sources.folders import FOLDER_SCANS, read_folder
+from shelfcast.sources.landing import LANDING_SCHEMAS, read_table
+from shelfcast.sources.responses import EPISODES, LONGEST_STRING, SHOWS, classify_responses
 from shelfcast.sources.workbooks import decode_workbooks, faulty_workbooks, is_data_row, scan_xlsx, select_workbooks
 from tests.support.landing import frame, workbook_files
 from tests.support.odd_tables import START, episode, listing_body, random_texts, search_body, show
@@ -76,7 +79,7 @@ def test_any_text_is_read_back_from_the_csv_that_python_writes(spark):
 
 def test_a_large_csv_file_is_shared_out_with_the_same_result(spark, odd_dir):
     files = read_table(spark, odd_dir, "staged_files")
-    shared_out, in_place = (parse_csv_files(files, EPISODE, size).drop("raw") for size in (100, 2**30))
+    shared_out, in_place = (parse_csv_files(files, EPISODE, share_out).drop("raw") for share_out in (True, False))
     assert_same_rows(shared_out, in_place)
 
 
@@ -128,3 +131,38 @@ def test_a_misnamed_response_file_is_an_error(spark, tmp_path):
     write_files(tmp_path, {"show_responses/latest.json": b"{}"})
     with pytest.raises(PySparkException, match="not named like a saved response: latest.json"):
         read_folder(spark, str(tmp_path), SHOWS.table).collect()
+
+
+def test_empty_files_and_names_that_spark_hides_are_read(spark, database, tmp_path):
+    sheet = workbook([HEADER, SALE_ROW])
+    files = {"a.xlsx": sheet, "b.xlsx": b"", "_c.xlsx": sheet, ".d.xlsx": sheet, "_old/.more/[e]*.xlsx": sheet}
+    write_files(tmp_path / "workbook_files", files)
+    found = read_folder(spark, str(tmp_path), "workbook_files")
+    assert dict(rows_of(found.select("path", "content"))) == files
+    with pytest.raises(RefreshFailed, match="b.xlsx: not a readable workbook"):
+        refresh_sales(found, database)
+
+
+def test_an_empty_page_fails_its_run(spark, database, tmp_path):
+    pages = {
+        "20230101T090000_0_s1.json": listing_body(episode(1), episode(2)).encode(),
+        "20230101T100000_0_s1.json": listing_body(episode(3)).encode(),
+        "20230101T100000_20_s1.json": b"",
+    }
+    write_files(tmp_path / EPISODES.table, pages)
+    assert refresh_episodes(read_table(spark, str(tmp_path), EPISODES.table), database).failed == 1
+    assert_same_rows(database.scan("episodes").select("id"), [("e1",), ("e2",)])
+
+
+@pytest.mark.parametrize("name", FOLDER_SCANS)
+def test_an_empty_folder_has_the_columns_of_its_table(spark, tmp_path, name):
+    (tmp_path / name).mkdir()
+    found = read_folder(spark, str(tmp_path), name)
+    assert found.schema.toNullable() == LANDING_SCHEMAS[name] and found.isEmpty()
+
+
+def test_a_string_beyond_the_limit_of_the_parser_has_a_reason_of_its_own(spark):
+    body = F.concat(F.lit('{"items": ["'), F.repeat(F.lit("a"), F.col("id").cast("int")), F.lit('"]}'))
+    bodies = spark.range(9, 2 * LONGEST_STRING, LONGEST_STRING).select(body.alias("body"))
+    classified = classify_responses(bodies, EPISODES).select("status", "message")
+    assert_same_rows(classified, [("ok", None), ("malformed", "too large for the JSON parser")])

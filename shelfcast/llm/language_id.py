@@ -25,7 +25,7 @@ _SEGMENTS_AT_ONCE = 512
 _EXCERPT_CHARACTERS = 400
 _TRAINING_BYTES = 48
 _TRAINING_SEGMENTS = 96
-_VERDICT = "struct<lang_pred: string, lang_score: double, lang_probabilities: map<string, double>>"
+_GUESS = "struct<lang_pred: string, lang_score: double, lang_probabilities: map<string, double>>"
 
 
 def _segments(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
@@ -101,14 +101,14 @@ class LanguageIdentifier:
         Of equally likely languages the first in the alphabet wins. A text that is null or has no letter is
         ``und`` with score 0, and so is every text if no language was learned.
         """
-        return with_fields(spread(docs), sliced_udf(self._verdicts, _VERDICT)(text_column()))
+        return with_fields(spread(docs), sliced_udf(self._guesses, _GUESS)(text_column()))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The documents, unchanged, in which one language has a probability of at least ``min_score``."""
         name = spare_name()
-        verdict = F.col(name)
-        judged = spread(docs).withColumn(name, sliced_udf(self._verdicts, _VERDICT)(text_column()))
-        return judged.filter((verdict["lang_pred"] != UNDETERMINED) & (verdict["lang_score"] >= min_score)).drop(name)
+        guess = F.col(name)
+        judged = spread(docs).withColumn(name, sliced_udf(self._guesses, _GUESS)(text_column()))
+        return judged.filter((guess["lang_pred"] != UNDETERMINED) & (guess["lang_score"] >= min_score)).drop(name)
 
     def _pooled(self, texts: Ragged) -> np.ndarray:
         counts = -(-texts.lengths // _SEGMENT_BYTES)
@@ -121,7 +121,7 @@ class LanguageIdentifier:
             np.add.at(totals, owners[run], labelled.sum(axis=1).T)
         return np.minimum(totals / np.maximum(texts.lengths, 1)[:, None], 1)
 
-    def _verdicts(self, texts: pa.Array) -> pa.Array:
+    def _guesses(self, texts: pa.Array) -> pa.Array:
         pooled = self._pooled(Ragged.from_bytes(texts)) * flags(pc.match_substring_regex(texts, r"\pL"))[:, None]
         choices = np.column_stack([np.zeros(len(texts)), pooled])
         offsets = pa.array(np.arange(len(texts) + 1) * len(self.languages), pa.int32())

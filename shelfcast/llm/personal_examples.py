@@ -46,6 +46,8 @@ _LOOKALIKES = [
     "At {W} {W}", "{w} at {w}", "{W} {W} {W} {W} {W}", "{W}. {W}", "{W}. {W}. {W}", "Is {W} {W}",
 ]
 _ENDINGS = ["", "", "", "", "", "", "", "", ".", ".", ","]
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+_SCHEMA = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
 def _word(chance: random.Random) -> str:
@@ -90,4 +92,4 @@ def _example(chance: random.Random) -> dict:
 def starter_examples(spark: SparkSession, size: int = 1_500) -> DataFrame:
     """``size`` rows of ``text`` and its ``spans``, the same on every call."""
     chance = random.Random(0)
-    return spark.createDataFrame(pa.Table.from_pylist([_example(chance) for _ in range(size)]))
+    return spark.createDataFrame(pa.Table.from_pylist([_example(chance) for _ in range(size)], _SCHEMA))

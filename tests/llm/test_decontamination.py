@@ -63,14 +63,16 @@ def test_a_twentieth_is_enough(spark):
 def test_odd_rows(spark, odd_docs, odd_results):
     items = [(seed, prose(seed, 20)) for seed in (1, 2, 3, 4, 6)] + [(7, "été"), (8, "k"), (9, "İ ß")]
     benchmark = table(spark, "benchmark", items)
-    assert all(marks(row) == by_sliding(row.text, items) for row in odd_results(with_contamination(odd_docs, benchmark)))
+    for row in odd_results(with_contamination(odd_docs, benchmark)):
+        assert marks(row) == by_sliding(row.text, items)
     clean = decontaminate(odd_docs, benchmark)
     assert clean.columns == odd_docs.columns
     assert_same_rows(clean.select("doc_id", "text"), [row for row in ODD_DOCUMENTS if not by_sliding(row[1], items)[3]])
 
 
 def test_an_empty_benchmark_hits_nothing(spark, empty_corpus):
-    assert marks(with_contamination(documents(spark, [(1, "a b")]), table(spark, "benchmark", [])).first()) == (2, 0, [], False)
+    marked = with_contamination(documents(spark, [(1, "a b")]), table(spark, "benchmark", []))
+    assert marks(marked.first()) == (2, 0, [], False)
     assert benchmark_contamination(spark, empty_corpus).collect() == []
 
 

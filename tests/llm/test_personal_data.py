@@ -23,7 +23,8 @@ FEATURES = np.array([[1, 4], [2, 4], [3, 5]])
 @pytest.fixture
 def crf():
     random = np.random.default_rng(0)
-    return ChainCrf({"tokens": random.normal(0, 0.4, (2 * REACH + 1, 6, 3)), "transitions": random.normal(0, 2, (3, 3))})
+    tokens = random.normal(0, 0.4, (2 * REACH + 1, 6, 3))
+    return ChainCrf({"tokens": tokens, "transitions": random.normal(0, 2, (3, 3))})
 
 
 @pytest.fixture
@@ -78,7 +79,8 @@ def test_forward_backward_matches_finite_differences(crf, sequences):
 
 
 def test_patterns_match_their_plain_form():
-    chance, parts = Random(2), ["a", "b.c", "@", "_", ".", "1.", "0255.", "256", "4242", "42424242", " ", "-", "+1", "é"]
+    chance = Random(2)
+    parts = ["a", "b.c", "@", "_", ".", "1.", "0255.", "256", "4242", "42424242", " ", "-", "+1", "é"]
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(4000)]
     expected = list(map(plain_pattern_spans, texts))
     assert list(map(pattern_spans, texts)) == expected
@@ -86,13 +88,15 @@ def test_patterns_match_their_plain_form():
 
 
 def test_patterns_stay_fast_on_long_runs():
-    assert pattern_spans("a" * 300_000 + " @ " + "1" * 300_000 + " " + "0" * 9_000 + ".1.1.1") == [("ip", 600_004, 609_010)]
+    text = "a" * 300_000 + " @ " + "1" * 300_000 + " " + "0" * 9_000 + ".1.1.1"
+    assert pattern_spans(text) == [("ip", 600_004, 609_010)]
 
 
 def test_held_out_examples_are_tagged(spark, tagger):
     unseen = starter_examples(spark, 2_000).join(starter_examples(spark), "text", "left_anti")
     rows = tagger.find(unseen).collect()
-    found, planted = ({(row.text, *span[:3]) for row in rows for span in row[name]} for name in ("personal_spans", "spans"))
+    found = {(row.text, *span[:3]) for row in rows for span in row.personal_spans}
+    planted = {(row.text, *span) for row in rows for span in row.spans}
     assert len(found & planted) > 0.9 * max(len(found), len(planted)) > 300
 
 

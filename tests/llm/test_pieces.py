@@ -16,7 +16,11 @@ BYTES = [f"<0x{byte:02X}>" for byte in range(256)]
 def small_model(scores):
     names = [*BYTES, *scores]
     model = PieceModel.of(names, [0] * 256 + list(scores.values()))
-    return lambda texts: [[names[each] for each in ids] for ids in model.encode_batch(pa.array(texts)).to_lists().tolist()]
+
+    def encode(texts):
+        return [[names[each] for each in ids] for ids in model.encode_batch(pa.array(texts)).to_lists().tolist()]
+
+    return encode
 
 
 def test_the_trie_finds_every_key_at_every_position():

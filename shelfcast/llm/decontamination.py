@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.rows import attach, row_key, spare_name
+from shelfcast.llm.rows import attach, having_keys, row_key, with_text, without_keys
 from shelfcast.llm.steps import Steps, keep
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.sizing import spread
@@ -20,8 +20,6 @@ from shelfcast.operators.sizing import spread
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SHINGLE_WORDS = 5
-# A benchmark with up to this many distinct shingles, of 8 bytes each, is broadcast to the scan of the corpus.
-_BROADCAST_SHINGLES = 4_000_000
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
@@ -42,11 +40,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int
             .groupBy("row")
             .agg(F.collect_set(F.struct(start.alias("start"), "length", "phrase")).alias("candidates"))
         )
-        suspects = lookup_join(texts, steps.store(candidates), ["row"]).select("row", "candidates", _words())
+        suspects = with_text(steps.store(candidates), texts).select("row", "candidates", _words())
         contained = F.filter(
             "candidates", lambda it: F.array_join(F.slice("words", it["start"] + 1, it["length"]), " ") == it["phrase"]
         )
-        return keep(suspects.select("row", F.size("words").alias("n_words"), F.inline(contained)).distinct())
+        return keep(suspects.select("row", F.size("words").alias("n_words"), F.inline(contained)))
 
 
 def with_contamination(
@@ -63,12 +61,9 @@ def with_contamination(
         items = lookup_join(passages.select("row", "phrase").distinct(), windows, ["phrase"])
         items = items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         found = keep(_hit_counts(passages).drop("n_words").join(items, "row"))
-    counted = attach(docs, found).withColumns(
-        {
-            "n_words": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
-            "n_hit": F.coalesce("n_hit", F.lit(0)),
-            "item_ids": F.coalesce("item_ids", F.array()),
-        }
+    counted = docs.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"))
+    counted = attach(counted, found).withColumns(
+        {"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array())}
     )
     return counted.withColumn("contaminated", _is_contaminated(min_percent))
 
@@ -76,9 +71,7 @@ def with_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: float = 5) -> DataFrame:
     """The documents, unchanged, that :func:`with_contamination` would not mark."""
     hits = _hit_counts(benchmark_passages(docs, benchmark, window_words))
-    key = spare_name()
-    contaminated = keep(hits.filter(_is_contaminated(min_percent)).select(F.col("row").alias(key)))
-    return docs.withColumn(key, row_key()).join(contaminated, key, "left_anti").drop(key)
+    return without_keys(docs, row_key(), keep(hits.filter(_is_contaminated(min_percent)).select("row")))
 
 
 def _words() -> Column:
@@ -126,10 +119,7 @@ def _occurrences(steps: Steps, texts: DataFrame, windows: DataFrame) -> DataFram
         .select("row", "n_words", _word_runs())
         .select("row", "n_words", "position", F.explode(F.array(*fitting)).alias("shingle"))
     )
-    wanted = steps.store(windows.select("shingle").distinct())
-    if wanted.count() <= _BROADCAST_SHINGLES:
-        return shingles.join(F.broadcast(wanted), "shingle", "left_semi")
-    return lookup_join(shingles, wanted, ["shingle"], "left_semi")
+    return having_keys(shingles, steps.store(windows.select("shingle").distinct()))
 
 
 def _prefixes(windows: DataFrame, occurrences: DataFrame) -> DataFrame:

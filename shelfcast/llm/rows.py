@@ -1,10 +1,15 @@
-"""Adding results to documents whose other columns can have any name, and whose ids can be null or repeated."""
+"""Joining with documents whose other columns can have any name, and whose ids can be null or repeated."""
 
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import lookup_join
+
+# Keys of 8 or 16 bytes are broadcast up to this number, since that spares a shuffle of the whole corpus.
+_BROADCAST_KEYS = 2_000_000
+
 
 def spare_name() -> str:
     """A column name that no input has."""
@@ -31,3 +36,22 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     key, record = spare_name(), spare_name()
     packed = results.select(F.col("row").alias(key), F.struct(*results.drop("row").columns).alias(record))
     return with_fields(docs.withColumn(key, row_key()).join(packed, key, "left"), F.col(record)).drop(key, record)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of ``keys``, a stored column of the same name. A key may be hot."""
+    if keys.count() <= _BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lookup_join(rows, keys, keys.columns, "left_semi")
+
+
+def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The documents, unchanged, whose ``key`` is not among ``keys``, a stored column."""
+    name = spare_name()
+    keys = keys.toDF(name)
+    return docs.join(F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys, key == F.col(name), "left_anti")
+
+
+def with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` to stored results that have one row per :func:`row_key`."""
+    return having_keys(texts, wanted.select("row")).dropDuplicates(["row"]).join(wanted, "row")

@@ -5,7 +5,6 @@ from unittest.mock import patch
 import duckdb
 import pytest
 
-from shelfcast.llm import decontamination
 from shelfcast.llm.decontamination import decontaminate, with_contamination
 from shelfcast.llm.definitions import BENCHMARK_CONTAMINATION_SQL
 from shelfcast.llm.queries import benchmark_contamination
@@ -34,8 +33,8 @@ def marks(row):
     return row.n_words, row.n_hit, row.item_ids, row.contaminated
 
 
-@pytest.mark.parametrize("broadcast_shingles", [0, 10_000])
-def test_windows_of_every_length_in_a_tiny_vocabulary(spark, as_if_large, broadcast_shingles):
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_windows_of_every_length_in_a_tiny_vocabulary(spark, as_if_large, broadcast_keys):
     chance = Random(7)
 
     def words(count):
@@ -50,7 +49,7 @@ def test_windows_of_every_length_in_a_tiny_vocabulary(spark, as_if_large, broadc
         )
         for number in range(150)
     ]
-    with patch.object(decontamination, "_BROADCAST_SHINGLES", broadcast_shingles):
+    with patch("shelfcast.llm.rows._BROADCAST_KEYS", broadcast_keys):
         rows = with_contamination(documents(spark, enumerate(texts)), table(spark, "benchmark", items)).collect()
     assert {row.doc_id: marks(row) for row in rows} == {n: by_sliding(text, items) for n, text in enumerate(texts)}
 

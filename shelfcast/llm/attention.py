@@ -7,25 +7,32 @@ maximum entropy training", 2001). Its scores multiply the unigram probabilities,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from shelfcast.llm.descent import Weights, sum_by_key
+from shelfcast.llm.descent import Weights
 
-# Scores are cut off here, so that their exponentials fit single precision.
+# Scores stay within this size, so that their exponentials fit single precision.
 _LARGEST_SCORE = 30
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+def _columns(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    return table.take(numbers, axis=1, mode="wrap")
+
+
+def _sum_columns(numbers: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """The reverse of :func:`_columns`: a table of ``size`` columns, each the sum of those with its number."""
+    return np.array([np.bincount(numbers, row, size) for row in columns], columns.dtype)
 
 
 @dataclass(frozen=True)
 class CausalAttention:
-    """The options of the softmax are the tokens followed by the classes; ``priors`` has the unigram chance of each."""
+    """The options of the softmax are the tokens followed by the classes; ``priors`` has the unigram chance of each.
+
+    Activations have one column per position, window after window, which keeps numpy's inner loops long.
+    """
 
     weights: Weights
     classes: np.ndarray
@@ -41,12 +48,12 @@ class CausalAttention:
         priors = np.concatenate([unigram / class_priors[classes], class_priors]).astype(np.float32)
         random = np.random.default_rng(0)
         weights = {
-            "embedding": random.normal(0, 0.3, (len(unigram), width)),
+            "embedding": random.normal(0, 0.3, (width, len(unigram))),
             "query": random.normal(0, 0.1, (width, width)),
             "distance": -np.log(np.maximum(np.arange(context), 1)),
             "value": random.normal(0, width**-0.5, (width, width)),
             "own": np.eye(width),
-            "output": np.zeros((len(priors), width)),
+            "output": np.zeros((width, len(priors))),
         }
         return cls({name: each.astype(np.float32) for name, each in weights.items()}, classes, priors)
 
@@ -57,84 +64,101 @@ class CausalAttention:
 
     def log_probabilities(self, inputs: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of the chance that each of ``targets`` follows its place in the flattened windows."""
-        order = np.argsort(self.classes[targets], kind="stable")
-        hidden, targets = self._attend(inputs)[0].take(places[order], axis=0), targets[order]
-        chances = np.zeros(len(targets))
-        for chosen in self._choices(targets):
-            scores = np.einsum("nd,nd->n", hidden, self.weights["output"].take(chosen, axis=0))
-            chances += scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE) + np.log(self.priors[chosen])
-        for rows, options, odds in self._softmaxes(hidden, targets):
-            chances[rows] -= np.log(odds @ self.priors[options])
+        output, order = self._output(), np.argsort(self.classes[targets], kind="stable")
+        hidden, targets = _columns(self._attend(inputs)[0], places[order]), targets[order]
+        shares = (self.priors[: len(self.classes)] * self.priors[len(self.classes) :][self.classes])[targets]
+        chances = np.einsum("dn,dn->n", hidden, _columns(self._with_class(output), targets)) + np.log(shares)
+        for positions, options in self._softmaxes(targets):
+            chances[positions] -= np.log(self.priors[options] @ np.exp(output[:, options].T @ hidden[:, positions]))
         in_order = np.empty_like(chances)
         in_order[order] = chances
         return in_order
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the mean negative log probability of ``targets``, which has the shape of ``inputs``."""
-        hidden, embedded, keys, queries, attention, totals, mixed = self._attend(inputs)
+        hidden, embedded, queries, attention, totals, mixed = self._attend(inputs)
         d_hidden, d_output = self._output_gradients(hidden, targets.ravel())
-        d_hidden *= (1 - hidden * hidden) / targets.size
-        flat = embedded.reshape(hidden.shape)
+        d_hidden *= 1 - hidden * hidden
 
-        d_mixed = d_hidden @ self.weights["value"].T / totals
-        d_scores = d_mixed.reshape(embedded.shape) @ keys
-        d_scores -= np.einsum("nd,nd->n", d_mixed, mixed).reshape(*inputs.shape, 1)
+        d_mixed = self.weights["value"].T @ d_hidden / totals
+        d_scores = self._within_windows(embedded, d_mixed, flip_left=True)
+        d_scores -= np.einsum("dn,dn->n", d_mixed, mixed)
         d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(hidden.shape)
-
-        d_embedded = attention.swapaxes(1, 2) @ d_mixed.reshape(embedded.shape) + d_scores.swapaxes(1, 2) @ queries
-        d_flat = d_embedded.reshape(hidden.shape) + d_hidden @ self.weights["own"].T
-        d_flat += d_queries @ self.weights["query"].T
-        return {
-            "embedding": sum_by_key(inputs.ravel(), d_flat, len(self.classes)),
-            "query": flat.T @ d_queries,
-            "distance": np.bincount(abs(self._distances()).ravel(), d_scores.sum(axis=0).ravel()),
-            "value": mixed.T @ d_hidden,
-            "own": flat.T @ d_hidden,
-            "output": d_output / targets.size,
+        d_queries = self._within_windows(embedded, d_scores)
+
+        d_embedded = self.weights["own"].T @ d_hidden + self.weights["query"].T @ d_queries
+        d_embedded += self._within_windows(d_mixed, attention, flip_right=True)
+        d_embedded += self._within_windows(queries, d_scores, flip_right=True)
+        by_pair = np.ones(len(inputs), d_scores.dtype) @ d_scores.reshape(self.context, -1, self.context)
+        sums = {
+            "embedding": _sum_columns(inputs.ravel(), d_embedded, len(self.classes)),
+            "query": d_queries @ embedded.T,
+            "distance": np.bincount(abs(self._distances()).ravel(), by_pair.ravel()),
+            "value": d_hidden @ mixed.T,
+            "own": d_hidden @ embedded.T,
+            "output": d_output,
         }
+        return {name: each / targets.size for name, each in sums.items()}
 
     def _distances(self) -> np.ndarray:
-        return np.subtract.outer(np.arange(self.context), np.arange(self.context))
+        """How far the key of each row lies before the query of each column."""
+        return np.arange(self.context) - np.arange(self.context)[:, None]
+
+    def _within_windows(
+        self, left: np.ndarray, right: np.ndarray, flip_left: bool = False, flip_right: bool = False
+    ) -> np.ndarray:
+        """For each window, the matrix product of its columns of ``left`` and ``right``, either one transposed."""
+
+        def by_window(columns: np.ndarray, flip: bool = False) -> np.ndarray:
+            return columns.reshape(len(columns), -1, self.context).transpose((1, 2, 0) if flip else (1, 0, 2))
+
+        product = np.empty((self.context if flip_left else len(left), left.shape[1]), left.dtype)
+        np.matmul(by_window(left, flip_left), by_window(right, flip_right), out=by_window(product))
+        return product
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The hidden state of every position, then what backpropagation needs.
 
         With one head, the query matrix can stand for the product of the query and key matrices.
         """
-        embedded = self.weights["embedding"].take(inputs, axis=0)
-        flat, keys = embedded.reshape(inputs.size, -1), embedded.swapaxes(1, 2).copy()
-        queries = (flat @ self.weights["query"]).reshape(embedded.shape)
-        attention = _exponentiate(queries @ keys)
-        # A learned weight for each distance, and none for later positions.
-        attention *= np.tril(np.exp(self.weights["distance"])[self._distances()])
-        totals = attention.reshape(inputs.size, -1) @ np.ones((self.context, 1), flat.dtype)
-        mixed = (attention @ embedded).reshape(flat.shape) / totals
-        hidden = np.tanh(flat @ self.weights["own"] + mixed @ self.weights["value"])
-        return hidden, embedded, keys, queries, attention, totals, mixed
-
-    def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return len(self.classes) + self.classes[targets].astype(int), targets
-
-    def _softmaxes(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Rows, options and their exponentiated scores: among the classes, then within each. Rows are by class."""
-        numbers = np.arange(len(self.priors) - len(self.classes) + 1)
+        embedded = _columns(self.weights["embedding"], inputs.ravel())
+        queries = self.weights["query"] @ embedded
+        attention = self._within_windows(embedded, queries, flip_left=True)
+        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
+        # The causal mask: a learned weight for each distance, and none for a key after its query.
+        attention *= np.tile(np.triu(np.exp(self.weights["distance"])[self._distances()]), len(inputs))
+        totals = np.ones(self.context, attention.dtype) @ attention
+        mixed = self._within_windows(embedded, attention) / totals
+        hidden = np.tanh(self.weights["own"] @ embedded + self.weights["value"] @ mixed)
+        return hidden, embedded, queries, attention, totals, mixed
+
+    def _output(self) -> np.ndarray:
+        limit = _LARGEST_SCORE / len(self.weights["output"])
+        return self.weights["output"].clip(-limit, limit)
+
+    def _with_class(self, output: np.ndarray) -> np.ndarray:
+        """Each token's output weights plus those of its class."""
+        return output[:, : len(self.classes)] + _columns(output[:, len(self.classes) :], self.classes)
+
+    def _softmaxes(self, targets: np.ndarray) -> list[tuple[slice, slice]]:
+        """Positions and their options: first among the classes, then within each. Targets are ordered by class."""
+        numbers = np.arange(len(self.priors) - len(self.classes) + 1, dtype=self.classes.dtype)
         bounds = (pairwise(np.searchsorted(each, numbers).tolist()) for each in (self.classes[targets], self.classes))
-        for rows, options in [((0, len(targets)), (len(self.classes), len(self.priors))), *zip(*bounds)]:
-            rows, options = slice(*rows), slice(*options)
-            yield rows, options, _exponentiate(hidden[rows] @ self.weights["output"][options].T)
+        within = [(slice(*positions), slice(*options)) for positions, options in zip(*bounds)]
+        return [(slice(None), slice(len(self.classes), None)), *within]
 
     def _output_gradients(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        output, order = self.weights["output"], np.argsort(self.classes[targets], kind="stable")
-        hidden, targets = hidden.take(order, axis=0), targets[order]
-        by_token = sum_by_key(targets, hidden, len(self.classes))
-        observed = np.concatenate([by_token, sum_by_key(self.classes, by_token, len(output) - len(by_token))])
-        weighted, expected = self.priors[:, None] * output, np.empty_like(output)
-        d_hidden = -np.add(*(output.take(chosen, axis=0) for chosen in self._choices(targets)))
-        for rows, options, odds in self._softmaxes(hidden, targets):
-            odds /= (odds @ self.priors[options])[:, None]
-            d_hidden[rows] += odds @ weighted[options]
-            expected[options] = odds.T @ hidden[rows]
+        output, order = self._output(), np.argsort(self.classes[targets], kind="stable")
+        hidden, targets = _columns(hidden, order), targets[order]
+        by_token = _sum_columns(targets, hidden, len(self.classes))
+        observed = np.hstack([by_token, _sum_columns(self.classes, by_token, 0)])
+        weighted, expected = self.priors * output, np.empty_like(output)
+        d_hidden = _columns(-self._with_class(output), targets)
+        for positions, options in self._softmaxes(targets):
+            odds = np.exp(output[:, options].T @ hidden[:, positions])
+            odds /= self.priors[options] @ odds
+            d_hidden[:, positions] += weighted[:, options] @ odds
+            expected[:, options] = hidden[:, positions] @ odds.T
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return d_hidden.take(places, axis=0), self.priors[:, None] * expected - observed
+        return _columns(d_hidden, places), self.priors * expected - observed

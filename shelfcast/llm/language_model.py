@@ -24,28 +24,56 @@ from shelfcast.llm.descent import Adam
 from shelfcast.llm.pieces import PieceModel
 from shelfcast.llm.ragged import Ragged, ranges
 from shelfcast.llm.rows import with_fields
-from shelfcast.llm.steps import Steps, shuffles_released
+from shelfcast.llm.steps import shuffles_released
 from shelfcast.llm.texts import Words, record_array, sliced_udf, slices, text_column
 from shelfcast.operators.sizing import spread
 
-_WINDOWS_AT_ONCE = 192
+_WINDOWS_AT_ONCE = 500
 _TOKENS_PER_REPLICA = 1_000_000
 # Beyond this many replicas each gets a longer share, which it streams.
 _MOST_REPLICAS = 4_096
 # The weights of the replicas are added up by this many tasks before they are fetched.
 _ADDERS = 16
-_LEARNING_RATE = 0.02
+_LEARNING_RATE = 0.04
+# A replica with a small share takes fewer windows per step, so as to make this many steps.
+_LEAST_STEPS = 125
+_REMEMBERED_BYTES = 2 * 2**20
 
 
-def _subwords(pieces: PieceModel, texts: pa.Array) -> Ragged:
-    """The piece ids of each text's words, with A-Z in lower case, and then the id ``len(pieces)`` for its end."""
-    words = Words.split(pc.ascii_lower(texts))
-    ids = pieces.encode_batch(words.vocabulary).take(words.codes.values).merge_rows(words.codes.offsets)
-    return Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], len(pieces)), ids.lengths + 1)
+def _id_type(pieces: PieceModel) -> np.dtype:
+    return np.min_scalar_type(len(pieces) + 1)
+
+
+class _WordEncoder:
+    """Encodes texts word by word. A task remembers the words that it meets first, which include the frequent ones."""
+
+    def __init__(self, pieces: PieceModel):
+        self._pieces, self._words = pieces, pa.array([], pa.string())
+        self._ids = Ragged.from_lengths(np.zeros(0, _id_type(pieces)), [])
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = Words.split(pc.ascii_lower(texts))
+        rows = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        new_words = words.vocabulary.filter(pa.array(rows < 0))
+        rows[rows < 0] = len(self._words) + np.arange(len(new_words))
+        known = Ragged.concatenate([self._ids, self._pieces.encode_batch(new_words)])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), known
+        ids = known.take(rows[words.codes.values]).merge_rows(words.codes.offsets)
+        ended = np.insert(ids.values, ids.offsets[1:], len(self._pieces))
+        return Ragged.from_lengths(ended, ids.lengths + 1).to_bytes()
+
+
+def with_subwords(docs: DataFrame, pieces: PieceModel) -> DataFrame:
+    """Add ``subwords``, the model's input: the packed piece ids of the text's words, then an id for its end.
+
+    Words are split at ASCII white space, with A-Z in lower case. A null text is an empty one.
+    """
+    return spread(docs).withColumn("subwords", sliced_udf(_WordEncoder(pieces), "binary")(text_column()))
 
 
 def _stored_ids(dtype: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (Ragged.from_bytes(part, dtype).values for batch in batches for [part] in slices(batch["ids"]))
+    return (Ragged.from_bytes(part, dtype).values for batch in batches for [part] in slices(batch["subwords"]))
 
 
 def _count_ids(encoded: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
@@ -53,14 +81,14 @@ def _count_ids(encoded: DataFrame, dtype: np.dtype, size: int) -> np.ndarray:
         counts = sum((np.bincount(ids, minlength=size) for ids in _stored_ids(dtype, batches)), np.zeros(size, int))
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n").toArrow()
+    totals = encoded.select("subwords").mapInArrow(count, "id long, n long").groupBy("id").sum("n").toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
 
 
-def _train_replica(start: CausalAttention, stream: Iterable[np.ndarray], rate: float) -> np.ndarray:
+def _train_replica(start: CausalAttention, stream: Iterable[np.ndarray], rate: float, windows: int) -> np.ndarray:
     """Learn from a stream of documents, each closed by token 0. Gives the token count, then the weights times it."""
     network = replace(start, weights={name: each.copy() for name, each in start.weights.items()})
-    optimiser, step_tokens = Adam(network.weights), _WINDOWS_AT_ONCE * network.context
+    optimiser, step_tokens = Adam(network.weights), windows * network.context
     waiting, done = np.zeros(1, int), 0
 
     def learn(tokens: np.ndarray) -> int:
@@ -87,12 +115,14 @@ def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"vector": [total.tobytes()]})
 
 
-def _train_phase(network: CausalAttention, shares: DataFrame, tokens: np.ndarray, rate: float) -> CausalAttention:
+def _train_phase(
+    network: CausalAttention, shares: DataFrame, tokens: np.ndarray, rate: float, windows: int
+) -> CausalAttention:
     """Train a replica on each partition of ``shares``, and average them by the number of tokens that each saw."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (tokens[ids] for ids in _stored_ids(tokens.dtype, batches))
-        yield pa.record_batch({"vector": [_train_replica(network, stream, rate).tobytes()]})
+        yield pa.record_batch({"vector": [_train_replica(network, stream, rate, windows).tobytes()]})
 
     sums = shares.mapInArrow(train, "vector binary").repartition(_ADDERS).mapInArrow(_add_vectors, "vector binary")
     with shuffles_released(shares.sparkSession):
@@ -111,56 +141,51 @@ class LanguageModel:
     All other pieces are one last token, and ``log_shares`` divides its probability evenly among them.
     """
 
-    pieces: PieceModel
     tokens: np.ndarray
     log_shares: np.ndarray
     network: CausalAttention
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, pieces: PieceModel, width: int = 16, context: int = 32, phases: int = 4
+        cls, encoded: DataFrame, pieces: PieceModel, width: int = 8, context: int = 16, phases: int = 4
     ) -> LanguageModel:
-        """Learn from every token of ``docs``; null is an empty text. Without texts, all pieces are equally likely."""
-        dtype = np.min_scalar_type(len(pieces) + 1)
-
-        def encode(texts: pa.Array) -> pa.Array:
-            ids = _subwords(pieces, texts)
-            return ids.like(ids.values.astype(dtype)).to_bytes()
-
-        with Steps() as steps:
-            ids = sliced_udf(encode, "binary")(text_column()).alias("ids")
-            encoded = steps.store(spread(docs).select(F.xxhash64("doc_id", "text").alias("lot"), ids))
-            counts = _count_ids(encoded, dtype, len(pieces) + 1)
-            seen = np.argsort(-counts[:-1], kind="stable")[: np.count_nonzero(counts[:-1])]
-            tokens = np.full(len(counts), len(seen) + 1, dtype)
-            tokens[[len(pieces), *seen]] = np.arange(len(seen) + 1)
-            smoothed = np.bincount(tokens, counts + 0.5)
-            network = CausalAttention.initial(smoothed / smoothed.sum(), width, context)
-
-            replicas = min(max(math.ceil(counts.sum() / phases / _TOKENS_PER_REPLICA), 1), _MOST_REPLICAS)
-            for phase in range(phases):
-                shares = (
-                    encoded.filter(F.pmod("lot", F.lit(phases)) == phase)
-                    .repartitionById(replicas, F.pmod(F.hash("lot"), F.lit(replicas)))
-                    .sortWithinPartitions("lot")
-                )
-                network = _train_phase(network, shares, tokens, _LEARNING_RATE * (1 - phase / phases))
-        return cls(pieces, tokens, -np.log(np.bincount(tokens)), network)
-
-    def score(self, docs: DataFrame, overlap: int = 8) -> DataFrame:
-        """Add ``lm_log10``, the log10 probability of the text, and ``n_subwords``; both include the text's end.
+        """Learn from every token of a result of :func:`with_subwords`. It is read in each phase, so store it first.
+
+        Without texts, all pieces are equally likely.
+        """
+        counts = _count_ids(encoded, _id_type(pieces), len(pieces) + 1)
+        seen = np.argsort(-counts[:-1], kind="stable")[: np.count_nonzero(counts[:-1])]
+        tokens = np.full(len(counts), len(seen) + 1, _id_type(pieces))
+        tokens[[len(pieces), *seen]] = np.arange(len(seen) + 1)
+        smoothed = np.bincount(tokens, counts + 0.5)
+        network = CausalAttention.initial(smoothed / smoothed.sum(), width, context)
+
+        lots = encoded.select(F.xxhash64("doc_id", "subwords").alias("lot"), "subwords")
+        replicas = min(max(math.ceil(counts.sum() / phases / _TOKENS_PER_REPLICA), 1), _MOST_REPLICAS)
+        windows = min(1 + int(counts.sum() / (phases * replicas * context * _LEAST_STEPS)), _WINDOWS_AT_ONCE)
+        for phase in range(phases):
+            shares = (
+                lots.filter(F.pmod("lot", F.lit(phases)) == phase)
+                .repartitionById(replicas, F.pmod(F.hash("lot"), F.lit(replicas)))
+                .sortWithinPartitions("lot")
+            )
+            network = _train_phase(network, shares, tokens, _LEARNING_RATE * (1 - phase / phases), windows)
+        return cls(tokens, -np.log(np.bincount(tokens)), network)
+
+    def score(self, encoded: DataFrame, overlap: int = 4) -> DataFrame:
+        """Add ``lm_log10``, the log10 probability of the ``subwords``, and ``n_subwords``; both include the end.
 
         A window starts with the last ``overlap`` tokens of the one before, as context only, so that each
-        token is scored once. A null text is an empty one.
+        token is scored once.
         """
         if not 0 <= overlap < self.network.context:
             raise ValueError(f"overlap must be below the context of {self.network.context} tokens")
         score = sliced_udf(partial(self._score_batch, overlap), "struct<lm_log10: double, n_subwords: long>")
-        return with_fields(spread(docs), score(text_column()))
+        return with_fields(spread(encoded), score(F.col("subwords")))
 
-    def _score_batch(self, overlap: int, texts: pa.Array) -> pa.Array:
-        ids = _subwords(self.pieces, texts)
-        tokens, columns = self.tokens[ids.values], np.arange(self.network.context)
+    def _score_batch(self, overlap: int, subwords: pa.Array) -> pa.Array:
+        ids = Ragged.from_bytes(subwords, self.tokens.dtype)
+        tokens, columns = self.tokens.astype(np.intp)[ids.values], np.arange(self.network.context)
         stride = len(columns) - overlap
         # Each text is preceded by an end: that of the text before it, or of the last one.
         inputs = np.roll(tokens, 1)

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.ragged import Ragged
+from shelfcast.llm.ragged import Ragged, bounded_runs
 from shelfcast.llm.rows import with_fields
 from shelfcast.llm.texts import record_array, sliced_udf, text_column
 from shelfcast.llm.trie import DoubleArrayTrie
@@ -31,6 +31,8 @@ _SPACE = ord(" ")
 _BYTE_PIECES = {f"<0x{byte:02X}>": byte for byte in range(256)}
 # Spelling a character in bytes scores this much below the worst piece.
 _FALLBACK_PENALTY = 10.0
+# The lattice of this much text stays in the processor's cache.
+_LATTICE_BYTES = 48 * 2**10
 
 
 def _starts_character(data: np.ndarray) -> np.ndarray:
@@ -137,7 +139,8 @@ class PieceModel:
         # Runs of spaces are pieces, but no piece has a space after a letter, so the parts are about words.
         cuts = np.flatnonzero(is_cut)
         parts = Ragged(data, cuts).to_bytes().dictionary_encode()
-        solved = self._viterbi(Ragged.from_bytes(parts.dictionary))
+        runs = list(bounded_runs(pc.binary_length(parts.dictionary).to_numpy(), _LATTICE_BYTES)) or [slice(0)]
+        solved = Ragged.concatenate([self._viterbi(Ragged.from_bytes(parts.dictionary[run])) for run in runs])
         return solved.take(parts.indices.to_numpy()).merge_rows(np.searchsorted(cuts, spaced.offsets))
 
     def _id_lists(self, texts: pa.Array) -> pa.ListArray:

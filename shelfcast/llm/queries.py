@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import with_contamination
 from shelfcast.llm.language_id import LanguageIdentifier
-from shelfcast.llm.language_model import LanguageModel
+from shelfcast.llm.language_model import LanguageModel, with_subwords
 from shelfcast.llm.line_dedup import remove_repeated_lines
 from shelfcast.llm.minhash import BottomKMinHash
 from shelfcast.llm.personal_data import PATTERN_KINDS, PersonalDataTagger
 from shelfcast.llm.personal_examples import starter_examples
 from shelfcast.llm.pieces import PieceModel
 from shelfcast.llm.quality import QualityClassifier
+from shelfcast.llm.rows import row_key
+from shelfcast.llm.steps import keep
 from shelfcast.llm.tables import in_fold, read_corpus_table
 from shelfcast.llm.toxicity import ToxicityClassifier
 from shelfcast.llm.word_unigrams import WordUnigrams
@@ -78,10 +80,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The log10 probability of each document by the attention model, beside that by word unigrams as a base."""
-    docs, held_out = _documents(spark, data_dir), in_fold(1, of=5)
-    model = LanguageModel.fit(docs.filter(~held_out), PieceModel.load(model_path))
+    docs, held_out, pieces = _documents(spark, data_dir), in_fold(1, of=5), PieceModel.load(model_path)
     unigrams = WordUnigrams.fit(docs.filter(~held_out))
-    return unigrams.score(model.score(docs)).select(
+    base = unigrams.scores_by_row(docs)
+    encoded = keep(with_subwords(docs, pieces).select(row_key(), "doc_id", "subwords"))
+    scored = LanguageModel.fit(encoded.filter(~held_out), pieces).score(encoded)
+    return scored.join(base, "row").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

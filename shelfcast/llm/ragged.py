@@ -65,6 +65,12 @@ class Ragged:
         """The numbers of each Arrow list. A null list has none, and a null number is -1."""
         return cls.from_lengths(lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
 
+    @classmethod
+    def concatenate(cls, parts: list[Ragged]) -> Ragged:
+        """The rows of all ``parts`` in turn, with the values in the type of the first."""
+        values = np.concatenate([part.values for part in parts], dtype=parts[0].values.dtype, casting="unsafe")
+        return cls.from_lengths(values, np.concatenate([part.lengths for part in parts]))
+
     def to_lists(self) -> pa.ListArray:
         """The rows as Arrow lists."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
@@ -106,8 +112,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """These rows, in this order."""
-        lengths = self.lengths[rows]
-        return Ragged.from_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+        starts = self.offsets[rows]
+        lengths = self.offsets[1:][rows] - starts
+        return Ragged.from_lengths(self.values[ranges(starts, lengths)], lengths)
 
     def merge_rows(self, offsets: np.ndarray) -> Ragged:
         """Join the rows from each of ``offsets`` to the next into one."""

@@ -70,7 +70,11 @@ class WordUnigrams:
         return cls(counts, *(total or 0 for total in totals))
 
     def score(self, docs: DataFrame, most_frequent_words: int = _MOST_FREQUENT_WORDS) -> DataFrame:
-        """Add ``n_tokens``, ``n_known`` and ``unigram_log10``. A null text is an empty one.
+        """Add ``n_tokens``, ``n_known`` and ``unigram_log10``. A null text is an empty one."""
+        return attach(docs, self.scores_by_row(docs, most_frequent_words))
+
+    def scores_by_row(self, docs: DataFrame, most_frequent_words: int = _MOST_FREQUENT_WORDS) -> DataFrame:
+        """Those columns alone, once for each ``row`` key.
 
         Frequent words, the hot keys of a join, are looked up in the tasks. Only the rare ones are joined.
         """
@@ -95,4 +99,4 @@ class WordUnigrams:
                 (F.col("n_known") + F.col("rare_known") + min(self.n_texts, 1)).alias("n_known"),
                 (gain + unknown * F.col("n_tokens")).alias("unigram_log10"),
             )
-            return attach(docs, keep(totals.dropDuplicates(["row"])))
+            return keep(totals.dropDuplicates(["row"]))

@@ -10,8 +10,9 @@ import pytest
 
 from shelfcast.llm import language_model
 from shelfcast.llm.attention import CausalAttention
-from shelfcast.llm.language_model import LanguageModel
+from shelfcast.llm.language_model import LanguageModel, with_subwords
 from shelfcast.llm.queries import language_model_scores
+from shelfcast.llm.steps import keep
 from shelfcast.llm.word_unigrams import WordUnigrams
 from tests.llm.corpus import ODD_DOCUMENTS, assert_gradients, documents, remainder, spaced_words
 
@@ -31,8 +32,13 @@ def echoes(chance, count):
 
 
 @pytest.fixture(scope="module")
-def echo_docs(spark):
-    return documents(spark, [(number, echoes(Random(number), 400)) for number in range(1500)])
+def encoded(spark, pieces):
+    return lambda rows: with_subwords(documents(spark, rows), pieces)
+
+
+@pytest.fixture(scope="module")
+def echo_docs(encoded):
+    return keep(encoded([(number, echoes(Random(number), 400)) for number in range(1500)]))
 
 
 @pytest.fixture(scope="module")
@@ -71,29 +77,29 @@ def test_probabilities_add_up_to_one_and_ignore_later_tokens(network):
     assert after_third(9, 2, 3, 4, 5, 6) != pytest.approx(after_third(1, 2, 3, 4, 5, 6))
 
 
-def test_averaged_replicas_learn_what_only_attention_can_see(spark, echo_model):
+def test_averaged_replicas_learn_what_only_attention_can_see(encoded, echo_model):
     chance = Random(-1)
     broken = " ".join("{} and {} then".format(*chance.sample(ANIMALS, 2)) for _ in range(50))
-    scored = echo_model.score(documents(spark, [(1, echoes(chance, 50)), (2, broken)]))
+    scored = echo_model.score(encoded([(1, echoes(chance, 50)), (2, broken)]))
     echoing, not_echoing = (row.lm_log10 for row in scored.orderBy("doc_id").collect())
     # A model that sees only the last word must guess both animals of each pair.
     assert not_echoing < 50 * 2 * math.log10(1 / 8) < 50 * 1.5 * math.log10(1 / 8) < echoing
 
 
-def test_overlapping_windows_score_each_token_once(spark, echo_model, pieces):
+def test_overlapping_windows_score_each_token_once(encoded, echo_model, pieces):
     def token_by_token(text):
         tokens = echo_model.tokens[[*pieces.encode_batch(pa.array([text]))[0], len(pieces)]]
-        inputs, total = np.array([0, *tokens, *[0] * 32]), 0
+        inputs, total = np.array([0, *tokens, *[0] * 16]), 0
         for place, token in enumerate(tokens):
-            start = max(place - 8, 0) // 24 * 24
-            window = inputs[None, start : start + 32]
+            start = max(place - 4, 0) // 12 * 12
+            window = inputs[None, start : start + 16]
             total += echo_model.network.log_probabilities(window, np.array([place - start]), tokens[[place]])[0]
             total += echo_model.log_shares[token]
         return len(tokens), pytest.approx(total / math.log(10), rel=1e-4)
 
     words = (echoes(Random(0), 30) + " unseen").split()
-    texts = [" ".join(words[len(words) - count :]) for count in (0, 1, 30, 31, 32, 55, 56, 121)]
-    for row in echo_model.score(documents(spark, enumerate(texts))).collect():
+    texts = [" ".join(words[len(words) - count :]) for count in (0, 1, *range(9, 26), 121)]
+    for row in echo_model.score(encoded(enumerate(texts))).collect():
         assert (row.n_subwords, row.lm_log10) == token_by_token(row.text)
 
 
@@ -123,13 +129,14 @@ def test_unigram_scores_of_odd_rows_whichever_words_are_joined(odd_docs, odd_res
 
 
 def test_attention_scores_of_odd_rows(odd_docs, odd_results, pieces):
-    rows = odd_results(LanguageModel.fit(odd_docs, pieces, phases=2).score(odd_docs))
+    stored = keep(with_subwords(odd_docs, pieces))
+    rows = odd_results(LanguageModel.fit(stored, pieces, phases=2).score(stored))
     by_words = {tuple(spaced_words(row.text)): row.lm_log10 for row in rows}
     assert all(row.lm_log10 == pytest.approx(by_words[tuple(spaced_words(row.text))], rel=1e-5) for row in rows)
     assert all(-math.inf < score < 0 for score in by_words.values())
 
 
-def test_without_texts_all_pieces_are_equally_likely(spark, empty_corpus, pieces):
+def test_without_texts_all_pieces_are_equally_likely(spark, empty_corpus, encoded, pieces):
     assert language_model_scores(spark, empty_corpus).collect() == []
-    row = LanguageModel.fit(documents(spark, []), pieces, phases=1).score(documents(spark, [(1, "the cat")])).first()
+    row = LanguageModel.fit(encoded([]), pieces, phases=1).score(encoded([(1, "the cat")])).first()
     assert row.lm_log10 == pytest.approx(-row.n_subwords * math.log10(len(pieces) + 1), rel=1e-5)

@@ -11,7 +11,7 @@ from shelfcast.plans.workbooks.quarantine import RowCounts, refresh_sales_tolera
 from shelfcast.plans.workbooks.refresh import RefreshFailed, refresh_sales, refresh_sales_in_stages
 from shelfcast.schemas import SALE
 from shelfcast.sinks.catalog import Database, Table
-from shelfcast.sinks.snapshots import Snapshots
+from shelfcast.sinks.csv_export import CsvExport
 from tests.support.faults import Crash, crash_in
 from tests.support.landing import workbook_files
 from tests.support.rows import assert_same_rows, local_path, rows_of
@@ -88,7 +88,7 @@ def test_a_restart_goes_on_from_the_staged_export_without_the_workbooks(spark, d
 
 def test_a_restart_stages_again_if_the_export_was_not_finished(spark, database):
     refresh_sales_in_stages(workbook_files(spark, FOLDER), database, "run 1")
-    with crash_in(Snapshots, "commit"), pytest.raises(Crash):
+    with crash_in(CsvExport, "publish"), pytest.raises(Crash):
         refresh_sales_in_stages(workbook_files(spark, {"b.xlsx": FOLDER["b.xlsx"]}), database, "run 2")
     refresh_sales_in_stages(workbook_files(spark, {"c.xlsx": FOLDER["C.XLSX"]}), database, "run 2")
     assert rows_of(database.scan("sales")) == [OTHER_SALE]

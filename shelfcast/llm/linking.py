@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.ragged import Ragged, scramble
-from shelfcast.llm.rows import row_key, spare_name
+from shelfcast.llm.rows import row_key, spare_name, with_text, without_keys
 from shelfcast.llm.steps import Steps, keep
 from shelfcast.llm.texts import record_array, sliced_udf, text_column
 from shelfcast.operators.components import connected_components
@@ -88,7 +88,7 @@ class SetMeasure(ABC):
         with Steps() as steps:
             summaries = steps.store(texts.select("row", summary).select("row", "summary.*"))
             distinct, copies = _distinct_sets(steps, summaries)
-            suspects = lookup_join(texts, steps.store(_screen(distinct)), ["row"]).dropDuplicates(["node"])
+            suspects = with_text(steps.store(_screen(distinct)), texts)
             entry = sliced_udf(self._enter, _ENTRY)(F.col("text")).alias("entry")
             entries = suspects.select("node", "row.doc_id", "text", entry).select("node", "doc_id", "text", "entry.*")
             members = _form_blocks(steps, steps.store(entries))
@@ -107,8 +107,7 @@ class SetMeasure(ABC):
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The documents, unchanged, that are first in their class. Of rows equal in id and text, one stays."""
-        dropped = self.classes(docs).filter(~F.col("kept")).select("doc_id")
-        kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+        kept = without_keys(docs, F.col("doc_id"), self.classes(docs).filter(~F.col("kept")).select("doc_id"))
         # Removing repeated rows takes a shuffle of all texts, which unique ids make needless.
         if docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty():
             return kept

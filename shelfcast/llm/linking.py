@@ -7,10 +7,10 @@ shares at least with any similar text. From there:
 2. A set with too many values that no other set has can have no match. Most sets end here.
 3. The rest are entered in the lists of their rarest values only, as many as it takes for two similar sets
    to meet in one (Chaudhuri, Ganti and Kaushik, 2006). Boilerplate is common, so it seldom gets a list.
-4. Sets that follow the same earlier set form blocks of bounded size. A task compares two blocks, skips pairs
-   that are connected already, and returns at most one link per set.
-5. Each block first meets only the first block of each of its lists, which connects a family of any size in
-   linear work. Then the blocks meet that still hold members of one list in different classes.
+4. Sets that follow the same earlier set form blocks of bounded size. When a block meets itself or another, a
+   task compares the sets that share a list and are not connected yet, and returns at most one link per set.
+5. Each block first meets itself and the first block of each of its lists, which connects a family of any size
+   in linear work. Then the blocks meet that still hold members of one list in different classes.
 
 No pairs of documents are ever shuffled, no list is cut short, and no link is made without exact counts.
 """
@@ -130,30 +130,54 @@ class SetMeasure(ABC):
     def _compare(self, members: DataFrame, meetings: DataFrame) -> DataFrame:
         """Links between the components that each meeting of two blocks shows to be connected."""
         seats = meetings.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
-        seated = members.join(seats, "block").select("first", "second", "component", "lists", "text")
+        seated = members.join(seats, "block").select("first", "second", "block", "component", "lists", "text")
         # A fixed number of tasks: going by the small input, Spark would merge them.
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         grouped = seated.repartition(tasks, "first", "second").groupBy("first", "second")
         return grouped.applyInArrow(lambda meeting: self._link(meeting), "node long, component long")
 
     def _link(self, meeting: pa.Table) -> pa.Table:
-        sets, lists = self.sets(meeting["text"].combine_chunks()), Ragged.from_lists(meeting["lists"].combine_chunks())
-        lists = lists.like(np.unique(lists.values, return_inverse=True)[1])
-        listed = Ragged.from_lengths(lists.rows[np.argsort(lists.values)], np.bincount(lists.values))
+        meeting, probes = _seat(meeting)
         before = meeting["component"].to_numpy()
         after = before.copy()
-        for member in range(len(after) - 1):
-            apart = member + np.flatnonzero(after[member:] != after[member])
-            if not len(apart):
-                break
-            overlaps = np.bincount(listed.take(lists[member]).values, minlength=len(after))
-            candidates = self.promising(sets, member, apart[overlaps[apart] > 0])
-            own, others = sets[member], sets.take(candidates)
-            shared = others.like(own.take(np.searchsorted(own, others.values), mode="clip") == others.values).sums()
-            linked = after[[member, *candidates[shared >= self.least_overlap(len(own) + others.lengths - shared)]]]
-            after[np.isin(after, linked)] = linked.min()
+        if probes:
+            sets, lists = self.sets(meeting["text"].combine_chunks()), _numbered_lists(meeting)
+            listed = Ragged.from_lengths(lists.rows[np.argsort(lists.values)], np.bincount(lists.values))
+        for member, first_partner in probes:
+            apart = first_partner + np.flatnonzero(after[first_partner:] != after[member])
+            if len(apart):
+                overlaps = np.bincount(listed.take(lists[member]).values, minlength=len(after))
+                linked = after[[member, *self._similar(sets, member, apart[overlaps[apart] > 0])]]
+                after[np.isin(after, linked)] = linked.min()
         return pa.table({"node": before[after != before], "component": after[after != before]})
 
+    def _similar(self, sets: Ragged, member: int, candidates: np.ndarray) -> np.ndarray:
+        candidates = self.promising(sets, member, candidates)
+        own, others = sets[member], sets.take(candidates)
+        shared = others.like(own.take(np.searchsorted(own, others.values), mode="clip") == others.values).sums()
+        return candidates[shared >= self.least_overlap(len(own) + others.lengths - shared)]
+
+
+def _numbered_lists(meeting: pa.Table) -> Ragged:
+    lists = Ragged.from_lists(meeting["lists"].combine_chunks())
+    return lists.like(np.unique(lists.values, return_inverse=True)[1])
+
+
+def _seat(meeting: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
+    """The members that matter, and pairs of a member and the row from which on it has partners.
+
+    Within one block those are all later rows. Of two blocks, only members with a list in the other one
+    matter, and the side that has fewer of them comes first and probes the other.
+    """
+    if meeting["first"][0] == meeting["second"][0]:
+        return meeting, [(member, member + 1) for member in range(len(meeting) - 1)]
+    lists, in_first = _numbered_lists(meeting), meeting["block"].to_numpy() == meeting["first"][0].as_py()
+    of_first = np.bincount(lists.values, in_first[lists.rows])
+    in_both = (of_first > 0) & (of_first < np.bincount(lists.values))
+    matters = lists.like(in_both[lists.values]).sums() > 0
+    fewer, more = sorted((np.flatnonzero(matters & side) for side in (in_first, ~in_first)), key=len)
+    return meeting.take(np.concatenate([fewer, more])), [(member, len(fewer)) for member in range(len(fewer))]
+
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = lookup_join(rows, components.toDF("doc_id", "component"), ["doc_id"], "left")
@@ -212,34 +236,35 @@ def _form_blocks(steps: Steps, entries: DataFrame) -> DataFrame:
 
 
 def _first_meetings(steps: Steps, members: DataFrame) -> DataFrame:
-    """Each block with the first block of each of its lists, which may be itself."""
+    """Each block with itself and with the first block of each of its lists."""
     postings = steps.store(members.select(F.explode("lists").alias("list"), "block").distinct())
     lists = postings.groupBy("list").agg(F.min("block").alias("first"), F.count("*").alias("blocks"))
-    paired = lookup_join(postings, steps.store(lists.filter(F.col("blocks") > 1).drop("blocks")), ["list"], "left")
-    return paired.select(F.coalesce("first", "block").alias("first"), F.col("block").alias("second")).distinct()
+    paired = lookup_join(postings, steps.store(lists.filter(F.col("blocks") > 1).drop("blocks")), ["list"])
+    return paired.select("first", F.col("block").alias("second")).union(members.select("block", "block")).distinct()
 
 
 def _other_meetings(steps: Steps, members: DataFrame) -> DataFrame:
     """The pairs of blocks that hold members of one list in different components.
 
-    One of two such members is outside the component that fills most of the list's blocks, so only those probe it.
+    A block is in a list once, with the component of its members there, or null if they have several. One block
+    of such a pair is not wholly in the list's most frequent component, so only those probe the list.
     """
-    postings = steps.store(members.select(F.explode("lists").alias("list"), "block", "component").distinct())
+    sole = F.when(F.min("component") == F.max("component"), F.min("component")).alias("component")
+    postings = steps.store(members.withColumn("list", F.explode("lists")).groupBy("list", "block").agg(sole))
     lists = (
         postings.groupBy("list", "component")
-        .agg(F.count("*").alias("blocks"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .agg(F.count("*").alias("blocks"), F.count("component").alias("whole"))
         .groupBy("list")
-        .agg(
-            F.max(F.struct("blocks", "component"))["component"].alias("major"),
-            ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("divided"),
-        )
+        .agg(F.max(F.struct("whole", "component")).alias("major"), F.sum("blocks").alias("blocks"))
+        .filter("blocks > greatest(major.whole, 1)")
+        .select("list", F.col("major.component").alias("major"))
     )
-    divided = lookup_join(postings, steps.store(lists.filter("divided").drop("divided")), ["list"])
-    probes = divided.filter(F.col("component") != F.col("major")).select("list", "block", "component")
+    divided = lookup_join(postings, steps.store(lists), ["list"])
+    probes = divided.filter("(component = major) IS NOT TRUE").select("list", "block", "component")
     others = divided.select("list", F.col("block").alias("other_block"), F.col("component").alias("other_component"))
     return (
         many_to_many_join(probes, others, "list")
-        .filter("block != other_block AND component != other_component")
+        .filter("block != other_block AND (component = other_component) IS NOT TRUE")
         .select(F.least("block", "other_block").alias("first"), F.greatest("block", "other_block").alias("second"))
         .distinct()
     )

@@ -63,7 +63,7 @@ def test_no_link_is_lost_across_blocks(spark, as_if_large, measure, plain_set):
         assert_same_rows(measure.classes(documents(spark, families().items())), expected)
 
 
-def test_a_large_family_takes_one_meeting_per_block(spark):
+def test_a_block_of_a_large_family_meets_only_itself_and_the_first(spark):
     docs = documents(spark, [(number, f"{prose(0, 100)} {number}") for number in range(3000)])
     meetings, compare = [], BottomKMinHash._compare
 
@@ -73,7 +73,7 @@ def test_a_large_family_takes_one_meeting_per_block(spark):
 
     measure = type("Counting", (BottomKMinHash,), {"_compare": counting})()
     assert_same_rows(measure.classes(docs).groupBy("component_id").count(), [(0, 3000)])
-    assert meetings == [12]
+    assert meetings == [12 + 11]
 
 
 def test_the_estimate_passes_pairs_at_the_threshold_and_stops_distant_ones():

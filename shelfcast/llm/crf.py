@@ -6,8 +6,8 @@ neighbours. Sequences are processed side by side: first all their first tokens,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
@@ -29,7 +29,7 @@ class Sequences:
         longest_first = np.argsort(-tokens.lengths, kind="stable")
         running = len(tokens) - np.cumsum(np.bincount(tokens.lengths))[:-1]
         sequences = longest_first[ranges(0, running)]
-        self.steps = [slice(*pair) for pair in pairwise([0, *np.cumsum(running).tolist()])]
+        self._bounds = [0, *np.cumsum(running).tolist()]
         self.order = tokens.offsets[sequences] + np.repeat(np.arange(len(running)), running)
         self._padded = np.full(len(tokens.values) + REACH * (len(tokens) + 1), len(features))
         self._padded[np.arange(len(tokens.values)) + REACH * (tokens.rows + 1)] = tokens.values
@@ -39,9 +39,12 @@ class Sequences:
         """For each token, the row of ``features`` that is ``slot - REACH`` positions away."""
         return self._padded[slot:][self._leftmost]
 
-    def links(self) -> list[tuple[slice, slice]]:
-        """For each position but the first, its tokens after those that directly precede them."""
-        return [(slice(before.start, before.start + at.stop - at.start), at) for before, at in pairwise(self.steps)]
+    def links(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each position but the first: the tokens that directly precede its tokens, and those themselves."""
+        positions = range(1, len(self._bounds) - 1)
+        for position in reversed(positions) if backwards else positions:
+            before, start, stop = self._bounds[position - 1 : position + 2]
+            yield slice(before, before + stop - start), slice(start, stop)
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class ChainCrf:
         for before, at in sequences.links():
             forward[at] *= forward[before] @ moves
             forward[at] /= forward[at].sum(axis=1, keepdims=True)
-        for before, at in reversed(sequences.links()):
+        for before, at in sequences.links(backwards=True):
             onward = odds[at] * backward[at]
             onward /= (forward[before] @ moves * onward).sum(axis=1, keepdims=True)
             backward[before] = onward @ moves.T
@@ -89,13 +92,12 @@ class ChainCrf:
     def decode(self, sequences: Sequences) -> np.ndarray:
         """The best tags of every sequence, by Viterbi, in the order of the tokens. Ties go to the lower tag."""
         best, transitions = self._token_scores(sequences).T.copy(), self.weights["transitions"]
-        links = sequences.links()
-        for before, at in links:
+        for before, at in sequences.links():
             # Only differences matter, and small numbers stay exact along a long sequence.
             relative = best[:, before] - best[0, before]
             best[:, at] += (relative[:, None] + transitions[:, :, None]).max(axis=0)
         tags = best.argmax(axis=0)
-        for before, at in reversed(links):
+        for before, at in sequences.links(backwards=True):
             tags[before] = (best[:, before] + transitions[:, tags[at]]).argmax(axis=0)
         in_order = np.empty_like(tags)
         in_order[sequences.order] = tags

@@ -18,6 +18,7 @@ from shelfcast.llm.texts import flags, record_array, sliced_udf, text_column
 from shelfcast.operators.sizing import spread
 
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 
 # A text is read in consecutive segments of this many bytes, many segments side by side.
 _SEGMENT_BYTES = 128
@@ -48,7 +49,7 @@ def _excerpts(docs: DataFrame, column: str, max_examples: int) -> pa.Table:
         .filter(draw < F.col("share"))
         .select("lang", F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
         .distinct()
-        .filter(F.col("text").rlike(r"\p{L}"))
+        .filter(F.col("text").rlike(_LETTER))
         .orderBy(F.xxhash64("text"), "lang")
         .limit(max_examples)
         .toArrow()
@@ -104,7 +105,12 @@ class LanguageIdentifier:
         return with_fields(spread(docs), sliced_udf(self._guesses, _GUESS)(text_column()))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The documents, unchanged, in which one language has a probability of at least ``min_score``."""
+        """The documents, unchanged, in which one language has a probability of at least ``min_score``.
+
+        If no language was learned, there is nothing to judge by, and all texts with a letter stay.
+        """
+        if not self.languages:
+            return docs.filter(text_column().rlike(_LETTER))
         name = spare_name()
         guess = F.col(name)
         judged = spread(docs).withColumn(name, sliced_udf(self._guesses, _GUESS)(text_column()))
@@ -122,7 +128,7 @@ class LanguageIdentifier:
         return np.minimum(totals / np.maximum(texts.lengths, 1)[:, None], 1)
 
     def _guesses(self, texts: pa.Array) -> pa.Array:
-        pooled = self._pooled(Ragged.from_bytes(texts)) * flags(pc.match_substring_regex(texts, r"\pL"))[:, None]
+        pooled = self._pooled(Ragged.from_bytes(texts)) * flags(pc.match_substring_regex(texts, _LETTER))[:, None]
         choices = np.column_stack([np.zeros(len(texts)), pooled])
         offsets = pa.array(np.arange(len(texts) + 1) * len(self.languages), pa.int32())
         keys = pa.array(self.languages * len(texts), pa.string())

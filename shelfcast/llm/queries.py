@@ -17,6 +17,7 @@ from shelfcast.llm.personal_examples import starter_examples
 from shelfcast.llm.pieces import PieceModel
 from shelfcast.llm.quality import QualityClassifier
 from shelfcast.llm.rows import row_key
+from shelfcast.llm.spot_signatures import SpotSignatures
 from shelfcast.llm.steps import keep
 from shelfcast.llm.tables import in_fold, read_corpus_table
 from shelfcast.llm.toxicity import ToxicityClassifier
@@ -102,6 +103,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return BottomKMinHash().classes(_documents(spark, data_dir)).withColumnRenamed("set_size", "n_shingles")
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of documents with matching spot signatures that each is in, and whether it is the one to keep."""
+    return SpotSignatures().classes(_documents(spark, data_dir)).withColumnRenamed("set_size", "n_signatures")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it comes from."""
     marked = with_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))

@@ -4,6 +4,6 @@ from tests.support.rows import rows_of
 
 
 def test_a_report_is_written_as_parquet(spark, tmp_path):
-    folder, output = write_corpus(tmp_path, documents=[(7, "the")]), str(tmp_path / "out")
-    main(["piece_encodings", "--input", folder, "--output", output])
-    assert rows_of(spark.read.parquet(output).drop("token_ids")) == [(7, 1, True)]
+    folder, output = write_corpus(tmp_path, documents=[(7, "the end"), (9, "The End.")]), str(tmp_path / "out")
+    main(["fingerprint_classes", "--input", folder, "--output", output])
+    assert sorted(rows_of(spark.read.parquet(output))) == [(7, 2, 7, True), (9, 2, 7, False)]

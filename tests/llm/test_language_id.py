@@ -61,7 +61,9 @@ def test_odd_rows(odd_docs, odd_results):
         assert (row.lang_pred, row.lang_score) == (("only", pytest.approx(1)) if has_letter else ("und", 0))
 
 
-def test_without_examples_every_text_is_undetermined(spark, empty_corpus):
+def test_without_examples_every_text_is_undetermined_but_none_with_a_letter_is_dropped(spark, empty_corpus):
     assert document_languages(spark, empty_corpus).collect() == []
-    unlabelled = table(spark, "documents", [(1, "words")])
-    assert LanguageIdentifier.fit(unlabelled).identify(unlabelled).first().lang_pred == "und"
+    unlabelled = table(spark, "documents", [(1, "words"), (2, "42")])
+    untrained = LanguageIdentifier.fit(unlabelled)
+    assert {row.lang_pred for row in untrained.identify(unlabelled).collect()} == {"und"}
+    assert [row.doc_id for row in untrained.keep_identified(unlabelled).collect()] == [1]

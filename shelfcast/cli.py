@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from shelfcast.functions.text import Regex
 from shelfcast.jobs import Job, all_jobs
 from shelfcast.plans.hourly import FEEDS, published_objects, refresh_all
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS
@@ -104,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="refresh sales, shows and episodes; exits with 1 if a job failed")
     refresh.add_argument("--feed", action="append", choices=FEEDS, help="refresh only this; may be repeated")
     refresh.add_argument("--keyword", action="append", help="a spelling of the watched keyword; may be repeated")
+    refresh.add_argument("--pattern", action="append", dest="keyword", type=Regex, help="one as a regular expression")
     refresh.add_argument("--loose-files", action="store_true", help="read folders of files even where tables exist")
     refresh.add_argument("--run-id", help="a retry with the same id goes on from the staged sales")
 

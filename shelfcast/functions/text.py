@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+class Regex(str):
+    """A spelling that is a Java regular expression, not literal text."""
+
+
 def sql_string(text: str) -> str:
     """``text`` as a Spark SQL string literal, safe from ``${...}`` substitution."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
@@ -18,14 +22,20 @@ def sql_name(*parts: str) -> str:
 
 
 def mentions_sql(column: str, spellings: Sequence[str]) -> str:
-    """SQL condition: ``column`` contains one of the literal ``spellings``, in any case.
+    """SQL condition: ``column`` contains one of the ``spellings``, literal or :class:`Regex`, in any case.
 
     Case is folded for all of Unicode, which the ``(?i)`` flag of a Java pattern does not do.
     Accents and Unicode form still matter.
     """
     if isinstance(spellings, str) or not spellings or not all(spellings):
         raise ValueError("a keyword is a list of one or more non-empty spellings")
-    return " OR ".join(f"contains(lower({sql_name(column)}), lower({sql_string(text)}))" for text in spellings)
+
+    def condition(text: str) -> str:
+        if isinstance(text, Regex):
+            return f"{sql_name(column)} RLIKE {sql_string(f'(?iu){text}')}"
+        return f"contains(lower({sql_name(column)}), lower({sql_string(text)}))"
+
+    return " OR ".join(map(condition, spellings))
 
 
 def mentions(column: str, spellings: Sequence[str]) -> Column:

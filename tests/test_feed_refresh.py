@@ -1,5 +1,6 @@
 from datetime import timedelta
 
+from shelfcast.functions.text import Regex
 from shelfcast.plans.podcasts.catalogue import episodes_upsert
 from shelfcast.plans.podcasts.extracts import extract_episodes_leniently
 from shelfcast.plans.podcasts.refresh import refresh_episodes, refresh_shows
@@ -46,9 +47,10 @@ def test_each_term_is_replaced_only_by_a_newer_successful_run(spark, database):
     }
 
 
-def test_the_mention_view_searches_descriptions_for_the_given_keyword(spark, database):
+@pytest.mark.parametrize("spellings", [["café", "cafe"], [Regex(r"\bcaf(é$|e)")]])
+def test_the_mention_view_searches_descriptions_for_the_given_keyword(spark, database, spellings):
     items = episode(1, description="com CAFÉ"), episode(2, name="Café", description=""), episode(3, description="cafes")
-    refresh_episodes(pages(spark, listing_body(*items)), database, ["café", "cafe"])
+    refresh_episodes(pages(spark, listing_body(*items)), database, spellings)
     assert_same_rows(database.scan("episode_mentions").select("id"), [("e1",), ("e3",)])
 
 

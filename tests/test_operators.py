@@ -163,6 +163,12 @@ def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(spark):
     assert all(means[cluster] == point and distance == 0 for point, cluster, distance in rows_of(assigned))
 
 
+def test_kmeans_fails_rather_than_return_unsettled_clusters(spark):
+    points = spark.range(4).selectExpr("array(double(id)) AS point")
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans(points, "point", 2, max_passes=1)
+
+
 def test_union_aligns_columns_by_name_and_keeps_duplicates(spark):
     one, other = spark.sql("SELECT 1 AS a, 'x' AS b"), spark.sql("SELECT 'y' AS b, true AS c")
     assert_same_rows(union_by_name([one, other, one]), [(1, "x", None), (None, "y", True), (1, "x", None)])

@@ -1,5 +1,7 @@
 from datetime import timedelta
 
+import pytest
+
 from shelfcast.functions.text import Regex
 from shelfcast.plans.podcasts.catalogue import episodes_upsert
 from shelfcast.plans.podcasts.extracts import extract_episodes_leniently

@@ -17,8 +17,9 @@ from shelfcast.llm.steps import Steps, keep
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.sizing import spread
 
-# A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, ASCII digits and characters beyond ASCII. Java tests a named class by one
+# lookup, but a list of ranges one range at a time.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _SHINGLE_WORDS = 5
 
 

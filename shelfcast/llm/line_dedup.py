@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shelfcast.llm.ragged import Ragged, bounded_runs, ranges, scramble
-from shelfcast.llm.rows import attach, row_key, spare_name
+from shelfcast.llm.rows import attach, having_keys, row_key, spare_name, with_text
 from shelfcast.llm.steps import Steps, keep
 from shelfcast.llm.texts import sliced_udf, slices, text_column
 from shelfcast.operators.joins import lookup_join
@@ -104,11 +104,12 @@ def _suspects(steps: Steps, distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct ``line`` that shares a segment with another, with a ``place`` that is smaller for earlier lines."""
     segments = distinct.select("row", "number", F.explode("segments").alias("segment"))
     shared = steps.store(segments.groupBy("segment").count().filter(F.col("count") > 1).select("segment"))
-    wanted = lookup_join(segments, shared, ["segment"], "left_semi")
+    wanted = having_keys(segments, shared)
     wanted = steps.store(wanted.groupBy("row").agg(F.collect_set("number").alias("numbers")))
     picked = F.transform("numbers", lambda each: F.struct(each.alias("number"), F.col("lines")[each].alias("line")))
-    split = lookup_join(texts, wanted, ["row"]).select("row", "numbers", F.split("text", "\n").alias("lines"))
-    ordered = split.select("row", F.inline(picked)).distinct().orderBy("row.doc_id", "row.text_hash", "number")
+    split = with_text(wanted, texts).select("row", "numbers", F.split("text", "\n").alias("lines"))
+    lines = steps.store(split.select("row", F.inline(picked)))
+    ordered = lines.orderBy("row.doc_id", "row.text_hash", "number")
     return steps.store(ordered.withColumn("place", F.monotonically_increasing_id()))
 
 

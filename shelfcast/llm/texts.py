@@ -40,11 +40,11 @@ def sliced_udf(function: Callable[..., pa.Array | list], returns: str) -> Callab
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def typed(values: pa.Array | list) -> pa.Array:
-        return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.chunked_array([typed(function(*part)) for part in slices(*columns)], arrow_type).combine_chunks()
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(*batch) if isinstance(batch, tuple) else slices(batch):
+                values = function(*part)
+                yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     # Otherwise the optimiser copies the call into every filter on its result, and so runs it twice.
     return F.arrow_udf(apply, spark_type).asNondeterministic()

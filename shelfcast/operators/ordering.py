@@ -35,19 +35,21 @@ class Sequences:
 
     A plain window sorts a key's rows in one task. Here a hot key spans many slices: windows run
     within a slice, and what must pass from slice to slice is worked out from one summary row each.
-    Only the first and the last key of a slice can reach into another, so at most two summaries per
-    slice are broadcast. Keys are not null, and ``order`` is unique within a key.
+    Only the first and the last key of a slice, its ``border_keys``, can reach into another, so at most two
+    summaries per slice are made and broadcast. Keys are not null, and ``order`` is unique within a key.
     """
 
     sliced: DataFrame
+    border_keys: DataFrame
     keys: tuple[str, ...]
     order: str
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Sequences:
         """Slice ``rows``. They are written once, because range boundaries differ from job to job."""
-        sliced = rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced), tuple(keys), order)
+        sliced = materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
+        ends = sliced.groupBy("_slice").agg(F.array(F.min(F.struct(*keys)), F.max(F.struct(*keys))).alias("ends"))
+        return cls(sliced, ends.select(F.inline("ends")), tuple(keys), order)
 
     @property
     def rows(self) -> DataFrame:
@@ -90,7 +92,8 @@ class Sequences:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
     def _summaries(self, *aggregates: Column) -> DataFrame:
-        return self.sliced.groupBy(*self.keys, "_slice").agg(*aggregates)
+        at_borders = self.sliced.join(F.broadcast(self.border_keys), list(self.keys), "left_semi")
+        return at_borders.groupBy(*self.keys, "_slice").agg(*aggregates)
 
     def _attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(summaries), [*self.keys, "_slice"], "left")

@@ -1,4 +1,4 @@
-"""The command line: ``python -m shelfcast {refresh,run,locate}``."""
+"""The command line: ``python -m shelfcast {refresh,load,run,locate}``."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from shelfcast.functions.text import Regex
 from shelfcast.jobs import Job, all_jobs
 from shelfcast.plans.hourly import FEEDS, published_objects, refresh_all
 from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS
+from shelfcast.plans.staged import FEED_SCHEMAS, load_staged_folders
 from shelfcast.session import build_session
 from shelfcast.sinks.catalog import Database
 from shelfcast.sources.folders import read_folder
@@ -71,6 +72,15 @@ def _refresh(options: argparse.Namespace) -> int:
     return int(any(outcome.problem for outcome in outcomes))
 
 
+def _load(options: argparse.Namespace) -> int:
+    folders = {feed: uri for feed in FEED_SCHEMAS if (uri := getattr(options, feed))}
+    if not folders:
+        raise SystemExit(f"name the folder of at least one feed: {', '.join(f'--{feed}' for feed in FEED_SCHEMAS)}")
+    report = load_staged_folders(folders, _database(options), options.share_out)
+    report.groupBy("feed", "status").count().withColumnRenamed("count", "n_files").orderBy("feed", "status").show()
+    return 0
+
+
 def _run(options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     settings, publishes = _chosen_settings(job, options.set), "database" in inspect.signature(job).parameters
@@ -109,6 +119,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--loose-files", action="store_true", help="read folders of files even where tables exist")
     refresh.add_argument("--run-id", help="a retry with the same id goes on from the staged sales")
 
+    load = commands.add_parser("load", help="load folders of CSV files into typed tables and report on every file")
+    for feed in FEED_SCHEMAS:
+        load.add_argument(f"--{feed}", metavar="FOLDER", help=f"the folder of staged {feed}")
+    load.add_argument("--share-out", action="store_true", help="deal the records of huge files among all tasks")
+
     layout = {"epilog": _job_listing(), "formatter_class": argparse.RawDescriptionHelpFormatter}
     run = commands.add_parser("run", help="run one job and show its first rows; --output keeps its tables", **layout)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of those listed below")
@@ -117,13 +132,13 @@ def _parser() -> argparse.ArgumentParser:
     locate = commands.add_parser("locate", help="list the folders with the current files of a database")
     locate.add_argument("--superseded", action="store_true", help="list those that are no longer in use instead")
 
-    for command, action in ((refresh, _refresh), (run, _run), (locate, _locate)):
+    for command, action in ((refresh, _refresh), (load, _load), (run, _run), (locate, _locate)):
         command.set_defaults(action=action)
         command.add_argument("--output", required=command is not run, help="the folder that holds the databases")
         command.add_argument("--prefix", default="", help="put before database names, to keep environments apart")
     for command in (refresh, run):
         command.add_argument("--input", required=True, help="the landing area")
-    for command in (run, locate):
+    for command in (load, run, locate):
         command.add_argument("--database", default="reports", help="the database under --output (default: reports)")
     return parser
 

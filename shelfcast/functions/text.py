@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class Regex(str):
-    """A spelling that is a Java regular expression, not literal text."""
+    """A spelling that is a Java regular expression. It meets the lower-cased text, so write ``á``, not ``Á``."""
 
 
 def sql_string(text: str) -> str:
@@ -32,7 +32,7 @@ def mentions_sql(column: str, spellings: Sequence[str]) -> str:
 
     def condition(text: str) -> str:
         if isinstance(text, Regex):
-            return f"{sql_name(column)} RLIKE {sql_string(f'(?iu){text}')}"
+            return f"lower({sql_name(column)}) RLIKE {sql_string(f'(?i){text}')}"
         return f"contains(lower({sql_name(column)}), lower({sql_string(text)}))"
 
     return " OR ".join(map(condition, spellings))

@@ -44,7 +44,7 @@ class JobOutcome:
         """
         if self.error:
             return str(self.error).strip().partition("\n")[0] or repr(self.error)
-        if self.targets and 0 < self.targets.tried == self.targets.failed:
+        if self.targets and self.targets.tried and not self.targets.succeeded:
             return f"the latest run of every target failed; see {self.job}_failures"
         return None
 

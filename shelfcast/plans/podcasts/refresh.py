@@ -17,7 +17,7 @@ from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.relational import union_by_name, with_group_values
 from shelfcast.operators.sizing import spread
 from shelfcast.plans.podcasts.extracts import checked_items
-from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, ensure_mentions_view
+from shelfcast.plans.podcasts.mentions import KEYWORD_SPELLINGS, MENTIONS_VIEW, ensure_mentions_view
 from shelfcast.schemas import TEXT, TIMESTAMP, record
 from shelfcast.session import run_together
 from shelfcast.sinks.catalog import Database, Table
@@ -34,6 +34,22 @@ class TargetCounts(NamedTuple):
     tried: int
     failed: int
 
+    @property
+    def succeeded(self) -> bool:
+        """Whether the latest run of any target worked. If none did, the API is down or the token has expired."""
+        return self.failed < self.tried
+
+
+class FeedRun(NamedTuple):
+    """How a call of a refresh ended, and the rows that the table, its export and any mention view then held."""
+
+    n_targets: int
+    failed_targets: int
+    succeeded: bool
+    n_rows: int
+    export_rows: int
+    n_mentions: int | None
+
 
 def _typed_items(responses: DataFrame, feed: Feed) -> DataFrame:
     return checked_items(responses, feed, strict=False).select(feed.target, "run_at", *feed.schema.names, "refusal")
@@ -69,7 +85,10 @@ def _open_targets(items: DataFrame, table: Table, target: str) -> DataFrame:
 
 
 def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: Table) -> TargetCounts:
-    """Bodies are parsed once, where they are read. Choosing among the runs shuffles only their outcomes."""
+    """Bodies are parsed once, where they are read. Choosing among the runs shuffles only their outcomes.
+
+    If no run succeeded, as in an outage, the published table and export are not written again.
+    """
     target = feed.target
     with (
         materialized(_typed_items(spread(responses, "response_id"), feed)) as items,
@@ -82,6 +101,8 @@ def _refresh_feed(responses: DataFrame, feed: Feed, database: Database, table: T
 
         def load() -> None:
             winners = targets.filter(_not_outdated("success_at")).select(target, F.col("success_at").alias("run_at"))
+            if table.has_files and winners.isEmpty():
+                return
             rows = lookup_join(items, winners, [target, "run_at"], "left_semi").drop("refusal")
             if table.has_files:
                 rows = rows.unionByName(lookup_join(table.scan(), winners, [target], "left_anti"))
@@ -110,6 +131,17 @@ def refresh_episodes(
     return _refresh_feed(responses, EPISODES, database, table)
 
 
+def refresh_and_read_back(
+    responses: DataFrame, feed: Feed, database: Database, spellings: Sequence[str] = KEYWORD_SPELLINGS
+) -> FeedRun:
+    """Refresh either feed and count what its readers now see. A call without responses has not succeeded."""
+    has_view = feed == EPISODES
+    targets = refresh_episodes(responses, database, spellings) if has_view else refresh_shows(responses, database)
+    table, export = database.scan(feed.name), database.scan_export(feed.name)
+    n_mentions = database.scan(MENTIONS_VIEW).count() if has_view else None
+    return FeedRun(*targets, targets.succeeded, table.count(), export.count(), n_mentions)
+
+
 def staleness(runs: DataFrame) -> DataFrame:
     """From ``(feed, target, run_at, failed)`` per run: each target's failures, in all and since its last success."""
     failed = F.col("failed")

@@ -1,23 +1,44 @@
 """Loading staged CSV files into typed tables, each file whole or not at all."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.json_values import constant
 from shelfcast.functions.values import first_fault, parse_value
+from shelfcast.operators.checks import fail_on
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.relational import with_columns_once
+from shelfcast.operators.relational import union_by_name, with_columns_once
 from shelfcast.schemas import BOOLEAN, DATE, EPISODE, INTEGER, SALE, SHOW
+from shelfcast.session import run_together
 from shelfcast.sinks.catalog import Database
-from shelfcast.sinks.scratch import materialized
+from shelfcast.sinks.scratch import materialize, materialized
 from shelfcast.sources.csv_files import parse_csv_files, split_csv_files, unquote
+from shelfcast.sources.folders import scan_text_files
 from shelfcast.sources.landing import read_table
 
 log = logging.getLogger(__name__)
 
 FEED_SCHEMAS = {"sales": SALE, "shows": SHOW, "episodes": EPISODE}
+LOAD_REPORT = "staged_load_report"
+
+
+def _checked_records(files: DataFrame, feed: str, share_out: bool) -> DataFrame:
+    schema = FEED_SCHEMAS[feed]
+    fault = F.when(F.col("width_ok"), first_fault(schema)).otherwise(f"expected {len(schema)} fields").alias("fault")
+    return parse_csv_files(files, schema, share_out).select("path", "record_no", *schema.names, fault)
+
+
+def _publish_faultless_files(records: DataFrame, feed: str, database: Database) -> DataFrame:
+    table = f"staged_{feed}"
+    reason = F.min_by(F.format_string("record %d: %s", "record_no", "fault"), "record_no").alias("reason")
+    rejects = database.publish(f"{table}_rejects", records.filter(F.isnotnull("fault")).groupBy("path").agg(reason))
+    loaded = database.publish(table, lookup_join(records, rejects, ["path"], "left_anti").drop("record_no", "fault"))
+    log.info("loaded %s; rejected files are listed in %s_rejects", database.qualified(table), table)
+    return loaded
 
 
 def load_staged(files: DataFrame, feed: str, database: Database, share_out: bool = False) -> DataFrame:
@@ -25,17 +46,41 @@ def load_staged(files: DataFrame, feed: str, database: Database, share_out: bool
 
     One bad record rejects its file; ``staged_<feed>_rejects`` names the first in each. Repeats stay.
     """
-    schema, table = FEED_SCHEMAS[feed], f"staged_{feed}"
-    fault = F.when(F.col("width_ok"), first_fault(schema)).otherwise(f"expected {len(schema)} fields").alias("fault")
-    reason = F.min_by(F.format_string("record %d: %s", "record_no", "fault"), "record_no").alias("reason")
-    parsed = parse_csv_files(files.filter(F.col("feed") == feed), schema, share_out)
-    with materialized(parsed.select("path", "record_no", *schema.names, fault)) as records:
-        faulty = records.filter(F.col("fault").isNotNull())
-        rejects = database.publish(f"{table}_rejects", faulty.groupBy("path").agg(reason))
-        accepted = lookup_join(records, rejects, ["path"], "left_anti")
-        loaded = database.publish(table, accepted.select("path", *schema.names))
-    log.info("loaded %s; rejected files are listed in %s_rejects", database.qualified(table), table)
-    return loaded
+    with materialized(_checked_records(files.filter(F.col("feed") == feed), feed, share_out)) as records:
+        return _publish_faultless_files(records, feed, database)
+
+
+def _account_for(files: DataFrame, records: DataFrame, loaded: DataFrame, feed: str) -> DataFrame:
+    """Each file's records beside its rows in the table. Reading the row of a file where they differ fails."""
+    entries = [files.select("path"), records, loaded.select("path", F.lit(True).alias("in_table"))]
+    counts = {
+        "n_records": F.count("record_no"),
+        "bad_records": F.count("fault"),
+        "first_bad_record": F.min(F.when(F.isnotnull("fault"), F.col("record_no"))).cast(INTEGER),
+        "loaded_rows": F.count("in_table"),
+    }
+    counted = union_by_name(entries).groupBy("path").agg(*[count.alias(name) for name, count in counts.items()])
+    status = F.when(F.col("n_records") == 0, "empty").when(F.col("bad_records") > 0, "rejected").otherwise("loaded")
+    expected = F.when(F.col("bad_records") == 0, F.col("n_records")).otherwise(0)
+    mismatch = F.format_string("%s has %d rows in the table instead of %d", "path", "loaded_rows", expected)
+    report = counted.select("path", F.lit(feed).alias("feed"), status.alias("status"), *counts)
+    return fail_on(report, F.when(F.col("loaded_rows") != expected, mismatch))
+
+
+def load_staged_folders(folders: Mapping[str, str], database: Database, share_out: bool = False) -> DataFrame:
+    """Like :func:`load_staged`, from the folder of each feed. Publishes and returns the load report.
+
+    Every file is read once, whatever its name or size, and has a row in the report: ``empty`` if it has no
+    record after the header, ``rejected`` if one is bad, or else ``loaded``. Loading again changes nothing.
+    """
+
+    def load(feed: str, uri: str) -> DataFrame:
+        files = scan_text_files(database.spark, uri)
+        with materialized(_checked_records(files, feed, share_out)) as records:
+            return materialize(_account_for(files, records, _publish_faultless_files(records, feed, database), feed))
+
+    reports = run_together(database.spark, [partial(load, feed, uri) for feed, uri in folders.items()])
+    return database.publish(LOAD_REPORT, union_by_name(reports))
 
 
 def staged_faults(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ One bad file, header or value fails the whole run, and a failed run changes noth
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shelfcast.plans.sales.reports import BY_BRAND_MONTH, SALES_TABLE, ensure_sa
 from shelfcast.schemas import SALE
 from shelfcast.sinks.catalog import Database, Table
 from shelfcast.sinks.scratch import materialize, materialized
+from shelfcast.sources.folders import scan_workbook_files
 from shelfcast.sources.landing import read_table
 from shelfcast.sources.workbooks import TOP_FOLDER, decode_workbooks, faulty_workbooks, select_workbooks
 
@@ -26,6 +28,17 @@ class RefreshFailed(RuntimeError):
     """The workbooks cannot be loaded. Nothing was published."""
 
 
+class FolderRun(NamedTuple):
+    """How a refresh from a folder ended, and the sales and units that the table and its export then held."""
+
+    n_files: int
+    succeeded: bool
+    n_rows: int
+    vendas: int
+    export_rows: int
+    export_vendas: int
+
+
 @contextmanager
 def checked_sales(files: DataFrame, folder: str = TOP_FOLDER) -> Iterator[DataFrame]:
     """The distinct sales of the workbooks in ``folder``. Raises :class:`RefreshFailed`, naming a faulty file."""
@@ -52,6 +65,29 @@ def refresh_sales(files: DataFrame, database: Database, folder: str = TOP_FOLDER
     return _count_published(table)
 
 
+def _try_refresh(files: DataFrame, database: Database, folder: str = TOP_FOLDER) -> bool:
+    try:
+        refresh_sales(files, database, folder)
+    except RefreshFailed:
+        return False
+    return True
+
+
+def _totals(sales: DataFrame) -> DataFrame:
+    return sales.agg(F.count("*").alias("n_rows"), F.coalesce(F.sum("qtd_venda"), F.lit(0)).alias("vendas"))
+
+
+def refresh_sales_folder(uri: str, database: Database) -> FolderRun:
+    """Refresh the sales from the workbooks that now lie directly in a real folder, and read table and export back.
+
+    Every ``.xlsx`` file counts, whatever its age, size or first character. A faulty one is named in the log.
+    """
+    workbooks = scan_workbook_files(database.spark, uri, subfolders=False)
+    succeeded = _try_refresh(workbooks, database)
+    table, export = (_totals(read(SALES_TABLE)).first() for read in (database.scan, database.scan_export))
+    return FolderRun(workbooks.count(), succeeded, *table, *export)
+
+
 def stage_sales(files: DataFrame, database: Database, run_id: str) -> None:
     """First stage of a resumable refresh: export the checked sales as CSV, unless this run already has."""
     export = database.export(SALES_TABLE)
@@ -77,11 +113,8 @@ def refresh_sales_in_stages(files: DataFrame, database: Database, run_id: str) -
 def sales_refresh(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Refresh the sales from the top folder's workbooks and return the table, or no rows if the run failed."""
     database = database or Database.scratch(spark, "sales")
-    try:
-        refresh_sales(read_table(spark, data_dir, "workbook_files"), database)
-    except RefreshFailed:
-        return database.scan(SALES_TABLE).limit(0)
-    return database.scan(SALES_TABLE)
+    succeeded = _try_refresh(read_table(spark, data_dir, "workbook_files"), database)
+    return database.scan(SALES_TABLE) if succeeded else database.scan(SALES_TABLE).limit(0)
 
 
 def sales_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +134,7 @@ def sales_refresh_failed_run(spark: SparkSession, data_dir: str, unchecked_folde
     runs = [(files, TOP_FOLDER), (files, unchecked_folder), (files.filter(F.lit(False)), TOP_FOLDER)]
     readings = []
     for run_no, (listing, folder) in enumerate(runs, start=1):
-        try:
-            refresh_sales(listing, database, folder)
-            succeeded = True
-        except RefreshFailed:
-            succeeded = False
-        reading = database.scan(SALES_TABLE).agg(
-            F.lit(run_no).alias("run_no"),
-            F.lit(succeeded).alias("succeeded"),
-            F.count("*").alias("n_rows"),
-            F.coalesce(F.sum("qtd_venda"), F.lit(0)).alias("vendas"),
-        )
+        succeeded = F.lit(_try_refresh(listing, database, folder)).alias("succeeded")
+        reading = _totals(database.scan(SALES_TABLE)).select(F.lit(run_no).alias("run_no"), succeeded, "*")
         readings.append(materialize(reading))
     return union_by_name(readings)

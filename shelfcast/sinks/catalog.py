@@ -71,6 +71,11 @@ class Database:
         """All rows and columns of a table or view."""
         return self.spark.table(self.qualified(name))
 
+    def scan_export(self, name: str) -> DataFrame:
+        """The records of a table's CSV export; none before the first export."""
+        export, table = self.export(name), self.scan(name)
+        return export.read(table.schema) if export.current() else table.limit(0)
+
     def snapshots(self) -> list[Snapshots | CsvExport]:
         """The stored files of every table and export."""
         tables = [Snapshots(self.folder / f"tables/{name}") for name in (self.folder / "tables").names()]

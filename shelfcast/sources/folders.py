@@ -54,18 +54,18 @@ def _list_folders(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             yield pa.record_batch(columns, schema=to_arrow_schema(_ENTRY))
 
 
-def _list_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Every file below ``uri``. The folders of one depth are shared among the tasks."""
+def _list_files(spark: SparkSession, uri: str, subfolders: bool) -> DataFrame:
+    """Every file in ``uri``, and in its ``subfolders`` if asked. The folders of one depth are shared among the tasks."""
     folders, depths = spark.sql("SELECT '' AS path"), []
-    while not depths or not folders.isEmpty():
+    while not depths or (subfolders and not folders.isEmpty()):
         shared_out = folders.repartition(spark.sparkContext.defaultParallelism, "path") if depths else folders
         depths.append(materialize(shared_out.mapInArrow(partial(_list_folders, uri), _ENTRY)))
         folders = depths[-1].filter("is_folder").select("path")
     return reduce(DataFrame.union, depths).filter(~F.col("is_folder"))
 
 
-def _scan_files(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
-    """``path`` (relative to ``uri``), ``modified_at`` and ``content`` of the files with this suffix, at any depth.
+def _scan_files(spark: SparkSession, uri: str, suffix: str, subfolders: bool = True) -> DataFrame:
+    """``path`` (relative to ``uri``), ``modified_at`` and ``content`` of the files with this suffix.
 
     A file is opened only if its content is used and no filter on its path has dropped it.
     """
@@ -79,15 +79,20 @@ def _scan_files(spark: SparkSession, uri: str, suffix: str) -> DataFrame:
                 with file_system.open_input_file(f"{root}/{path}") as file:
                     yield pa.array([file.read()], pa.binary())
 
-    files = _list_files(spark, uri).filter(F.col("path").endswith(suffix))
+    files = _list_files(spark, uri, subfolders).filter(F.col("path").endswith(suffix))
     work = files.agg(F.sum(F.col("n_bytes") + _OPENING_BYTES)).first()[0] or 0
     tasks = max(math.ceil(work / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
     return files.repartition(tasks, "path").select("path", "modified_at", read("path").alias("content"))
 
 
-def scan_workbook_files(spark: SparkSession, uri: str) -> DataFrame:
-    """The ``.xlsx`` files of a folder and its subfolders, shaped like ``workbook_files``."""
-    return _scan_files(spark, uri, ".xlsx")
+def scan_workbook_files(spark: SparkSession, uri: str, subfolders: bool = True) -> DataFrame:
+    """The ``.xlsx`` files of a folder, by default with those of its subfolders, shaped like ``workbook_files``."""
+    return _scan_files(spark, uri, ".xlsx", subfolders)
+
+
+def scan_text_files(spark: SparkSession, uri: str) -> DataFrame:
+    """``path`` and UTF-8 ``content`` of every file in a folder and its subfolders, whatever its name."""
+    return _scan_files(spark, uri, "").select("path", F.col("content").cast(TEXT))
 
 
 def scan_staged_files(spark: SparkSession, uri: str) -> DataFrame:

@@ -161,7 +161,7 @@ def stream_workbook_ingest(data_dir):
 _FEEDS = {"sales": SALE, "shows": SHOW, "episodes": EPISODE}
 
 
-def _staged(data_dir: str, feed: str):
+def staged_records(data_dir: str, feed: str):
     """Each file's path and records, a record as its texts and its values; one of the wrong width has no values."""
     kinds = _FEEDS[feed].values()
 
@@ -175,7 +175,7 @@ def _staged(data_dir: str, feed: str):
 
 
 def _load(data_dir: str, feed: str):
-    for path, records in _staged(data_dir, feed):
+    for path, records in staged_records(data_dir, feed):
         if all(values and None not in values for _, values in records):
             yield from ((path, *values) for _, values in records)
 
@@ -194,7 +194,7 @@ def episodes_csv_load(data_dir):
 
 def staged_file_rejects(data_dir):
     for feed, fields in _FEEDS.items():
-        for path, records in _staged(data_dir, feed):
+        for path, records in staged_records(data_dir, feed):
             for record_no, (texts, values) in enumerate(records, start=1):
                 if not values:
                     yield path, feed, record_no, "*", "width", None
@@ -207,7 +207,7 @@ def staged_file_rejects(data_dir):
 def appended_sales(data_dir):
     rows = [("workbook", path, None, *row) for path, *row in workbook_rows(data_dir)]
     rows += [("stored", None, *row[:2], *row[3:]) for row in landed_rows(data_dir, "sheet_rows")]
-    for path, records in _staged(data_dir, "sales"):
+    for path, records in staged_records(data_dir, "sales"):
         rows += [("csv", path, None, place, *values) for place, (_, values) in enumerate(records, start=1) if values]
     return [row for row in rows if None not in row[4:]]
 

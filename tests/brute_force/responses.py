@@ -82,18 +82,18 @@ def _ok_responses(data_dir: str, *feeds: str) -> list[Response]:
     return [response for feed in feeds for response in _responses(data_dir, feed) if response.ok]
 
 
-def _runs(data_dir: str, feed: str) -> dict[str, list[list[Response]]]:
+def target_runs(data_dir: str, feed: str) -> dict[str, list[list[Response]]]:
     """Each target's runs, oldest first."""
     targets = grouped(_responses(data_dir, feed), lambda response: response.target)
     return {target: list(grouped(pages, lambda page: page.run_at).values()) for target, pages in targets.items()}
 
 
-def _succeeds(run: list[Response]) -> bool:
+def succeeds(run: list[Response]) -> bool:
     return all(page.ok and all(None not in row for row in page.rows) for page in run)
 
 
 def _refresh(data_dir: str, feed: str) -> list[tuple]:
-    latest = [run for runs in _runs(data_dir, feed).values() for run in list(filter(_succeeds, runs))[-1:]]
+    latest = [run for runs in target_runs(data_dir, feed).values() for run in list(filter(succeeds, runs))[-1:]]
     return [(page.target, page.run_at, *row) for run in latest for page in run for row in page.rows]
 
 
@@ -122,8 +122,8 @@ def refresh_all_feeds(data_dir):
 
 def snapshot_staleness(data_dir):
     for feed in _FIELDS:
-        for target, runs in _runs(data_dir, feed).items():
-            times, successes = [run[0].run_at for run in runs], [run[0].run_at for run in runs if _succeeds(run)]
+        for target, runs in target_runs(data_dir, feed).items():
+            times, successes = [run[0].run_at for run in runs], [run[0].run_at for run in runs if succeeds(run)]
             last = max(successes, default=None)
             since = sum(last is None or time > last for time in times)
             yield feed, target, len(times), len(times) - len(successes), max(times), last, since
@@ -164,7 +164,7 @@ def response_field_drift(data_dir):
 
 
 def episode_listing_completeness(data_dir):
-    for show_id, runs in _runs(data_dir, "episodes").items():
+    for show_id, runs in target_runs(data_dir, "episodes").items():
         for run in runs:
             ok = [page for page in run if page.ok]
             fetched = len({row[0] for page in ok for row in page.rows} - {None})
@@ -179,7 +179,7 @@ def episode_listing_changes(data_dir):
         rows = [row for page in sorted(run, key=lambda page: page.page_offset) for row in page.rows]
         return {row[0]: row[1:3] for row in reversed(rows) if row[0] is not None}
 
-    for show_id, runs in _runs(data_dir, "episodes").items():
+    for show_id, runs in target_runs(data_dir, "episodes").items():
         for before, now in pairwise(run for run in runs if all(page.ok for page in run)):
             old, new = episodes(before), episodes(now)
             for episode_id in old | new:

@@ -7,6 +7,8 @@ maximum entropy training", 2001). Its scores multiply the unigram probabilities,
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,6 +18,11 @@ from shelfcast.llm.descent import Weights
 
 # Scores stay within this size, so that their exponentials fit single precision.
 _LARGEST_SCORE = 30
+# Powers of two are cheaper than powers of e, so scores are taken in bits.
+_BITS = math.log2(math.e)
+# The scores of this many options, or the attention of this many windows, stay in the processor's cache.
+_CACHED_SCORES = 80_000
+_CACHED_WINDOWS = 250
 
 
 def _columns(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -27,11 +34,23 @@ def _sum_columns(numbers: np.ndarray, columns: np.ndarray, size: int) -> np.ndar
     return np.array([np.bincount(numbers, row, size) for row in columns], columns.dtype)
 
 
+def _blocks(positions: tuple[int, int], options: tuple[int, int]) -> Iterator[tuple[slice, slice]]:
+    """A softmax, given by two ranges, in blocks of positions whose scores stay in the cache."""
+    step = max(_CACHED_SCORES // (options[1] - options[0]), 1)
+    return ((slice(first, min(first + step, positions[1])), slice(*options)) for first in range(*positions, step))
+
+
+def _odds(output: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    scores = output.T @ hidden
+    return np.exp2(scores, out=scores)
+
+
 @dataclass(frozen=True)
 class CausalAttention:
     """The options of the softmax are the tokens followed by the classes; ``priors`` has the unigram chance of each.
 
     Activations have one column per position, window after window, which keeps numpy's inner loops long.
+    Attention has one matrix per window, with a row for each key and a column for each query.
     """
 
     weights: Weights
@@ -48,7 +67,7 @@ class CausalAttention:
         priors = np.concatenate([unigram / class_priors[classes], class_priors]).astype(np.float32)
         random = np.random.default_rng(0)
         weights = {
-            "embedding": random.normal(0, 0.3, (width, len(unigram))),
+            "embedding": random.normal(0, 0.3, (width, len(unigram))).T.copy(),
             "query": random.normal(0, 0.1, (width, width)),
             "distance": -np.log(np.maximum(np.arange(context), 1)),
             "value": random.normal(0, width**-0.5, (width, width)),
@@ -64,36 +83,41 @@ class CausalAttention:
 
     def log_probabilities(self, inputs: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of the chance that each of ``targets`` follows its place in the flattened windows."""
-        output, order = self._output(), np.argsort(self.classes[targets], kind="stable")
-        hidden, targets = _columns(self._attend(inputs)[0], places[order]), targets[order]
-        shares = (self.priors[: len(self.classes)] * self.priors[len(self.classes) :][self.classes])[targets]
-        chances = np.einsum("dn,dn->n", hidden, _columns(self._with_class(output), targets)) + np.log(shares)
-        for positions, options in self._softmaxes(targets):
-            chances[positions] -= np.log(self.priors[options] @ np.exp(output[:, options].T @ hidden[:, positions]))
-        in_order = np.empty_like(chances)
-        in_order[order] = chances
-        return in_order
+        groups = np.array_split(inputs, math.ceil(len(inputs) / _CACHED_WINDOWS))
+        output, (order, counts) = self._output(), self._by_token(targets)
+        hidden = _columns(np.hstack([self._attend(group)[0] for group in groups]), places[order])
+        in_bits, totals = _BITS * output, np.empty((2, len(targets)), hidden.dtype)
+        for level, positions, options in self._softmaxes(counts):
+            totals[level, positions] = self.priors[options] @ _odds(in_bits[:, options], hidden[:, positions])
+        unigram = self.priors[: len(self.classes)] * self.priors[len(self.classes) :][self.classes]
+        scores = np.einsum("dn,dn->n", hidden, self._with_class(output).repeat(counts, axis=1))
+        chances = np.empty_like(scores)
+        chances[order] = scores + np.log(unigram).repeat(counts) - np.log(totals).sum(axis=0)
+        return chances
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the mean negative log probability of ``targets``, which has the shape of ``inputs``."""
-        hidden, embedded, queries, attention, totals, mixed = self._attend(inputs)
+        hidden, keys, padded, attention, totals, mixed = self._attend(inputs)
+        embedded, query = padded[:-1], self.weights["query"]
         d_hidden, d_output = self._output_gradients(hidden, targets.ravel())
         d_hidden *= 1 - hidden * hidden
 
-        d_mixed = self.weights["value"].T @ d_hidden / totals
-        d_scores = self._within_windows(embedded, d_mixed, flip_left=True)
-        d_scores -= np.einsum("dn,dn->n", d_mixed, mixed)
+        d_sums = np.empty_like(padded)
+        d_mixed = np.divide(self.weights["value"].T @ d_hidden, totals, out=d_sums[:-1])
+        d_sums[-1] = -np.einsum("dn,dn->n", d_mixed, mixed)
+        d_scores = self._by_window(padded).swapaxes(1, 2) @ self._by_window(d_sums)
         d_scores *= attention
-        d_queries = self._within_windows(embedded, d_scores)
+        d_queries = self._mix(embedded, d_scores)
 
-        d_embedded = self.weights["own"].T @ d_hidden + self.weights["query"].T @ d_queries
-        d_embedded += self._within_windows(d_mixed, attention, flip_right=True)
-        d_embedded += self._within_windows(queries, d_scores, flip_right=True)
-        by_pair = np.ones(len(inputs), d_scores.dtype) @ d_scores.reshape(self.context, -1, self.context)
+        d_keys = (d_scores @ keys).reshape(-1, len(query)) @ query.T.copy()
+        d_keys += (attention @ d_mixed.T.copy().reshape(keys.shape)).reshape(d_keys.shape)
+        d_embedded = self.weights["own"].T @ d_hidden + query.T @ d_queries
+        d_embedded += d_keys.T
+        by_pair = np.ones(len(inputs), d_scores.dtype) @ d_scores.reshape(len(inputs), -1)
         sums = {
-            "embedding": _sum_columns(inputs.ravel(), d_embedded, len(self.classes)),
+            "embedding": _sum_columns(inputs.ravel(), d_embedded, len(self.classes)).T.copy(),
             "query": d_queries @ embedded.T,
-            "distance": np.bincount(abs(self._distances()).ravel(), by_pair.ravel()),
+            "distance": np.bincount(abs(self._distances()).ravel(), by_pair),
             "value": d_hidden @ mixed.T,
             "own": d_hidden @ embedded.T,
             "output": d_output,
@@ -104,33 +128,33 @@ class CausalAttention:
         """How far the key of each row lies before the query of each column."""
         return np.arange(self.context) - np.arange(self.context)[:, None]
 
-    def _within_windows(
-        self, left: np.ndarray, right: np.ndarray, flip_left: bool = False, flip_right: bool = False
-    ) -> np.ndarray:
-        """For each window, the matrix product of its columns of ``left`` and ``right``, either one transposed."""
-
-        def by_window(columns: np.ndarray, flip: bool = False) -> np.ndarray:
-            return columns.reshape(len(columns), -1, self.context).transpose((1, 2, 0) if flip else (1, 0, 2))
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        return columns.reshape(len(columns), -1, self.context).swapaxes(0, 1)
 
-        product = np.empty((self.context if flip_left else len(left), left.shape[1]), left.dtype)
-        np.matmul(by_window(left, flip_left), by_window(right, flip_right), out=by_window(product))
-        return product
+    def _mix(self, columns: np.ndarray, attention: np.ndarray) -> np.ndarray:
+        """For each position, the sum of the ``columns`` of its window, weighted by its ``attention`` to them."""
+        mixed = np.empty_like(columns)
+        np.matmul(self._by_window(columns), attention, out=self._by_window(mixed))
+        return mixed
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The hidden state of every position, then what backpropagation needs.
 
-        With one head, the query matrix can stand for the product of the query and key matrices.
+        With one head, the query matrix can stand for the product of the query and key matrices. The embeddings
+        are padded with a row of ones, so that mixing them also adds up the attention.
         """
-        embedded = _columns(self.weights["embedding"], inputs.ravel())
-        queries = self.weights["query"] @ embedded
-        attention = self._within_windows(embedded, queries, flip_left=True)
-        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
+        keys = self.weights["embedding"].take(inputs, axis=0)
+        padded = np.empty((keys.shape[2] + 1, inputs.size), keys.dtype)
+        padded[:-1], padded[-1] = keys.reshape(inputs.size, -1).T, 1
+        attention = keys @ self._by_window(_BITS * self.weights["query"] @ padded[:-1])
+        np.exp2(attention.clip(-_BITS * _LARGEST_SCORE, _BITS * _LARGEST_SCORE, out=attention), out=attention)
         # The causal mask: a learned weight for each distance, and none for a key after its query.
-        attention *= np.tile(np.triu(np.exp(self.weights["distance"])[self._distances()]), len(inputs))
-        totals = np.ones(self.context, attention.dtype) @ attention
-        mixed = self._within_windows(embedded, attention) / totals
-        hidden = np.tanh(self.weights["own"] @ embedded + self.weights["value"] @ mixed)
-        return hidden, embedded, queries, attention, totals, mixed
+        attention *= np.triu(np.exp(self.weights["distance"])[self._distances()])
+        sums = self._mix(padded, attention)
+        mixed = sums[:-1] / sums[-1]
+        hidden = self.weights["own"] @ padded[:-1]
+        hidden += self.weights["value"] @ mixed
+        return np.tanh(hidden, out=hidden), keys, padded, attention, sums[-1], mixed
 
     def _output(self) -> np.ndarray:
         limit = _LARGEST_SCORE / len(self.weights["output"])
@@ -140,25 +164,40 @@ class CausalAttention:
         """Each token's output weights plus those of its class."""
         return output[:, : len(self.classes)] + _columns(output[:, len(self.classes) :], self.classes)
 
-    def _softmaxes(self, targets: np.ndarray) -> list[tuple[slice, slice]]:
-        """Positions and their options: first among the classes, then within each. Targets are ordered by class."""
-        numbers = np.arange(len(self.priors) - len(self.classes) + 1, dtype=self.classes.dtype)
-        bounds = (pairwise(np.searchsorted(each, numbers).tolist()) for each in (self.classes[targets], self.classes))
-        within = [(slice(*positions), slice(*options)) for positions, options in zip(*bounds)]
-        return [(slice(None), slice(len(self.classes), None)), *within]
+    def _by_token(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts ``targets``, and with them their classes, and how often each token is among them."""
+        narrow = targets.astype(np.min_scalar_type(len(self.classes)))
+        return np.argsort(narrow, kind="stable"), np.bincount(targets, minlength=len(self.classes))
+
+    def _softmaxes(self, counts: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+        """Level, sorted positions and their options: at level 0 among the classes, at level 1 within each."""
+        starts = np.searchsorted(self.classes, np.arange(int(self.classes[-1]) + 2, dtype=self.classes.dtype))
+        places = np.append(0, np.cumsum(counts))[starts].tolist()
+        for block in _blocks((0, places[-1]), (len(self.classes), len(self.priors))):
+            yield 0, *block
+        for positions, options in zip(pairwise(places), pairwise(starts.tolist())):
+            for block in _blocks(positions, options):
+                yield 1, *block
 
     def _output_gradients(self, hidden: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        output, order = self._output(), np.argsort(self.classes[targets], kind="stable")
-        hidden, targets = _columns(hidden, order), targets[order]
-        by_token = _sum_columns(targets, hidden, len(self.classes))
-        observed = np.hstack([by_token, _sum_columns(self.classes, by_token, 0)])
-        weighted, expected = self.priors * output, np.empty_like(output)
-        d_hidden = _columns(-self._with_class(output), targets)
-        for positions, options in self._softmaxes(targets):
-            odds = np.exp(output[:, options].T @ hidden[:, positions])
-            odds /= self.priors[options] @ odds
-            d_hidden[:, positions] += weighted[:, options] @ odds
-            expected[:, options] = hidden[:, positions] @ odds.T
+        output, (order, counts) = self._output(), self._by_token(targets)
+        hidden, in_bits = _columns(hidden, order), _BITS * output
+        # The last row of the sums is the softmax's total.
+        weighted, d_output = np.vstack([self.priors * output, self.priors]), np.zeros_like(output)
+        sums = np.empty((2, len(weighted), len(targets)), hidden.dtype)
+        for level, positions, options in self._softmaxes(counts):
+            odds = _odds(in_bits[:, options], hidden[:, positions])
+            totals = np.matmul(weighted[:, options], odds, out=sums[level, :, positions])[-1]
+            d_output[:, options] += (hidden[:, positions] / totals) @ odds.T
+        d_hidden = sums[0, :-1] / sums[0, -1]
+        d_hidden += sums[1, :-1] / sums[1, -1]
+        d_hidden -= self._with_class(output).repeat(counts, axis=1)
+
+        present = np.flatnonzero(counts)
+        observed = np.add.reduceat(hidden, (np.cumsum(counts) - counts)[present], axis=1)
+        d_output *= self.priors
+        d_output[:, present] -= observed
+        d_output[:, len(self.classes) :] -= _sum_columns(self.classes[present], observed, self.classes[-1] + 1)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        return _columns(d_hidden, places), self.priors * expected - observed
+        return _columns(d_hidden, places), d_output

@@ -25,7 +25,8 @@ from shelfcast.llm.pieces import PieceModel
 from shelfcast.llm.ragged import Ragged, ranges
 from shelfcast.llm.rows import with_fields
 from shelfcast.llm.steps import shuffles_released
-from shelfcast.llm.texts import Words, record_array, sliced_udf, slices, text_column
+from shelfcast.llm.texts import Words, record_array, sliced_udf, slices
+from shelfcast.llm.word_readers import read_words
 from shelfcast.operators.sizing import spread
 
 _WINDOWS_AT_ONCE = 500
@@ -44,15 +45,16 @@ def _id_type(pieces: PieceModel) -> np.dtype:
     return np.min_scalar_type(len(pieces) + 1)
 
 
-class _WordEncoder:
+class WordEncoder:
     """Encodes texts word by word. A task remembers the words that it meets first, which include the frequent ones."""
 
+    returns = "binary"
+
     def __init__(self, pieces: PieceModel):
         self._pieces, self._words = pieces, pa.array([], pa.string())
         self._ids = Ragged.from_lengths(np.zeros(0, _id_type(pieces)), [])
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = Words.split(pc.ascii_lower(texts))
+    def __call__(self, words: Words) -> pa.Array:
         rows = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
         new_words = words.vocabulary.filter(pa.array(rows < 0))
         rows[rows < 0] = len(self._words) + np.arange(len(new_words))
@@ -69,7 +71,7 @@ def with_subwords(docs: DataFrame, pieces: PieceModel) -> DataFrame:
 
     Words are split at ASCII white space, with A-Z in lower case. A null text is an empty one.
     """
-    return spread(docs).withColumn("subwords", sliced_udf(_WordEncoder(pieces), "binary")(text_column()))
+    return read_words(docs, subwords=WordEncoder(pieces))
 
 
 def _stored_ids(dtype: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import with_contamination
 from shelfcast.llm.language_id import LanguageIdentifier
-from shelfcast.llm.language_model import LanguageModel, with_subwords
+from shelfcast.llm.language_model import LanguageModel, WordEncoder
 from shelfcast.llm.line_dedup import remove_repeated_lines
 from shelfcast.llm.minhash import BottomKMinHash
 from shelfcast.llm.personal_data import PATTERN_KINDS, PersonalDataTagger
 from shelfcast.llm.personal_examples import starter_examples
 from shelfcast.llm.pieces import PieceModel
 from shelfcast.llm.quality import QualityClassifier
-from shelfcast.llm.rows import row_key
 from shelfcast.llm.spot_signatures import SpotSignatures
 from shelfcast.llm.steps import keep
 from shelfcast.llm.tables import in_fold, read_corpus_table
 from shelfcast.llm.toxicity import ToxicityClassifier
+from shelfcast.llm.word_readers import read_words
 from shelfcast.llm.word_unigrams import WordUnigrams
 
 
@@ -83,10 +83,11 @@ def language_model_scores(spark: SparkSession, data_dir: str, model_path: str |
     """The log10 probability of each document by the attention model, beside that by word unigrams as a base."""
     docs, held_out, pieces = _documents(spark, data_dir), in_fold(1, of=5), PieceModel.load(model_path)
     unigrams = WordUnigrams.fit(docs.filter(~held_out))
-    base = unigrams.scores_by_row(docs)
-    encoded = keep(with_subwords(docs, pieces).select(row_key(), "doc_id", "subwords"))
+    read = read_words(docs, subwords=WordEncoder(pieces), frequent=unigrams.frequent_words())
+    stored = keep(read.drop("text").withColumn("serial", F.monotonically_increasing_id()))
+    base, encoded = keep(unigrams.with_rare_words(stored.select("serial", "frequent"))), stored.drop("frequent")
     scored = LanguageModel.fit(encoded.filter(~held_out), pieces).score(encoded)
-    return scored.join(base, "row").select(
+    return scored.join(base, "serial").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

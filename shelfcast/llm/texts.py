@@ -29,20 +29,22 @@ COMMON_WORDS = tuple(
 )
 
 
-def slices(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+def slices(*columns: pa.Array, budget: int = _SLICE_BYTES) -> Iterator[list[pa.Array]]:
     """The columns of a batch in parts, bounded by the size of the first one's strings or lists. No value is cut."""
     sizes = columns[0].value_lengths() if pa.types.is_list(columns[0].type) else pc.binary_length(columns[0])
-    return ([column[run] for column in columns] for run in bounded_runs(sizes.fill_null(0).to_numpy(), _SLICE_BYTES))
+    return ([column[run] for column in columns] for run in bounded_runs(sizes.fill_null(0).to_numpy(), budget))
 
 
-def sliced_udf(function: Callable[..., pa.Array | list], returns: str) -> Callable[..., Column]:
+def sliced_udf(
+    function: Callable[..., pa.Array | list], returns: str, budget: int = _SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that calls ``function`` on :func:`slices` of its input and expects one value per row."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(*batch) if isinstance(batch, tuple) else slices(batch):
+            for part in slices(*(batch if isinstance(batch, tuple) else [batch]), budget=budget):
                 values = function(*part)
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 

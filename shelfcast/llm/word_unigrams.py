@@ -8,7 +8,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.rows import attach, row_key
 from shelfcast.llm.steps import Steps, keep
-from shelfcast.llm.texts import Words, record_array, sliced_udf, slices, text_column
+from shelfcast.llm.texts import Words, record_array, slices, text_column
+from shelfcast.llm.word_readers import WORD_SLICE_BYTES, lower_case_words, read_words
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.sizing import spread
 
@@ -27,29 +27,36 @@ _END = " "
 # A short word travels with the tasks if it makes up over one in this many tokens, which fewer words than that can.
 _MOST_FREQUENT_WORDS = 4_000_000
 _LONGEST_FREQUENT_WORD = 24
-_PARTIAL_SCORE = "struct<n_tokens: long, n_known: long, gain: double, rare: array<string>>"
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for [texts] in slices(batch["text"]):
-            words = Words.split(pc.ascii_lower(texts))
+        for [texts] in slices(batch["text"], budget=WORD_SLICE_BYTES):
+            words = lower_case_words(texts)
             counts = np.bincount(words.codes.values, minlength=len(words.vocabulary))
             yield pa.record_batch({"word": words.vocabulary, "n": counts}).filter(pa.array(counts > 0))
             yield pa.record_batch({"word": [_END], "n": [len(texts)]})
 
 
-def _score_frequent_words(frequent: pa.Table, texts: pa.Array) -> pa.Array:
-    """The ``gain`` of a word is the log10 of its probability over that of an unknown one."""
-    words = Words.split(pc.ascii_lower(texts))
-    counts = frequent["n"].take(pc.index_in(words.vocabulary, frequent["word"])).fill_null(0).to_numpy()
-    rare = words.codes.keep(counts[words.codes.values] == 0)
-    return record_array(
-        n_tokens=words.codes.lengths + 1,
-        n_known=words.codes.lengths - rare.lengths,
-        gain=words.each(np.log10(2 * counts + 1)).sums(),
-        rare=pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), words.vocabulary.take(rare.values)),
-    )
+@dataclass(frozen=True)
+class FrequentWords:
+    """Scores the words of a text that are among its ``counts``, and lists the others as ``rare``.
+
+    The ``gain`` of a word is the log10 of its probability over that of an unknown one.
+    """
+
+    counts: pa.Table
+    returns = "struct<n_tokens: long, n_known: long, gain: double, rare: array<string>>"
+
+    def __call__(self, words: Words) -> pa.Array:
+        counts = self.counts["n"].take(pc.index_in(words.vocabulary, self.counts["word"])).fill_null(0).to_numpy()
+        rare = words.codes.keep(words.each(counts == 0).values)
+        return record_array(
+            n_tokens=words.codes.lengths + 1,
+            n_known=words.codes.lengths - rare.lengths,
+            gain=words.each(np.log10(2 * counts + 1)).sums(),
+            rare=pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), words.vocabulary.take(rare.values)),
+        )
 
 
 @dataclass(frozen=True)
@@ -71,32 +78,31 @@ class WordUnigrams:
 
     def score(self, docs: DataFrame, most_frequent_words: int = _MOST_FREQUENT_WORDS) -> DataFrame:
         """Add ``n_tokens``, ``n_known`` and ``unigram_log10``. A null text is an empty one."""
-        return attach(docs, self.scores_by_row(docs, most_frequent_words))
+        read = read_words(docs.select("doc_id", "text"), frequent=self.frequent_words(most_frequent_words))
+        with Steps() as steps:
+            stored = steps.store(read.select(row_key(), "frequent", F.monotonically_increasing_id().alias("serial")))
+            return attach(docs, keep(self.with_rare_words(stored).drop("serial").dropDuplicates(["row"])))
+
+    def frequent_words(self, most: int = _MOST_FREQUENT_WORDS) -> FrequentWords:
+        """The reader of the words that would be the hot keys of a join. They are fewer than ``most``."""
+        frequent = self.counts.filter(F.col("n") > self.n_tokens / most)
+        frequent = frequent.filter(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
+        return FrequentWords(frequent.toArrow().combine_chunks())
 
-    def scores_by_row(self, docs: DataFrame, most_frequent_words: int = _MOST_FREQUENT_WORDS) -> DataFrame:
-        """Those columns alone, once for each ``row`` key.
+    def with_rare_words(self, stored: DataFrame) -> DataFrame:
+        """Replace ``frequent``, the result of that reader, with the columns of :meth:`score`, by joining the rest.
 
-        Frequent words, the hot keys of a join, are looked up in the tasks. Only the rare ones are joined.
+        The rows must be stored, and told apart by a ``serial``.
         """
-        frequent = self.counts.filter(F.col("n") > self.n_tokens / most_frequent_words)
-        frequent = frequent.filter(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-        look_up = partial(_score_frequent_words, frequent.toArrow().combine_chunks())
-        scored = spread(docs.select("doc_id", "text")).select(
-            row_key(), sliced_udf(look_up, _PARTIAL_SCORE)(text_column()).alias("partial")
+        rare = lookup_join(stored.select("serial", F.explode("frequent.rare").alias("word")), self.counts, ["word"])
+        rare = rare.groupBy("serial").agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(2 * F.col("n") + 1)).alias("rare_gain")
         )
         unknown = math.log10(0.5 / (self.n_tokens + 0.5 * (self.n_types + 1)))
-        with Steps() as steps:
-            scored = steps.store(scored.select("row", "partial.*", F.monotonically_increasing_id().alias("serial")))
-            rare = lookup_join(scored.select("serial", F.explode("rare").alias("word")), self.counts, ["word"])
-            rare = rare.groupBy("serial").agg(
-                F.count("*").alias("rare_known"), F.sum(F.log10(2 * F.col("n") + 1)).alias("rare_gain")
-            )
-            gain = F.col("gain") + F.col("rare_gain") + math.log10(2 * self.n_texts + 1)
-            both = scored.drop("rare").join(rare, "serial", "left").fillna(0)
-            totals = both.select(
-                "row",
-                "n_tokens",
-                (F.col("n_known") + F.col("rare_known") + min(self.n_texts, 1)).alias("n_known"),
-                (gain + unknown * F.col("n_tokens")).alias("unigram_log10"),
-            )
-            return keep(totals.dropDuplicates(["row"]))
+        gain = F.col("frequent.gain") + F.zeroifnull("rare_gain") + math.log10(2 * self.n_texts + 1)
+        return stored.join(rare, "serial", "left").select(
+            *stored.drop("frequent").columns,
+            "frequent.n_tokens",
+            (F.col("frequent.n_known") + F.zeroifnull("rare_known") + min(self.n_texts, 1)).alias("n_known"),
+            (gain + unknown * F.col("frequent.n_tokens")).alias("unigram_log10"),
+        )

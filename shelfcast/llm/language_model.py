@@ -2,7 +2,7 @@
 
 Training is one pass over every token, by local gradient descent with periodic averaging (Stich, "Local SGD
 converges fast and communicates little", 2019). The documents are dealt by hash into phases and replicas. In a
-phase each replica, a task, learns from its share, and the next phase starts from the mean of their weights.
+phase each replica learns from its share, and the next phase starts from the mean of their weights.
 The model thus depends on the texts alone, not on their files or on which tasks were repeated.
 """
 
@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,14 @@ from shelfcast.llm.texts import Words, record_array, sliced_udf, slices
 from shelfcast.llm.word_readers import read_words
 from shelfcast.operators.sizing import spread
 
-_WINDOWS_AT_ONCE = 500
+_WINDOWS_PER_STEP = 500
+_WINDOWS_SCORED_AT_ONCE = 2_500
 _TOKENS_PER_REPLICA = 1_000_000
+# Once all cores are busy, a task trains several replicas in turn, on up to this many tokens together.
+_TOKENS_PER_TASK = 16_000_000
 # Beyond this many replicas each gets a longer share, which it streams.
 _MOST_REPLICAS = 4_096
-# The weights of the replicas are added up by this many tasks before they are fetched.
+# The weights of the replicas are added up by at most this many tasks before they are fetched.
 _ADDERS = 16
 _LEARNING_RATE = 0.04
 # A replica with a small share takes fewer windows per step, so as to make this many steps.
@@ -117,16 +121,25 @@ def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"vector": [total.tobytes()]})
 
 
+def _cut_between_replicas(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["replica"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:stop] for start, stop in pairwise(cuts.tolist()))
+
+
 def _train_phase(
-    network: CausalAttention, shares: DataFrame, tokens: np.ndarray, rate: float, windows: int
+    network: CausalAttention, lots: DataFrame, tasks: int, tokens: np.ndarray, rate: float, windows: int
 ) -> CausalAttention:
-    """Train a replica on each partition of ``shares``, and average them by the number of tokens that each saw."""
+    """Train each ``replica`` on its ``lots`` in order, and average them by the number of tokens that each saw."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (tokens[ids] for ids in _stored_ids(tokens.dtype, batches))
-        yield pa.record_batch({"vector": [_train_replica(network, stream, rate, windows).tobytes()]})
+        for _, share in groupby(_cut_between_replicas(batches), lambda batch: batch["replica"][0].as_py()):
+            stream = (tokens.take(ids) for ids in _stored_ids(tokens.dtype, share))
+            yield pa.record_batch({"vector": [_train_replica(network, stream, rate, windows).tobytes()]})
 
-    sums = shares.mapInArrow(train, "vector binary").repartition(_ADDERS).mapInArrow(_add_vectors, "vector binary")
+    shares = lots.repartitionById(tasks, F.col("replica") % tasks).sortWithinPartitions("replica", "lot")
+    adders = min(math.ceil(tasks / _ADDERS), _ADDERS)
+    sums = shares.mapInArrow(train, "vector binary").repartition(adders).mapInArrow(_add_vectors, "vector binary")
     with shuffles_released(shares.sparkSession):
         total = sum((np.frombuffer(row.vector) for row in sums.collect()), np.zeros(1))
     if not total[0]:
@@ -164,14 +177,13 @@ class LanguageModel:
 
         lots = encoded.select(F.xxhash64("doc_id", "subwords").alias("lot"), "subwords")
         replicas = min(max(math.ceil(counts.sum() / phases / _TOKENS_PER_REPLICA), 1), _MOST_REPLICAS)
-        windows = min(1 + int(counts.sum() / (phases * replicas * context * _LEAST_STEPS)), _WINDOWS_AT_ONCE)
+        windows = min(1 + int(counts.sum() / (phases * replicas * context * _LEAST_STEPS)), _WINDOWS_PER_STEP)
+        cores = encoded.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(math.ceil(counts.sum() / phases / _TOKENS_PER_TASK), cores), replicas)
+        lots = lots.withColumn("replica", F.pmod(F.hash("lot"), F.lit(replicas)))
         for phase in range(phases):
-            shares = (
-                lots.filter(F.pmod("lot", F.lit(phases)) == phase)
-                .repartitionById(replicas, F.pmod(F.hash("lot"), F.lit(replicas)))
-                .sortWithinPartitions("lot")
-            )
-            network = _train_phase(network, shares, tokens, _LEARNING_RATE * (1 - phase / phases), windows)
+            due = lots.filter(F.pmod("lot", F.lit(phases)) == phase)
+            network = _train_phase(network, due, tasks, tokens, _LEARNING_RATE * (1 - phase / phases), windows)
         return cls(tokens, -np.log(np.bincount(tokens)), network)
 
     def score(self, encoded: DataFrame, overlap: int = 4) -> DataFrame:
@@ -187,15 +199,15 @@ class LanguageModel:
 
     def _score_batch(self, overlap: int, subwords: pa.Array) -> pa.Array:
         ids = Ragged.from_bytes(subwords, self.tokens.dtype)
-        tokens, columns = self.tokens.astype(np.intp)[ids.values], np.arange(self.network.context)
+        tokens, columns = self.tokens.astype(np.intp).take(ids.values), np.arange(self.network.context)
         stride = len(columns) - overlap
         # Each text is preceded by an end: that of the text before it, or of the last one.
         inputs = np.roll(tokens, 1)
         windows = np.maximum(-(-(ids.lengths - overlap) // stride), 1)
         owners, numbers = np.repeat(np.arange(len(ids)), windows), ranges(0, windows)
         chances = self.log_shares[tokens]
-        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-            owner, number = (each[first : first + _WINDOWS_AT_ONCE, None] for each in (owners, numbers))
+        for first in range(0, len(owners), _WINDOWS_SCORED_AT_ONCE):
+            owner, number = (each[first : first + _WINDOWS_SCORED_AT_ONCE, None] for each in (owners, numbers))
             grid = ids.offsets[owner] + stride * number + columns
             places = np.flatnonzero((grid < ids.offsets[owner + 1]) & ((columns >= overlap) | (number == 0)))
             scored = grid.ravel()[places]

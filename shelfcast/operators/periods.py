@@ -2,18 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.ordering import Sequences
 from shelfcast.schemas import ORDINAL
+from shelfcast.sinks.scratch import materialize
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_periods(periods: DataFrame, keys: Sequence[str], block_rows: int = 100_000) -> DataFrame:
     """Join the periods of each key that overlap or touch, and number them in time order by ``period_no``, from 1.
 
-    A start counts +1 and an end -1, and a merged period lasts while the running total is above zero. The counts
-    of one instant are added before the shuffle, so periods that touch or have no length leave no trace there.
+    Periods without length count for nothing. The keys are counted in a pass of their own: one with more than
+    ``block_rows`` periods is shared among tasks, and all others are shuffled once. Keys are not null.
+    """
+    lasting = periods.filter("valid_from IS DISTINCT FROM valid_to")
+    hashed = lasting.select(*keys, "valid_from", "valid_to", F.xxhash64(*keys).alias("_key"))
+    hot = materialize(hashed.groupBy("_key").count().filter(F.col("count") > block_rows))
+    if hot.isEmpty():
+        return _merge_within_tasks(hashed, keys)
+    ordinary, crowded = (lookup_join(hashed, hot, ["_key"], how) for how in ("left_anti", "left_semi"))
+    return _merge_within_tasks(ordinary, keys).unionByName(_merge_across_tasks(crowded, keys))
+
+
+def _merge_within_tasks(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A merged period begins with each period whose start no earlier one reaches."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    still_lasts, last_end = F.bool_or(F.isnull("valid_to")), F.max("valid_to")
+    is_reached = still_lasts.over(earlier) | (F.col("valid_from") <= last_end.over(earlier))
+    return (
+        periods.withColumn("begins", ~is_reached.eqNullSafe(True))
+        .withColumn("period_no", F.count_if("begins").over(in_order).cast(ORDINAL))
+        .groupBy(*keys, "period_no")
+        .agg(F.min("valid_from").alias("valid_from"), F.when(~still_lasts, last_end).alias("valid_to"))
+    )
+
+
+def _merge_across_tasks(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A start counts +1 and an end -1, and a merged period lasts while the running total is above zero.
+
+    The counts of one instant are added first, so periods that touch cancel out there.
     """
     edges = [
         F.struct(F.col(name).alias("at"), F.lit(change).alias("change"))

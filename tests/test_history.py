@@ -4,6 +4,8 @@ import random
 from datetime import date, datetime
 from itertools import groupby
 
+import pytest
+
 from shelfcast.operators.periods import merge_periods
 from shelfcast.plans.sales.history import sale_periods
 from tests.support.landing import frame
@@ -52,4 +54,11 @@ def test_the_periods_of_a_hot_key_are_merged_across_tasks(spark, as_if_large):
         runs = [[tick for _, tick in run] for _, run in groupby(enumerate(covered), lambda pair: pair[1] - pair[0])]
         expected += [(key, number, run[0], run[-1] + 1) for number, run in enumerate(runs, start=1)]
     rows = spark.createDataFrame(periods, "key int, valid_from int, valid_to int")
-    assert_same_rows(merge_periods(rows, ["key"]), expected)
+    assert_same_rows(merge_periods(rows, ["key"], block_rows=100), expected)
+
+
+@pytest.mark.parametrize("block_rows", [1, 100])
+def test_an_open_period_takes_in_all_later_ones(spark, block_rows):
+    periods = [(0, 0), (1, 2), (1, 3), (3, 4), (5, None), (5, 6), (8, 9)]
+    rows = spark.createDataFrame([("a", *period) for period in periods], "key string, valid_from int, valid_to int")
+    assert_same_rows(merge_periods(rows, ["key"], block_rows), [("a", 1, 1, 4), ("a", 2, 5, None)])

@@ -122,6 +122,12 @@ def test_the_similarity_index_scans_the_sales_once(large, written_plans):
     assert "".join(written_plans).count("sheet_rows.parquet") == 1
 
 
+def test_the_history_shuffles_and_sorts_the_sales_once(spark, sample_dir, written_plans):
+    JOBS["sales_history"](spark, sample_dir)
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", written_plans[-1], re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+
+
 def test_a_batch_opens_only_the_stored_months_that_it_touches(spark, database, odd_dir):
     rows = read_table(spark, odd_dir, "sheet_rows").dropna()
     ledger, monthly = SalesLedger(database), MonthlySales(database)

@@ -15,12 +15,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _fills_all_cores(rows: DataFrame) -> bool:
+    return rows.isStreaming or _estimated_bytes(rows) >= _cores(rows) * _BYTES_PER_TASK
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a scan that is too small to keep every core busy among all of them, ahead of costly work per row.
 
     Spark splits files by their compressed size, which says little about that work. A large scan is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) >= cores * _BYTES_PER_TASK:
-        return rows
-    return rows.repartition(cores, *keys)
+    return rows if _fills_all_cores(rows) else rows.repartition(_cores(rows), *keys)
+
+
+def gather_for_writing(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring the rows of each output partition together, so that it gets few files. A hot one is shared among tasks.
+
+    Few rows are dealt among all cores. Spark would give them to one task, which opens every file in turn.
+    """
+    if _fills_all_cores(rows) or not partition_by:
+        return rows.hint("rebalance", *partition_by)
+    return rows.repartition(_cores(rows), *partition_by)

@@ -27,10 +27,12 @@ def stored_on_days_of(sheet_rows: DataFrame, table: Table) -> DataFrame:
 
     Other months are not opened, and as the files are in order of day, most other days are not read.
     """
-    # At most one row per month of the calendar.
-    months = sheet_rows.select(*year_month("data_venda")).dropna().distinct().collect()
-    in_months = (100 * F.col("ano") + F.col("mes")).isin([100 * month.ano + month.mes for month in months])
-    return restrict_to(table.scan().filter(in_months), sheet_rows.select("data_venda"))
+    month = 100 * F.col("ano") + F.col("mes")
+    days = sheet_rows.select("data_venda").dropna().distinct()
+    # At most one row per day of the calendar.
+    found = with_year_month(days).select("data_venda", month.alias("month")).toArrow()
+    in_months = table.scan().filter(month.isin(found["month"].unique().to_pylist()))
+    return restrict_to(in_months, table.spark.createDataFrame(found.select(days.columns), days.schema))
 
 
 def unseen_sales(sheet_rows: DataFrame, table: Table) -> DataFrame:

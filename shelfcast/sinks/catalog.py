@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from shelfcast.functions.text import sql_name, sql_string
+from shelfcast.operators.sizing import gather_for_writing
 from shelfcast.sinks.csv_export import CsvExport
 from shelfcast.sinks.files import Folder, OwnFolder
 from shelfcast.sinks.scratch import materialized, shared_folder
@@ -147,7 +148,7 @@ class Table:
 
         def rewrite(partitions: Sequence[str], changes: DataFrame) -> None:
             rows = combine(self.scan().filter(self._partition().isin(*partitions)), changes)
-            self.overwrite_partitions(rows.hint("rebalance", *self.partition_by), partitions, **notes)
+            self.overwrite_partitions(gather_for_writing(rows, *self.partition_by), partitions, **notes)
 
         if not self.has_files:
             rewrite([], changes)

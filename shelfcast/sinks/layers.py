@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.sizing import gather_for_writing
 from shelfcast.schemas import ORDINAL, record
 from shelfcast.sinks.catalog import Database
 
@@ -59,7 +60,7 @@ class LayeredTable:
     def _replace_from(self, layer: int, rows: DataFrame, notes: dict) -> int:
         """Make ``rows`` the given layer and the last one."""
         if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
+            rows = gather_for_writing(rows, *self._partition_by)
         draft = self.table.draft(rows.withColumn("layer", F.lit(layer)))
         size = self.table.spark.read.schema(self.table.schema).parquet(draft.uri).count()
         folded = {f"layer={number}" for number in range(layer, len(self._sizes))}

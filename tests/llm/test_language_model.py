@@ -109,6 +109,16 @@ def test_the_model_does_not_depend_on_the_partitioning(echo_docs, pieces):
     assert all(np.allclose(one[name], other[name]) for name in one)
 
 
+def test_replicas_learn_the_same_alone_or_in_one_task(echo_docs, echo_model):
+    lots = echo_docs.filter("doc_id < 12").selectExpr("subwords", "doc_id AS lot", "int(doc_id % 3) AS replica")
+    together, alone = (
+        language_model._train_phase(echo_model.network, lots, tasks, echo_model.tokens, rate=0.04, windows=50).weights
+        for tasks in (1, 3)
+    )
+    assert all(np.allclose(together[name], alone[name]) for name in alone)
+    assert not np.allclose(alone["output"], echo_model.network.weights["output"])
+
+
 def test_the_report_counts_the_training_fold_alone(spark, sample_dir, sample_docs):
     texts = {row.doc_id: row.text for row in sample_docs.collect()}
     n_tokens, score = unigram_scores(text for doc_id, text in texts.items() if remainder(doc_id, 5) != 1)

sales_distinct_lineage: sort sales once, in tasks of bounded size

Symptom: Task memory in sales_distinct_lineage grew with the table, so large inputs spilled to disk.
Evidence: On 5.29 M rows, grouping by sale and delivery still left 5.19 M. The next stage held them twice, in a hash table and a sort (168 MB in a task), and shuffled 5.01 M again.
Fix: row_lineage counts rows per hash bucket, then shuffles and sorts ordinary sales once, in as many tasks as the count calls for. Much-repeated sales keep the two-step grouping, so they never gather in one task.
Effect: at 1 GB of input CPU 780 -> 466 s, shuffle 4.88 -> 2.15 GB, spill 1.00 -> 0.00 GB, read 0.29 -> 0.46 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 3175 -> 2208 s, shuffle 29.92 -> 12.97 GB, spill 6.47 -> 0.00 GB, read 1.76 -> 4.51 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 657 -> 536 s, shuffle 5.05 -> 2.19 GB, spill 1.09 -> 0.00 GB, read 0.28 -> 0.45 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -1,19 +1,57 @@
 """What the removal of duplicate rows takes away.
 
-Rows are first grouped by sale and delivery, which spreads a much-repeated sale over all tasks.
+Grouping saves little on a sale that arrives only a few times, so its rows are shuffled and sorted once.
+The rows of a much-repeated sale are first grouped by delivery, which spreads them over all tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import year_month
+from shelfcast.operators.hot_keys import split_hot_keys
 from shelfcast.plans.sales.merged import complete_rows
-from shelfcast.schemas import SALE
+from shelfcast.schemas import SALE, TEXT
 from shelfcast.sources.landing import read_table
 
+# Equal sales agree in these fields, which are cheaper to read and to hash than the names.
+_NUMBERS_AND_DAY = [field.name for field in SALE if field.dataType != TEXT]
 
-def row_lineage(sheet_rows: DataFrame) -> DataFrame:
-    """Each distinct row, nulls and all: its ``copies``, its number of ``deliveries``, and the first to bring it."""
+
+def row_lineage(sheet_rows: DataFrame, block_rows: int = 100_000, task_rows: int = 400_000) -> DataFrame:
+    """Each distinct row, nulls and all: its ``copies``, its number of ``deliveries``, and the first to bring it.
+
+    A sale with more than about ``block_rows`` copies is shared among tasks. Of all others, a task
+    sorts about ``task_rows`` rows, by default some 64 MB. Neither number changes a result.
+    """
+    ordinary, hot = split_hot_keys(sheet_rows, _NUMBERS_AND_DAY, block_rows, task_rows)
+    lineage = _lineage_within_tasks(ordinary)
+    return lineage if hot is None else lineage.unionByName(_lineage_across_tasks(hot))
+
+
+def _lineage_within_tasks(sheet_rows: DataFrame) -> DataFrame:
+    """Running totals over a sale's rows in order of delivery, of which the last holds the answer."""
+    # A hash in front settles most comparisons of the sort at once.
+    by_delivery = Window.partitionBy("hash", *SALE.names).orderBy("delivery_id")
+    same_delivery = by_delivery.rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = by_delivery.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    arrival = F.struct(F.col("received_at").alias("first_received_at"), F.col("delivery_id").alias("first_delivery_id"))
+    return (
+        sheet_rows.withColumn("hash", F.xxhash64(*_NUMBERS_AND_DAY))
+        .withColumn("received_at", F.min("received_at").over(same_delivery))
+        .select(
+            *SALE.names,
+            F.count("*").over(so_far).alias("copies"),
+            F.dense_rank().over(by_delivery).cast("long").alias("deliveries"),
+            F.min(arrival).over(so_far).alias("first"),
+            F.lead(F.lit(False), default=True).over(by_delivery).alias("is_last"),
+        )
+        .filter("is_last")
+        .select(*SALE.names, "copies", "deliveries", "first.*")
+    )
+
+
+def _lineage_across_tasks(sheet_rows: DataFrame) -> DataFrame:
+    """Totals per sale and delivery, then per sale. Each task combines its own rows before either shuffle."""
     per_delivery = sheet_rows.groupBy(*SALE.names, "delivery_id").agg(
         F.count("*").alias("copies"), F.min("received_at").alias("received_at")
     )

@@ -122,6 +122,11 @@ def test_the_similarity_index_scans_the_sales_once(large, written_plans):
     assert "".join(written_plans).count("sheet_rows.parquet") == 1
 
 
+def test_the_lineage_holds_ordinary_sales_in_one_sort(large):
+    steps = steps_of(large("sales_distinct_lineage"))
+    assert [step for step in steps if re.search("Exchange|Sort|Aggregate", step)] == ["Exchange", "Sort"]
+
+
 def test_the_history_shuffles_and_sorts_the_sales_once(spark, sample_dir, written_plans):
     JOBS["sales_history"](spark, sample_dir)
     steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", written_plans[-1], re.MULTILINE)

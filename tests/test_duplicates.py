@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.hot_keys import split_hot_keys
-from shelfcast.plans.quality.duplicates import row_lineage
+from shelfcast.plans.quality.duplicates import duplicate_impact, row_lineage
 from tests.support.landing import frame
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -52,6 +52,18 @@ def test_no_rows_have_no_lineage(spark):
     assert rows_of(row_lineage(frame(spark, "sheet_rows", []))) == []
 
 
+@pytest.mark.parametrize("n_repeats", [0, 150_000], ids=["none hot", "one hot"])
+def test_impact_of_awkward_rows(spark, n_repeats):
+    rows = awkward_rows() + [(2, 9999, datetime(2023, 1, 1), 1, "A", 1, "é", date(2022, 1, 1), -2)] * n_repeats
+    months = defaultdict(list)
+    for *sale, copies, deliveries, _, _ in lineage_of(rows):
+        if None not in sale:
+            *_, day, units = sale
+            months[day.year, day.month].append((copies, copies * units, 1, units, copies - deliveries, deliveries - 1))
+    expected = [(*month, *map(sum, zip(*sales, strict=True))) for month, sales in months.items()]
+    assert_same_rows(duplicate_impact(frame(spark, "sheet_rows", rows)), expected)
+
+
 @pytest.mark.parametrize("tasks_per_core", [2, 6])
 def test_more_rows_get_more_tasks_and_not_larger_ones(spark, tasks_per_core):
     tasks = tasks_per_core * spark.sparkContext.defaultParallelism

@@ -127,6 +127,13 @@ def test_the_lineage_holds_ordinary_sales_in_one_sort(large):
     assert [step for step in steps if re.search("Exchange|Sort|Aggregate", step)] == ["Exchange", "Sort"]
 
 
+def test_the_impact_of_duplicates_groups_only_by_month(large):
+    impact = large("dedup_impact_by_month")
+    steps = [step for step in steps_of(impact) if re.search("Exchange|Sort|Aggregate", step)]
+    assert steps == ["Exchange", "Sort", "HashAggregate", "Exchange", "HashAggregate"]
+    assert "received_at" not in plan_of(impact)
+
+
 def test_the_history_shuffles_and_sorts_the_sales_once(spark, sample_dir, written_plans):
     JOBS["sales_history"](spark, sample_dir)
     steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", written_plans[-1], re.MULTILINE)

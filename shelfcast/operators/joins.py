@@ -20,13 +20,19 @@ _BROADCAST_KEYS = 10_000
 _LITERALS = {DATE: "DATE'{}'", INTEGER: "{}L"}
 
 
-def _salt(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -> list[DataFrame] | None:
+def _salt(
+    left: DataFrame, right: DataFrame, keys: list[str], block_rows: int, counts: DataFrame | None = None
+) -> list[DataFrame] | None:
     """Both sides with a column ``_block``, or None if no key has more than ``block_rows`` left rows.
 
     The left rows of every such key are dealt into blocks of that size, and its right rows copied to each.
     """
     count = f"_blocks_of_{block_rows}"
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias(count)).filter(F.col(count) > 1)
+    if counts is None:
+        sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias(count)).filter(F.col(count) > 1)
+    else:
+        n_rows = F.col("n_rows")
+        sizes = counts.filter(n_rows > block_rows).select(*keys, F.ceil(n_rows / block_rows).alias(count))
     listed = sizes.limit(_BROADCAST_KEYS + 1).toArrow()
     if not listed.num_rows:
         return None
@@ -48,16 +54,22 @@ def _salt(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int) -
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", block_rows: int = 100_000
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    block_rows: int = 100_000,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, in which a key may be hot, with few ``lookup`` rows per key.
 
     A lookup of checked size is broadcast. Otherwise the keys of ``rows`` are counted in a pass of
-    their own, and the hot ones salted.
+    their own, and the hot ones salted. A caller saves that pass by giving ``counts``: each key once,
+    with ``n_rows``, its number of rows or more. They only decide on the salt, never on the result.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if salted := _salt(rows, lookup, list(keys), block_rows):
+    if salted := _salt(rows, lookup, list(keys), block_rows, counts):
         return salted[0].join(salted[1], [*keys, "_block"], how).drop("_block")
     return rows.join(lookup, list(keys), how)
 

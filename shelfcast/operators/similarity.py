@@ -78,12 +78,14 @@ class SimilarSets:
         self._threshold, self._chunk_size, self._crowd = threshold, chunk_size, crowd
 
         narrow = rows.select(F.col(set_id).alias("set_id"), *element_key(elements))
-        with materialized(narrow) as keyed, materialized(self._count_holders(keyed)) as holders:
-            self._all_sets = materialize(self._screen(keyed, holders))
-            matchable = lookup_join(keyed, self._all_sets.filter("may_match"), ["set_id"], "left_semi")
+        with materialized(narrow) as keyed:
+            self._all_sets = materialize(self._screen(keyed, self._count_holders(keyed)))
+            may_match = self._all_sets.filter("may_match").select("set_id")
+            matchable = lookup_join(keyed, may_match, ["set_id"], "left_semi", counts=self._all_sets)
             with materialized(matchable.distinct()) as members:
-                self._sets = materialize(self._find_copies(members))
-                self._chunks = materialize(self._gather_chunks(members, holders.select("shared.*").dropna()))
+                self._sets = self._find_copies(members)
+                with materialized(self._shared_elements(members)) as shared:
+                    self._chunks = materialize(self._gather_chunks(members, shared))
         self._signatures = materialize(self._sign())
 
     def pairs(self) -> DataFrame:
@@ -122,34 +124,42 @@ class SimilarSets:
 
     @staticmethod
     def _count_holders(keyed: DataFrame) -> DataFrame:
-        """One row per element: the ``set_id`` of its only holder, or else its key and frequency as ``shared``."""
-        is_shared = F.min("set_id") != F.max("set_id")
-        shared = F.when(is_shared, F.struct(*ELEMENT_KEY, F.count("*").alias("frequency"))).alias("shared")
-        holders = keyed.groupBy(*ELEMENT_KEY).agg(shared, F.when(~is_shared, F.min("set_id")).alias("set_id"))
-        return holders.select("shared", "set_id")
+        """One row per element that has a single holder, with that holder's ``set_id``.
+
+        Half a key is enough here. If two elements are taken for one, a set only seems to have fewer of its own.
+        """
+        holders = keyed.groupBy("key_low").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last_id"))
+        return holders.filter(F.col("set_id") == F.col("last_id")).select("set_id")
 
     def _screen(self, keyed: DataFrame, holders: DataFrame) -> DataFrame:
-        """Every set, and whether it ``may_match``. Counting rows in place of elements rules out no set wrongly."""
-        own = holders.select("set_id", F.lit(True).alias("is_own")).dropna()
+        """Every set, its ``n_rows`` and whether it ``may_match``. Counting rows as elements rules out none wrongly."""
+        own = holders.select("set_id", F.lit(True).alias("is_own"))
         n_rows, n_own = F.count_if(~F.col("is_own")), F.count_if("is_own")
         may_match = (n_rows - n_own >= self._least_overlap(n_rows)).alias("may_match")
-        return own.union(keyed.select("set_id", F.lit(False))).groupBy("set_id").agg(may_match)
+        return own.union(keyed.select("set_id", F.lit(False))).groupBy("set_id").agg(n_rows.alias("n_rows"), may_match)
 
     @staticmethod
     def _find_copies(members: DataFrame) -> DataFrame:
-        prints = members.groupBy("set_id").agg(*fingerprint())
-        sets = with_group_values(prints, FINGERPRINT, ["set_id"], representative=(F.min, "set_id"))
-        return sets.select("set_id", "size", "representative")
+        with materialized(members.groupBy("set_id").agg(*fingerprint())) as prints:
+            sets = with_group_values(prints, FINGERPRINT, ["set_id"], representative=(F.min, "set_id"))
+            return materialize(sets.select("set_id", "size", "representative"))
 
     def _copies(self) -> DataFrame:
         return self._sets.filter(F.col("set_id") != F.col("representative"))
 
+    @staticmethod
+    def _shared_elements(members: DataFrame) -> DataFrame:
+        """The elements in several sets that may match, with their ``n_rows``. No similar pair shares any other."""
+        return members.groupBy(*ELEMENT_KEY).agg(F.count("*").alias("n_rows")).filter(F.col("n_rows") > 1)
+
     def _gather_chunks(self, members: DataFrame, shared: DataFrame) -> DataFrame:
         """Per representative and chunk: both halves of the keys of its shared elements, rarest first."""
         representatives = self._sets.filter(F.col("set_id") == F.col("representative"))
-        rarest_first = F.sort_array(F.collect_list(F.struct("frequency", *ELEMENT_KEY)))
+        held = lookup_join(members, representatives, ["set_id"], counts=self._all_sets)
+        # Ties go by the low half. The high one picks the parts, so it would crowd the rarest elements into a few.
+        rarest_first = F.sort_array(F.collect_list(F.struct("n_rows", "key_low", "key_high")))
         return (
-            lookup_join(lookup_join(members, representatives, ["set_id"]), shared, ELEMENT_KEY)
+            lookup_join(held, shared, ELEMENT_KEY, counts=shared)
             .withColumn("chunk_bits", self._every_cut(self._chunk_size))
             .groupBy("set_id", "size", "chunk_bits", _leading_bits(F.col("key_high"), "chunk_bits").alias("chunk"))
             .agg(*[rarest_first[half].alias(half) for half in ELEMENT_KEY])
@@ -194,10 +204,12 @@ class SimilarSets:
         if not fits_broadcast(chunks):
             # Salting counts the pairs of each chunk first.
             compared = materialize(compared)
+        filled = compared
         for side in "ab":
             chunk_of_side = [f"set_{side}", "chunk_bits", "chunk"]
-            compared = lookup_join(compared, chunks.toDF(*chunk_of_side, f"in_{side}"), chunk_of_side)
-        counted = compared.groupBy(*pair).agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("n_shared"))
+            counts = compared.groupBy(*chunk_of_side).agg(F.count("*").alias("n_rows"))
+            filled = lookup_join(filled, chunks.toDF(*chunk_of_side, f"in_{side}"), chunk_of_side, counts=counts)
+        counted = filled.groupBy(*pair).agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("n_shared"))
         return counted.filter(F.col("n_shared") >= self._least_overlap(union_size)).select("set_a", "set_b", "n_shared")
 
     def _links_despite_crowds(self, crowded: DataFrame) -> DataFrame:

@@ -60,6 +60,17 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("excess", [0, 25])
+def test_known_counts_spread_a_hot_key_without_a_pass_over_the_rows(spark, excess):
+    rows, lookup = skewed(spark), spark.range(40).selectExpr("id AS key", "id AS value")
+    counts = rows.groupBy("key").agg((F.count("*") + excess).alias("n_rows"))
+    joined = lookup_join(rows, lookup, ["key"], "left", block_rows=10, counts=counts)
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    assert largest_share(joined) < 0.25
+    unreadable = rows.filter(F.assert_true(F.col("id") < 0).isNull())
+    assert lookup_join(unreadable, lookup, ["key"], block_rows=10, counts=counts).columns == joined.columns
+
+
 def test_more_hot_keys_than_can_be_broadcast_are_all_salted(spark):
     rows = spark.range(1200, numPartitions=3).selectExpr("id % 4 AS key", "id")
     others = rows.filter("id < 12").toDF("key", "other")
@@ -143,6 +154,24 @@ def test_similar_sets_misses_no_pair(spark, threshold, options):
     assert_same_rows(index.groups(), smallest_connected(sets, [pair[:2] for pair in expected]).items())
 
 
+def test_similar_sets_among_copies_repeated_rows_and_rows_without_a_set(spark):
+    sets = {
+        1: [1, 2, 3, 4],
+        2: [1, 2, 3, 4, *[5] * 20],
+        3: [4, 3, 2, 1, 1],
+        4: [1, 5, *range(100, 120)],
+        5: [7],
+        6: [7, 7],
+        7: [8, 9],
+        None: [1, 2, 3, 4, 8, 9, 10],
+    }
+    members = [(set_id, element) for set_id, elements in sets.items() for element in elements]
+    rows = spark.createDataFrame(members, "set_id long, element long")
+    index = SimilarSets(rows, "set_id", ["element"], Fraction(4, 5))
+    assert_same_rows(index.pairs(), [(1, 2, 4, 5, 4), (1, 3, 4, 4, 4), (2, 3, 5, 4, 4), (5, 6, 1, 1, 1)])
+    assert_same_rows(index.groups(), [(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 5), (7, 7), (None, None)])
+
+
 @pytest.mark.parametrize("inline_limit", [1, 1000])
 def test_short_and_long_watch_lists_match_alike(spark, odd_dir, inline_limit):
     texts = spark.createDataFrame(enumerate([*DESCRIPTIONS, None]), "id int, text string")

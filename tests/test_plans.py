@@ -45,6 +45,15 @@ def written_plans(spark):
         yield plans
 
 
+@pytest.fixture
+def fetched_plans(spark):
+    """The plans of all frames that are fetched meanwhile, such as a join's list of hot keys."""
+    frame, plans = type(spark.range(0)), []
+    fetch = frame.toArrow
+    with patch.object(frame, "toArrow", lambda rows: plans.append(plan_of(rows)) or fetch(rows)):
+        yield plans
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
@@ -122,6 +131,13 @@ def test_the_similarity_index_scans_the_sales_once(large, written_plans):
     assert "".join(written_plans).count("sheet_rows.parquet") == 1
 
 
+def test_the_similarity_index_does_not_reread_the_sales_to_find_hot_keys(large, written_plans, fetched_plans):
+    large("overlapping_deliveries")
+    written, fetched = "".join(written_plans), "".join(fetched_plans)
+    sales = set(re.findall(r"(Location: .*)\n(?:Pushed.*\n)?ReadSchema: struct<set_id:bigint,key_high:bigint", written))
+    assert [(written.count(stored), fetched.count(stored)) for stored in sales] == [(3, 0), (3, 0)]
+
+
 def test_the_lineage_holds_ordinary_sales_in_one_sort(large):
     steps = steps_of(large("sales_distinct_lineage"))
     assert [step for step in steps if re.search("Exchange|Sort|Aggregate", step)] == ["Exchange", "Sort"]
